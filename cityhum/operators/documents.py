@@ -1,0 +1,21 @@
+"""Taking apart files that are held whole in the column `file_text`."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The items of a file above this size are dealt out over the cluster, this many at a time.
+LARGE_FILE_BYTES = 4 * 2**20
+_ITEMS_PER_CHUNK = 1_000
+
+
+def split_documents(files: DataFrame, split: Callable[[DataFrame], DataFrame], position: str) -> DataFrame:
+    """Apply `split`, which turns files into one row per item numbered by `position`.
+
+    Ordinary files are processed where they are read, without a shuffle. Only the items of large files
+    are redistributed, so that one huge delivery does not leave all further work to a single task.
+    """
+    is_large = F.zeroifnull(F.octet_length("file_text")) > LARGE_FILE_BYTES
+    chunk = F.expr(f"{position} DIV {_ITEMS_PER_CHUNK}")
+    return split(files.where(~is_large)).union(split(files.where(is_large)).repartition("file_id", chunk))
