@@ -1,14 +1,72 @@
-"""Helpers for comparing query results."""
+"""Helpers for building small inputs, reading outputs and comparing results."""
+
+import json
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from cityhum.operators.shapes import building_footprints, road_lines
+from cityhum.operators.traffic import clean_traffic
+from cityhum.plans.definitions import complete_sql
 from cityhum.sources.tables import SCHEMAS, table_path
+from cityhum.sources.versions import current_folder
 
 TOLERANCE = {"rtol": 1e-10, "atol": 1e-8}
 
 
+def at(clock: str, day: int = 12) -> datetime:
+    """A time of day in May 2026."""
+    return datetime.fromisoformat(f"2026-05-{day}T{clock}")
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    rows = (table.select(*columns) if columns else table).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def traffic_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Clean traffic from tuples in the order of `traffic_counts`."""
+    return clean_traffic(spark.createDataFrame(rows, SCHEMAS["traffic_counts"]))
+
+
+def lines_of(spark: SparkSession, geometry: dict[str, bytes]) -> DataFrame:
+    """Lines in EPSG:3003 from WKB by road id."""
+    rows = [(number, road_id, geom, 3003) for number, (road_id, geom) in enumerate(geometry.items())]
+    return road_lines(spark.createDataFrame(rows, f"{SCHEMAS['roads']}, epsg int"))
+
+
+def footprints_of(spark: SparkSession, geometry: list[bytes]) -> DataFrame:
+    """Footprints in EPSG:3003, 10 m high with 5 residents, whose keys are their positions in the list."""
+    rows = [(pk, pk, 10.0, 5.0, geom, 3003) for pk, geom in enumerate(geometry)]
+    return building_footprints(spark.createDataFrame(rows, SCHEMAS["building_updates"]))
+
+
+def published_files(spark: SparkSession, path: Path) -> list[Path]:
+    """The data files of an output's current version."""
+    return sorted(file for file in Path(current_folder(spark, str(path))).iterdir() if file.name[0] not in "_.")
+
+
+def strict_json(text: str):
+    """Parse JSON, refusing the bare words NaN and Infinity."""
+
+    def refuse(word: str):
+        raise ValueError(f"{word} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
+
+
+def published_features(spark: SparkSession, path: Path) -> list[dict]:
+    """All features of a GeoJSON layer, each of whose files has to be a strict feature collection."""
+    collections = [strict_json(file.read_text(encoding="utf-8")) for file in published_files(spark, path)]
+    assert {collection["type"] for collection in collections} == {"FeatureCollection"}
+    return [feature for collection in collections for feature in collection["features"]]
+
+
 def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -17,6 +75,11 @@ def connect_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, query: str) -> list[tuple]:
+    """Run SQL, which may use the shared terms and macros, on a data folder."""
+    return connect_tables(data_dir).sql(complete_sql(query)).fetchall()
+
+
 def _in_standard_order(table: pa.Table) -> pa.Table:
     """The table with UTC times made zone-less, sorted by its exact columns first."""
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
