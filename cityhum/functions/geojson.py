@@ -27,13 +27,9 @@ def geometry_json(shape: str) -> Column:
     """)
 
 
-def object_json(fields: dict[str, Column], *number_maps: Column) -> Column:
-    """A JSON object of named fields, then the entries of some maps to numbers. Nulls are written, not omitted."""
-    text = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), _JSON_OPTIONS)
-    if not number_maps:
-        return text
-    entries = (F.nullif(F.btrim(F.to_json(numbers), F.lit("{}")), F.lit("")) for numbers in number_maps)
-    return F.concat(F.concat_ws(",", F.regexp_replace(text, r"\}\z", ""), *entries), F.lit("}"))
+def object_json(fields: dict[str, Column]) -> Column:
+    """A JSON object of named fields. Nulls are written, not omitted."""
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), _JSON_OPTIONS)
 
 
 def feature_json(geometry: Column, properties: Column) -> Column:

@@ -24,14 +24,14 @@ def parse_time(text: Column | str, padded: bool = True) -> Column:
     """Read ISO 8601 text as a UTC `timestamp_ntz`, null if it is invalid.
 
     Valid text is a real `YYYY-MM-DD`, optionally followed by `T` or a space, `hh:mm`, optional
-    seconds with up to six decimals, and an optional `Z` or `+hh:mm`. A plain cast is too lenient
-    (it reads `2026` and `08:00:00`) and too strict (it refuses a zone after `hh:mm`).
+    seconds with up to six decimals, and an optional `Z` or `+hh:mm`. Spark's parser alone is too
+    lenient (it reads `2026` and `08:00:00`) and too strict (it refuses a zone after `hh:mm`).
     """
     text = F.trim(text) if padded else as_column(text)
-    wall_clock = F.regexp_extract(text, rf"\A{_TIME}\z", 1).try_cast("timestamp_ntz")
-    has_offset = (F.length(text) >= len("YYYY-MM-DDThh:mm+hh:mm")) & F.substring(text, -6, 1).isin("+", "-")
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    return wall_clock - F.when(has_offset, offset).otherwise(F.expr("INTERVAL 0 MINUTES"))
+    has_offset = (F.substring(text, -3, 1) == ":") & F.substring(text, -6, 1).isin("+", "-")
+    offset = F.when(has_offset, F.substring(text, -6, 6)).otherwise("00:00").cast("interval hour to minute")
+    by_parts = F.try_to_timestamp(F.regexp_extract(text, _TIME, 1)) - offset
+    return F.when(text.rlike(rf"\A{_TIME}\z"), F.coalesce(F.try_to_timestamp(text), by_parts)).cast("timestamp_ntz")
 
 
 def parse_date(text: Column | str) -> Column:
@@ -97,3 +97,8 @@ def touches(begin: Column, end: Column, start: Column | None, stop: Column | Non
     """Whether an interval touches a window. Both ends are closed, and None leaves a side open."""
     after_start = F.lit(True) if start is None else end >= start
     return after_start if stop is None else after_start & (begin <= stop)
+
+
+def time_bounds() -> list[Column]:
+    """Aggregates: `min_begin`, the earliest `begin_at`, and `max_end`, the latest `end_at`."""
+    return [F.min("begin_at").alias("min_begin"), F.max("end_at").alias("max_end")]

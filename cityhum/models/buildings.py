@@ -61,7 +61,8 @@ def predict_noise(usable: DataFrame, rows: DataFrame, near: DataFrame) -> DataFr
     ]
     training = cases.where(~_is_held_out())
     predicted = fit_linear(training.where(F.col("laeq").between(*_PLAUSIBLE_DB)), features, F.col("laeq"))
-    held_out = with_overall(cases.where(_is_held_out()), {"baseline": F.zeroifnull(F.avg("laeq"))}, source=training)
+    baseline = F.zeroifnull(F.avg("laeq")).alias("baseline")
+    held_out = with_overall(cases.where(_is_held_out()), baseline, source=training)
     return held_out.select("pk", "hour_start", "laeq", "baseline", F.coalesce(predicted, "baseline").alias("predicted"))
 
 
@@ -83,8 +84,9 @@ def impute_heights(footprints: DataFrame) -> DataFrame:
         )
     )
     cells = buildings.groupBy(CELL).agg(F.sum("label").alias("cell_sum"), F.count("label").alias("cell_count"))
-    figures = {"baseline": F.avg("height"), "typical": F.avg("label"), "lowest": F.min("label"), "highest": F.max("label")}
-    cases = checkpoint(with_overall(attach(buildings, cells, CELL), figures, source=buildings.where("label IS NOT NULL")))
+    figures = ("avg(height) AS baseline", "avg(label) AS typical", "min(label) AS lowest", "max(label) AS highest")
+    training = buildings.where("label IS NOT NULL")
+    cases = checkpoint(with_overall(attach(buildings, cells, CELL), *map(F.expr, figures), source=training))
 
     density = F.log(ratio("pop", "area"))
     # A building's own height is left out of its neighbourhood, which is pulled towards the typical height.

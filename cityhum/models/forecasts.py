@@ -78,7 +78,7 @@ def forecast_flow(regular_totals: DataFrame, cutoff: str) -> DataFrame:
     profile = _by_hour_of_day(road_hours.groupBy("hour").agg(busyness), default=1.0)
 
     cases = _with_history(totals, F.col("vehicles"), profile).withColumn("profile", profile)
-    cases = checkpoint(with_overall(cases, {"mean": F.expr("sum(vehicles) / sum(n)")}, source=road_hours))
+    cases = checkpoint(with_overall(cases, F.expr("sum(vehicles) / sum(n) AS mean"), source=road_hours))
     features = [F.col("profile") * level for level in _best_known(F.col("mean"))]
     predicted = fit_linear(cases.where("is_training"), features, F.col("vehicles"))
 
@@ -106,7 +106,7 @@ def forecast_congestion(regular_totals: DataFrame, cutoff: str) -> DataFrame:
     rush = _by_hour_of_day(training.groupBy(F.hour("begin_at")).agg(F.expr("avg(int(congested))")), default=0.0)
 
     cases = _with_history(totals, F.col("fluidity"), F.lit(1.0))
-    cases = checkpoint(with_overall(cases, {"mean": F.avg("fluidity")}, source=training))
+    cases = checkpoint(with_overall(cases, F.avg("fluidity").alias("mean"), source=training))
     features = [*_best_known(F.col("mean")), rush, F.col("trend").isNull()]
     risk = fit_logistic(cases.where("is_training"), features, F.col("congested"))
     return cases.where("NOT is_training").select("road_id", "begin_at", "congested", F.coalesce(risk, F.lit(0.5)).alias("risk"))

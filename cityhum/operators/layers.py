@@ -16,7 +16,8 @@ from cityhum.functions.wkb import encode_wkb
 from cityhum.operators.joins import attach
 from cityhum.operators.rows import column
 from cityhum.operators.shapes import extent, outline
-from cityhum.operators.variables import TOTAL_VARIABLES
+from cityhum.operators.variables import variable_columns
+from cityhum.operators.vehicle_classes import class_column, layer_classes
 
 # GeoJSON property names, by the columns that fill them.
 ROAD_PROPERTIES = {"id": "road_id"}
@@ -32,10 +33,14 @@ def render_geometry(shapes: DataFrame, attributes: Sequence[Column | str]) -> Da
     return shapes.select(*attributes, *outline("shape"), *forms)
 
 
+def _feature(properties: dict[str, str]) -> Column:
+    values = object_json({name: column(source) for name, source in properties.items()})
+    return feature_json(F.col("geojson"), values).alias("feature")
+
+
 def as_features(rendered: DataFrame, properties: dict[str, str]) -> DataFrame:
     """The GeoJSON `feature` of each row with `geojson` geometry. `properties` maps their names to columns."""
-    values = object_json({name: column(source) for name, source in properties.items()})
-    return rendered.select(feature_json(F.col("geojson"), values).alias("feature"))
+    return rendered.select(_feature(properties))
 
 
 def describe_buildings(shapes: DataFrame) -> DataFrame:
@@ -58,39 +63,29 @@ def attach_roads(totals: DataFrame, road_shapes: DataFrame) -> DataFrame:
     return attach(totals, render_geometry(road_shapes, ["road_id", F.col("row_no").alias("road_row")]), "road_id")
 
 
-def class_columns(classes: Sequence[str]) -> list[Column]:
-    """The flow `c` and speed `c_s` of the chosen classes as plain columns."""
-    pairs = ((F.col("class_flows")[c].alias(c), F.col("class_speeds")[f"{c}_s"].alias(f"{c}_s")) for c in classes)
-    return [value for pair in pairs for value in pair]
+def class_columns(layer: DataFrame, classes: Sequence[str]) -> list[Column]:
+    """The flow `c` and speed `c_s` of the chosen classes, null for those that the layer lacks."""
+    present = layer_classes(layer)
+    return [
+        (column(class_column(measure, vclass)) if vclass in present else F.lit(None).cast("double")).alias(name)
+        for vclass in classes
+        for measure, name in (("flow", vclass), ("speed", f"{vclass}_s"))
+    ]
 
 
 def traffic_features(layer: DataFrame) -> DataFrame:
     """The traffic layer's GeoJSON `feature`s, with ISO times, every class and explicit nulls, and figures on each."""
-    fields = {"id": F.col("road_id"), "begin": F.col("begin_iso"), "end": F.col("end_iso")}
-    fields |= {variable: F.col(name) for variable, name in TOTAL_VARIABLES.items()}
-    # A class never takes over a name that already has a meaning.
-    is_free = f"name NOT IN {tuple(fields)}"
-    rows = layer.withColumns(
-        {
-            "begin_iso": iso_seconds("begin_at"),
-            "end_iso": iso_seconds("end_at"),
-            "flows": F.expr(f"map_filter(class_flows, (name, value) -> {is_free})"),
-            "speeds": F.expr(
-                f"map_filter(class_speeds, (name, value) -> {is_free} AND NOT map_contains_key(class_flows, name))"
-            ),
-        }
-    )
-    n_properties = len(fields) + F.size("flows") + F.size("speeds")
-    filled = sum(value.isNotNull().cast("int") for value in fields.values())
-    filled += F.expr("size(array_compact(concat(map_values(flows), map_values(speeds))))")
-    return rows.select(
+    properties = {"id": "road_id", "begin": "begin_iso", "end": "end_iso"}
+    properties |= {name: source for name, source in variable_columns(layer).items() if name not in properties}
+    flags = ", ".join(f"`{source}` IS NULL" for source in properties.values())
+    return layer.withColumns({"begin_iso": iso_seconds("begin_at"), "end_iso": iso_seconds("end_at")}).select(
         "road_id",
         "begin_iso",
         "end_iso",
         "vehicles",
         "geom_type",
         F.zeroifnull("n_vertices").alias("n_vertices"),
-        n_properties.alias("n_properties"),
-        (n_properties - filled).alias("null_properties"),
-        feature_json(F.col("geojson"), object_json(fields, F.col("flows"), F.col("speeds"))).alias("feature"),
+        F.lit(len(properties)).alias("n_properties"),
+        F.expr(f"size(array_remove(array({flags}), false)) AS null_properties"),
+        _feature(properties),
     )

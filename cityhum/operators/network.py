@@ -4,6 +4,7 @@ Lines are linked through their junctions and never paired with each other, so a
 costs no more than its lines. Loops checkpoint every pass, and so survive the loss of executors.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from cityhum.operators.traffic_patterns import IS_CONGESTED
 from cityhum.session import checkpoint, checkpoint_counted, checkpoint_measured, in_parallel, materialize
 
 _HOPS_PER_PASS = 4
+# A frontier counted at no more rows than this is broadcast, and so are its offers, which are at most three per row.
+_BROADCAST_FRONTIER = 50_000
 # Finished levels of a search are gathered into one checkpoint this often, to keep the plan short.
 _LEVELS_PER_CHECKPOINT = 32
 
@@ -131,15 +134,19 @@ def fill_speed_gaps(regular_totals: DataFrame, lines: DataFrame) -> DataFrame:
     daily, contacts = in_parallel(lines.sparkSession, lambda: materialize(daily), lambda: materialize(_contacts(lines)))
 
     frontier = daily.where("speed_relative IS NOT NULL").withColumn("hops", F.lit(0))
-    filled, recent = frontier, frontier
+    filled, recent, n_reached = frontier, frontier, math.inf
     for hops in count(1):
+        # The long tail of a search has few lines per pass, which spares shuffling the whole network.
+        sized = F.broadcast if n_reached <= _BROADCAST_FRONTIER else lambda rows: rows
         offers = (
-            frontier.join(contacts, "road_id")
+            sized(frontier)
+            .join(contacts, "road_id")
             .groupBy("contact", "begin_day")
             .agg(F.sum("speed_relative").alias("total"), F.count("*").alias("n"))
         )
         reached, n_reached = checkpoint_counted(
-            offers.join(contacts, "contact")
+            sized(offers)
+            .join(contacts, "contact")
             .unionByName(recent.select(*key, "hops"), allowMissingColumns=True)
             .groupBy(key)
             .agg(F.expr("try_divide(sum(sign * total), sum(sign * n)) AS speed_relative"), F.max("hops").alias("hops"))

@@ -59,10 +59,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> Da
     return rows.groupBy(*keys).agg(*(F.max_by(column(name), order).alias(name) for name in others))
 
 
-def with_overall(rows: DataFrame, figures: dict[str, Column], source: DataFrame | None = None) -> DataFrame:
-    """Add aggregates of a whole table, by default of `rows` itself, to every row through a scalar subquery."""
-    source = rows if source is None else source
-    overall = source.agg(F.struct(*(value.alias(name) for name, value in figures.items()))).scalar()
+def with_overall(rows: DataFrame, *figures: Column, source: DataFrame | None = None) -> DataFrame:
+    """Add named aggregates of a whole table, by default of `rows` itself, to every row through a scalar subquery."""
+    overall = (rows if source is None else source).agg(F.struct(*figures)).scalar()
     return rows.withColumn("overall", overall).select("*", "overall.*").drop("overall")
 
 

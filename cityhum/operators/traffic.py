@@ -77,10 +77,15 @@ def forward(rows: DataFrame) -> DataFrame:
     return rows.where("road_id IS NOT NULL AND end_at > begin_at")
 
 
-def regular(rows: DataFrame) -> DataFrame:
-    """The rows or totals that have a road and cover exactly one five-minute step."""
+def is_regular() -> Column:
+    """Whether a row or total has a road and covers exactly one five-minute step."""
     begin, end = micros("begin_at"), micros("end_at")
-    return rows.where(F.col("road_id").isNotNull() & (begin % STEP == 0) & (end - begin == STEP))
+    return F.col("road_id").isNotNull() & (begin % STEP == 0) & (end - begin == STEP)
+
+
+def regular(rows: DataFrame) -> DataFrame:
+    """The regular rows or totals."""
+    return rows.where(is_regular())
 
 
 def sum_flows(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from cityhum.operators.intervals import summarize_touching, window_bounds
 from cityhum.operators.joins import attach
 from cityhum.operators.ordering import number_rows
 from cityhum.operators.traffic import INTERVAL, TOTAL_KEY, dated, finish_totals, sum_flows
-from cityhum.operators.vehicle_classes import discover_classes
+from cityhum.operators.vehicle_classes import class_column, discover_classes, layer_classes
 from cityhum.session import checkpoint
 
 DEFAULT_VARIABLE = "vehicles"
@@ -25,6 +25,15 @@ _CLASSED = "classed"
 _SUMMARY = {"n_values": F.sum, "min_value": F.min, "max_value": F.max}
 
 
+def variable_columns(layer: DataFrame) -> dict[str, str]:
+    """The column that holds each variable of a traffic layer."""
+    columns = {variable: name for variable, name in TOTAL_VARIABLES.items() if name in layer.columns}
+    for measure, suffix in (("flow", ""), ("speed", "_s")):
+        for vclass in layer_classes(layer):
+            columns.setdefault(vclass + suffix, class_column(measure, vclass))
+    return columns
+
+
 def _variable_catalog(rows: DataFrame) -> DataFrame:
     """Each `var_name`, its `series`, and whether it is `zero_filled` where a total lacks it."""
     of_totals = ", ".join(f"('{name}', 0, '{name}', false)" for name in TOTAL_VARIABLES)

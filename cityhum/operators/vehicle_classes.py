@@ -1,15 +1,33 @@
 """Traffic by vehicle class. Classes are an open set and keep their exact text, so `Bus` is not `bus`."""
 
-from pyspark.sql import DataFrame, Row, Window
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityhum.functions.numbers import ratio, sum_or_zero
 from cityhum.functions.times import day_start, hour_start
 from cityhum.operators.ordering import number_rows
-from cityhum.operators.traffic import IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
+from cityhum.operators.traffic import FLOW_SUMS, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
+
+# Beyond this many classes, most class columns of a total are empty, and shuffling them would be wasteful.
+MAX_DENSE_CLASSES = 40
+
 
-# Up to this many classes are pivoted within the one aggregation that forms the totals.
-MAX_PIVOTED_CLASSES = 40
+def class_column(measure: str, vclass: str) -> str:
+    """The name of the column with a class's `flow` or `speed`, such as `flow_of_bus`.
+
+    Spark ignores case in names, so capitals and other special characters are percent-encoded.
+    """
+    escaped = re.sub("[^a-z0-9_]", lambda match: "%" + match[0].encode().hex("%"), vclass)
+    return f"{measure}_of_{escaped}"
+
+
+def layer_classes(layer: DataFrame) -> list[str]:
+    """The classes that a table has columns for."""
+    prefix = class_column("flow", "")
+    return [unquote(name.removeprefix(prefix)) for name in layer.columns if name.startswith(prefix)]
 
 
 def discover_classes(rows: DataFrame) -> DataFrame:
@@ -46,48 +64,43 @@ def class_flows(rows: DataFrame) -> DataFrame:
     ).where("vclass IS NOT NULL")
 
 
-def _pivot_few(rows: DataFrame, classes: list[Row]) -> DataFrame:
-    """Sum each class into columns of its own, which takes no shuffle beyond that of the totals."""
-    names = F.lit([entry.vclass for entry in classes]).cast("array<string>")
-    sums, flows, speeds = [F.expr("count(vclass) > 0 AS classed")], [], []
-    for place, entry in enumerate(classes, 1):
-        sums += [F.expr(f"sum({term}) FILTER (WHERE place = {place}) AS {term}_{place}") for term in ("flow", "speed_flow")]
-        flows.append(f"if(classed AND {entry.dated}, coalesce(flow_{place}, 0), NULL)")
-        speeds.append(f"try_divide(coalesce(speed_flow_{place}, 0), flow_{place})")
-    pivoted = sum_flows(rows.withColumn("place", F.array_position(names, F.col("vclass"))), TOTAL_KEY, *sums)
-    speed_names = F.lit([f"{entry.vclass}_s" for entry in classes]).cast("array<string>")
-    flows, speeds = (F.expr(f"array({', '.join(values)})").cast("array<double>") for values in (flows, speeds))
-    return pivoted.withColumns(
-        {"class_flows": F.map_from_arrays(names, flows), "class_speeds": F.map_from_arrays(speed_names, speeds)}
-    )
+def _sum_densely(rows: DataFrame, n_classes: int) -> DataFrame:
+    """Sum every class within the one aggregation that forms the totals; Spark's `pivot` would take two."""
+    terms = "sum(flow) FILTER (WHERE place = {0}) AS flow, sum(speed_flow) FILTER (WHERE place = {0}) AS speed_flow"
+    sums = ", ".join(f"struct({terms.format(place)})" for place in range(n_classes))
+    return sum_flows(rows, TOTAL_KEY, F.expr("count(place) > 0 AS classed"), F.expr(f"array({sums}) AS sums"))
 
 
-def _pivot_many(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Sum per class first and gather each total's classes after a second shuffle; the plan's size stays fixed."""
-    entry = "struct(vclass, struct(flow, speed_flow))"
-    found = F.expr(f"map_from_entries(collect_list({entry}) FILTER (WHERE vclass IS NOT NULL)) AS found")
-    gathered = sum_flows(sum_flows(rows, [*TOTAL_KEY, "vclass"]), TOTAL_KEY, found)
-    all_classes = classes.agg(F.sort_array(F.collect_list(F.struct("vclass", "dated")))).scalar()
-    entries = {
-        "class_flows": "c.vclass, if(size(found) > 0 AND c.dated, coalesce(found[c.vclass].flow, 0), NULL)",
-        "class_speeds": "c.vclass || '_s', try_divide(found[c.vclass].speed_flow, found[c.vclass].flow)",
-    }
-    return gathered.withColumn("classes", all_classes).withColumns(
-        {name: F.expr(f"map_from_entries(transform(classes, c -> struct({entry})))") for name, entry in entries.items()}
-    )
+def _sum_sparsely(rows: DataFrame) -> DataFrame:
+    """Sum per class first and then gather each total's few classes, so that no shuffle carries absent ones."""
+    entries = "collect_list(struct(place, struct(flow, speed_flow))) FILTER (WHERE place IS NOT NULL)"
+    gathered = F.expr("count(place) > 0 AS classed"), F.expr(f"map_from_entries({entries}) AS sums")
+    return sum_flows(sum_flows(rows, [*TOTAL_KEY, "place"]), TOTAL_KEY, *gathered)
 
 
-def totals_with_classes(rows: DataFrame, max_pivoted: int = MAX_PIVOTED_CLASSES) -> DataFrame:
-    """The totals, with two maps that have an entry for every class `c` of the table.
+def totals_with_classes(rows: DataFrame, max_dense: int = MAX_DENSE_CLASSES) -> DataFrame:
+    """The totals, with a flow and a speed `class_column` for every class of the table, undated rows included.
 
-    `class_flows[c]` is 0 where the total lacks the class, but null if the total has no class at all or
-    the class never occurs on a dated row. `class_speeds[c + "_s"]` is null where that flow is null or 0.
-    Maps, unlike columns, allow any label and keep the schema fixed when a new class turns up.
+    A class's flow is 0 where the total lacks it, but null if the total has no class at all or the class
+    never occurs on a dated row. Its speed is null where that flow is null or 0. As with Spark's `pivot`,
+    more than `spark.sql.pivotMaxValues` classes are an error; `class_flows` takes any number.
     """
-    classes = discover_classes(rows)
-    first = classes.orderBy("vclass").take(max_pivoted + 1)
-    pivoted = _pivot_few(dated(rows), first) if len(first) <= max_pivoted else _pivot_many(dated(rows), classes)
-    return finish_totals(pivoted.select(*TOTAL_KEY, "flow", "speed_flow", "relative_flow", "class_flows", "class_speeds"))
+    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    classes = discover_classes(rows).orderBy("vclass").take(limit + 1)
+    if len(classes) > limit:
+        raise ValueError(f"More than {limit} vehicle classes cannot be made into columns")
+
+    names = F.lit([vclass for vclass, _ in classes]).cast("array<string>")
+    placed = dated(rows).withColumn("place", F.array_position(names, F.col("vclass")) - 1)
+    columns = []
+    for place, (vclass, is_dated) in enumerate(classes):
+        own = f"sums[{place}]"
+        columns += [
+            f"if(classed AND {is_dated}, coalesce({own}.flow, 0), NULL) AS `{class_column('flow', vclass)}`",
+            f"try_divide(coalesce({own}.speed_flow, 0), {own}.flow) AS `{class_column('speed', vclass)}`",
+        ]
+    sums = _sum_densely(placed, len(classes)) if len(classes) <= max_dense else _sum_sparsely(placed)
+    return finish_totals(sums.selectExpr(*TOTAL_KEY, *FLOW_SUMS, *columns))
 
 
 def at_every_grain(hourly: DataFrame) -> DataFrame:

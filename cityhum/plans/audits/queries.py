@@ -34,7 +34,7 @@ def traffic_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_interval_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals of the same road that overlap in time, where vehicles may be counted twice."""
-    return audits.interval_overlaps(City(spark, data_dir).totals())
+    return audits.interval_overlaps(City(spark, data_dir).traffic())
 
 
 def traffic_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def noise_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noise_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered noise file for format, required columns and valid times."""
-    return noise_files.validate_files(noise_files.parse_records(City(spark, data_dir).table("noise_files")))
+    return noise_files.validate_files(noise_files.parse_records(City(spark, data_dir).unparsed("noise_files")))

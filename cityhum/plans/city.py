@@ -7,7 +7,7 @@ from cityhum.functions.projection import MONTE_MARIO
 from cityhum.operators import noise, shapes, traffic
 from cityhum.operators.proximity import roads_near
 from cityhum.session import configure, scratch_folder
-from cityhum.sources.tables import read_table, table_path
+from cityhum.sources.tables import read_table, spread_if_small, table_path
 
 
 class City:
@@ -28,6 +28,10 @@ class City:
         """An input table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def unparsed(self, name: str) -> DataFrame:
+        """An input table whose rows are costly to parse, shared out over the cores if its files do not do that."""
+        return spread_if_small(self.table(name))
+
     def output(self, output_dir: str | None) -> str:
         """The caller's output folder, or else a new one in the shared folder."""
         return output_dir or scratch_folder(self.spark, "output")
@@ -46,7 +50,7 @@ class City:
 
     def roads(self) -> DataFrame:
         """All road rows."""
-        return shapes.clean_roads(self.table("roads").withColumn("epsg", F.lit(self.EPSG)))
+        return shapes.clean_roads(self.unparsed("roads").withColumn("epsg", F.lit(self.EPSG)))
 
     def lines(self) -> DataFrame:
         """The current roads with line geometry."""
@@ -54,11 +58,11 @@ class City:
 
     def buildings(self) -> DataFrame:
         """All building rows."""
-        return shapes.clean_buildings(self.table("buildings").withColumn("epsg", F.lit(self.EPSG)))
+        return shapes.clean_buildings(self.unparsed("buildings").withColumn("epsg", F.lit(self.EPSG)))
 
     def building_updates(self) -> DataFrame:
         """Revised and new building rows, each in its own coordinate system."""
-        return shapes.clean_buildings(self.table("building_updates"))
+        return shapes.clean_buildings(self.unparsed("building_updates"))
 
     def current_buildings(self) -> DataFrame:
         """The last row of each building."""
@@ -74,7 +78,7 @@ class City:
 
     def noise(self) -> DataFrame:
         """The clean rows of `noise_readings`."""
-        return noise.clean_noise(self.table("noise_readings"))
+        return noise.clean_noise(self.unparsed("noise_readings"))
 
     def readings(self) -> DataFrame:
         """The current reading of each building and interval."""

@@ -29,8 +29,8 @@ def traffic_layer(spark: SparkSession, data_dir: str, output_dir: str | None = N
     city = City(spark, data_dir)
     rows = city.traffic().union(clean_traffic(city.table("traffic_uploads")))
     layer = store_traffic_layer(rows, city.roads(), f"{city.output(output_dir)}/traffic.parquet")
-    totals = "vehicles", "speed", "speed_relative"
-    return layer.select(*TOTAL_KEY, "road_row", *totals, *class_columns(COMMON_CLASSES), "geom_type", "lon", "lat")
+    measures = "vehicles", "speed", "speed_relative", *class_columns(layer, COMMON_CLASSES)
+    return layer.select(*TOTAL_KEY, "road_row", *measures, "geom_type", "lon", "lat")
 
 
 def traffic_upload_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +94,5 @@ def noise_layer(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def noise_layer_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and return the noise layer built from delivered CSV files with differing headers and time zones."""
     city = City(spark, data_dir)
-    run = prepare_noise_deliveries(city.table("noise_files"), city.buildings(), city.output(output_dir))
+    run = prepare_noise_deliveries(city.unparsed("noise_files"), city.buildings(), city.output(output_dir))
     return run.layer.selectExpr(*READING_KEY, "file_id", *LEVELS, "height", "pop", "geom_type IS NOT NULL AS has_geometry")

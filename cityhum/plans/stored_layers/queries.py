@@ -10,13 +10,13 @@ from cityhum.session import in_parallel
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_layers.scan_features(City(spark, data_dir).table("layer_files"))
+    return stored_layers.scan_features(City(spark, data_dir).unparsed("layer_files"))
 
 
 def layer_feature_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all layers into one table of features, and report the files that are absent or corrupt."""
     city = City(spark, data_dir)
-    files = city.table("layer_files")
+    files = city.unparsed("layer_files")
     report_unreadable(files, f"{city.output(output_dir)}/unreadable_layers")
     return stored_layers.describe_features(stored_layers.scan_features(files))
 
@@ -28,7 +28,7 @@ def feature_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and time span of every stored layer."""
-    return stored_layers.audit_coverage(City(spark, data_dir).table("layer_files"))
+    return stored_layers.audit_coverage(City(spark, data_dir).unparsed("layer_files"))
 
 
 def stored_layer_slice(
@@ -51,7 +51,7 @@ def layer_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_property_scrub(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the layers as strict JSON, with null for NaN and infinities, and return every property value."""
     city = City(spark, data_dir)
-    files, path = city.table("layer_files"), f"{city.output(output_dir)}/strict_layers"
+    files, path = city.unparsed("layer_files"), f"{city.output(output_dir)}/strict_layers"
     values, _ = in_parallel(
         spark,
         lambda: stored_layers.flatten_properties(stored_layers.scan_features(files)),

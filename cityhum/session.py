@@ -20,26 +20,33 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Settings that only affect speed, applied to sessions that this package starts itself.
-TUNING_SETTINGS = {
+# Settings that keep all cores busy on small inputs and make no difference on large ones.
+# A value that the session already has is respected.
+PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+# Settings that can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to an existing session and return it."""
+    """Apply the required and preferred settings to an existing session and return it."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session; `master` defaults to whatever spark-submit was given."""
-    builder = SparkSession.builder.appName("cityhum").config(map={**TUNING_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("cityhum").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

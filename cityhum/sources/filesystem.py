@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of a file, given by its URI."""
+    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, folder)

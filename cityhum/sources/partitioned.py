@@ -1,6 +1,6 @@
 """A Parquet table that is updated a few partitions at a time, each batch exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,8 @@ from cityhum.sources import filesystem
 from cityhum.sources.versions import Version, commit, latest_version
 
 _PART = "part"
+# An update of up to this many partitions is written without a shuffle, each task adding a file to each.
+_MAX_FILES_PER_TASK = 4
 
 
 class Batch(NamedTuple):
@@ -65,7 +67,7 @@ class PartitionedTable:
         """Whether the table already includes this batch."""
         return batch.number <= self.version().manifest.get("applied", {}).get(batch.source, -1)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some partitions."""
         manifest = self.version().manifest
         if not manifest:
@@ -75,7 +77,7 @@ class PartitionedTable:
         paths = [f"{self.path}/{folders[name]}/{_PART}={name}" for name in sorted(names)]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] = (), batch: Batch | None = None) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of the listed ones."""
         self._write(self.version(), rows, partitions, batch)
 
@@ -102,11 +104,13 @@ class PartitionedTable:
         self._write(base, combine(changes), touched, batch)
         return True
 
-    def _write(self, base: Version, rows: DataFrame, emptied: Iterable[str], batch: Batch | None) -> None:
+    def _write(self, base: Version, rows: DataFrame, emptied: Collection[str], batch: Batch | None) -> None:
         folder = base.next_folder()
-        # Rebalancing gives few files per partition, yet splits a partition that is too large for one task.
-        balanced = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        placed = rows.withColumn(_PART, self.partition)
+        if not 0 < len(emptied) <= _MAX_FILES_PER_TASK:
+            # Rebalancing gives few files per partition, yet splits a partition that is too large for one task.
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
 
         names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
         written = {name.removeprefix(f"{_PART}="): folder for name in names}

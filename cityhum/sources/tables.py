@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cityhum.sources import filesystem
+
 SCHEMAS = {
     "traffic_counts": (
         "road_id string, begin_at timestamp_ntz, end_at timestamp_ntz, vclass string, "
@@ -23,6 +25,9 @@ SCHEMAS = {
     "map_requests": "request_id bigint, start_text string, end_text string, var_name string, scope_name string",
 }
 
+# Tables between these sizes are worth sharing out, yet too small to be split into a part per core.
+_SPREAD_BYTES = (128 * 2**10, 256 * 2**20)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -32,3 +37,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, which saves the job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Share out a table of a few small files by its first column, so that costly parsing uses all cores.
+
+    Any larger table is returned as it is: its splits already occupy the cluster, without a shuffle.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    least, most = _SPREAD_BYTES
+    if len(files) < cores and least < sum(filesystem.file_size(spark, file) for file in files) < most:
+        return scan.repartition(cores, scan[0])
+    return scan

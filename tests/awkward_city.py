@@ -179,7 +179,7 @@ def _noise_files(rng: random.Random) -> list[tuple]:
             fields = ["" if values[name] is None else str(values[name]) for name in header]
             quoted = ['"' + field.replace('"', '""') + '"' if "\n" in field or rng.random() < 0.1 else field for field in fields]
             records += [",".join([*quoted, "surplus"][: rng.choice([4, 6, 7, 7, 8])])] + [""] * (rng.random() < 0.1)
-        texts.append(rng.choice(["", "﻿"]) + rng.choice(["\n", "\r\n"]).join(records))
+        texts.append(rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(records))
     return [(f"inbox/{i}.{rng.choice(['csv', 'CSV'])}", text) for i, text in enumerate(texts)] + [("a.csv.bak", texts[-1])]
 
 

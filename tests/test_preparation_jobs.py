@@ -11,6 +11,7 @@ from cityhum.cli import main
 from cityhum.jobs.base_layers import load_footprints
 from cityhum.jobs.noise import prepare_noise, prepare_noise_deliveries
 from cityhum.jobs.profiles import profile_tables
+from cityhum.operators.vehicle_classes import class_column, layer_classes
 from cityhum.plans.city import City
 from cityhum.plans.layers import queries
 from cityhum.sources.geoparquet import write_geoparquet
@@ -131,10 +132,11 @@ def test_exported_traffic_features_hold_every_variable(spark, awkward_dir, tmp_p
 
 def test_the_stored_traffic_layer_has_every_class_and_full_geometry(spark, awkward_dir, tmp_path):
     queries.traffic_layer(spark, awkward_dir, str(tmp_path))
-    row = read_published(spark, str(tmp_path / "traffic.parquet")).where("road_id = 'loop'").first()
+    layer = read_published(spark, str(tmp_path / "traffic.parquet"))
     classes = {name for (name,) in ask(awkward_dir, "SELECT vclass FROM all_traffic_rows WHERE vclass IS NOT NULL")}
-    assert set(row.class_flows) == classes
-    assert set(row.class_speeds) == {f"{name}_s" for name in classes}
+    assert layer_classes(layer) == sorted(classes)
+    assert {class_column("speed", name) for name in classes} <= set(layer.columns)
+    row = layer.where("road_id = 'loop'").first()
     assert row.geom[:25] == wkb.line([(row.lon, row.lat)] * 4)[:25]
 
 

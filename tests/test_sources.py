@@ -98,7 +98,7 @@ def test_geoparquet_from_other_writers(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_text_and_exact_numbers(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", " a ", "#x", "﻿z", 'q"q', '""', "\\", 'a\\"b', "x,y", "風"]
+    texts = ["a\rb", "a\r\nb", "\n", " a ", "#x", "\ufeffz", 'q"q', '""', "\\", 'a\\"b', "x,y", "風"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, None] * 2
     rows = [(text, at("08:00:00.000001"), number) for text, number in zip(texts, numbers)]
     table = spark.createDataFrame([*rows, ("", None, math.nan)], "text string, time timestamp_ntz, number double")

@@ -4,7 +4,7 @@ import pytest
 
 from cityhum.operators.audits import count_intervals, feed_summary, inspect_feed
 from cityhum.operators.layers import class_columns
-from cityhum.operators.slices import measure_columns, slice_layer, value_range
+from cityhum.operators.slices import list_measures, slice_layer, value_range
 from cityhum.operators.traffic import clean_traffic
 from cityhum.operators.vehicle_classes import totals_with_classes
 from cityhum.plans.city import City
@@ -41,7 +41,7 @@ def layer(raw):
 
 
 def test_totals_and_class_columns(layer):
-    wide = layer.select("road_id", "begin_at", "vehicles", "speed", "speed_relative", *class_columns(["bus", "car", "tram"]))
+    wide = layer.select("road_id", "begin_at", "vehicles", "speed", "speed_relative", *class_columns(layer, ["bus", "car", "tram"]))
     assert rows_of(wide) == [
         ("r1", at("06:00"), 12, 11, 0.6875, 3, 8, 9, 12, None, None),
         ("r1", at("06:05"), 8, 5, 0.25, 4, 10, 4, 0, None, None),
@@ -54,9 +54,13 @@ def test_totals_and_class_columns(layer):
 
 def test_the_plan_for_many_classes_gives_the_same_layer(spark, awkward_dir):
     rows = City(spark, awkward_dir).traffic()
-    entries = "inline(concat(map_entries(class_flows), map_entries(class_speeds)))"
-    few, many = (totals_with_classes(rows, limit).selectExpr("* EXCEPT (class_flows, class_speeds)", entries) for limit in (40, 2))
-    assert_same_rows(many.toArrow(), few.toArrow())
+    assert_same_rows(totals_with_classes(rows, max_dense=2).toArrow(), totals_with_classes(rows).toArrow())
+
+
+def test_more_classes_than_spark_would_pivot_are_refused(raw, override):
+    override({"spark.sql.pivotMaxValues": "2"})
+    with pytest.raises(ValueError, match="More than 2 vehicle classes"):
+        totals_with_classes(clean_traffic(raw))
 
 
 @pytest.mark.parametrize(
@@ -81,7 +85,7 @@ def test_slices_and_their_ranges(layer, start, end, variable, scope, n_rows, exp
 
 def test_measures_are_the_numeric_and_boolean_columns(spark):
     layer = spark.sql("SELECT 1 AS id, 2.5D AS speed, true AS closed, '7' AS label")
-    assert measure_columns(layer) == ["closed", "speed"]
+    assert list(list_measures(layer)) == ["closed", "speed"]
     assert rows_of(value_range(layer, variable="closed")) == [(1, 1)]
 
 
