@@ -60,9 +60,12 @@ def _layer(name: str, paths: list[dict]) -> bytes:
     return _field(3, b"".join(fields))
 
 
+def _tile(paths: list[dict]) -> bytes:
+    return b"".join(_layer(name, own) for name, own in groupby(paths, itemgetter("layer")))
+
+
 def _encode_batch(tiles: pa.Array) -> pa.Array:
-    encoded = (b"".join(_layer(name, own) for name, own in groupby(tile, itemgetter("layer"))) for tile in tiles.to_pylist())
-    return pa.array(encoded, pa.binary())
+    return pa.array((_tile(paths.as_py()) for paths in tiles), pa.binary())
 
 
 def encode_tile(paths: Column | str) -> Column:

@@ -9,7 +9,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Values that range over less than this count as constant.
+FLAT_RANGE = 1e-6
+
+_NUMBER_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
 def as_column(value: Column | str) -> Column:
@@ -25,7 +28,7 @@ def finite(value: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Read a plain decimal number. Anything else, such as `12,5` or `1d`, is null."""
     text = as_column(text)
-    return F.when(text.rlike(NUMBER_TEXT), finite(text.try_cast("double")))
+    return F.when(text.rlike(_NUMBER_TEXT), finite(text.try_cast("double")))
 
 
 def sum_or_zero(value: Column | str) -> Column:

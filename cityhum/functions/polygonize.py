@@ -59,9 +59,10 @@ def _polygons(edges: list[dict]) -> list[list[list[Point]]]:
 
 def _polygonize_batch(regions: pa.Array) -> pa.Array:
     parts = pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
-    return pa.array(map(_polygons, regions.to_pylist()), parts)
+    return pa.array((_polygons(edges.as_py()) for edges in regions), parts)
 
 
 def polygonize(edges: Column | str) -> Column:
     """The MultiPolygon shape bounded by an array of segments, each of which has the region on its left."""
-    return F.struct(F.lit("MultiPolygon").alias("type"), F.arrow_udf(_polygonize_batch, PARTS_TYPE)(edges).alias("parts"))
+    parts = F.arrow_udf(_polygonize_batch, PARTS_TYPE)(edges)
+    return F.struct(F.lit("MultiPolygon").alias("type"), parts.alias("parts"))

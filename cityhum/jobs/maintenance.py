@@ -49,10 +49,8 @@ def merge_traffic(table: PartitionedTable, rows: DataFrame, batch: Batch, upload
 
 def rebuild_days(table: PartitionedTable, rows: DataFrame, days: Sequence[str]) -> None:
     """Replace the stored totals of the given days (`YYYY-MM-DD`) and leave all others untouched."""
-    first, last = (F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days)))
-    # The plain range lets the scan skip other days' files.
-    in_range = (F.col("begin_at") >= first) & (F.col("begin_at") < last + F.expr("INTERVAL 1 DAY"))
-    table.replace(traffic_totals(rows.where(in_range)).where(table.partition.isin(*days)), days)
+    on_days = F.to_date("begin_at").isin(*(F.lit(day).cast("date") for day in days))
+    table.replace(traffic_totals(rows.where(on_days)), days)
 
 
 def unfinished_days(table: PartitionedTable, rows: DataFrame) -> list[str]:

@@ -56,5 +56,7 @@ def _try_profile(spark: SparkSession, name: str, path: str, n_preview: int) -> d
 
 def profile_tables(spark: SparkSession, paths: dict[str, str], n_preview: int = 5) -> DataFrame:
     """One row per named table, with its first rows as JSON lines. An unreadable table gets an `error_text` instead."""
-    profiles = in_parallel(spark, *(partial(_try_profile, spark, name, path, n_preview) for name, path in paths.items()))
+    profiles = in_parallel(
+        spark, *(partial(_try_profile, spark, name, path, n_preview) for name, path in paths.items())
+    )
     return spark.createDataFrame(pa.Table.from_pylist(profiles, _REPORT))

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.geometry import area_moments, grid_cell
-from cityhum.functions.numbers import ratio
+from cityhum.functions.numbers import ratio, sum_or_zero
 from cityhum.functions.styling import DEFAULT_HEIGHT
 from cityhum.models.linear import fit_linear
 from cityhum.operators.exposure import hourly_levels
 from cityhum.operators.joins import attach
+from cityhum.operators.passing_traffic import heavy_flow
 from cityhum.operators.proximity import CELL
 from cityhum.operators.rows import with_overall
 from cityhum.operators.traffic import regular, sum_flows
-from cityhum.operators.traffic_maps import heavy_flow
 from cityhum.session import checkpoint
 
 HOLD_OUT_EVERY = 5
@@ -33,7 +33,7 @@ def _is_held_out() -> Column:
 
 def _traffic_around(rows: DataFrame, near: DataFrame) -> DataFrame:
     """Per building and hour, the flows per step of the passing roads, each weakened by its distance."""
-    steps = sum_flows(regular(rows), ["road_id", "begin_at"], heavy_flow())
+    steps = sum_flows(regular(rows), ["road_id", "begin_at"], sum_or_zero(heavy_flow()).alias("heavy_flow"))
     terms = ("flow", "heavy_flow", "speed_flow")
     rates = steps.groupBy("road_id", F.date_trunc("hour", "begin_at").alias("hour_start"))
     rates = rates.agg(*(F.greatest(F.avg(name), F.lit(0.0)).alias(name) for name in terms))
@@ -41,12 +41,17 @@ def _traffic_around(rows: DataFrame, near: DataFrame) -> DataFrame:
     return (
         near.join(rates, "road_id")
         .groupBy("pk", "hour_start")
-        .agg(*weakened, F.avg("flow").alias("mean_flow"), F.max("flow").alias("max_flow"), F.min("distance_m").alias("nearest_m"))
+        .agg(
+            *weakened,
+            F.avg("flow").alias("mean_flow"),
+            F.max("flow").alias("max_flow"),
+            F.min("distance_m").alias("nearest_m"),
+        )
     )
 
 
 def predict_noise(usable: DataFrame, rows: DataFrame, near: DataFrame) -> DataFrame:
-    """`predicted` hourly levels of the held-out buildings, beside their true `laeq` and the training mean as `baseline`.
+    """`predicted` hourly levels of the held-out buildings, with their true `laeq` and the `baseline` training mean.
 
     Road noise grows with the logarithm of flow and falls with that of distance, so the model is linear in those.
     """
@@ -67,7 +72,7 @@ def predict_noise(usable: DataFrame, rows: DataFrame, near: DataFrame) -> DataFr
 
 
 def impute_heights(footprints: DataFrame) -> DataFrame:
-    """`predicted` heights of the footprints not trained on, beside any known `height` and the training mean as `baseline`.
+    """`predicted` heights of the footprints not trained on, with any known `height` and the `baseline` training mean.
 
     Residents per square metre reveal the number of floors. Where they are unknown, the model falls back
     on ground area and on the heights of other training buildings in the neighbourhood.

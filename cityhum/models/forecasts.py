@@ -4,7 +4,7 @@ Both models learn from the totals that begin before a cutoff and are applied to
 was learned, a forecast sees only its road's totals that ended at least fifteen minutes before it begins.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cityhum.functions.numbers import ratio
@@ -48,13 +48,17 @@ def _with_history(totals: DataFrame, value: Column, weight: Column) -> DataFrame
     usual = rows.groupBy("road_id", "day").agg(*daily_sums)
     usual = usual.select("road_id", "day", ratio(other_days("value"), other_days("weight")).alias("usual"))
 
-    def view(n_steps: int) -> Column:
+    def visible(n_steps: int) -> WindowSpec:
         in_order = Window.partitionBy("road_id", "day").orderBy("begin")
-        visible = in_order.rangeBetween(-(_LEAD_STEPS + n_steps - 1) * STEP, -_LEAD_STEPS * STEP)
-        return ratio(F.sum("value").over(visible), F.sum("weight").over(visible))
+        return in_order.rangeBetween(-(_LEAD_STEPS + n_steps - 1) * STEP, -_LEAD_STEPS * STEP)
 
-    rows = rows.withColumns({name: view(n_steps) for name, n_steps in _RECENT_STEPS.items()}).where("lent = 0")
-    return rows.join(usual, ["road_id", "day"]).select(*totals.columns, *_RECENT_STEPS, "usual")
+    views = {
+        name: ratio(F.sum("value").over(visible(n_steps)), F.sum("weight").over(visible(n_steps)))
+        for name, n_steps in _RECENT_STEPS.items()
+    }
+    views["latest_peak"] = F.max("value").over(visible(_RECENT_STEPS["latest"]))
+    viewed = rows.withColumns(views).where("lent = 0")
+    return viewed.join(usual, ["road_id", "day"]).select(*totals.columns, *views, "usual")
 
 
 def _best_known(fallback: Column) -> list[Column]:
@@ -64,7 +68,7 @@ def _best_known(fallback: Column) -> list[Column]:
 
 
 def forecast_flow(regular_totals: DataFrame, cutoff: str) -> DataFrame:
-    """`predicted` vehicles for the totals from `cutoff` on, beside the truth and the road's training mean as `baseline`.
+    """`predicted` vehicles for the totals from `cutoff` on, with the truth and the road's `baseline` training mean.
 
     Flow is modelled as a road's level times a daily profile that all roads share. A regression weighs
     the road's usual level against the levels it showed most recently.
@@ -107,6 +111,9 @@ def forecast_congestion(regular_totals: DataFrame, cutoff: str) -> DataFrame:
 
     cases = _with_history(totals, F.col("fluidity"), F.lit(1.0))
     cases = checkpoint(with_overall(cases, F.avg("fluidity").alias("mean"), source=training))
-    features = [*_best_known(F.col("mean")), rush, F.col("trend").isNull()]
+    speeds = _best_known(F.col("mean"))
+    # A missing speed looks like a jam for one step, so the better of the latest steps is the steadier sign.
+    features = [*speeds, F.coalesce("latest_peak", speeds[0]), rush, F.col("trend").isNull()]
     risk = fit_logistic(cases.where("is_training"), features, F.col("congested"))
-    return cases.where("NOT is_training").select("road_id", "begin_at", "congested", F.coalesce(risk, F.lit(0.5)).alias("risk"))
+    later = cases.where("NOT is_training")
+    return later.select("road_id", "begin_at", "congested", F.coalesce(risk, F.lit(0.5)).alias("risk"))

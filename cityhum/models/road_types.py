@@ -33,6 +33,8 @@ def cluster_road_types(regular_totals: DataFrame, n_types: int = 4, restarts: in
         for name, (mean, deviation) in zip(_TRAITS, moments)
     ]
     points = roads.select("*", feature_vector(standardised))
-    starts = (KMeans(k=n_types, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_no") for seed in range(restarts))
+    starts = (
+        KMeans(k=n_types, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_no") for seed in range(restarts)
+    )
     models = in_parallel(roads.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -1,10 +1,10 @@
 """Noise band polygons from levels measured at scattered buildings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.polygonize import polygonize
-from cityhum.operators.exposure import BAND_LIMITS, band_name
+from cityhum.operators.exposure import BAND_LIMITS, band_name, band_number
 from cityhum.operators.proximity import CELL, cover_cells
 from cityhum.operators.rows import compute_once
 
@@ -35,48 +35,44 @@ def _triangles(surface: DataFrame, spacing: float) -> DataFrame:
     cells = shared.groupBy(F.expr("cell_x - step[0] AS cell_x"), F.expr("cell_y - step[1] AS cell_y")).agg(
         *(F.expr(f"max(level) FILTER (WHERE corner = {index}) AS level_{index}") for index in range(len(_CORNERS)))
     )
-    corners = [
-        F.expr(f"named_struct('x', (cell_x + {dx}) * {spacing}D, 'y', (cell_y + {dy}) * {spacing}D, 'level', level_{index})")
-        for index, (dx, dy) in enumerate(_CORNERS)
-    ]
-    halves = F.array(*(F.array(*(corners[index] for index in triangle)) for triangle in _TRIANGLES))
+
+    def corner(index: int) -> Column:
+        x, y = ((F.col(cell) + step) * spacing for cell, step in zip(CELL, _CORNERS[index]))
+        return F.struct(x.alias("x"), y.alias("y"), F.col(f"level_{index}").alias("level"))
+
+    halves = F.array(*(F.array(*map(corner, triangle)) for triangle in _TRIANGLES))
     complete = "corners[0].level + corners[1].level + corners[2].level IS NOT NULL"
     return cells.select(*CELL, F.explode(halves).alias("corners")).where(complete)
 
 
-def _band_edges(triangles: DataFrame) -> DataFrame:
-    """The directed edges (`start`, `end`) of the part of each triangle that lies in each `band_no`."""
+def _band_limits() -> dict[str, Column]:
+    limits = F.lit([float(limit) for limit in BAND_LIMITS])
+    return {"lower_db": F.get(limits, F.col("band_no") - 1), "upper_db": F.get(limits, "band_no")}
 
-    def band_of(level: str) -> str:
-        return f"({' + '.join(f'int({level} >= {limit})' for limit in BAND_LIMITS)})"
-
-    def crossing(limit: str) -> str:
-        # Symmetric in a and b, so the two triangles on either side of an edge get the very same point.
-        reach = {end: f"abs({limit} - side.{end}.level)" for end in "ab"}
-        point = ", ".join(
-            f"'{axis}', (side.a.{axis} * {reach['b']} + side.b.{axis} * {reach['a']}) / ({reach['a']} + {reach['b']})"
-            for axis in "xy"
-        )
-        return f"if((side.a.level < {limit}) != (side.b.level < {limit}), named_struct({point}), NULL)"
-
-    bands = f"sequence({band_of('array_min(corners.level)')}, {band_of('array_max(corners.level)')})"
-    pieces = triangles.withColumn("band_no", F.explode(F.expr(bands)))
-    pieces = pieces.withColumns(_band_limits())
-    rising = "side.a.level < side.b.level"
-    outline = f"""
-        array_compact(flatten(transform(
-            transform(corners, (corner, i) -> named_struct('a', corner, 'b', corners[(i + 1) % 3])),
-            side -> array(if({band_of("side.a.level")} = band_no, named_struct('x', side.a.x, 'y', side.a.y), NULL),
-                          {crossing(f"if({rising}, lower_db, upper_db)")},
-                          {crossing(f"if({rising}, upper_db, lower_db)")}))))
+
+def _crossing(limit: str) -> str:
+    """Where the side from corner `a` to corner `b` passes a level, null if it does not.
+
+    The formula is symmetric in the two corners, so the triangles on either side get the very same point.
     """
-    edges = "inline(transform(outline, (v, i) -> named_struct('start', v, 'end', outline[(i + 1) % size(outline)])))"
-    return compute_once(pieces, {"outline": F.expr(outline)}).selectExpr(*CELL, "band_no", edges)
+    weight_a, weight_b = f"abs({limit} - b.level)", f"abs({limit} - a.level)"
+    x, y = (f"(a.{axis} * {weight_a} + b.{axis} * {weight_b}) / ({weight_a} + {weight_b})" for axis in "xy")
+    return f"if((a.level < {limit}) != (b.level < {limit}), named_struct('x', {x}, 'y', {y}), NULL)"
 
 
-def _band_limits() -> dict:
-    limits = F.lit([float(limit) for limit in BAND_LIMITS])
-    return {"lower_db": F.get(limits, F.col("band_no") - 1), "upper_db": F.get(limits, "band_no")}
+def _band_edges(triangles: DataFrame) -> DataFrame:
+    """The directed edges (`start`, `end`) of the part of each triangle that lies in each `band_no`."""
+    lowest, highest = (band_number(extreme("corners.level")) for extreme in (F.array_min, F.array_max))
+    pieces = triangles.withColumn("band_no", F.explode(F.sequence(lowest, highest)))
+    outline = f"""
+        array_compact(flatten(zip_with(corners, array(corners[1], corners[2], corners[0]), (a, b) -> array(
+            if(a.level < lower_db OR a.level >= upper_db, NULL, named_struct('x', a.x, 'y', a.y)),
+            {_crossing("if(a.level < b.level, lower_db, upper_db)")},
+            {_crossing("if(a.level < b.level, upper_db, lower_db)")}))))
+    """
+    outlined = compute_once(compute_once(pieces, _band_limits()), {"outline": F.expr(outline)})
+    starts = outlined.select("*", F.posexplode("outline").alias("i", "start"))
+    return starts.selectExpr(*CELL, "band_no", "start", "outline[(i + 1) % size(outline)] AS end")
 
 
 def band_polygons(surface: DataFrame, spacing: float) -> DataFrame:

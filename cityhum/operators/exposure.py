@@ -1,19 +1,21 @@
 """Who is exposed to how much noise, when and where."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.decibels import energy_mean, to_energy, to_level
 from cityhum.functions.geometry import grid_cell
-from cityhum.functions.numbers import ratio, snap_to_zero, sum_or_zero
+from cityhum.functions.numbers import ratio, sum_or_zero
 from cityhum.functions.times import DAY, HOUR, SECOND, from_micros, micros, periods_covered
+from cityhum.operators.clustering import cluster_points
 from cityhum.operators.intervals import summarize_touching, window_bounds
 from cityhum.operators.joins import attach, balanced_join
 from cityhum.operators.noise import usable_readings
-from cityhum.operators.ordering import with_preceding
-from cityhum.operators.proximity import CELL, SITE, TIE_METRES, cluster_points, cover_cells
+from cityhum.operators.ordering import cut_into_blocks, with_preceding
+from cityhum.operators.proximity import CELL, SITE, TIE_METRES, cover_cells
 from cityhum.operators.traffic import INTERVAL
-from cityhum.operators.traffic_patterns import FLAT_RANGE
 from cityhum.session import checkpoint
 
 # The day-evening-night level of Directive 2002/49/EC: each period's clock hours and its penalty in decibels.
@@ -23,9 +25,14 @@ BAND_LIMITS = (55, 60, 65, 70, 75)
 LOUD_DB = 65.0
 
 
+def band_number(level: Column) -> Column:
+    """The band of a level, counted from 0: the number of `BAND_LIMITS` at or below it."""
+    return sum((level >= limit).cast("int") for limit in BAND_LIMITS)
+
+
 def band_name(band_no: Column) -> Column:
-    """The label of a band, by the number of `BAND_LIMITS` at or below it."""
-    inner = [f"{low}_{high}" for low, high in zip(BAND_LIMITS, BAND_LIMITS[1:])]
+    """The label of a band, such as `55_60`."""
+    inner = [f"{low}_{high}" for low, high in pairwise(BAND_LIMITS)]
     return F.get(F.lit([f"under_{BAND_LIMITS[0]}", *inner, f"{BAND_LIMITS[-1]}_up"]), band_no)
 
 
@@ -61,7 +68,8 @@ def day_evening_night(usable: DataFrame) -> DataFrame:
         F.sum(seconds_in([(0, 24)])).alias("measured_seconds"),
     )
     energy = sum(
-        sum(b - a for a, b in hours) * to_energy(F.col(name) + penalty) for name, (hours, penalty) in DAY_PERIODS.items()
+        sum(b - a for a, b in hours) * to_energy(F.col(name) + penalty)
+        for name, (hours, penalty) in DAY_PERIODS.items()
     )
     return levels.select("pk", "noise_day", *DAY_PERIODS, to_level(energy / 24).alias("l_den"), "measured_seconds")
 
@@ -69,14 +77,14 @@ def day_evening_night(usable: DataFrame) -> DataFrame:
 def exposure_bands(readings: DataFrame, current_buildings: DataFrame) -> DataFrame:
     """Buildings and residents per five-decibel band of their mean `lden`; those without readings are `unmeasured`."""
     levels = building_levels(usable_readings(readings, "lden"), "lden").withColumn("lden", F.round("lden", 6))
-    band_no = sum((F.col("lden") >= limit).cast("int") for limit in BAND_LIMITS)
     bands = (
         current_buildings.join(levels, "pk", "left")
-        .groupBy(F.coalesce(band_name(band_no), F.lit("unmeasured")).alias("band"))
+        .groupBy(F.coalesce(band_name(band_number(F.col("lden"))), F.lit("unmeasured")).alias("band"))
         .agg(F.count("*").alias("n_buildings"), sum_or_zero("pop").alias("pop"))
     )
     together = bands.agg(F.collect_list(F.struct("*")).alias("bands"), F.sum("pop").alias("all_pop"))
-    return together.select(F.inline("bands"), "all_pop").select(*bands.columns, ratio("pop", "all_pop").alias("pop_share"))
+    with_total = together.select(F.inline("bands"), "all_pop")
+    return with_total.select(*bands.columns, ratio("pop", "all_pop").alias("pop_share"))
 
 
 def hourly_grid(usable: DataFrame, footprints: DataFrame, cell_metres: float = 250.0) -> DataFrame:
@@ -101,9 +109,8 @@ def _count_once(intervals: DataFrame, key: str) -> DataFrame:
     Intervals inside another of their key add nothing. The rest form a staircase, of which a window
     touches consecutive steps: each counts 1, and each two neighbours that it touches both take 1 off.
     """
-    reached = with_preceding(
-        intervals, key, F.to_date("begin_at"), ["begin_at", F.desc("end_at")], maxima={"reach": F.col("end_at")}
-    )
+    order = ["begin_at", F.desc("end_at")]
+    reached = with_preceding(cut_into_blocks(intervals, key, order), key, order, maxima={"reach": F.col("end_at")})
     staircase = reached.where("reach IS NULL OR end_at > reach")
     signed = staircase.selectExpr("* EXCEPT (end_at, reach)", "stack(2, 1, end_at, -1, reach) AS (sign, end_at)")
     return signed.where("end_at IS NOT NULL")
@@ -181,39 +188,3 @@ def hotspots(usable: DataFrame, footprints: DataFrame, radius: float = 100.0) ->
         F.min("pk").alias("hotspot_id"), F.count("*").alias("n_buildings"), sum_or_zero("pop").alias("hotspot_pop")
     )
     return attach(clustered, spots, "component").select("pk", "laeq", "hotspot_id", "n_buildings", "hotspot_pop")
-
-
-def correlate_with_traffic(usable: DataFrame, regular_totals: DataFrame, near: DataFrame) -> DataFrame:
-    """How closely each building's hourly level follows the mean flow, in decibels, of the roads that pass it.
-
-    Buildings with fewer than three hours of both noise and traffic are left out.
-    """
-    road_hours = regular_totals.groupBy("road_id", F.date_trunc("hour", "begin_at").alias("hour_start")).agg(
-        F.sum("vehicles").alias("vehicles"), F.count("*").alias("n_totals")
-    )
-    traffic = (
-        near.join(road_hours, "road_id")
-        .groupBy("pk", "hour_start")
-        .agg(F.expr("sum(vehicles) / sum(n_totals) AS vehicles"))
-        .where("vehicles > 0")
-        .withColumn("flow_db", to_level("vehicles"))
-    )
-    spread = F.least(F.max("flow_db") - F.min("flow_db"), F.max("laeq") - F.min("laeq"))
-    moments = (
-        traffic.join(hourly_levels(usable).hint("shuffle_hash"), ["pk", "hour_start"])
-        .groupBy("pk")
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.avg("laeq").alias("mean_laeq"),
-            F.when(spread >= FLAT_RANGE, F.covar_pop("flow_db", "laeq")).alias("covariance"),
-            F.var_pop("flow_db").alias("var_x"),
-            F.var_pop("laeq").alias("var_y"),
-        )
-    )
-    return moments.where("n_hours >= 3").select(
-        "pk",
-        "n_hours",
-        "mean_laeq",
-        snap_to_zero(ratio("covariance", F.expr("sqrt(var_x * var_y)"))).alias("correlation"),
-        snap_to_zero(ratio("covariance", "var_x")).alias("slope"),
-    )

@@ -6,9 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityhum.functions.times import micros
-from cityhum.operators.ordering import with_preceding
-from cityhum.session import checkpoint
+from cityhum.functions.times import hour_start, micros
+from cityhum.operators.ordering import cut_into_blocks, with_preceding
+from cityhum.session import checkpoint_all
 
 # Maps a column to the aggregate, such as `F.sum` or `F.max`, that merges its partial values.
 Mergers = dict[str, Callable[[str], Column]]
@@ -17,6 +17,7 @@ _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 # A level of the summary tree is worth building if it has this many times fewer nodes than the one below.
 _MIN_FAN_OUT = 12
 _MAX_TOP_NODES = 32
+_BY_BEGIN = ["begin_at"]
 
 
 def _merged(mergers: Mergers) -> list[Column]:
@@ -55,8 +56,7 @@ def summarize_touching(windows: DataFrame, intervals: DataFrame, mergers: Merger
     intervals touch, skips it if none can, and looks at its children only in between.
     """
     times = micros("begin_at").alias("begin"), micros("end_at").alias("end")
-    leaves = checkpoint(intervals.groupBy("series", *times).agg(*_merged(mergers)))
-    windows = checkpoint(windows)
+    leaves, windows = checkpoint_all(intervals.groupBy("series", *times).agg(*_merged(mergers)), windows)
     extent = [F.expr(f"{bound}({time}) AS {bound}_{time}") for bound in ("min", "max") for time in ("begin", "end")]
     all_touch = F.expr("min_end >= start AND max_begin <= stop")
 
@@ -87,33 +87,33 @@ def _opening(reach: Column) -> Column:
     return F.when(reach.isNull() | (reach < F.col("begin_at")), F.col("begin_at"))
 
 
-def _daily_runs(intervals: DataFrame, key: str, mergers: Mergers) -> DataFrame:
-    """Merge each key's intervals within their begin day, and add how far all earlier runs `reach`."""
-    same_day = Window.partitionBy(key, "day").orderBy("begin_at")
-    reach = F.max("end_at").over(same_day.rowsBetween(Window.unboundedPreceding, -1))
+def _runs_with_reach(intervals: DataFrame, key: str, mergers: Mergers) -> DataFrame:
+    """Shrink each key's intervals by merging those that begin in one hour, and add how far all earlier ones `reach`."""
+    same_hour = Window.partitionBy(key, "hour").orderBy("begin_at")
+    reach = F.max("end_at").over(same_hour.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
         intervals.groupBy(key, "begin_at")
         .agg(*_merged({"end_at": F.max, **mergers}))
-        .withColumn("day", F.to_date("begin_at"))
+        .withColumn("hour", hour_start("begin_at"))
         .withColumn("opening", _opening(reach))
-        .withColumn("run", F.max("opening").over(same_day))
-        .groupBy(key, "day", "run")
+        .withColumn("run", F.max("opening").over(same_hour))
+        .groupBy(key, "hour", "run")
         .agg(*_span(mergers))
+        .drop("hour", "run")
     )
-    return with_preceding(checkpoint(runs), key, F.col("day"), ["begin_at"], maxima={"reach": F.col("end_at")})
+    return with_preceding(cut_into_blocks(runs, key, _BY_BEGIN), key, _BY_BEGIN, maxima={"reach": F.col("end_at")})
 
 
 def merge_intervals(intervals: DataFrame, key: str, mergers: Mergers) -> DataFrame:
     """Unite each key's forward intervals that overlap or adjoin, directly or through others."""
-    runs = _daily_runs(intervals, key, mergers).withColumn("opening", _opening(F.col("reach")))
-    runs = with_preceding(runs, key, F.col("day"), ["begin_at"], maxima={"opened": F.col("opening")})
+    runs = _runs_with_reach(intervals, key, mergers).withColumn("opening", _opening(F.col("reach")))
+    runs = with_preceding(runs, key, _BY_BEGIN, maxima={"opened": F.col("opening")})
     united = runs.groupBy(key, F.coalesce("opening", "opened")).agg(*_span(mergers))
     return united.select(key, "begin_at", "end_at", *mergers)
 
 
 def interval_gaps(intervals: DataFrame, key: str) -> DataFrame:
     """The uncovered periods between each key's forward intervals: `gap_start`, `gap_end`, `gap_no` from 1."""
-    runs = _daily_runs(intervals, key, {})
-    gaps = runs.where("reach < begin_at").selectExpr(key, "reach AS gap_start", "begin_at AS gap_end")
-    numbered = with_preceding(gaps, key, F.to_date("gap_end"), ["gap_end"], sums={"gap_no": F.lit(1)})
-    return numbered.withColumn("gap_no", (F.col("gap_no") + 1).cast("int"))
+    gaps = _runs_with_reach(intervals, key, {}).where("reach < begin_at")
+    numbered = with_preceding(gaps, key, _BY_BEGIN, sums={"earlier": F.lit(1)})
+    return numbered.selectExpr(key, "reach AS gap_start", "begin_at AS gap_end", "int(earlier + 1) AS gap_no")

@@ -29,8 +29,13 @@ def render_geometry(shapes: DataFrame, attributes: Sequence[Column | str]) -> Da
 
     Catalyst computes only the forms that are used.
     """
-    forms = vertex_count("shape").alias("n_vertices"), encode_wkb("shape").alias("geom"), geometry_json("shape").alias("geojson")
-    return shapes.select(*attributes, *outline("shape"), *forms)
+    return shapes.select(
+        *attributes,
+        *outline("shape"),
+        vertex_count("shape").alias("n_vertices"),
+        encode_wkb("shape").alias("geom"),
+        geometry_json("shape").alias("geojson"),
+    )
 
 
 def _feature(properties: dict[str, str]) -> Column:

@@ -65,7 +65,8 @@ def _timed_lines(regular_totals: DataFrame, lines: DataFrame, default_pace: floa
         weighted_mean("speed", "vehicles").alias("pace"), F.avg("vehicles").alias("mean_vehicles")
     )
     cost = F.col("length_m") / F.when(F.col("pace") > 0, F.col("pace")).otherwise(default_pace)
-    return lines.join(measured, "road_id", "left").select("road_id", "tail", "head", cost.alias("cost"), "mean_vehicles")
+    paced = lines.join(measured, "road_id", "left")
+    return paced.select("road_id", "tail", "head", cost.alias("cost"), "mean_vehicles")
 
 
 def reachable_roads(

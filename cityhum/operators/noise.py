@@ -110,7 +110,8 @@ def reading_revisions(rows: DataFrame, stretch: int = _REVISION_STRETCH) -> Data
         "struct(lden, laeq) AS last",
         "laeq IS NOT NULL AS had_level",
     )
-    histories = _chain_histories(_chain_histories(versions, [*READING_KEY, "stretch"], "row_no"), READING_KEY, "stretch")
+    stretches = _chain_histories(versions, [*READING_KEY, "stretch"], "row_no")
+    histories = _chain_histories(stretches, READING_KEY, "stretch")
     return histories.where("n_versions > 1").selectExpr(
         *READING_KEY,
         "n_versions",

@@ -54,7 +54,8 @@ def parse_records(files: DataFrame) -> DataFrame:
     }
     typed = {name: parse_time(name).cast("timestamp") for name in INTERVAL}
     typed |= {name: parse_number(name) for name in LEVEL_HEADERS}
-    return compute_once(records.withColumns(texts), typed).select("file_id", "refusal", "lacking", "record_no", *_HEADERS)
+    parsed = compute_once(records.withColumns(texts), typed)
+    return parsed.select("file_id", "refusal", "lacking", "record_no", *_HEADERS)
 
 
 def validate_files(records: DataFrame) -> DataFrame:

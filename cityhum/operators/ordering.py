@@ -26,19 +26,27 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return located.withColumn(name, offset + F.col(name) % (1 << _POSITION_BITS))
 
 
+def cut_into_blocks(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Prepare rows for `with_preceding`: add a `block` number that rises with key and order.
+
+    The cuts follow a sample of the rows, so blocks are about equal in size however the rows crowd into
+    one key or one hour. There are no more blocks than shuffle partitions.
+    """
+    return checkpoint(rows.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id()))
+
+
 def with_preceding(
-    rows: DataFrame,
+    blocks: DataFrame,
     key: str,
-    block: Column,
     order: Sequence[Column | str],
     sums: dict[str, Column] | None = None,
     maxima: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add running sums (0 at first) and maxima (null at first) over the earlier rows of each non-null key.
 
-    `block` cuts a key's rows into consecutive stretches, such as hours, and must not fall as `order`
-    rises. Each block is scanned by itself and receives one carried value for all blocks before it,
-    so a key that holds most of the table is still spread over many tasks. `rows` is read twice.
+    The rows come from `cut_into_blocks` with the same key and order. Each block is scanned by itself,
+    and a key that continues from earlier blocks gets what they carry over. At most one key per block
+    does, so the carried values are few enough to broadcast.
     """
     sums, maxima = sums or {}, maxima or {}
     figures = [(name, F.sum, value) for name, value in sums.items()]
@@ -46,14 +54,17 @@ def with_preceding(
     earlier_blocks = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(key, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    rows = rows.withColumn("block", block)
-    per_block = rows.groupBy(key, "block").agg(*(total(value).alias(name) for name, total, value in figures))
     carry = F.struct(*(total(name).over(earlier_blocks).alias(name) for name, total, _ in figures))
-    joined = rows.join(per_block.select(key, "block", carry.alias("carry")).hint("merge"), [key, "block"])
+    carried = (
+        blocks.groupBy(key, "block")
+        .agg(*(total(value).alias(name) for name, total, value in figures))
+        .select(key, "block", F.when(F.count("*").over(earlier_blocks) > 0, carry).alias("carry"))
+        .where("carry IS NOT NULL")
+    )
 
     def running(name: str, local: Column) -> Column:
-        carried = F.col("carry")[name]
-        return F.zeroifnull(carried) + F.zeroifnull(local) if name in sums else F.greatest(carried, local)
+        before = F.col("carry")[name]
+        return F.zeroifnull(before) + F.zeroifnull(local) if name in sums else F.greatest(before, local)
 
     results = {name: running(name, total(value).over(earlier_rows)) for name, total, value in figures}
-    return joined.withColumns(results).drop("block", "carry")
+    return blocks.join(F.broadcast(carried), [key, "block"], "left").withColumns(results).drop("carry")

@@ -2,11 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityhum.functions.geometry import distance_to_segment, grid_cell, segments
-from cityhum.operators.components import with_components
 from cityhum.operators.joins import attach, balanced_join
 from cityhum.session import checkpoint, checkpoint_all, checkpoint_measured
 
@@ -19,7 +18,13 @@ TIE_METRES = 1e-6
 
 # Each level of a search tree splits a cell into 2**3 by 2**3 smaller ones.
 _LEVEL_BITS = 3
-_BOX = [f"{bound}_{axis}" for bound in ("min", "max") for axis in "xy"]
+_BOX = ["min_x", "min_y", "max_x", "max_y"]
+# Bounds on the distance from a site to the nearest road in a box. Some road touches every side of the box.
+_ROAD_AT_LEAST = "hypot(greatest(min_x - x, x - max_x, 0), greatest(min_y - y, y - max_y, 0))"
+_ROAD_AT_MOST = """
+    least(hypot(least(abs(x - min_x), abs(x - max_x)), greatest(abs(y - min_y), abs(y - max_y))),
+          hypot(greatest(abs(x - min_x), abs(x - max_x)), least(abs(y - min_y), abs(y - max_y))))
+"""
 
 
 def cover_cells(rows: DataFrame, size: float, margin: float, low: str = "{}", high: str = "{}") -> DataFrame:
@@ -63,6 +68,10 @@ def roads_near(footprints: DataFrame, lines: DataFrame, radius: float = NEAR_MET
     return _road_distances(_pieces_around(points, pieces, radius), ["pk"], radius)
 
 
+def _coarser(cell: str, bits: int) -> Column:
+    return F.expr(f"array(shiftright({cell}[0], {bits}), shiftright({cell}[1], {bits}))")
+
+
 def _search_tree(sites: DataFrame, pieces: DataFrame, leaf_size: float) -> DataFrame:
     """Pair each site with the few pieces that can be its nearest, however far away they are.
 
@@ -71,27 +80,29 @@ def _search_tree(sites: DataFrame, pieces: DataFrame, leaf_size: float) -> DataF
     (Roussopoulos, Kelley and Vincent, 1995).
     """
     pieces = pieces.select("*", *grid_cell(leaf_size, "min_x", "min_y"))
-    corner = pieces.agg(*(F.zeroifnull(bound(cell)) for bound in (F.min, F.max) for cell in CELL)).first()
-    pieces = pieces.withColumn("leaf", F.array(F.col("cell_x") - corner[0], F.col("cell_y") - corner[1]))
-    span_bits = max(corner[2] - corner[0], corner[3] - corner[1], 1).bit_length()
-
-    def coarser(cell: str, bits: int):
-        return F.expr(f"array(shiftright({cell}[0], {bits}), shiftright({cell}[1], {bits}))")
-
-    near, far = ([f"{pick}(abs({a} - min_{a}), abs({a} - max_{a}))" for a in "xy"] for pick in ("least", "greatest"))
-    at_least = F.expr("hypot(greatest(min_x - x, x - max_x, 0), greatest(min_y - y, y - max_y, 0))")
-    # Some road touches every side of a box.
-    at_most = F.expr(f"least(hypot({near[0]}, {far[1]}), hypot({far[0]}, {near[1]}))")
+    limits = (F.zeroifnull(bound(cell)) for bound in (F.min, F.max) for cell in CELL)
+    west, south, east, north = pieces.agg(*limits).first()
+    pieces = pieces.withColumn("leaf", F.array(F.col("cell_x") - west, F.col("cell_y") - south))
 
+    # A node's position is that of its leaves without their lowest bits. The search starts at the four quadrants.
+    parent_bits = max(east - west, north - south, 1).bit_length() - 1
     quadrants = F.lit([[0, 0], [0, 1], [1, 0], [1, 1]]).cast("array<array<bigint>>")
-    candidates, above = sites.select(*SITE, F.explode(quadrants).alias("parent")), span_bits - 1
-    while above > 0:
-        bits = max(above - _LEVEL_BITS, 0)
-        boxes = pieces.groupBy(coarser("leaf", bits).alias("node"))
-        boxes = boxes.agg(*(F.expr(f"{name[:3]}({name}) AS {name}") for name in _BOX))
-        met = candidates.join(boxes.withColumn("parent", coarser("node", above - bits)), "parent")
-        met = met.withColumn("limit", F.min(at_most).over(Window.partitionBy(SITE)) + 2 * TIE_METRES)
-        candidates, above = met.where(at_least <= F.col("limit")).selectExpr(*SITE, "node AS parent"), bits
+    candidates = sites.select(*SITE, F.explode(quadrants).alias("parent"))
+    while parent_bits > 0:
+        bits = max(parent_bits - _LEVEL_BITS, 0)
+        boxes = (
+            pieces.groupBy(_coarser("leaf", bits).alias("node"))
+            .agg(F.min("min_x"), F.min("min_y"), F.max("max_x"), F.max("max_y"))
+            .toDF("node", *_BOX)
+            .withColumn("parent", _coarser("node", parent_bits - bits))
+        )
+        candidates = (
+            candidates.join(boxes, "parent")
+            .withColumn("sure", F.min(F.expr(_ROAD_AT_MOST)).over(Window.partitionBy(SITE)))
+            .where(F.expr(_ROAD_AT_LEAST) <= F.col("sure") + 2 * TIE_METRES)
+            .selectExpr(*SITE, "node AS parent")
+        )
+        parent_bits = bits
     return balanced_join(checkpoint(candidates), pieces.selectExpr("leaf AS parent", "road_id", "segment"), ["parent"])
 
 
@@ -118,48 +129,3 @@ def nearest_roads(footprints: DataFrame, lines: DataFrame, first_radius: float =
         candidates = _search_tree(found.where("road_id IS NULL"), pieces, 2 * first_radius)
         found = found.where("road_id IS NOT NULL").union(_closest(_road_distances(candidates, SITE)))
     return attach(points, found, SITE).selectExpr("pk", "road_id", "distance_m", "int(coalesce(n_tied, 0)) AS n_tied")
-
-
-def cluster_points(points: DataFrame, radius: float) -> DataFrame:
-    """Add a `component` label to points (`pk`, `x`, `y`) that chains of steps up to `radius` long connect.
-
-    Points are never paired. Cells are so small that each is connected within itself, so the question
-    is only whether two neighbouring cells hold any two points in reach. One point of each can prove it
-    and their boxes can disprove it; otherwise both are split and asked again. `points` is read several times.
-    """
-    side = radius / 1.5
-    max_depth = math.ceil(math.log2(side / TIE_METRES) / _LEVEL_BITS) + 1
-
-    def cell(depth: int):
-        return F.array(*(F.floor(F.col(axis) / side * 2.0 ** (_LEVEL_BITS * depth)) for axis in "xy"))
-
-    def nodes(depth: int) -> DataFrame:
-        box = (f"{name[:3]}({name[-1]}) AS {name}" for name in _BOX)
-        figures = F.expr(f"struct(min(pk) AS pk, min_by(x, pk) AS x, min_by(y, pk) AS y, {', '.join(box)})")
-        return points.groupBy(cell(depth - 1).alias("parent"), cell(depth).alias("cell")).agg(figures.alias("node"))
-
-    roots = checkpoint(nodes(0))
-    ahead = F.lit([[dx, dy] for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)])
-    first = roots.selectExpr("node.pk AS a", "cell AS cell_a", "node AS p").withColumn("step", F.explode(ahead))
-    first = first.withColumn("cell_b", F.expr("array(cell_a[0] + step[0], cell_a[1] + step[1])"))
-    pairs = first.join(roots.selectExpr("node.pk AS b", "cell AS cell_b", "node AS q"), "cell_b")
-
-    gaps = (f"greatest(p.min_{axis} - q.max_{axis}, q.min_{axis} - p.max_{axis}, 0)" for axis in "xy")
-    possible = F.hypot(*map(F.expr, gaps)) <= radius
-    proven = F.bool_or(F.expr("hypot(p.x - q.x, p.y - q.y)") <= radius).over(Window.partitionBy("a", "b"))
-    links = None
-    for depth in range(1, max_depth + 1):
-        judged = pairs.where(possible).select("a", "b", "cell_a", "cell_b", proven.alias("linked"))
-        judged, n_open = checkpoint_measured(judged, F.expr("count_if(NOT linked)"))
-        links = judged.where("linked") if links is None else links.union(judged.where("linked"))
-        if not n_open:
-            break
-        children = nodes(depth)
-        pairs = (
-            judged.where("NOT linked")
-            .selectExpr("a", "b", "cell_a AS parent_a", "cell_b AS parent_b")
-            .join(children.toDF("parent_a", "cell_a", "p"), "parent_a")
-            .join(children.toDF("parent_b", "cell_b", "q"), "parent_b")
-        )
-    labelled = with_components(roots.selectExpr("cell", "node.pk AS node"), links)
-    return attach(points.withColumn("cell", cell(0)), labelled, "cell").drop("cell", "node")

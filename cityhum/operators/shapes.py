@@ -91,9 +91,11 @@ def _current_of_kind(rows: DataFrame, key: str, kinds: tuple[str, ...]) -> DataF
 
 def road_lines(roads: DataFrame) -> DataFrame:
     """The lines in their stored coordinates, with `length_m` and their end vertices `tail` and `head`."""
-    lines = _current_of_kind(roads, "road_id", geometry.LINE_KINDS)
-    return lines.withColumns(
-        {"length_m": geometry.length("shape"), "tail": geometry.first_vertex("shape"), "head": geometry.last_vertex("shape")}
+    return _current_of_kind(roads, "road_id", geometry.LINE_KINDS).select(
+        "*",
+        geometry.length("shape").alias("length_m"),
+        geometry.first_vertex("shape").alias("tail"),
+        geometry.last_vertex("shape").alias("head"),
     )
 
 

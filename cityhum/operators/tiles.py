@@ -3,7 +3,7 @@
 Spark scales, thins and clips every line and ring by itself, and only then brings a tile's pieces together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.geometry import POLYGON_KINDS
@@ -25,6 +25,8 @@ MIN_ZOOMS = {"roads": 10, "traffic": 12, "buildings": 14, "noise": 14}
 _BUFFER = 64
 _TOLERANCE = 2
 _VERTICES_PER_PART = 100_000
+# The point before point `i`; before the first comes the last.
+_BEFORE = "points[pmod(i - 1, size(points))]"
 
 
 def map_features(lines: DataFrame, footprints: DataFrame, rows: DataFrame, usable: DataFrame) -> DataFrame:
@@ -40,8 +42,8 @@ def map_features(lines: DataFrame, footprints: DataFrame, rows: DataFrame, usabl
         """map('roads', map('length', length_m), 'traffic', if(vehicles IS NULL, NULL,
                map('vehicles', vehicles, 'speed', speed, 'speedRelative', speed_relative))) AS layers""",
     )
-    buildings = footprints.join(building_levels(usable), "pk", "left").withColumn("elevation", building_elevation("height"))
-    buildings = buildings.selectExpr(
+    levelled = footprints.join(building_levels(usable), "pk", "left")
+    buildings = levelled.withColumn("elevation", building_elevation("height")).selectExpr(
         "string(pk)",
         "shape",
         "epsg",
@@ -49,67 +51,80 @@ def map_features(lines: DataFrame, footprints: DataFrame, rows: DataFrame, usabl
                'noise', if(laeq IS NULL, NULL, map('LAeq', laeq, 'POP', pop)))""",
     )
     drawn = F.map_filter("layers", lambda _, numbers: numbers.isNotNull())
-    return roads.union(buildings).select("id", shape_to_wgs84("shape").alias("shape"), drawn.alias("layers"))
+    return compute_once(roads.union(buildings), {"shape": shape_to_wgs84("shape"), "layers": drawn}).drop("epsg")
+
+
+def _min_zoom(layer: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(MIN_ZOOMS)), F.lit(list(MIN_ZOOMS.values())))[layer]
+
+
+def _with_points(rings: DataFrame, points: str) -> DataFrame:
+    return compute_once(rings, {"points": F.expr(points)})
 
 
 def _scaled_rings(features: DataFrame, max_zoom: int) -> DataFrame:
     """One row per line or ring and zoom, thinned, with `points` in tile units. A line's first point is a `jump`."""
-    rings = features.selectExpr(
-        "id", "layers", f"shape.type IN {POLYGON_KINDS} AS closed", "posexplode(shape.parts) AS (member_no, member)"
-    ).selectExpr("* EXCEPT (member)", "posexplode(member) AS (ring_no, ring)")
     first_zoom = F.array_min(F.transform(F.map_keys("layers"), _min_zoom))
-    zoomed = compute_once(rings.where(first_zoom <= max_zoom), {"ring": F.transform("ring", world_position)})
-    zoomed = zoomed.withColumn("zoom", F.explode(F.sequence(first_zoom, F.lit(max_zoom))))
-    zoomed = zoomed.withColumn("scale", F.expr(f"shiftleft({EXTENT}L, zoom)"))
+    members = features.where(first_zoom <= max_zoom).selectExpr(
+        "id", "layers", f"shape.type IN {POLYGON_KINDS} AS closed", "posexplode(shape.parts) AS (member_no, member)"
+    )
+    rings = members.selectExpr("* EXCEPT (member)", "posexplode(member) AS (ring_no, ring)")
+    zoomed = (
+        compute_once(rings, {"ring": F.transform("ring", world_position)})
+        .withColumn("zoom", F.explode(F.sequence(first_zoom, F.lit(max_zoom))))
+        .withColumn("scale", F.expr(f"shiftleft({EXTENT}L, zoom)"))
+    )
     thinned = compute_once(zoomed, {"kept": kept_vertices(F.array("ring"), _TOLERANCE / F.col("scale"))})
-    points = "transform(kept, (v, i) -> named_struct('x', v.x * scale, 'y', v.y * scale, 'jump', i = 0 AND NOT closed))"
-    return compute_once(thinned, {"points": F.expr(points)}).drop("ring", "kept", "scale")
-
-
-def _min_zoom(layer):
-    return F.map_from_arrays(F.lit(list(MIN_ZOOMS)), F.lit(list(MIN_ZOOMS.values())))[layer]
+    point = "named_struct('x', v.x * scale, 'y', v.y * scale, 'jump', i = 0 AND NOT closed)"
+    return _with_points(thinned, f"transform(kept, (v, i) -> {point})").drop("ring", "kept", "scale")
 
 
 def _clip(rings: DataFrame, axis: str, comparison: str, border: str) -> DataFrame:
     """One Sutherland-Hodgman step. A ring follows the border where it was outside, while a line jumps that stretch."""
-    before = "points[pmod(i - 1, size(points))]"
-    is_in, was_in = (f"({point}.{axis} {comparison} {border})" for point in ("v", before))
-    share = f"({border} - v.{axis}) / ({before}.{axis} - v.{axis})"
-    crossing = ", ".join(f"'{name}', v.{name} + ({before}.{name} - v.{name}) * {share}" for name in "xy")
+    is_in, was_in = (f"({point}.{axis} {comparison} {border})" for point in ("v", _BEFORE))
+    share = f"({border} - v.{axis}) / ({_BEFORE}.{axis} - v.{axis})"
+    crossing = f"""
+        named_struct('x', v.x + ({_BEFORE}.x - v.x) * {share},
+                     'y', v.y + ({_BEFORE}.y - v.y) * {share},
+                     'jump', {is_in} AND NOT closed)
+    """
     clipped = f"""
-        if(forall(points, v -> {is_in}), points, flatten(transform(points, (v, i) -> concat(
-            if(NOT v.jump AND {is_in} != {was_in}, array(named_struct({crossing}, 'jump', {is_in} AND NOT closed)), array()),
-            if({is_in}, array(v), array())))))
+        flatten(transform(points, (v, i) -> concat(
+            if(NOT v.jump AND {is_in} != {was_in}, array({crossing}), array()),
+            if({is_in}, array(v), array()))))
     """
-    return compute_once(rings, {"points": F.expr(clipped)})
+    return _with_points(rings, f"if(forall(points, v -> {is_in}), points, {clipped})")
 
 
 def _cut_into_tiles(rings: DataFrame, axis: str) -> DataFrame:
     """Repeat each ring for every column (or row) of tiles that it reaches, clipped to it."""
-    first = f"floor((array_min(points.{axis}) - {_BUFFER}) / {EXTENT})"
-    last = f"floor((array_max(points.{axis}) + {_BUFFER}) / {EXTENT})"
-    on_map = (f"int(greatest(0, least({tile}, shiftleft(1, zoom) - 1)))" for tile in (first, last))
-    strips = rings.where("size(points) > 1").withColumn(f"tile_{axis}", F.expr(f"explode(sequence({', '.join(on_map)}))"))
+
+    def tile_at(position: str) -> Column:
+        return F.expr(f"int(greatest(0, least(floor(({position}) / {EXTENT}), shiftleft(1, zoom) - 1)))")
+
+    first = tile_at(f"array_min(points.{axis}) - {_BUFFER}")
+    last = tile_at(f"array_max(points.{axis}) + {_BUFFER}")
+    strips = rings.where("size(points) > 1").withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
     strips = _clip(strips, axis, ">=", f"(tile_{axis} * {EXTENT}D - {_BUFFER})")
     return _clip(strips, axis, "<=", f"((tile_{axis} + 1) * {EXTENT}D + {_BUFFER})")
 
 
-def _snap_to_paths(rings: DataFrame) -> DataFrame:
-    """Split lines at their jumps, snap to the tile's grid, wind rings as required, and drop what has collapsed."""
-    starts = "filter(sequence(0, size(points)), i -> i = 0 OR coalesce(get(points, i).jump, true))"
-    strokes = "transform(sequence(1, size(starts) - 1), k -> slice(points, starts[k - 1] + 1, starts[k] - starts[k - 1]))"
-    paths = compute_once(rings.where("size(points) > 1"), {"starts": F.expr(starts)})
-    paths = paths.selectExpr("* EXCEPT (points, starts)", f"posexplode({strokes}) AS (stroke_no, points)")
+def _split_at_jumps(rings: DataFrame) -> DataFrame:
+    """One row per unbroken stroke of each clipped line or ring."""
+    cuts = "filter(sequence(0, size(points)), i -> i = 0 OR coalesce(get(points, i).jump, true))"
+    strokes = "transform(sequence(1, size(cuts) - 1), k -> slice(points, cuts[k - 1] + 1, cuts[k] - cuts[k - 1]))"
+    marked = compute_once(rings.where("size(points) > 1"), {"cuts": F.expr(cuts)})
+    return marked.selectExpr("* EXCEPT (points, cuts)", f"posexplode({strokes}) AS (stroke_no, points)")
 
+
+def _snap_to_grid(paths: DataFrame) -> DataFrame:
+    """Move points to whole units within their tile, wind shells and holes as required, and drop what has collapsed."""
     snapped = ", ".join(f"'{axis}', floor(v.{axis} - tile_{axis} * {EXTENT}D + 0.5)" for axis in "xy")
-    before = "points[pmod(i - 1, size(points))]"
-    for name, value in (
-        ("points", f"transform(points, v -> named_struct({snapped}))"),
-        ("points", f"filter(points, (v, i) -> (i = 0 AND NOT closed) OR v != {before})"),
-        ("area", f"aggregate(transform(points, (v, i) -> {before}.x * v.y - v.x * {before}.y), 0L, (a, b) -> a + b)"),
-        ("points", "if(closed AND (area > 0) != (ring_no = 0), reverse(points), points)"),
-    ):
-        paths = compute_once(paths, {name: F.expr(value)})
+    paths = _with_points(paths, f"transform(points, v -> named_struct({snapped}))")
+    paths = _with_points(paths, f"filter(points, (v, i) -> (i = 0 AND NOT closed) OR v != {_BEFORE})")
+    wedges = f"transform(points, (v, i) -> {_BEFORE}.x * v.y - v.x * {_BEFORE}.y)"
+    paths = compute_once(paths, {"area": F.expr(f"aggregate({wedges}, 0L, (total, wedge) -> total + wedge)")})
+    paths = _with_points(paths, "if(closed AND (area > 0) != (ring_no = 0), reverse(points), points)")
     return paths.where("if(closed, area != 0, size(points) > 1)")
 
 
@@ -119,9 +134,15 @@ def build_tiles(features: DataFrame, max_zoom: int = 15, vertices_per_part: int
     No feature is dropped to make a tile smaller. A tile with more than `vertices_per_part` is dealt
     into several parts instead, each a valid tile, which a client draws on top of each other.
     """
-    paths = _snap_to_paths(_cut_into_tiles(_cut_into_tiles(_scaled_rings(features, max_zoom), "x"), "y"))
-    paths = paths.select("*", F.explode("layers").alias("layer", "numbers")).drop("layers")
-    paths = materialize(paths.where(F.col("zoom") >= _min_zoom(F.col("layer"))))
+    paths = materialize(
+        _scaled_rings(features, max_zoom)
+        .transform(_cut_into_tiles, "x")
+        .transform(_cut_into_tiles, "y")
+        .transform(_split_at_jumps)
+        .transform(_snap_to_grid)
+        .selectExpr("* EXCEPT (layers)", "explode(layers) AS (layer, numbers)")
+        .where(F.col("zoom") >= _min_zoom(F.col("layer")))
+    )
 
     parts = paths.groupBy(TILE).agg(F.ceil(F.sum(F.size("points")) / vertices_per_part).alias("n_parts"))
     path = """

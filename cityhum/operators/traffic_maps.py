@@ -1,9 +1,9 @@
-"""Traffic put on the ground: per length of road, per map tile, per grid cell and per building.
+"""Traffic put on the ground: per length of road, per map tile and per grid cell.
 
 Measurements are always summed per road before they meet geometry, so joins see few rows per road.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.geometry import segments
@@ -14,18 +14,12 @@ from cityhum.operators.joins import attach
 from cityhum.operators.proximity import CELL
 from cityhum.operators.rows import compute_once
 from cityhum.operators.shapes import with_centre
-from cityhum.operators.traffic import dated, regular, sum_flows
+from cityhum.operators.traffic import dated
 
-HEAVY_CLASSES = ("truck", "bus")
 # Cells with less road than this hold only numerical slivers.
 _MIN_CELL_METRES = 0.005
 
 
-def heavy_flow() -> Column:
-    """Aggregate: the flow of heavy vehicles among clean rows."""
-    return sum_or_zero(F.when(F.col("vclass").isin(*HEAVY_CLASSES), F.col("flow"))).alias("heavy_flow")
-
-
 def distance_travelled(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Vehicle kilometres and hours per day and class, and how much flow could and could not be placed on a line."""
     key = ["begin_day", "vclass"]
@@ -73,8 +67,8 @@ def _cut_at_borders(pieces: DataFrame, axis: str, size: float) -> DataFrame:
     borders = ", ".join(f"try_divide(({cell} + {side}) * {size}D - {origin}, {run})" for side in (0, 1))
     cut = pieces.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
     # Along a border both crossings are null, which `least` and `greatest` skip.
-    cut = cut.withColumns({"t0": F.expr(f"greatest(t0, least({borders}))"), "t1": F.expr(f"least(t1, greatest({borders}))")})
-    return cut.where("t1 > t0")
+    inside = {"t0": F.expr(f"greatest(t0, least({borders}))"), "t1": F.expr(f"least(t1, greatest({borders}))")}
+    return cut.withColumns(inside).where("t1 > t0")
 
 
 def density_grid(rows: DataFrame, lines: DataFrame, cell_metres: float = 250.0) -> DataFrame:
@@ -89,22 +83,3 @@ def density_grid(rows: DataFrame, lines: DataFrame, cell_metres: float = 250.0)
         .agg(F.sum("road_m").alias("road_m"), sum_or_zero(F.expr("road_m / 1000 * flow")).alias("vehicle_km"))
         .where(F.col("road_m") > _MIN_CELL_METRES)
     )
-
-
-def traffic_at_buildings(rows: DataFrame, near: DataFrame) -> DataFrame:
-    """Hourly vehicles, heavy share and speed on the roads that pass each building (`near` pairs `pk` and `road_id`)."""
-    hourly = sum_flows(regular(rows), ["road_id", hour_start("begin_at").alias("hour_start")], heavy_flow())
-    around = sum_flows(
-        near.join(hourly, "road_id"),
-        ["pk", "hour_start"],
-        F.count("*").cast("int").alias("n_roads"),
-        F.sum("heavy_flow").alias("heavy_flow"),
-    )
-    return around.select(
-        "pk",
-        "hour_start",
-        "n_roads",
-        F.col("flow").alias("vehicles"),
-        ratio("heavy_flow", "flow").alias("heavy_share"),
-        ratio("speed_flow", "flow").alias("speed"),
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityhum.functions.numbers import ratio, snap_to_zero, weighted_mean
+from cityhum.functions.numbers import FLAT_RANGE, ratio, snap_to_zero, weighted_mean
 from cityhum.functions.times import HOUR, SECOND, day_start, from_micros, micros, periods_covered
 from cityhum.operators.traffic import forward, regular
 
@@ -11,8 +11,6 @@ from cityhum.operators.traffic import forward, regular
 IS_CONGESTED = "round(speed_relative, 6) < 0.5"
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
-# Values that range over less than this count as constant.
-FLAT_RANGE = 1e-6
 
 
 def resample_hourly(totals: DataFrame) -> DataFrame:

@@ -45,21 +45,28 @@ def _variable_catalog(rows: DataFrame) -> DataFrame:
     return meanings.union(rows.sparkSession.sql(f"VALUES {of_totals}")).groupBy("var_name").agg(*winners)
 
 
+def _summarize_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    classed = F.expr(f"if(count(vclass) > 0, 0D, NULL) AS {_CLASSED}")
+    totals = finish_totals(sum_flows(rows, TOTAL_KEY, classed))
+    variables = (F.col(name).alias(variable) for variable, name in TOTAL_VARIABLES.items())
+    values = totals.select(*keys, _CLASSED, *variables).unpivot(keys, None, "series", "value")
+    return values.groupBy(*keys, "series").agg(F.count("value"), F.min("value"), F.max("value"))
+
+
+def _summarize_classes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    def summary(measure: str, value: Column) -> Column:
+        series = F.concat(F.lit(f"{measure} of "), "vclass")
+        return F.struct(series, F.count(value), F.min(value), F.max(value))
+
+    per_class = sum_flows(rows.where("vclass IS NOT NULL"), [*TOTAL_KEY, "vclass"])
+    both = F.array(summary("flow", F.col("flow")), summary("speed", F.try_divide("speed_flow", "flow")))
+    return per_class.groupBy(*keys, "vclass").agg(both.alias("both")).select(*keys, F.inline("both"))
+
+
 def _summarize_series(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The count and range of each series' values, before zero filling."""
-    totals = finish_totals(sum_flows(dated(rows), TOTAL_KEY, F.expr(f"if(count(vclass) > 0, 0D, NULL) AS {_CLASSED}")))
-    of_totals = totals.select(
-        *keys, _CLASSED, *(F.col(name).alias(variable) for variable, name in TOTAL_VARIABLES.items())
-    ).unpivot(keys, None, "series", "value")
-    of_totals = of_totals.groupBy(*keys, "series").agg(F.count("value"), F.min("value"), F.max("value"))
-
-    per_class = sum_flows(dated(rows).where("vclass IS NOT NULL"), [*TOTAL_KEY, "vclass"])
-    figures = ", ".join(
-        f"named_struct('series', '{name} of ' || vclass, 'n', count({value}), 'low', min({value}), 'high', max({value}))"
-        for name, value in {"flow": "flow", "speed": "try_divide(speed_flow, flow)"}.items()
-    )
-    of_classes = per_class.groupBy(*keys, "vclass").agg(F.expr(f"array({figures}) AS figures"))
-    return of_totals.union(of_classes.select(*keys, F.inline("figures"))).toDF(*keys, "series", *_SUMMARY)
+    summaries = _summarize_totals(dated(rows), keys).union(_summarize_classes(dated(rows), keys))
+    return summaries.toDF(*keys, "series", *_SUMMARY)
 
 
 def _filled_range(n_classed: Column) -> list[Column]:
@@ -83,44 +90,46 @@ def global_ranges(rows: DataFrame) -> DataFrame:
     return number_rows(ranges, ["var_name"], "var_no").select("var_name", F.col("var_no").cast("int"), *_SUMMARY)
 
 
+def _lookups(questions: DataFrame) -> DataFrame:
+    """The series and windows that each question `need`s: for its size, its own range, and the zero filling."""
+    no_time = F.lit(None).cast("timestamp")
+    in_window = F.struct("start", "stop")
+    in_scope = F.when(F.col("is_global"), F.struct(*window_bounds(no_time, no_time))).otherwise(in_window)
+
+    def lookup(need: str, series: Column, window: Column) -> Column:
+        return F.struct(F.lit(need).alias("need"), series.alias("series"), window.alias("window"))
+
+    needs = F.array(
+        lookup("size", F.lit(DEFAULT_VARIABLE), in_window),
+        lookup("own", F.col("series"), in_scope),
+        lookup("filling", F.when(F.col("zero_filled"), _CLASSED), in_scope),
+    )
+    lookups = questions.select("question", "zero_filled", F.inline(needs)).where("series IS NOT NULL")
+    return lookups.select("*", "window.*").drop("window")
+
+
 def answer_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """For each map request, how many totals touch its window and the range of its variable.
 
     An absent or invalid bound is open. The scope `global` takes the range over all time. Equal requests
     are answered once, from per-interval summaries, so no request is ever joined to the totals.
     """
-    asked = requests.select(
-        "request_id",
+    question = F.struct(
         *window_bounds(parse_time("start_text"), parse_time("end_text")),
         F.coalesce("var_name", F.lit(DEFAULT_VARIABLE)).alias("var_name"),
         F.col("scope_name").eqNullSafe("global").alias("is_global"),
     )
-    asked = checkpoint(asked.select("request_id", F.struct(*asked.columns[1:]).alias("question")))
+    asked = checkpoint(requests.select("request_id", question.alias("question")))
     questions = asked.select("question").distinct().select("question", "question.*")
-
-    in_window = F.struct("start", "stop")
-    no_time = F.lit(None).cast("timestamp")
-    in_scope = F.when(F.col("is_global"), F.struct(*window_bounds(no_time, no_time))).otherwise(in_window)
-    needs = {
-        "size": (F.lit(DEFAULT_VARIABLE), in_window),
-        "own": (F.col("series"), in_scope),
-        _CLASSED: (F.when(F.col("zero_filled"), _CLASSED), in_scope),
-    }
-    lookups = (
-        F.struct(F.lit(need).alias("need"), series.alias("series"), window.start.alias("start"), window.stop.alias("stop"))
-        for need, (series, window) in needs.items()
-    )
-    windows = attach(questions, _variable_catalog(rows), "var_name").select(
-        "question", "zero_filled", F.inline(F.array(*lookups))
-    )
-    found = summarize_touching(windows.where("series IS NOT NULL"), _summarize_series(rows, INTERVAL), _SUMMARY)
+    lookups = _lookups(attach(questions, _variable_catalog(rows), "var_name"))
+    found = summarize_touching(lookups, _summarize_series(rows, INTERVAL), _SUMMARY)
 
     def pick(need: str, figure: str) -> Column:
         return F.max(F.when(F.col("need") == need, F.col(figure)))
 
     answers = found.groupBy("question", "zero_filled").agg(
         F.zeroifnull(pick("size", "n_values")).alias("feature_count"),
-        pick(_CLASSED, "n_values").alias("n_classed"),
+        pick("filling", "n_values").alias("n_classed"),
         *(pick("own", figure).alias(figure) for figure in _SUMMARY),
     )
     return attach(asked, answers, "question").select("request_id", "feature_count", *_filled_range(F.col("n_classed")))

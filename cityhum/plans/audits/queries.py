@@ -27,6 +27,13 @@ def traffic_feed_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inspect_feed(City(spark, data_dir).table("traffic_counts"))
 
 
+def traffic_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traffic feed's rows, its intervals with and without the broken ones, and its time bounds."""
+    city = City(spark, data_dir)
+    feeds = {name: audits.count_intervals(city.table(name)) for name in ("traffic_counts", "traffic_uploads")}
+    return _stack("feed", {name: audits.feed_summary(intervals) for name, intervals in feeds.items()})
+
+
 def traffic_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each road's flow comes from repeated rows, which the traffic layer adds up."""
     return audits.audit_repeats(City(spark, data_dir).traffic())

@@ -25,7 +25,8 @@ def complete_sql(query: str) -> str:
                 needed[name] = f"{name} AS (\n{terms[name]}\n)"
 
     require(query)
-    statement = "WITH RECURSIVE\n" + ",\n".join([*needed.values(), f"answer AS (\n{query}\n)"]) + "\nSELECT * FROM answer"
+    tables = ",\n".join([*needed.values(), f"answer AS (\n{query}\n)"])
+    statement = f"WITH RECURSIVE\n{tables}\nSELECT * FROM answer"
     for name, body in _load(_PLANS / "macros").items():
         statement = re.sub(
             rf"\b{name}\(([\w.]+)\)", lambda call, body=body: f"(\n{body.replace('$value', call[1])}\n)", statement

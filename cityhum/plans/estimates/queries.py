@@ -14,8 +14,8 @@ DEFAULT_CUTOFF = "2026-05-14"
 def approx_active_roads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many roads carry each class per hour, per day and overall, from stored hourly sketches."""
     city = City(spark, data_dir)
-    sketches = estimates.sketch_active_roads(city.traffic())
-    return estimates.estimate_active_roads(publish_parquet(sketches, f"{city.output(output_dir)}/road_sketches.parquet"))
+    path = f"{city.output(output_dir)}/road_sketches.parquet"
+    return estimates.estimate_active_roads(publish_parquet(estimates.sketch_active_roads(city.traffic()), path))
 
 
 def approx_legend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,4 +95,5 @@ def noise_layer_from_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish and return the noise layer built from delivered CSV files with differing headers and time zones."""
     city = City(spark, data_dir)
     run = prepare_noise_deliveries(city.unparsed("noise_files"), city.buildings(), city.output(output_dir))
-    return run.layer.selectExpr(*READING_KEY, "file_id", *LEVELS, "height", "pop", "geom_type IS NOT NULL AS has_geometry")
+    has_geometry = "geom_type IS NOT NULL AS has_geometry"
+    return run.layer.selectExpr(*READING_KEY, "file_id", *LEVELS, "height", "pop", has_geometry)

@@ -10,7 +10,8 @@ WITH measured AS (
     FROM measured, unnest(['bicycle', 'bus', 'delivery', 'motorcycle', 'passenger', 'tram', 'truck']) AS classes(name)
     GROUP BY road_id, begin_at, end_at, name
 ), wide AS (
-    SELECT road_id, begin_at, end_at, min(vehicles) AS vehicles, min(speed) AS speed, min(speed_relative) AS speed_relative,
+    SELECT road_id, begin_at, end_at, min(vehicles) AS vehicles, min(speed) AS speed,
+           min(speed_relative) AS speed_relative,
            list(class_flow ORDER BY name) AS f, list(class_speed_flow / nullif(class_flow, 0) ORDER BY name) AS s
     FROM per_class
     GROUP BY road_id, begin_at, end_at

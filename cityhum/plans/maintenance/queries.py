@@ -41,7 +41,8 @@ def noise_layer_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     city = City(spark, data_dir)
     table = maintenance.daily_table(spark, f"{city.output(output_dir)}/readings")
     maintenance.load_readings(table, city.readings())
-    maintenance.upsert_readings(table, delivered_readings(parse_records(city.unparsed("noise_files"))), Batch("noise files"))
+    delivered = delivered_readings(parse_records(city.unparsed("noise_files")))
+    maintenance.upsert_readings(table, delivered, Batch("noise files"))
     return table.read().select(*READING_KEY, *LEVELS, upsert_outcome("file_id").alias("outcome"), "file_id")
 
 

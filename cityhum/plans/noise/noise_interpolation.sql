@@ -4,6 +4,7 @@ SELECT pk, count(level)::INT AS n_donors, min(distance) AS nearest_m,
        sum(level / greatest(distance, 1) ** 2) / sum(1 / greatest(distance, 1) ** 2) AS laeq
 FROM (SELECT site.pk, donor.laeq AS level, sqrt((site.x - donor.x) ** 2 + (site.y - donor.y) ** 2) AS distance
       FROM levelled AS site
-      LEFT JOIN levelled AS donor ON donor.laeq IS NOT NULL AND sqrt((site.x - donor.x) ** 2 + (site.y - donor.y) ** 2) <= 150
+      LEFT JOIN levelled AS donor ON donor.laeq IS NOT NULL
+           AND sqrt((site.x - donor.x) ** 2 + (site.y - donor.y) ** 2) <= 150
       WHERE site.laeq IS NULL)
 GROUP BY pk

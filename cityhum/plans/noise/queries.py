@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityhum.jobs.noise import publish_contours
 from cityhum.operators import exposure
+from cityhum.operators.passing_traffic import correlate_with_traffic
 from cityhum.operators.traffic import INTERVAL, dated
 from cityhum.plans.city import City
 
@@ -54,4 +55,4 @@ def noise_contours(spark: SparkSession, data_dir: str, output_dir: str | None =
 def traffic_noise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each building's noise follows the traffic on the roads around it."""
     city = City(spark, data_dir)
-    return exposure.correlate_with_traffic(city.usable_readings(), city.regular_totals(), city.passing_roads())
+    return correlate_with_traffic(city.usable_readings(), city.regular_totals(), city.passing_roads())

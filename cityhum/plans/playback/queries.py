@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cityhum.operators import slices, timeline, variables
+from cityhum.operators.noise import attach_buildings
 from cityhum.plans.city import City
 from cityhum.sources.catalog import read_catalog, write_catalog
 
@@ -37,6 +38,35 @@ def traffic_slice(
     return slices.slice_layer(layer, start, end, variable, scope)
 
 
+def traffic_value_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = DEFAULT_START,
+    end: str | None = DEFAULT_END,
+    variable: str = "speed",
+    scope: str = "filtered",
+) -> DataFrame:
+    """Only the legend's range for a time window, which a client asks for before it loads the slice."""
+    layer = slices.totals_showing(City(spark, data_dir).traffic(), variable)
+    return slices.value_range(layer, start, end, variable, scope)
+
+
+def noise_slice(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = DEFAULT_START,
+    end: str | None = DEFAULT_END,
+    variable: str = "laeq",
+    scope: str = "filtered",
+) -> DataFrame:
+    """The current noise readings that touch a time window, with their buildings, range and colours."""
+    city = City(spark, data_dir)
+    readings = city.readings()
+    shown = slices.slice_layer(readings, start, end, variable, scope)
+    colored = slices.with_colors(shown, slices.variable_value(readings, variable))
+    return attach_buildings(colored, city.current_buildings().drop("geom", "epsg"))
+
+
 def viewport_slice(
     spark: SparkSession,
     data_dir: str,

@@ -1,8 +1,8 @@
-"""Queries on geometry: measurements, collisions, proximity, grids and tiles."""
+"""Queries on geometry: measurements, collisions, passing_traffic, proximity, grids and tiles."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityhum.operators import collisions, proximity, shapes, tiles, traffic_maps
+from cityhum.operators import collisions, passing_traffic, proximity, shapes, tiles, traffic_maps
 from cityhum.plans.city import City
 from cityhum.sources.versions import publish_parquet
 
@@ -31,7 +31,7 @@ def nearest_road(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building's hourly traffic on the roads around it, with the share of heavy vehicles."""
     city = City(spark, data_dir)
-    return traffic_maps.traffic_at_buildings(city.traffic(), city.passing_roads())
+    return passing_traffic.traffic_at_buildings(city.traffic(), city.passing_roads())
 
 
 def vehicle_kilometres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def traffic_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_tile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish roads, buildings, traffic and noise as a table of vector tiles, and return each tile's content and size."""
+    """Publish roads, buildings, traffic and noise as vector tiles, and return each tile's content and size."""
     city = City(spark, data_dir)
     features = tiles.map_features(city.lines(), city.footprints(), city.traffic(), city.usable_readings())
     stored = publish_parquet(tiles.build_tiles(features), f"{city.output(output_dir)}/tiles.parquet")

@@ -6,7 +6,8 @@ WITH RECURSIVE nodes AS (
     FROM nodes, json_each(node) AS member
     WHERE json_type(node) IN ('OBJECT', 'ARRAY')
 ), scalars AS (
-    SELECT *, json_type(node) AS kind, json_number(node) AS number FROM nodes WHERE coalesce(kind, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+    SELECT *, json_type(node) AS kind, json_number(node) AS number
+    FROM nodes WHERE coalesce(kind, 'NULL') NOT IN ('OBJECT', 'ARRAY')
 )
 SELECT file_id, feature_no, pointer,
        CASE WHEN isfinite(number) THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' WHEN kind = 'BOOLEAN' THEN 'boolean'

@@ -1,7 +1,8 @@
 -- The value of every variable for every total. Of two meanings of a name, the earlier wins.
 WITH per_class AS (
     SELECT road_id, begin_at, end_at, name,
-           CASE WHEN count(vclass) > 0 AND is_dated THEN coalesce(sum(flow) FILTER (vclass = name), 0) END AS class_flow,
+           CASE WHEN count(vclass) > 0
+                AND is_dated THEN coalesce(sum(flow) FILTER (vclass = name), 0) END AS class_flow,
            coalesce(sum(speed * flow) FILTER (vclass = name), 0) / nullif(class_flow, 0) AS class_speed
     FROM dated_rows,
          (SELECT vclass AS name, count(end_at - begin_at) > 0 AS is_dated

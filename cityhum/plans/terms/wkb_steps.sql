@@ -1,6 +1,7 @@
 -- A walk through each WKB value, one member header or one ring per step. `used` counts hex digits.
 SELECT source, row_no, (header & 536870911) % 1000 AS kind,
-       if(kind > 3, body + 8, 0)::BIGINT AS used, if(kind > 3, TRY_CAST('0x' || hex_word(amount) AS BIGINT), 1) AS members_left,
+       if(kind > 3, body + 8, 0)::BIGINT AS used,
+       if(kind > 3, TRY_CAST('0x' || hex_word(amount) AS BIGINT), 1) AS members_left,
        0::BIGINT AS rings_left, -1 AS member_no, -1 AS ring_no, true AS little, 2::BIGINT AS width,
        NULL::BIGINT AS size, kind BETWEEN 1 AND 6 AND digits[:2] IN ('00', '01') AS ok
 FROM (SELECT *, digits[2] || digits[3:10] AS word, TRY_CAST('0x' || hex_word(word) AS BIGINT) AS header,

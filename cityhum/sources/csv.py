@@ -1,5 +1,7 @@
 """CSV that spreadsheets open correctly and that reads back without loss."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +45,9 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     writer = cleaned.observe(written, F.count("*").alias("row_count")).write
     with publishing(rows.sparkSession, path) as folder:
         writer.options(maxRecordsPerFile=rows_per_file, **_DIALECT, **_TIME_FORMATS).csv(folder)
-    return {"folder": folder, **written.get}
+    report = {"folder": folder, **written.get}
+    logging.getLogger(__name__).info("Wrote %(row_count)d rows to %(folder)s", report)
+    return report
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

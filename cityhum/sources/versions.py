@@ -8,7 +8,7 @@ deleted: running readers are undisturbed, and retention is left to the storage's
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -68,10 +68,11 @@ def current_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
+def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path`, and return a scan of what was written."""
+    placed = rows.hint("rebalance", *partition_by) if partition_by else rows
     with publishing(rows.sparkSession, path) as folder:
-        rows.write.parquet(folder)
+        placed.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -39,8 +39,13 @@ class LiveJob(ABC):
         Raises a ValueError before starting if a feed lacks a required column.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*feeds).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number))).trigger(**trigger).start()
+        return (
+            self.prepare(*feeds)
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+            .trigger(**trigger)
+            .start()
+        )
 
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:

@@ -5,10 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityhum.functions.numbers import sum_or_zero
-from cityhum.functions.times import DAY, HOUR, STEP, floor_to, micros, periods_covered
 from cityhum.operators.intervals import merge_intervals
-from cityhum.operators.joins import attach
 from cityhum.operators.noise import (
     LEVELS,
     READING_KEY,
@@ -17,9 +14,9 @@ from cityhum.operators.noise import (
     current_readings,
     usable_readings,
 )
+from cityhum.operators.passing_traffic import as_steps, sum_steps, traffic_during
 from cityhum.operators.shapes import current
-from cityhum.operators.traffic import clean_traffic, regular
-from cityhum.operators.traffic_maps import heavy_flow
+from cityhum.operators.traffic import clean_traffic
 from cityhum.session import checkpoint_measured, in_parallel, materialize
 from cityhum.sources.partitioned import Batch, by_day
 from cityhum.streaming.job import LiveJob
@@ -31,6 +28,10 @@ def _alarming(readings: DataFrame) -> DataFrame:
     return usable_readings(readings).where(F.col("laeq") >= ALERT_DB).select(*READING_KEY, "laeq")
 
 
+def _with_first_day(readings: DataFrame) -> tuple[DataFrame, str | None]:
+    return checkpoint_measured(readings, F.expr("string(to_date(min(begin_at)))"))
+
+
 class LiveNoiseLayer(LiveJob):
     """Keeps the last reading per building and interval. The highest `row_no` wins, whenever it arrives."""
 
@@ -72,7 +73,7 @@ class LiveNoiseAlerts(LiveJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.alerts.has_applied(batch):
             return
-        rows, first_day = checkpoint_measured(rows, F.expr("string(to_date(min(begin_at)))"))
+        rows, first_day = _with_first_day(rows)
         days = [day for day in self.alerts.partitions() if first_day and day >= first_day]
         periods = rows.unionByName(self.alerts.read(days)) if days else rows
         self.alerts.replace(merge_intervals(periods, "pk", {"n_rows": F.sum, "peak_laeq": F.max}), days, batch)
@@ -90,7 +91,6 @@ class LiveNoiseTrafficMatch(LiveJob):
     """
 
     feeds = ("noise_readings", "traffic_counts")
-    _TRAFFIC_SUMS = ("n_rows", "vehicles", "heavy_vehicles")
 
     def __init__(self, spark: SparkSession, folder: str, near: DataFrame):
         super().__init__(spark, folder)
@@ -101,38 +101,21 @@ class LiveNoiseTrafficMatch(LiveJob):
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         noise, traffic = feeds
-        steps = regular(clean_traffic(traffic)).selectExpr("road_id", "begin_at AS step_at", "vclass", "flow")
-        return clean_noise(noise, ["laeq"]).unionByName(steps, allowMissingColumns=True)
-
-    def _sum_traffic(self, parts: DataFrame, keys: tuple[str, ...] = ("road_id", "step_at")) -> DataFrame:
-        return parts.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in self._TRAFFIC_SUMS))
+        return clean_noise(noise, ["laeq"]).unionByName(as_steps(clean_traffic(traffic)), allowMissingColumns=True)
 
     def _match(self, days: list[str]) -> DataFrame:
         """The matches of the readings that end on the given days."""
-        loud = _alarming(self.readings.read(days))
-        loud, first_day = checkpoint_measured(loud, F.expr("string(to_date(min(begin_at)))"))
+        loud, first_day = _with_first_day(_alarming(self.readings.read(days)))
         traffic_days = [day for day in self.traffic.partitions() if first_day and first_day <= day <= days[-1]]
-        steps = self.traffic.read(traffic_days).withColumn("step", micros("step_at"))
-
-        # Clipping to the days with traffic keeps a reading with an absurd duration from covering endless hours.
-        first, last = (micros(F.lit(pick(traffic_days, default=first_day)).cast("date")) for pick in (min, max))
-        clipped = loud.withColumns({"begin": F.greatest(micros("begin_at"), first), "end": F.least(micros("end_at"), last + DAY)})
-        hours = clipped.where("begin < end").withColumn("hour", F.explode(periods_covered("begin", "end", HOUR)))
-        passing = (
-            attach(hours, self.near, "pk", "inner")
-            .join(steps.withColumn("hour", floor_to("step", HOUR)).hint("shuffle_hash"), ["road_id", "hour"])
-            .where(f"step < end AND begin < step + {STEP}")
-        )
-        return self._sum_traffic(passing.unionByName(loud, allowMissingColumns=True), tuple(loud.columns))
+        return traffic_during(loud, self.traffic.read(traffic_days), self.near)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         readings = current_readings(rows.select("row_no", *READING_KEY, "laeq"))
-        steps = rows.where("step_at IS NOT NULL").groupBy("road_id", "step_at")
-        steps = steps.agg(F.count("*"), F.sum("flow"), heavy_flow()).toDF("road_id", "step_at", *self._TRAFFIC_SUMS)
+        steps = sum_steps(rows.where("step_at IS NOT NULL"))
         in_parallel(
             self.spark,
             partial(self.readings.merge, readings, current_readings, batch),
-            partial(self.traffic.merge, steps, self._sum_traffic, batch),
+            partial(self.traffic.merge, steps, sum_steps, batch),
         )
         if not self.matches.has_applied(batch):
             revised, counted = self.readings.last_changed(), self.traffic.last_changed()

@@ -97,25 +97,32 @@ class LiveRoadState(TrafficJob):
     Two rows per road are enough: an interval that has fallen behind two newer ones can never return.
     """
 
-    _NEWEST_FIRST = "row_number() OVER (PARTITION BY road_id ORDER BY begin_at DESC)"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.newest = self.table("newest", by_hash(spark, "road_id"))
 
-    @classmethod
-    def _combine(cls, parts: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(parts: DataFrame) -> DataFrame:
         sums = sum_flows(parts, ["road_id", "begin_at"], F.max("batch_no").alias("batch_no"))
-        return sums.withColumn("age", F.expr(cls._NEWEST_FIRST)).where("age <= 2")
+        newest_first = Window.partitionBy("road_id").orderBy(F.desc("begin_at"))
+        return sums.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
 
     def _states(self) -> DataFrame:
-        latest = {name: (name, 1) for name in ("begin_at", "vehicles", "speed", "speed_relative")}
-        picks = latest | {"previous_begin": ("begin_at", 2), "previous_vehicles": ("vehicles", 2)}
-        figures = (F.expr(f"max({source}) FILTER (WHERE age = {age}) AS {name}") for name, (source, age) in picks.items())
-        return finish_totals(self.newest.read()).groupBy("road_id").agg(*figures, F.max("batch_no").alias("batch_no"))
+        latest = ("begin_at", "vehicles", "speed", "speed_relative")
+        return (
+            finish_totals(self.newest.read())
+            .groupBy("road_id")
+            .agg(
+                *(F.expr(f"max({name}) FILTER (WHERE age = 1) AS {name}") for name in latest),
+                F.expr("max(begin_at) FILTER (WHERE age = 2) AS previous_begin"),
+                F.expr("max(vehicles) FILTER (WHERE age = 2) AS previous_vehicles"),
+                F.max("batch_no").alias("batch_no"),
+            )
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.newest.merge(self._combine(regular(rows).withColumn("batch_no", F.lit(batch.number))), self._combine, batch)
+        arrived = regular(rows).withColumn("batch_no", F.lit(batch.number))
+        self.newest.merge(self._combine(arrived), self._combine, batch)
         changed = self._states().where(F.col("batch_no") == batch.number).drop("batch_no")
         publish_parquet(changed, f"{self.folder}/changes/{batch.number}")
 

@@ -120,7 +120,9 @@ def _interval(rng: random.Random, usual: timedelta) -> tuple[datetime, datetime]
 def _spelled(rng: random.Random, time: datetime) -> str | None:
     if rng.random() < 0.04:
         return rng.choice(BAD_TIMES)
-    zone, minutes = rng.choice([("", 0), ("Z", 0), ("+02:00", 120), ("-03:30", -210), ("-00:30", -30), ("+23:59", 1439)])
+    zone, minutes = rng.choice(
+        [("", 0), ("Z", 0), ("+02:00", 120), ("-03:30", -210), ("-00:30", -30), ("+23:59", 1439)]
+    )
     local = time + timedelta(minutes=minutes)
     precision = rng.choice(["auto", "microseconds"] + ([] if local.second or local.microsecond else ["minutes"]))
     return rng.choice(["{}", "{}", " {}  "]).format(local.isoformat(rng.choice("T "), precision) + zone)
@@ -139,7 +141,9 @@ def _measured(rng: random.Random, road_ids: list[str | None], n_rows: int) -> li
 
 def _traffic(rng: random.Random, road_ids: list[str | None]) -> list[tuple]:
     noon = datetime(2026, 5, 12, 12)
-    undated = [("east 00", begin, end, "tram", 1.0, 1.0, 1.0, 1.0) for begin, end in ((None, noon), (noon, None), (None, None))]
+    undated = [
+        ("east 00", begin, end, "tram", 1.0, 1.0, 1.0, 1.0) for begin, end in ((None, noon), (noon, None), (None, None))
+    ]
     steady = [("steady", noon + i * _STEP, noon + (i + 1) * _STEP, "bus", 2.0**i, 2.0**i, 5.0, 0.25) for i in range(4)]
     return _measured(rng, road_ids, 1_500) + undated + steady
 
@@ -161,7 +165,9 @@ def _readings(rng: random.Random, n_rows: int) -> list[tuple]:
         pk = 42 if rng.random() < 0.35 else rng.choice([None, 999, *range(-3, 30), *range(43, 60, 2)])
         begin, end = _interval(rng, rng.choice([_STEP, 3 * _STEP]))
         for _ in range(rng.choice([1, 1, 1, 2, 4])):
-            levels = [rng.choice([-99.0, 70.0, *MISSING]) if rng.random() < 0.2 else rng.uniform(40, 75) for _ in range(2)]
+            levels = [
+                rng.choice([-99.0, 70.0, *MISSING]) if rng.random() < 0.2 else rng.uniform(40, 75) for _ in range(2)
+            ]
             rows.append((pk, _spelled(rng, begin), _spelled(rng, end), *levels))
     rng.shuffle(rows)
     return rows
@@ -169,7 +175,15 @@ def _readings(rng: random.Random, n_rows: int) -> list[tuple]:
 
 def _noise_files(rng: random.Random) -> list[tuple]:
     usual = ["PK", "begin", "end", "Lden", "LAeq"]
-    texts = [None, "", "\n\n", "PK,begin,end,Lden,LAeq", "PK;begin;end\n1;2;3", "PK,begin,end\n", "LAeq,Lden,PK,begin,end\n1,2"]
+    texts = [
+        None,
+        "",
+        "\n\n",
+        "PK,begin,end,Lden,LAeq",
+        "PK;begin;end\n1;2;3",
+        "PK,begin,end\n",
+        "LAeq,Lden,PK,begin,end\n1,2",
+    ]
     for _ in range(8):
         header = rng.sample([*usual, "note"], 6) + rng.choice([[], ["PK"]])
         records = [",".join(rng.choice([name, f'"{name}"']) for name in header)]
@@ -177,10 +191,15 @@ def _noise_files(rng: random.Random) -> list[tuple]:
             values = dict(zip(usual, row), note=rng.choice([None, 'said "loud",\r\nthen left']))
             values["PK"] = rng.choice([row[0]] * 8 + ["12.0", " 12"])
             fields = ["" if values[name] is None else str(values[name]) for name in header]
-            quoted = ['"' + field.replace('"', '""') + '"' if "\n" in field or rng.random() < 0.1 else field for field in fields]
+            quoted = [
+                '"' + field.replace('"', '""') + '"' if "\n" in field or rng.random() < 0.1 else field
+                for field in fields
+            ]
             records += [",".join([*quoted, "surplus"][: rng.choice([4, 6, 7, 7, 8])])] + [""] * (rng.random() < 0.1)
         texts.append(rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(records))
-    return [(f"inbox/{i}.{rng.choice(['csv', 'CSV'])}", text) for i, text in enumerate(texts)] + [("a.csv.bak", texts[-1])]
+    return [
+        (f"inbox/{i}.{rng.choice(['csv', 'CSV'])}", text) for i, text in enumerate(texts)
+    ] + [("a.csv.bak", texts[-1])]
 
 
 def _feature(rng: random.Random) -> dict:
@@ -212,12 +231,16 @@ def _feature(rng: random.Random) -> dict:
 def _layer_files(rng: random.Random) -> list[tuple]:
     layers = [{"features": [_feature(rng) for _ in range(60)] + [None, 5]} for _ in range(6)]
     texts = [json.dumps(layer, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5) for layer in layers]
-    texts += [None, "", "[]", "{}", " {} ", '{"features": 5}', "{'features': []}", texts[0][:-9], texts[0] + "}", "{} {}"]
+    texts += [
+        None, "", "[]", "{}", " {} ", '{"features": 5}', "{'features': []}", texts[0][:-9], texts[0] + "}", "{} {}"
+    ]
     return [(f"layers/{i}.geojson", text) for i, text in enumerate(texts)]
 
 
 def _requests(rng: random.Random) -> list[tuple]:
-    names = [None, "vehicles", "speed", "speedRelative", "speed_s", "bus", "bus_s", "Bus_s", "tram", "", "_s", "nothing"]
+    names = [
+        None, "vehicles", "speed", "speedRelative", "speed_s", "bus", "bus_s", "Bus_s", "tram", "", "_s", "nothing"
+    ]
     windows = [_interval(rng, rng.choice([-1, 0, 1, 1, 40]) * _STEP) for _ in range(300)]
     scopes = ["filtered", "filtered", "global", "Global", None]
     return [(_spelled(rng, start), _spelled(rng, end), rng.choice(names), rng.choice(scopes)) for start, end in windows]

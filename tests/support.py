@@ -1,6 +1,8 @@
 """Helpers for building small inputs, reading outputs and comparing results."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -29,6 +31,13 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(table: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def traffic_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Clean traffic from tuples in the order of `traffic_counts`."""
     return clean_traffic(spark.createDataFrame(rows, SCHEMAS["traffic_counts"]))

@@ -19,11 +19,15 @@ def area(ring):
 
 def covers(polygons, x, y):
     edges = (edge for polygon in polygons for ring in polygon for edge in pairwise(ring))
-    return sum((y0 > y) != (y1 > y) and x < x0 + (y - y0) * (x1 - x0) / (y1 - y0) for (x0, y0), (x1, y1) in edges) % 2 == 1
+    return sum(
+        (y0 > y) != (y1 > y) and x < x0 + (y - y0) * (x1 - x0) / (y1 - y0) for (x0, y0), (x1, y1) in edges
+    ) % 2 == 1
 
 
 def bands_of(spark, levels):
-    surface = spark.createDataFrame([(*cell, level) for cell, level in levels.items()], "cell_x long, cell_y long, level double")
+    surface = spark.createDataFrame(
+        [(*cell, level) for cell, level in levels.items()], "cell_x long, cell_y long, level double"
+    )
     return band_polygons(surface, 1.0).collect()
 
 
@@ -66,11 +70,16 @@ def test_published_contours_put_measured_buildings_in_their_band(spark, sample_d
     for feature in features:
         limits = feature["properties"]["lower_db"] or -math.inf, feature["properties"]["upper_db"] or math.inf
         polygons[limits] += feature["geometry"]["coordinates"]
-        assert all(area(shell) > 0 > max(map(area, holes), default=-1) for shell, *holes in feature["geometry"]["coordinates"])
+        assert all(
+            area(shell) > 0 > max(map(area, holes), default=-1) for shell, *holes in feature["geometry"]["coordinates"]
+        )
     sites = ask(
         sample_dir,
         """SELECT centre.lon, centre.lat, laeq FROM building_levels JOIN footprints USING (pk)
            JOIN points AS centre USING (source, row_no) WHERE vertex_no = -1""",
     )
-    hits = [any(low - 2 <= level < high + 2 and covers(polygons[low, high], x, y) for low, high in polygons) for x, y, level in sites]
+    hits = [
+        any(low - 2 <= level < high + 2 and covers(polygons[low, high], x, y) for low, high in polygons)
+        for x, y, level in sites
+    ]
     assert sum(hits) >= 0.9 * len(sites)

@@ -8,11 +8,12 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from cityhum.operators.clustering import cluster_points
 from cityhum.operators.components import with_components
 from cityhum.operators.intervals import interval_gaps, merge_intervals, summarize_touching, window_bounds
 from cityhum.operators.joins import balanced_join, overlap_join
-from cityhum.operators.ordering import number_rows, with_preceding
-from cityhum.operators.proximity import cluster_points, nearest_roads
+from cityhum.operators.ordering import cut_into_blocks, number_rows, with_preceding
+from cityhum.operators.proximity import nearest_roads
 from cityhum.operators.rows import keep_last
 from tests import wkb
 from tests.support import at, footprints_of, lines_of, rows_of
@@ -32,7 +33,9 @@ def labelled_groups(table, key):
 
 
 def test_the_last_row_wins_whole_however_rows_are_partitioned(spark):
-    rows = spark.createDataFrame([(3, "a", None), (1, "a", 1.0), (2, None, 2.0), (4, None, 4.0)], "row_no int, k string, v double")
+    rows = spark.createDataFrame(
+        [(3, "a", None), (1, "a", 1.0), (2, None, 2.0), (4, None, 4.0)], "row_no int, k string, v double"
+    )
     for partitions in (1, 3):
         assert rows_of(keep_last(rows.repartition(partitions), ["k"])) == [(None, 4, 4.0), ("a", 3, None)]
 
@@ -44,12 +47,17 @@ def test_rows_are_numbered_across_partitions(spark, override):
     assert rows_of(numbered) == [(value, value) for value in range(1_000)]
 
 
-def test_running_figures_carry_across_blocks(spark):
+def test_running_figures_carry_across_blocks(spark, override):
+    override({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = random.Random(1).choices(range(-50, 50), k=200)
-    rows = spark.createDataFrame([(key, i, value) for key in "ab" for i, value in enumerate(values)], "k string, i int, v int")
-    running = with_preceding(rows, "k", F.expr("i DIV 17"), ["i"], sums={"total": F.col("v")}, maxima={"top": F.col("v")})
+    rows = spark.createDataFrame(
+        [(key, i, value) for key in "abc" for i, value in enumerate(values)], "k string, i int, v int"
+    )
+    blocks = cut_into_blocks(rows, "k", ["i"])
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < 200
+    running = with_preceding(blocks, "k", ["i"], sums={"total": F.col("v")}, maxima={"top": F.col("v")})
     expected = list(zip(range(200), accumulate(values, initial=0), [None, *accumulate(values, max)]))
-    assert rows_of(running, "k", "i", "total", "top") == [(key, *row) for key in "ab" for row in expected]
+    assert rows_of(running, "k", "i", "total", "top") == [(key, *row) for key in "abc" for row in expected]
 
 
 def test_a_crowded_key_is_spread_without_losing_or_doubling_pairs(spark):
@@ -71,7 +79,9 @@ def test_boxes_of_any_size_meet_exactly_once(spark):
     first, second = ([(number, *span(), *span()) for number in range(150)] for _ in "ab")
     names = {side: [f"{side}{suffix}" for suffix in ("", "x0", "x1", "y0", "y1")] for side in "ab"}
     ranges = ([(F.col(f"{side}{axis}0"), F.col(f"{side}{axis}1")) for axis in "xy"] for side in "ab")
-    pairs = overlap_join(spark.createDataFrame(first, names["a"]), spark.createDataFrame(second, names["b"]), *ranges, 0.5)
+    pairs = overlap_join(
+        spark.createDataFrame(first, names["a"]), spark.createDataFrame(second, names["b"]), *ranges, 0.5
+    )
     assert rows_of(pairs, "a", "b") == [
         (a[0], b[0]) for a in first for b in second if all(max(a[i], b[i]) <= min(a[i + 1], b[i + 1]) for i in (1, 3))
     ]
@@ -85,16 +95,22 @@ def test_window_summaries_equal_a_scan_of_all_intervals(spark):
         return begin, begin + timedelta(seconds=rng.choice([0, 1, -1]) * 10 ** rng.uniform(-3, 8))
 
     intervals = [(rng.choice("ab"), *span(), 1, rng.random()) for _ in range(6_000)]
-    asked = [(number, rng.choice("abc"), *(rng.choice([time] * 5 + [None]) for time in span())) for number in range(200)]
+    asked = [
+        (number, rng.choice("abc"), *(rng.choice([time] * 5 + [None]) for time in span())) for number in range(200)
+    ]
     windows = spark.createDataFrame(asked, "id int, series string, low timestamp_ntz, high timestamp_ntz")
     summary = summarize_touching(
         windows.select("id", "series", *window_bounds(F.col("low"), F.col("high"))),
-        spark.createDataFrame(intervals, "series string, begin_at timestamp_ntz, end_at timestamp_ntz, n int, top double"),
+        spark.createDataFrame(
+            intervals, "series string, begin_at timestamp_ntz, end_at timestamp_ntz, n int, top double"
+        ),
         {"n": F.sum, "top": F.max},
     )
     expected = []
     for number, series, low, high in asked:
-        touching = [row[4] for row in intervals if row[0] == series and row[2] >= (low or row[2]) and row[1] <= (high or row[1])]
+        touching = [
+            row[4] for row in intervals if row[0] == series and row[2] >= (low or row[2]) and row[1] <= (high or row[1])
+        ]
         expected.append((number, len(touching) or None, max(touching, default=None)))
     assert rows_of(summary, "id", "n", "top") == expected
 
@@ -108,7 +124,9 @@ def test_intervals_merge_and_leave_gaps_across_days(spark):
         (at("10:00:00.5", 14), at("11:00", 14)),
         (at("10:00", 16), at("11:00", 16)),
     ]
-    rows = spark.createDataFrame([("k", *span, 1) for span in spans], "k string, begin_at timestamp_ntz, end_at timestamp_ntz, n int")
+    rows = spark.createDataFrame(
+        [("k", *span, 1) for span in spans], "k string, begin_at timestamp_ntz, end_at timestamp_ntz, n int"
+    )
     merged = [(spans[0][0], spans[3][1], 4), (*spans[4], 1), (*spans[5], 1)]
     assert rows_of(merge_intervals(rows, "k", {"n": F.sum}).drop("k")) == merged
     gaps = [(before[1], after[0], number) for number, (before, after) in enumerate(pairwise(merged), 1)]
@@ -130,7 +148,9 @@ def test_point_clusters_equal_linking_all_pairs(spark):
     # Two dense diagonal rows just out of reach of each other, and two that a single pair just links.
     for origin, gap in ((5_000, 100.01), (9_000, 99.99999)):
         for shift in (0, gap / math.sqrt(2)):
-            points += [(origin + step + shift, -step + shift) for step in [0.0, *(rng.uniform(-40, 40) for _ in range(80))]]
+            points += [
+                (origin + step + shift, -step + shift) for step in [0.0, *(rng.uniform(-40, 40) for _ in range(80))]
+            ]
     points += [(20_000.0, 0.0)] * 30 + [(20_060.0, 80.0)]
     rng.shuffle(points)
     table = spark.createDataFrame([(pk, *point) for pk, point in enumerate(points)], "pk long, x double, y double")

@@ -83,7 +83,9 @@ def test_building_elevation(spark):
 
 def test_non_finite_numbers_are_scrubbed_at_any_depth(spark):
     row = (math.nan, "NaN", [(math.inf, {"a": [-math.inf, 1.0]}), None])
-    table = spark.createDataFrame([row], "`a.b` double, text string, deep array<struct<x:float, m:map<string,array<double>>>>")
+    table = spark.createDataFrame(
+        [row], "`a.b` double, text string, deep array<struct<x:float, m:map<string,array<double>>>>"
+    )
     assert scrub_non_finite(table).collect() == [(None, "NaN", [(None, {"a": [None, 1.0]}), None])]
 
 
@@ -99,8 +101,12 @@ def test_bare_non_finite_words_are_replaced_outside_strings_only(spark):
 
 def test_only_one_whole_object_is_valid(spark):
     valid = ["{}", ' \n{"a": [1, {"checksum": 2}], "a": 3} ']
-    invalid = ["", "[]", "{", "{} {}", "{}}", '{},"a":1', "{'a': 1}", '{"a": 01}', '{"a": [1,]}', '{"a": "\n"}', '{"a": "\\x"}']
-    assert evaluate(spark, json_values.is_one_object(F.col("value")), valid + invalid) == [True] * 2 + [False] * len(invalid)
+    invalid = [
+        "", "[]", "{", "{} {}", "{}}", '{},"a":1', "{'a': 1}", '{"a": 01}', '{"a": [1,]}', '{"a": "\n"}', '{"a": "\\x"}'
+    ]
+    assert evaluate(
+        spark, json_values.is_one_object(F.col("value")), valid + invalid
+    ) == [True] * 2 + [False] * len(invalid)
 
 
 def test_csv_text_is_split_like_the_standard_library_does(spark):
@@ -111,5 +117,7 @@ def test_csv_text_is_split_like_the_standard_library_does(spark):
         csv_text.split_records("value"), lambda record: F.transform(csv_text.split_fields(record), csv_text.field_value)
     )
     for text, found in zip(texts, evaluate(spark, records, texts)):
-        expected = [[field or None for field in record] for record in csv.reader(io.StringIO(text, newline="")) if record]
+        expected = [
+            [field or None for field in record] for record in csv.reader(io.StringIO(text, newline="")) if record
+        ]
         assert found == expected, repr(text)

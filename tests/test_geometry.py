@@ -33,7 +33,9 @@ SHAPES = [
 
 
 def decoded(spark, values):
-    return spark.createDataFrame([(value,) for value in values], "geom binary").select(decode_wkb("geom").alias("shape"))
+    return spark.createDataFrame([(value,) for value in values], "geom binary").select(
+        decode_wkb("geom").alias("shape")
+    )
 
 
 def test_every_kind_survives_wkb_and_geojson(spark):
@@ -113,7 +115,9 @@ def test_simplified_roads_equal_the_recursive_rule(spark, data_dir):
         """SELECT list((road_id, vertex_no, member_no, v.x, v.y) ORDER BY vertex_no)
            FROM lines JOIN vertices AS v USING (source, row_no) GROUP BY road_id, member_no""",
     )
-    assert rows_of(road_simplification(spark, data_dir)) == sorted(row for (member,) in members for row in thinned(member))
+    assert rows_of(road_simplification(spark, data_dir)) == sorted(
+        row for (member,) in members for row in thinned(member)
+    )
 
 
 def test_simplification_handles_ties_loops_and_long_lines(spark):

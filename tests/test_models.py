@@ -59,7 +59,8 @@ def test_forecasts_see_a_change_only_fifteen_minutes_after_it_ended(spark, sampl
         {name: F.expr(f"if({later}, {name} / 3, {name})") for name in ("vehicles", "speed_relative")}
     )
     before, after = (
-        forecast(table, "2026-05-14").toPandas().set_index(["begin_at", "road_id"])[output] for table in (totals, changed)
+        forecast(table, "2026-05-14").toPandas().set_index(["begin_at", "road_id"])[output]
+        for table in (totals, changed)
     )
     differences = (before - after).abs()
     assert str(differences[differences > 1e-6].index.min()[0]) == "2026-05-14 08:20:00"
@@ -111,7 +112,8 @@ def test_height_model_ignores_the_heights_of_held_out_buildings(spark, awkward_d
 
 def test_road_types_are_tight_and_stable(spark, sample_dir):
     result = queries.road_type_clusters(spark, sample_dir)
-    sql = """SELECT road_id, ln(avg(vehicles)) AS log_flow, avg(speed) AS mean_speed, avg(speed_relative) AS mean_relative
+    sql = """SELECT road_id, ln(avg(vehicles)) AS log_flow, avg(speed) AS mean_speed,
+                    avg(speed_relative) AS mean_relative
              FROM regular_totals WHERE vehicles > 0 GROUP BY road_id"""
     assert_known_columns(result.drop("cluster_no"), sample_dir, sql)
     rows = result.toPandas()

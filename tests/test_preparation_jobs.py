@@ -59,7 +59,9 @@ def test_noise_preparation_keeps_the_last_reading_with_its_building(spark, input
         "HEIGHT": [None, None, 6],
         "POP": [3, None, 2],
     }
-    features = {feature["properties"]["house"]: feature for feature in published_features(spark, output / "noise.geojson")}
+    features = {
+        feature["properties"]["house"]: feature for feature in published_features(spark, output / "noise.geojson")
+    }
     assert features["77"]["geometry"] is None
     assert features["9"]["geometry"]["coordinates"] == pytest.approx([10.2677437, 43.6666527], abs=1e-7)
     assert features["9"]["properties"]["Lden"] is None
@@ -86,14 +88,20 @@ def test_refused_deliveries_are_listed_even_if_none_is_left(spark, awkward_dir,
     unusable = city.table("noise_files").where("file_text IS NULL OR file_path LIKE '%.bak'")
     with pytest.raises(ValueError, match="No noise row"):
         prepare_noise_deliveries(unusable, city.buildings(), str(tmp_path))
-    assert rows_of(read_published(spark, str(tmp_path / "rejected_files")), "status") == [("absent",), ("unsupported_format",)]
+    assert rows_of(read_published(spark, str(tmp_path / "rejected_files")), "status") == [
+        ("absent",), ("unsupported_format",)
+    ]
 
 
 def test_traffic_preparation_reports_what_its_files_hold_and_can_be_repeated(spark, awkward_dir, tmp_path):
     first, report = (queries.traffic_preparation(spark, awkward_dir, str(tmp_path)).first() for _ in range(2))
     assert first == report
-    roads, buildings, traffic = (published_features(spark, tmp_path / f"{name}.geojson") for name in ("roads", "buildings", "traffic"))
-    assert (len(roads), len(buildings), len(traffic)) == (report.road_features, report.building_features, report.traffic_features)
+    roads, buildings, traffic = (
+        published_features(spark, tmp_path / f"{name}.geojson") for name in ("roads", "buildings", "traffic")
+    )
+    assert (len(roads), len(buildings), len(traffic)) == (
+        report.road_features, report.building_features, report.traffic_features
+    )
     assert sum(feature["geometry"] is not None for feature in traffic) == report.located_features
     assert {tuple(feature["properties"]) for feature in roads + buildings} == {("id",), ("PK", "HEIGHT", "POP")}
     assert all("coach_s" in feature["properties"] for feature in traffic)
@@ -122,7 +130,8 @@ def test_exported_traffic_features_hold_every_variable(spark, awkward_dir, tmp_p
         found[brief(*row[:3], row.geom_type, row.n_vertices, properties)] += 1
     expected = ask(
         awkward_dir,
-        """SELECT road_id, strftime(begin_at, '%xT%X'), strftime(end_at, '%xT%X'), geom_type, coalesce(n_vertices, 0), numbers
+        """SELECT road_id, strftime(begin_at, '%xT%X'), strftime(end_at, '%xT%X'),
+                  geom_type, coalesce(n_vertices, 0), numbers
            FROM (SELECT road_id, begin_at, end_at, map(list(var_name), list(value)) AS numbers
                  FROM variable_values WHERE var_name != 'id' GROUP BY ALL)
            LEFT JOIN road_rows USING (road_id)""",
@@ -148,7 +157,10 @@ def test_a_footprint_layer_without_the_key_is_refused(spark, inputs):
 def test_profiles_preview_in_stored_order_and_carry_on_past_errors(spark, tmp_path):
     (tmp_path / "table").mkdir()
     for name, values in {"a": [], "b": [0, 1], "c": range(2, 9_000)}.items():
-        pq.write_table(pa.table({"n": pa.array(values, "int64"), "a.b": pa.nulls(len(values), "string")}), tmp_path / "table" / name)
+        pq.write_table(
+            pa.table({"n": pa.array(values, "int64"), "a.b": pa.nulls(len(values), "string")}),
+            tmp_path / "table" / name,
+        )
     (tmp_path / "garbage").write_text("not Parquet")
     paths = {name: str(tmp_path / name) for name in ("absent", "garbage", "table", "table/a")}
     absent, garbage, table, empty = rows_of(profile_tables(spark, paths))
@@ -159,8 +171,12 @@ def test_profiles_preview_in_stored_order_and_carry_on_past_errors(spark, tmp_pa
 
 
 def test_the_command_line_runs_jobs_and_queries(spark, inputs, awkward_dir, capsys):
-    (inputs / "counts.csv").write_text("id,begin,end,vclass,entered,left,speed,speedRelative\n7,2026-05-12,2026-05-13,car,1,3,9,1")
-    pq.write_table(pa.table({"id": [7], "geometry": [wkb.line([(1_500_000, 4_800_000)] * 2)]}), inputs / "roads.parquet")
+    (inputs / "counts.csv").write_text(
+        "id,begin,end,vclass,entered,left,speed,speedRelative\n7,2026-05-12,2026-05-13,car,1,3,9,1"
+    )
+    pq.write_table(
+        pa.table({"id": [7], "geometry": [wkb.line([(1_500_000, 4_800_000)] * 2)]}), inputs / "roads.parquet"
+    )
     common = f"--buildings {inputs}/geo.parquet --output {inputs}/out"
     main(f"prepare-noise --noise {inputs}/noise.CSV --measures Lden --key house --begin from --end to {common}".split())
     common = common.replace(f"{inputs}/geo", f"{awkward_dir}/buildings")

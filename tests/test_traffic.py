@@ -32,7 +32,9 @@ def on_day(clock):
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return spark.createDataFrame([(road, on_day(begin), on_day(end), *rest) for road, begin, end, *rest in RAW_ROWS], RAW_COLUMNS)
+    return spark.createDataFrame(
+        [(road, on_day(begin), on_day(end), *rest) for road, begin, end, *rest in RAW_ROWS], RAW_COLUMNS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,9 @@ def layer(raw):
 
 
 def test_totals_and_class_columns(layer):
-    wide = layer.select("road_id", "begin_at", "vehicles", "speed", "speed_relative", *class_columns(layer, ["bus", "car", "tram"]))
+    wide = layer.select(
+        "road_id", "begin_at", "vehicles", "speed", "speed_relative", *class_columns(layer, ["bus", "car", "tram"])
+    )
     assert rows_of(wide) == [
         ("r1", at("06:00"), 12, 11, 0.6875, 3, 8, 9, 12, None, None),
         ("r1", at("06:05"), 8, 5, 0.25, 4, 10, 4, 0, None, None),
