@@ -30,7 +30,8 @@ class City:
 
     def unparsed(self, name: str) -> DataFrame:
         """An input table whose rows are costly to parse, shared out over the cores if its files do not do that."""
-        return spread_if_small(self.table(name))
+        table = self.table(name)
+        return spread_if_small(table, self.path(name), unique_key=table.columns[0])
 
     def output(self, output_dir: str | None) -> str:
         """The caller's output folder, or else a new one in the shared folder."""

@@ -1,12 +1,13 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,9 +18,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, so that it means the same on every machine."""
+    """The path with its scheme and root, so that it means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -31,10 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of a file, given by its URI."""
-    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(location).getLen()
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files that match a glob pattern, None without any."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -52,6 +60,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def change_suffixes(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Give freshly written files another suffix. Like Spark's own commit, this takes one rename per file."""
+
+    def change(name: str) -> None:
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.rpartition('.')[0]}{suffix}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(change, list_names(spark, folder)))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

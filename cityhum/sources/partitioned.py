@@ -12,8 +12,8 @@ from cityhum.sources import filesystem
 from cityhum.sources.versions import Version, commit, latest_version
 
 _PART = "part"
-# An update of up to this many partitions is written without a shuffle, each task adding a file to each.
-_MAX_FILES_PER_TASK = 4
+# Up to this many partitions are written without a shuffle, each task adding a file to each.
+_MAX_FILES_PER_TASK = 7
 
 
 class Batch(NamedTuple):
@@ -33,6 +33,15 @@ def by_hash(spark: SparkSession, key: str) -> str:
     return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
 
 
+def avoid_small_files(rows: DataFrame, partition_by: list[str], n_partitions: int | None) -> DataFrame:
+    """Gather rows by partition before a write, unless they are known to fall in only a few.
+
+    Rebalancing gives few files per partition, yet splits a partition that is too large for one task.
+    """
+    is_few = n_partitions is not None and n_partitions <= _MAX_FILES_PER_TASK
+    return rows if is_few else rows.hint("rebalance", *partition_by)
+
+
 class PartitionedTable:
     """A table whose manifest names the current folder of each partition and the batches applied so far.
 
@@ -106,10 +115,7 @@ class PartitionedTable:
 
     def _write(self, base: Version, rows: DataFrame, emptied: Collection[str], batch: Batch | None) -> None:
         folder = base.next_folder()
-        placed = rows.withColumn(_PART, self.partition)
-        if not 0 < len(emptied) <= _MAX_FILES_PER_TASK:
-            # Rebalancing gives few files per partition, yet splits a partition that is too large for one task.
-            placed = placed.hint("rebalance", _PART)
+        placed = avoid_small_files(rows.withColumn(_PART, self.partition), [_PART], len(emptied) or None)
         placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
 
         names = filesystem.list_names(self.spark, f"{self.path}/{folder}")

@@ -39,14 +39,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_if_small(scan: DataFrame) -> DataFrame:
-    """Share out a table of a few small files by its first column, so that costly parsing uses all cores.
+def spread_if_small(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
+    """Share out the rows of a small input, so that costly parsing uses all cores.
 
-    Any larger table is returned as it is: its splits already occupy the cluster, without a shuffle.
+    A larger input is returned as it is: its splits already occupy the cluster, without a shuffle.
     """
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
+    spark = rows.sparkSession
     least, most = _SPREAD_BYTES
-    if len(files) < cores and least < sum(filesystem.file_size(spark, file) for file in files) < most:
-        return scan.repartition(cores, scan[0])
-    return scan
+    if least < filesystem.total_size(spark, path) < most:
+        return rows.repartition(spark.sparkContext.defaultParallelism, unique_key)
+    return rows

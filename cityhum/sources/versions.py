@@ -33,11 +33,11 @@ class Version:
 
 def latest_version(spark: SparkSession, path: str) -> Version:
     """The last complete version of an output."""
-    names = filesystem.list_names(spark, f"{path}/{_MANIFESTS}")
-    if not names:
+    name = filesystem.last_name(spark, f"{path}/{_MANIFESTS}/[0-9]*.json")
+    if name is None:
         return Version(0, {})
-    manifest = json.loads(filesystem.read_text(spark, f"{path}/{_MANIFESTS}/{names[-1]}"))
-    return Version(int(names[-1].removesuffix(".json")), manifest)
+    manifest = json.loads(filesystem.read_text(spark, f"{path}/{_MANIFESTS}/{name}"))
+    return Version(int(name.removesuffix(".json")), manifest)
 
 
 def commit(spark: SparkSession, path: str, base: Version, manifest: dict) -> None:
@@ -70,9 +70,8 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path`, and return a scan of what was written."""
-    placed = rows.hint("rebalance", *partition_by) if partition_by else rows
     with publishing(rows.sparkSession, path) as folder:
-        placed.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
