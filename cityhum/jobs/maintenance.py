@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from cityhum.functions.geometry import vertex_count
 from cityhum.functions.numbers import weighted_mean
-from cityhum.jobs.base_layers import report_problems
 from cityhum.operators.noise import LEVELS, READING_KEY, with_text_key
 from cityhum.operators.shapes import current, to_wgs84
 from cityhum.operators.traffic import TOTAL_KEY, dated, sum_flows, traffic_totals
 from cityhum.session import checkpoint, in_parallel
 from cityhum.sources.partitioned import Batch, PartitionedTable, by_day, by_hash
+from cityhum.sources.versions import publish_parquet
 
 INITIAL_LOAD = Batch("initial load")
 
@@ -121,17 +121,21 @@ def load_buildings(table: PartitionedTable, buildings: DataFrame) -> bool:
     return _upsert_shapes(table, to_wgs84(current(buildings, "pk")), F.lit(None).cast("long"), INITIAL_LOAD)
 
 
-def upsert_buildings(table: PartitionedTable, updates: DataFrame, batch: Batch, quarantine_path: str) -> bool:
-    """Apply updates that have a key and usable, non-empty geometry; quarantine the others with their `problem`."""
+def upsert_buildings(table: PartitionedTable, updates: DataFrame, batch: Batch, quarantine_dir: str) -> bool:
+    """Apply the updates that have a key and usable, non-empty geometry.
+
+    The others are kept as delivered, with their `problem`, in a table of `quarantine_dir` named after the batch.
+    """
     problem = (
         F.when(F.col("pk").isNull(), "missing_key")
         .when(F.col("problem").isNotNull(), F.col("problem"))
         .when(vertex_count("shape") == 0, "empty_geometry")
     )
     judged = checkpoint(to_wgs84(updates).withColumn("problem", problem))
+    refused = judged.where("problem IS NOT NULL").select("row_no", "problem")
     applied, _ = in_parallel(
         table.spark,
         lambda: _upsert_shapes(table, judged.where("problem IS NULL"), F.col("row_no"), batch),
-        lambda: report_problems(judged, quarantine_path),
+        lambda: publish_parquet(updates.join(refused, "row_no"), f"{quarantine_dir}/{batch.source}-{batch.number}"),
     )
     return applied

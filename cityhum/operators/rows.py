@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityhum.functions.numbers import finite, parse_number
-from cityhum.functions.times import parse_time
+from cityhum.functions.times import from_micros, parse_time
 
 
 def column(name: str) -> Column:
@@ -35,14 +35,21 @@ def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def _type_of(rows: DataFrame, name: str) -> T.DataType:
+    return next(field.dataType for field in rows.schema if field.name.lower() == name.lower())
+
+
 def is_text(rows: DataFrame, name: str) -> bool:
     """Whether the named column holds strings."""
-    return any(field.name.lower() == name.lower() and isinstance(field.dataType, T.StringType) for field in rows.schema)
+    return isinstance(_type_of(rows, name), T.StringType)
 
 
 def read_time(rows: DataFrame, name: str) -> Column:
-    """A time column, typed or text, as a UTC `timestamp_ntz`. Bad text becomes null."""
-    return parse_time(column(name)) if is_text(rows, name) else column(name).cast("timestamp_ntz")
+    """A time column as a UTC `timestamp_ntz`. It may be typed, text or epoch nanoseconds; bad text becomes null."""
+    value = column(name)
+    if isinstance(_type_of(rows, name), T.LongType):
+        return from_micros(F.call_function("div", value, F.lit(1_000)))
+    return parse_time(value) if is_text(rows, name) else value.cast("timestamp_ntz")
 
 
 def read_number(rows: DataFrame, name: str) -> Column:

@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of repeated keys in a JSON object the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Nanosecond times, which pandas writes, are read as numbers instead of being refused.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A hot join key is split even when the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -12,9 +12,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+    """Whether a file or folder is there, or any that matches a glob pattern."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return bool(system.globStatus(location))
 
 
 def qualify(spark: SparkSession, path: str) -> str:

@@ -90,25 +90,16 @@ class PartitionedTable:
         """Make `rows` the whole content of the partitions they fall in, and of the listed ones."""
         self._write(self.version(), rows, partitions, batch)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch,
-        include_later: bool = False,
-    ) -> bool:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> bool:
         """Fold `changes` into the partitions they fall in. Returns False, doing nothing, for a replayed batch.
 
-        `combine` reduces stored rows and changes, given as one table, to the new stored rows. With
-        `include_later` it also gets every partition that sorts after the first one touched.
+        `combine` reduces stored rows and changes, given as one table, to the new stored rows.
         """
         if self.has_applied(batch):
             return False
         base, touched = self.version(), []
         if base.manifest:
             changes, touched = checkpoint_measured(changes, F.collect_set(self.partition))
-            if include_later and touched:
-                touched = [name for name in base.manifest["partitions"] if name >= min(touched)]
             changes = self.read(touched).unionByName(changes)
         self._write(base, combine(changes), touched, batch)
         return True

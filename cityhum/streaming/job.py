@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cityhum.session import configure
+from cityhum.sources import filesystem
 from cityhum.sources.partitioned import Batch, PartitionedTable
 from cityhum.sources.tables import SCHEMAS
 
 
 def read_feed(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
+    """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table.
+
+    Columns that the files already there lack are left out, not read as null, so that a job can refuse them.
+    """
+    feed = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
+    sample = filesystem.last_name(spark, f"{inbox}/[^_.]*")
+    if sample is None:
+        return feed
+    present = {name.lower() for name in spark.read.parquet(f"{inbox}/{sample}").columns}
+    return feed.select([name for name in feed.columns if name in present])
 
 
 class LiveJob(ABC):

@@ -5,7 +5,7 @@ from functools import partial
 
 from cityhum.session import in_parallel, scratch_folder
 from cityhum.sources import filesystem
-from cityhum.sources.tables import read_table
+from cityhum.sources.tables import table_path
 from cityhum.streaming.job import LiveJob, read_feed
 
 _FILES_PER_DELIVERY = 4
@@ -21,17 +21,18 @@ def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> LiveJob:
     folder = scratch_folder(spark, "replay")
 
     def stage(table: str) -> list[str]:
-        rows = read_table(spark, data_dir, table)
+        rows = spark.read.parquet(table_path(data_dir, table))
         per_file = math.ceil(rows.count() / (deliveries * _FILES_PER_DELIVERY))
         rows.write.option("maxRecordsPerFile", per_file).parquet(f"{folder}/staged/{table}")
         filesystem.make_folder(spark, f"{folder}/inbox/{table}")
         return filesystem.list_names(spark, f"{folder}/staged/{table}")
 
     staged = in_parallel(spark, *(partial(stage, table) for table in job.feeds))
-    feeds = [read_feed(spark, f"{folder}/inbox/{table}", table) for table in job.feeds]
+    feeds = []
     for delivery in range(deliveries):
         for table, names in zip(job.feeds, staged):
             for name in names[len(names) * delivery // deliveries : len(names) * (delivery + 1) // deliveries]:
                 filesystem.rename(spark, f"{folder}/staged/{table}/{name}", f"{folder}/inbox/{table}/{name}")
+        feeds = feeds or [read_feed(spark, f"{folder}/inbox/{table}", table) for table in job.feeds]
         job.start(*feeds).awaitTermination()
     return job

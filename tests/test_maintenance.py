@@ -61,9 +61,12 @@ def test_building_updates_are_quarantined_with_a_reason_and_apply_once(spark, aw
     queries.building_layer_upsert(spark, awkward_dir, str(tmp_path))
     table, quarantine = maintenance.building_table(spark, str(tmp_path / "buildings")), str(tmp_path / "quarantine")
     before = rows_of(table.read())
-    maintenance.upsert_buildings(table, City(spark, awkward_dir).building_updates(), Batch("sent again"), quarantine)
+    updates = City(spark, awkward_dir).building_updates()
+    maintenance.upsert_buildings(table, updates, Batch("sent again"), quarantine)
     assert rows_of(table.read()) == before
-    assert {problem for (problem,) in rows_of(read_published(spark, quarantine), "problem")} >= {
+    refused = read_published(spark, f"{quarantine}/sent again-0")
+    assert refused.drop("problem").subtract(updates).isEmpty()
+    assert {problem for (problem,) in rows_of(refused, "problem")} >= {
         "empty_geometry",
         "missing_key",
         "unreadable_geometry",

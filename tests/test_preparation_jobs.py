@@ -32,19 +32,21 @@ NAMES = {"key": "house", "begin": "from", "end": "to"}
 
 @pytest.fixture
 def inputs(spark, tmp_path):
-    """A noise file, and the same two buildings at longitude 10.2677437 in three formats."""
+    """A noise file, and the same two buildings at longitude 10.2677437 in four formats."""
     (tmp_path / "noise.CSV").write_text(NOISE_CSV)
     houses = {"house": [9, 10], "HEIGHT": [6.0, float("nan")], "POP": [2, 3]}
     pq.write_table(pa.table({**houses, "geometry": [wkb.point(1_143_000, 5_414_000)] * 2}), tmp_path / "plain.parquet")
     in_degrees = spark.createDataFrame(pa.table({**houses, "geom": [wkb.point(10.2677437, 43.6666527)] * 2}))
     write_geoparquet(in_degrees, str(tmp_path / "geo.parquet"))
-    geometry = {"type": "Point", "coordinates": [10.2677437, 43.6666527, 5]}
-    features = [{"geometry": geometry, "properties": row} for row in pa.table(houses).to_pylist()]
-    (tmp_path / "houses.geojson").write_text(json.dumps({"features": features}))
+    legacy = {"crs": {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::3857"}}}
+    for name, position, more in (("houses", [10.2677437, 43.6666527, 5], {}), ("old", [1_143_000, 5_414_000], legacy)):
+        geometry = {"type": "Point", "coordinates": position}
+        features = [{"geometry": geometry, "properties": row} for row in pa.table(houses).to_pylist()]
+        (tmp_path / f"{name}.geojson").write_text(json.dumps({"features": features, **more}))
     return tmp_path
 
 
-@pytest.mark.parametrize("buildings", ["plain.parquet", "geo.parquet", "houses.geojson"])
+@pytest.mark.parametrize("buildings", ["plain.parquet", "geo.parquet", "houses.geojson", "old.geojson"])
 def test_noise_preparation_keeps_the_last_reading_with_its_building(spark, inputs, buildings):
     output = inputs / "out"
     run = prepare_noise(spark, str(inputs / "noise.CSV"), str(inputs / buildings), str(output), ["Lden"], **NAMES)

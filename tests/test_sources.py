@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cityhum.operators.rows import read_time
 from cityhum.sources.catalog import read_catalog, write_catalog
 from cityhum.sources.csv import read_csv, write_csv
 from cityhum.sources.documents import read_documents
 from cityhum.sources.geojson import write_geojson
 from cityhum.sources.geoparquet import read_geoparquet, write_geoparquet
+from cityhum.sources.inputs import read_measurements
 from cityhum.sources.partitioned import Batch, PartitionedTable
 from cityhum.sources.versions import commit, latest_version, publish_parquet, publishing, read_published
 from tests import wkb
@@ -112,6 +114,21 @@ def test_csv_keeps_awkward_text_and_exact_numbers(spark, tmp_path):
         assert [row["text"] for row in csv.DictReader(file)] == texts[:5]
 
 
+@pytest.mark.parametrize("kind", [pa.timestamp("ns"), pa.timestamp("ns", "UTC"), pa.timestamp("us", "UTC")])
+def test_typed_times_of_any_resolution_are_read(spark, tmp_path, kind):
+    pq.write_table(pa.table({"begin": pa.array([at("08:00:00.000001")], kind)}), tmp_path / "times.parquet")
+    table = read_measurements(spark, str(tmp_path / "*.parquet"))
+    assert rows_of(table.select(read_time(table, "begin"))) == [(at("08:00:00.000001"),)]
+
+
+def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path, override):
+    override({"spark.sql.files.maxPartitionBytes": "2k"})
+    for name, numbers in (("a.csv", range(500)), ("b.csv", range(500, 3_000))):
+        (tmp_path / name).write_text("\n".join(["n", *map(str, numbers)]))
+    table = read_measurements(spark, str(tmp_path / "*.csv"), multiline=False)
+    assert [int(row.n) for row in table.orderBy("row_no").collect()] == list(range(3_000))
+
+
 def test_the_catalogue_is_one_ordered_document(spark, tmp_path):
     path = str(tmp_path / "intervals")
     assert read_catalog(spark, path).isEmpty()
