@@ -1,4 +1,4 @@
-"""The command line: the two preparation jobs, table profiles, CSV export and the ready-made queries."""
+"""The command line: preparing layers, querying them, inspecting inputs and running the ready-made queries."""
 
 import argparse
 from collections.abc import Sequence
@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cityhum.functions.projection import MONTE_MARIO
 from cityhum.jobs.noise import prepare_noise
 from cityhum.jobs.profiles import profile_tables
+from cityhum.jobs.published_map import PublishedMap
 from cityhum.jobs.traffic import prepare_traffic
+from cityhum.operators.audits import inspect_feed
 from cityhum.plans.registry import find_queries
 from cityhum.session import build_session
 from cityhum.sources.csv import write_csv
+from cityhum.sources.geojson import write_geojson
+from cityhum.sources.inputs import read_measurements
 from cityhum.sources.versions import publish_parquet, read_published
 
 
@@ -27,6 +31,18 @@ def _prepare_noise(spark: SparkSession, **options) -> None:
     _show(prepare_noise(spark, **options).report)
 
 
+def _ask_map(spark: SparkSession, output_dir: str, question: str, layer: str, save: str | None, **request) -> None:
+    ask = getattr(PublishedMap(spark, output_dir, layer), question)
+    answer = ask(**request) if question in ("slice", "value_range") else ask()
+    if save:
+        (write_geojson if question == "slice" else publish_parquet)(answer, save)
+    answer.show()
+
+
+def _inspect_feed(spark: SparkSession, path: str) -> None:
+    inspect_feed(read_measurements(spark, path)).show(truncate=False)
+
+
 def _profile(spark: SparkSession, paths: list[str]) -> None:
     _show(profile_tables(spark, {path: path for path in paths}))
 
@@ -63,6 +79,21 @@ def _build_parser() -> argparse.ArgumentParser:
         job.add_argument("--buildings", dest="buildings_path", required=True, help="Parquet, GeoParquet or GeoJSON")
         job.add_argument("--output", dest="output_dir", required=True)
 
+    ask = commands.add_parser("map", help="answer a map's question from a published output folder")
+    ask.set_defaults(run=_ask_map)
+    ask.add_argument("output_dir")
+    ask.add_argument("question", choices=["slice", "value_range", "variables", "bounds", "intervals"])
+    ask.add_argument("--layer", default="traffic", help="traffic, noise, roads or buildings")
+    ask.add_argument("--start")
+    ask.add_argument("--end")
+    ask.add_argument("--variable", default="vehicles")
+    ask.add_argument("--scope", choices=["filtered", "global"], default="filtered")
+    ask.add_argument("--save", help="publish a slice as GeoJSON, or another answer as Parquet, at this path")
+
+    inspect = commands.add_parser("inspect-feed", help="show the time coverage of a Parquet or CSV feed")
+    inspect.set_defaults(run=_inspect_feed)
+    inspect.add_argument("path")
+
     profile = commands.add_parser("profile", help="show the size, columns and first rows of Parquet tables")
     profile.set_defaults(run=_profile)
     profile.add_argument("paths", nargs="+")

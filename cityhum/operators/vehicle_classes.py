@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cityhum.functions.numbers import ratio, sum_or_zero
 from cityhum.functions.times import day_start, hour_start
 from cityhum.operators.ordering import number_rows
-from cityhum.operators.traffic import FLOW_SUMS, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
+from cityhum.operators.traffic import FLOW_SUMS, INTERVAL, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
+from cityhum.session import checkpoint
 
 # Beyond this many classes, most class columns of a total are empty, and shuffling them would be wasteful.
 MAX_DENSE_CLASSES = 40
@@ -30,6 +31,11 @@ def layer_classes(layer: DataFrame) -> list[str]:
     return [unquote(name.removeprefix(prefix)) for name in layer.columns if name.startswith(prefix)]
 
 
+def take_census(rows: DataFrame) -> DataFrame:
+    """The `row_count` of each interval and class, nulls included: all that a job must know before it aggregates."""
+    return checkpoint(rows.groupBy(*INTERVAL, "vclass").agg(F.count("*").alias("row_count")))
+
+
 def discover_classes(rows: DataFrame) -> DataFrame:
     """Each non-null `vclass`, and whether it occurs on any `dated` row."""
     return rows.where("vclass IS NOT NULL").groupBy("vclass").agg(F.expr(f"bool_or({IS_DATED}) AS dated"))
@@ -78,15 +84,18 @@ def _sum_sparsely(rows: DataFrame) -> DataFrame:
     return sum_flows(sum_flows(rows, [*TOTAL_KEY, "place"]), TOTAL_KEY, *gathered)
 
 
-def totals_with_classes(rows: DataFrame, max_dense: int = MAX_DENSE_CLASSES) -> DataFrame:
+def totals_with_classes(
+    rows: DataFrame, census: DataFrame | None = None, max_dense: int = MAX_DENSE_CLASSES
+) -> DataFrame:
     """The totals, with a flow and a speed `class_column` for every class of the table, undated rows included.
 
     A class's flow is 0 where the total lacks it, but null if the total has no class at all or the class
     never occurs on a dated row. Its speed is null where that flow is null or 0. As with Spark's `pivot`,
-    more than `spark.sql.pivotMaxValues` classes are an error; `class_flows` takes any number.
+    more than `spark.sql.pivotMaxValues` classes are an error; `class_flows` takes any number. A caller
+    that has the rows' `take_census` can pass it, to save the scan that finds the classes.
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    classes = discover_classes(rows).orderBy("vclass").take(limit + 1)
+    classes = discover_classes(rows if census is None else census).orderBy("vclass").take(limit + 1)
     if len(classes) > limit:
         raise ValueError(f"More than {limit} vehicle classes cannot be made into columns")
 
