@@ -131,11 +131,11 @@ def upsert_buildings(table: PartitionedTable, updates: DataFrame, batch: Batch,
         .when(F.col("problem").isNotNull(), F.col("problem"))
         .when(vertex_count("shape") == 0, "empty_geometry")
     )
-    judged = checkpoint(to_wgs84(updates).withColumn("problem", problem))
-    refused = judged.where("problem IS NOT NULL").select("row_no", "problem")
+    checked = checkpoint(to_wgs84(updates).withColumn("problem", problem))
+    refused = checked.where("problem IS NOT NULL").select("row_no", "problem")
     applied, _ = in_parallel(
         table.spark,
-        lambda: _upsert_shapes(table, judged.where("problem IS NULL"), F.col("row_no"), batch),
+        lambda: _upsert_shapes(table, checked.where("problem IS NULL"), F.col("row_no"), batch),
         lambda: publish_parquet(updates.join(refused, "row_no"), f"{quarantine_dir}/{batch.source}-{batch.number}"),
     )
     return applied

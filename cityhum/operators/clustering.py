@@ -57,15 +57,15 @@ def _linked_cells(points: DataFrame, cells: DataFrame, side: float, radius: floa
     pairs, links = _neighbours(cells), None
     for depth in range(1, max_depth + 1):
         possible = pairs.where(F.expr(_BOX_DISTANCE) <= radius)
-        judged, n_open = checkpoint_measured(
+        checked, n_open = checkpoint_measured(
             possible.select("a", "b", "cell_a", "cell_b", proven.alias("linked")), F.expr("count_if(NOT linked)")
         )
-        links = judged.where("linked") if links is None else links.union(judged.where("linked"))
+        links = checked.where("linked") if links is None else links.union(checked.where("linked"))
         if not n_open:
             break
         parts = _summarize_cells(points, side, depth)
         pairs = (
-            judged.where("NOT linked")
+            checked.where("NOT linked")
             .selectExpr("a", "b", "cell_a AS parent_a", "cell_b AS parent_b")
             .join(parts.toDF("parent_a", "cell_a", "p"), "parent_a")
             .join(parts.toDF("parent_b", "cell_b", "q"), "parent_b")

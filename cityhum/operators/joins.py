@@ -27,7 +27,7 @@ def attach(facts: DataFrame, dimension: DataFrame, keys: str | list[str], how: s
 def balanced_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many equi-join in which no task gets an outsized share of the pairs.
 
-    Spark judges skew by input bytes, and so misses a key whose modest inputs make billions of pairs.
+    Spark detects skew by input bytes, and so misses a key whose modest inputs make billions of pairs.
     Such keys are found by counting, and their pairs are cut into tiles of about `tile_rows` rows a
     side. Every pair falls in exactly one tile. Both inputs are read twice.
     """

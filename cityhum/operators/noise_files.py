@@ -31,7 +31,7 @@ def _split_file(files: DataFrame) -> DataFrame:
         .when(F.arrays_overlap(lacking, F.lit(list(KEY_HEADERS.values()))), "missing_columns")
         .when(F.size(lacking) > 0, "missing_measures")
     )
-    judged = files.select(
+    checked = files.select(
         "file_id",
         "records",
         refusal.alias("refusal"),
@@ -39,7 +39,7 @@ def _split_file(files: DataFrame) -> DataFrame:
         F.array(*(F.array_position("header", name).cast("int") for name in _HEADERS.values())).alias("places"),
     )
     body = F.expr("if(refusal IS NULL, slice(records, 2, size(records)), NULL)")
-    return judged.select("*", F.posexplode_outer(body).alias("record_no", "record")).drop("records")
+    return checked.select("*", F.posexplode_outer(body).alias("record_no", "record")).drop("records")
 
 
 def parse_records(files: DataFrame) -> DataFrame:

@@ -130,7 +130,8 @@ def flow_balance(rows: DataFrame) -> DataFrame:
 def speed_anomalies(regular_totals: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The totals whose speed is far from their road's median, by the robust z-score of Iglewicz and Hoaglin.
 
-    Both exact medians share one shuffle by road, where a road has at most one total per five minutes.
+    Both exact medians share one shuffle by road. However many raw rows a road holds, they have been summed
+    to at most one total per five minutes by then, which is about 100,000 a year.
     """
     road = Window.partitionBy("road_id")
     return (
