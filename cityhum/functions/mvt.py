@@ -1,5 +1,6 @@
 """Serialising one tile's finished geometry in the protocol buffer layout of the Vector Tile Specification 2.1."""
 
+import json
 import struct
 from itertools import groupby
 from operator import itemgetter
@@ -65,7 +66,7 @@ def _tile(paths: list[dict]) -> bytes:
 
 
 def _encode_batch(tiles: pa.Array) -> pa.Array:
-    return pa.array((_tile(paths.as_py()) for paths in tiles), pa.binary())
+    return pa.array((_tile(json.loads(paths.as_py())) for paths in tiles), pa.binary())
 
 
 def encode_tile(paths: Column | str) -> Column:
@@ -74,4 +75,5 @@ def encode_tile(paths: Column | str) -> Column:
     A path has its `layer`, its feature's `id` and `numbers` (key and value entries), whether it is a
     `closed` ring, and its integer tile coordinates `xs` and `ys`.
     """
-    return F.arrow_udf(_encode_batch, "binary")(paths)
+    # Python reads JSON several times faster than it converts nested Arrow values.
+    return F.arrow_udf(_encode_batch, "binary")(F.to_json(paths))

@@ -5,10 +5,12 @@ Every kind nests the same way, so a LineString is one member with one ring, and
 member with one ring of one vertex. Only this byte-level step runs in Python.
 """
 
+import io
 import math
 import struct
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,21 +86,26 @@ def _decode_batch(batch: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([kinds, nested], ["type", "parts"], mask=kinds.is_null())
 
 
-def _write_geometry(code: int, members: list) -> bytes:
-    if code > _POLYGON:
-        body = [struct.pack("<I", len(members)), *(_write_geometry(code - 3, [member]) for member in members)]
-    else:
-        body = [struct.pack("<I", len(members[0]))] if code == _POLYGON else []
-        for ring in members[0]:
-            body.append(b"" if code == _POINT else struct.pack("<I", len(ring)))
-            body.extend(struct.pack("<dd", vertex["x"], vertex["y"]) for vertex in ring)
-    return struct.pack("<BI", 1, code) + b"".join(body)
-
-
 def _encode_batch(batch: pa.Array) -> pa.Array:
+    """Put headers between runs of the batch's coordinates, which are laid out as bytes all at once."""
+    kinds, parts = batch.flatten()
+    members = parts.flatten()
+    rings = members.flatten()
+    coordinates = io.BytesIO(np.column_stack(rings.flatten().flatten()).astype("<f8").tobytes())
+    n_members, n_rings, n_vertices = (iter(lists.value_lengths().to_pylist()) for lists in (parts, members, rings))
+
+    def write(code: int, count: int = 1) -> bytes:
+        if code > _POLYGON:
+            return struct.pack("<BII", 1, code, count) + b"".join(write(code - 3) for _ in range(count))
+        sizes = list(islice(n_vertices, next(n_rings)))
+        chunks = [struct.pack("<BI", 1, code), struct.pack("<I", len(sizes)) if code == _POLYGON else b""]
+        for size in sizes:
+            chunks += [b"" if code == _POINT else struct.pack("<I", size), coordinates.read(16 * size)]
+        return b"".join(chunks)
+
     codes = {kind: code for code, kind in KINDS.items()}
-    shapes = batch.to_pylist()
-    return pa.array([shape and _write_geometry(codes[shape["type"]], shape["parts"]) for shape in shapes], pa.binary())
+    encoded = [kind and write(codes[kind], count) for kind, count in zip(kinds.to_pylist(), n_members)]
+    return pa.array(encoded, pa.binary())
 
 
 def decode_wkb(data: Column | str) -> Column:

@@ -7,8 +7,10 @@ import math
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from cityhum.operators.rows import read_time
+from cityhum.session import checkpoint_counted
 from cityhum.sources.catalog import read_catalog, write_catalog
 from cityhum.sources.csv import read_csv, write_csv
 from cityhum.sources.documents import read_documents
@@ -86,6 +88,24 @@ def test_geoparquet_records_its_system_in_every_file(spark, tmp_path, epsg, n_ro
     assert rows_of(read_geoparquet(spark, str(path))) == [(*row, epsg) for row in rows]
 
 
+def test_tasks_that_die_halfway_and_are_repeated_write_each_row_once(spark, tmp_path, override):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 40 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError("made-up loss of an executor")
+            yield batch
+
+    override({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    table = spark.range(0, 20_000, 1, 4).selectExpr("id", "to_json(struct(id)) AS feature", "binary(NULL) AS geom")
+    flaky, expected = table.mapInArrow(die_on_first_attempt, table.schema), list(range(20_000))
+
+    assert write_geoparquet(flaky, str(tmp_path / "parquet")) == len(expected)
+    assert [row[0] for row in rows_of(read_geoparquet(spark, str(tmp_path / "parquet")), "id")] == expected
+    assert write_geojson(flaky, str(tmp_path / "json"), max_bytes=10_000) == {"features": len(expected)}
+    assert sorted(feature["id"] for feature in published_features(spark, tmp_path / "json")) == expected
+    assert checkpoint_counted(flaky)[1] == len(expected)
+
+
 def test_geoparquet_from_other_writers(spark, tmp_path):
     def write(name, **description):
         geo = json.dumps({"primary_column": "outline", "columns": {"outline": {"encoding": "WKB", **description}}})
