@@ -83,3 +83,12 @@ def test_published_contours_put_measured_buildings_in_their_band(spark, sample_d
         for x, y, level in sites
     ]
     assert sum(hits) >= 0.9 * len(sites)
+
+
+def test_contours_of_odd_readings_cover_the_ground_around_measured_footprints(spark, awkward_dir):
+    sites = ask(awkward_dir, "SELECT x, y FROM building_levels JOIN footprints USING (pk)")
+    around = [(int(x // 25) + dx, int(y // 25) + dy) for x, y in sites for dx in range(-5, 6) for dy in range(-5, 6)]
+    nodes = {(x, y) for x, y in around if any(math.dist((25 * x, 25 * y), site) < 100 for site in sites)}
+    n_triangles = sum(((x + 1, y) in nodes) + ((x, y + 1) in nodes) for x, y in nodes if (x + 1, y + 1) in nodes)
+    covered = sum(row.area_m2 for row in noise_contours(spark, awkward_dir).collect())
+    assert covered == pytest.approx(n_triangles * 25 * 25 / 2)

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from cityhum.models.buildings import impute_heights, predict_noise
 from cityhum.models.forecasts import forecast_congestion, forecast_flow
+from cityhum.models.road_types import cluster_road_types
+from cityhum.operators.traffic import traffic_totals
 from cityhum.plans.city import City
 from cityhum.plans.definitions import complete_sql
 from cityhum.plans.estimates import queries
-from tests.support import assert_same_rows, connect_tables
+from tests import wkb
+from tests.support import assert_same_rows, at, connect_tables, footprints_of, traffic_rows
 
 
 def assert_known_columns(result, data_dir, sql):
@@ -40,11 +43,15 @@ def test_flow_forecast_covers_every_later_total(spark, awkward_dir):
     assert_known_columns(result.drop("predicted"), awkward_dir, sql)
 
 
-def test_congestion_risk_ranks_congested_totals_higher(spark, sample_dir):
-    result = queries.congestion_risk(spark, sample_dir)
+def test_congestion_risk_covers_every_later_total(spark, data_dir):
+    result = queries.congestion_risk(spark, data_dir)
     sql = """SELECT road_id, begin_at, round(speed_relative, 6) < 0.5 AS congested FROM regular_totals
              WHERE begin_at >= '2026-05-14' AND speed_relative IS NOT NULL"""
-    assert_known_columns(result.drop("risk"), sample_dir, sql)
+    assert_known_columns(result.where("risk BETWEEN 0 AND 1").drop("risk"), data_dir, sql)
+
+
+def test_congestion_risk_ranks_congested_totals_higher(spark, sample_dir):
+    result = queries.congestion_risk(spark, sample_dir)
     rows = result.toPandas()
     assert rows.risk.between(0, 1).all()
     n_congested, n_free = rows.congested.sum(), (~rows.congested).sum()
@@ -72,8 +79,8 @@ def test_forecasts_fall_back_without_training_data(spark, awkward_dir):
     assert forecast_congestion(totals, "1900-01-01").select("risk").distinct().collect() == [(0.5,)]
 
 
-def test_noise_from_traffic_beats_the_mean_level(spark, sample_dir):
-    result = queries.noise_from_traffic(spark, sample_dir)
+def test_noise_from_traffic_covers_every_held_out_case(spark, data_dir):
+    result = queries.noise_from_traffic(spark, data_dir)
     sql = """
         SELECT *, avg(laeq) FILTER (pk % 5 != 0) OVER () AS baseline
         FROM (SELECT pk, date_trunc('hour', begin_at) AS hour_start, energy_mean(laeq) AS laeq
@@ -82,7 +89,11 @@ def test_noise_from_traffic_beats_the_mean_level(spark, sample_dir):
                    FROM passing_roads JOIN regular_totals USING (road_id)) USING (pk, hour_start)
         QUALIFY pk % 5 = 0
     """
-    assert_known_columns(result.drop("predicted"), sample_dir, sql)
+    assert_known_columns(result.drop("predicted"), data_dir, sql)
+
+
+def test_noise_from_traffic_beats_the_mean_level(spark, sample_dir):
+    result = queries.noise_from_traffic(spark, sample_dir)
     assert error_ratio(result, "laeq") <= 0.9
 
 
@@ -93,14 +104,18 @@ def test_noise_model_ignores_the_readings_of_held_out_buildings(spark, awkward_d
     assert_same_rows(*(predict_noise(rows, city.traffic(), near).drop("laeq").toArrow() for rows in (usable, louder)))
 
 
-def test_imputed_heights_beat_the_mean_height(spark, sample_dir):
-    result = queries.building_height_imputation(spark, sample_dir)
+def test_imputed_heights_cover_every_footprint_not_trained_on(spark, data_dir):
+    result = queries.building_height_imputation(spark, data_dir)
     sql = """
         SELECT pk, known AS height, avg(known) FILTER (pk % 5 != 0) OVER () AS baseline
         FROM (SELECT pk, if(height > 0, height, NULL) AS known FROM footprints)
         QUALIFY known IS NULL OR pk % 5 = 0
     """
-    assert_known_columns(result.where("predicted > 0").drop("predicted"), sample_dir, sql)
+    assert_known_columns(result.where("predicted > 0").drop("predicted"), data_dir, sql)
+
+
+def test_imputed_heights_beat_the_mean_height(spark, sample_dir):
+    result = queries.building_height_imputation(spark, sample_dir)
     assert error_ratio(result, "height") <= 0.8
 
 
@@ -110,12 +125,16 @@ def test_height_model_ignores_the_heights_of_held_out_buildings(spark, awkward_d
     assert_same_rows(*(impute_heights(rows).drop("height").toArrow() for rows in (footprints, taller)))
 
 
-def test_road_types_are_tight_and_stable(spark, sample_dir):
-    result = queries.road_type_clusters(spark, sample_dir)
+def test_road_types_cover_every_road_with_traffic(spark, data_dir):
+    result = queries.road_type_clusters(spark, data_dir)
     sql = """SELECT road_id, ln(avg(vehicles)) AS log_flow, avg(speed) AS mean_speed,
                     avg(speed_relative) AS mean_relative
              FROM regular_totals WHERE vehicles > 0 GROUP BY road_id"""
-    assert_known_columns(result.drop("cluster_no"), sample_dir, sql)
+    assert_known_columns(result.where("cluster_no BETWEEN 0 AND 3").drop("cluster_no"), data_dir, sql)
+
+
+def test_road_types_are_tight_and_stable(spark, sample_dir):
+    result = queries.road_type_clusters(spark, sample_dir)
     rows = result.toPandas()
     traits = rows[["log_flow", "mean_speed", "mean_relative"]]
     points = (traits - traits.mean()) / traits.std(ddof=0)
@@ -125,3 +144,27 @@ def test_road_types_are_tight_and_stable(spark, sample_dir):
     own = distances[np.arange(len(rows)), rows.cluster_no]
     assert own.sum() <= 0.5 * (points**2).sum().sum()
     assert (own == distances.min(axis=1)).mean() >= 0.95
+
+
+@pytest.mark.parametrize("n_kinds", [1, 2, 4])
+def test_road_types_recover_planted_kinds_despite_a_constant_trait(spark, n_kinds):
+    kinds = [(2.0, 5.0), (2.0, 30.0), (400.0, 5.0), (400.0, 30.0)][:n_kinds]
+    step = at("08:00"), at("08:05")
+    rows = [
+        (f"{kind}/{number}", *step, None, flow, flow, speed, 0.1)
+        for kind, (flow, speed) in enumerate(kinds)
+        for number in range(10)
+    ]
+    rows += [("idle", *step, "bus", 0.0, 0.0, 9.0, 1.0), ("backwards", *step, "bus", -4.0, 1.0, None, None)]
+    clustered = cluster_road_types(traffic_totals(traffic_rows(spark, rows))).collect()
+    pairs = {(row.road_id.split("/")[0], row.cluster_no) for row in clustered}
+    assert len(pairs) == len({cluster_no for _, cluster_no in pairs}) == n_kinds
+
+
+def test_heights_follow_residents_per_square_metre_and_exist_without_them(spark):
+    shapes = [wkb.polygon(wkb.square(400 * number, 0, 10 + number % 3)) for number in range(200)]
+    footprints = footprints_of(spark, shapes).withColumn("height", F.expr("3D * (1 + pk % 7)"))
+    residents = F.expr("CASE pk WHEN 0 THEN NULL WHEN 5 THEN -1 ELSE height * pow(10 + pk % 3, 2) / 90 END")
+    found = {row.pk: row for row in impute_heights(footprints.withColumn("pop", residents)).collect()}
+    assert all(found.pop(pk).predicted > 0 for pk in (0, 5))
+    assert [row.predicted for row in found.values()] == pytest.approx([row.height for row in found.values()], rel=0.01)
