@@ -30,17 +30,22 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return links.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: the least index of each index's set, once the sets given by `root` are joined by links."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not links:
         return
     nodes, ends = np.unique(np.hstack(links).ravel(), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
