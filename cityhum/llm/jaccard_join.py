@@ -182,4 +182,4 @@ class JaccardJoin:
         key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
         rows = wrap(self._docs, key=key, tie=F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
         copy = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-        return rows.withColumn("copy", copy).where("copy = 1").join(chosen, "key").select("row.*")
+        return rows.withColumn("copy", copy).where("copy = 1").join(chosen, "key", "left_semi").select("row.*")
