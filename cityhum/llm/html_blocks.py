@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Tags that begin or end a block of text. All others lie within one.
-_CONTAINERS = {"article", "aside", "body", "center", "div", "footer", "form", "html", "main", "nav"}
+_CONTAINERS = {"article", "aside", "body", "center", "div", "footer", "form", "html", "main", "nav", "td"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = {"blockquote", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
 _GROUPS = {"address", "details", "dialog", "dl", "fieldset", "figure", "header", "hgroup", "hr", "legend", "menu"}
@@ -32,7 +32,8 @@ _FURNITURE_WORDS = re.compile(
 _CONTENT_WORDS = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -77,7 +78,7 @@ class _Element:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, with references decoded and white space collapsed."""
+    """A run of text between block-level tags, with entities decoded and white space collapsed."""
 
     text: str
     words: int
@@ -184,7 +185,7 @@ def _assign_roles(elements: list[_Element]) -> None:
 def _container(block: Block) -> _Element:
     """A container that holds nothing but this block acts as a paragraph of the one around it."""
     element = block.element
-    is_paragraph = element.tag == "div" and element.plain_words <= block.words
+    is_paragraph = element.tag in ("div", "td") and element.plain_words <= block.words
     return element.parent.container if is_paragraph else element.container
 
 

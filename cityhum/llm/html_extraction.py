@@ -50,7 +50,7 @@ def main_texts(pages: pa.Array, tree: Tree) -> pa.Array:
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its `n_chars`, without a shuffle.
 
-    The text is the content blocks in page order, a blank line between them. References are decoded, and white
+    The text is the content blocks in page order, a blank line between them. Entities are decoded, and white
     space, a line break included, becomes one space. Scripts, styles and hidden elements are never text; menus,
     adverts, comments and the like are left to the tree, by default one fitted on the library's example pages.
     A null or empty page, or one without content, gives an empty text. Broken markup is read as far as it goes.
