@@ -3,7 +3,8 @@
 There are no more lengths than a sequence has places, so the plan's size and cost do not depend on the corpus.
 """
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, insort
+from collections import Counter
 from math import comb
 from typing import NamedTuple
 
@@ -86,24 +87,36 @@ def _fill_exactly(index: SumIndex, first: int, capacity: int) -> tuple[int, ...]
         chosen, gap = (*chosen, length), gap - length
 
 
-def _best_fit(residuals: list[Pattern], capacity: int) -> list[Pattern]:
-    """Put single pieces, longest first, into the fullest sequence with room. Equal sequences move together."""
-    by_gap = defaultdict(list)
-    for (length,), count in residuals:
+def _best_fit(counts: Counter, capacity: int) -> list[Pattern]:
+    """Put pieces, longest first, into the fullest sequence with room. Equal sequences move together."""
+    by_gap = []
+    for length, count in sorted(counts.items(), reverse=True):
         while count:
-            gap = min((gap for gap, waiting in by_gap.items() if waiting and gap >= length), default=capacity)
-            lengths, available = by_gap[gap].pop() if gap < capacity else Pattern((), count)
+            at = bisect_left(by_gap, (length,))
+            gap, (lengths, available) = by_gap.pop(at) if at < len(by_gap) else (capacity, Pattern((), count))
             each = min(gap // length, count)
             used = min(available, count // each)
-            by_gap[gap - each * length].append(Pattern(lengths + (length,) * each, used))
+            insort(by_gap, (gap - each * length, Pattern(lengths + (length,) * each, used)))
             if lengths and used < available:
-                by_gap[gap].append(Pattern(lengths, available - used))
+                insort(by_gap, (gap, Pattern(lengths, available - used)))
             count -= used * each
-    return [pattern for gap in sorted(by_gap) for pattern in by_gap[gap]]
+    return [pattern for _, pattern in by_gap]
+
+
+def _finish(exact: list[Pattern], residuals: list[Pattern], capacity: int) -> list[Pattern]:
+    counts = Counter()
+    for lengths, repeats in residuals:
+        for length in lengths:
+            counts[length] += repeats
+    return exact + _best_fit(counts, capacity)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once: exact fillings around the longest pieces first, then best fit."""
+    """Patterns that use every piece once: exact fillings around the longest pieces first, then best fit.
+
+    The last exact fillings are made of short pieces that may be of more use in the residuals' gaps. They are
+    given back if that saves sequences, so the plan never needs more than best fit alone would.
+    """
     index = SumIndex(counts, capacity)
     exact, residuals = [], []
     for length in sorted(counts, reverse=True):
@@ -112,4 +125,6 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
                 exact.append(index.consume(lengths))
             else:
                 residuals.append(index.consume((length,)))
-    return exact + _best_fit(residuals, capacity)
+    kept = (max(0, len(exact) + 1 - 2**power) for power in range(len(exact).bit_length() + 1))
+    plans = (_finish(exact[:count], exact[count:] + residuals, capacity) for count in kept)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
