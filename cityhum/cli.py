@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cityhum.functions.geojson import object_json
 from cityhum.functions.projection import MONTE_MARIO
 from cityhum.jobs.noise import prepare_noise
 from cityhum.jobs.profiles import profile_tables
@@ -14,9 +15,8 @@ from cityhum.operators.audits import inspect_feed
 from cityhum.plans.registry import find_queries
 from cityhum.session import build_session
 from cityhum.sources.csv import write_csv
-from cityhum.sources.geojson import write_geojson
 from cityhum.sources.inputs import read_measurements
-from cityhum.sources.versions import publish_parquet, read_published
+from cityhum.sources.outputs import publish_parquet
 
 
 def _show(report: DataFrame) -> None:
@@ -32,11 +32,19 @@ def _prepare_noise(spark: SparkSession, **options) -> None:
 
 
 def _ask_map(spark: SparkSession, output_dir: str, question: str, layer: str, save: str | None, **request) -> None:
-    ask = getattr(PublishedMap(spark, output_dir, layer), question)
-    answer = ask(**request) if question in ("slice", "value_range") else ask()
-    if save:
-        (write_geojson if question == "slice" else publish_parquet)(answer, save)
-    answer.show()
+    published = PublishedMap(spark, output_dir)
+    if question == "slice":
+        answer = published.layer(layer).slice(**request, save_as=save).select("feature")
+    elif question == "value_range":
+        answer = published.layer(layer).value_range(**request)
+    else:
+        answer = published.intervals() if question == "intervals" else getattr(published.layer(layer), question)()
+    if not save:
+        lines = answer if question == "slice" else answer.select(object_json({n: answer[n] for n in answer.columns}))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+    elif question != "slice":
+        publish_parquet(answer, save)
 
 
 def _inspect_feed(spark: SparkSession, path: str) -> None:
@@ -48,7 +56,7 @@ def _profile(spark: SparkSession, paths: list[str]) -> None:
 
 
 def _export_csv(spark: SparkSession, source: str, target: str) -> None:
-    print("Wrote {row_count} rows to {folder}".format(**write_csv(read_published(spark, source), target)))
+    print("Wrote {row_count} rows to {folder}".format(**write_csv(spark.read.parquet(source), target)))
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, save: str | None, option: list[str]) -> None:
@@ -78,6 +86,7 @@ def _build_parser() -> argparse.ArgumentParser:
     for job in (traffic, noise):
         job.add_argument("--buildings", dest="buildings_path", required=True, help="Parquet, GeoParquet or GeoJSON")
         job.add_argument("--output", dest="output_dir", required=True)
+        job.add_argument("--time-layouts", nargs="+", default=[], help="tried after ISO, such as 'DD/MM/YYYY hh:mm'")
 
     ask = commands.add_parser("map", help="answer a map's question from a published output folder")
     ask.set_defaults(run=_ask_map)
@@ -88,7 +97,7 @@ def _build_parser() -> argparse.ArgumentParser:
     ask.add_argument("--end")
     ask.add_argument("--variable", default="vehicles")
     ask.add_argument("--scope", choices=["filtered", "global"], default="filtered")
-    ask.add_argument("--save", help="publish a slice as GeoJSON, or another answer as Parquet, at this path")
+    ask.add_argument("--save", help="instead of printing JSON lines, publish a slice as GeoJSON or else Parquet here")
 
     inspect = commands.add_parser("inspect-feed", help="show the time coverage of a Parquet or CSV feed")
     inspect.set_defaults(run=_inspect_feed)

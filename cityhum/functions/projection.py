@@ -48,13 +48,19 @@ SHIFT_METRES = (-104.1, -49.1, -9.9)
 SHIFT_ARC_SECONDS = (0.971, -2.917, 0.714)
 SHIFT_PPM = -11.68
 
+# UTM on WGS84: a code is its zone, from 1 to 60, plus one of these. The scale factor is the one above.
+UTM_NORTH, UTM_SOUTH, UTM_ZONES = 32600, 32700, 60
+UTM_EPSG = tuple(base + zone for base in (UTM_NORTH, UTM_SOUTH) for zone in range(1, UTM_ZONES + 1))
+UTM_FALSE_EASTING = 500_000.0
+UTM_SOUTHERN_FALSE_NORTHING = 10_000_000
+
 
 def _series(coefficients: tuple[float, ...], term: str) -> str:
     return " + ".join(f"{value}D * {term.format(k=2 * order)}" for order, value in enumerate(coefficients, 1))
 
 
-def _inverse_transverse_mercator(earth: Ellipsoid) -> list[dict[str, str]]:
-    """From grid metres (x, y) to (lon, lat) in radians on the same ellipsoid."""
+def _inverse_transverse_mercator(earth: Ellipsoid, meridian: str, easting: float, northing: str) -> list[dict]:
+    """From grid metres (x, y) to (lon, lat) in radians on the same ellipsoid. Meridian and northing are SQL."""
     n = 1 / (2 * earth.inverse_flattening - 1)
     unit = SCALE_FACTOR * earth.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
     to_sphere = (
@@ -70,13 +76,13 @@ def _inverse_transverse_mercator(earth: Ellipsoid) -> list[dict[str, str]]:
         4279 * n**4 / 630,
     )
     return [
-        {"xi": f"p.y / {unit}D", "eta": f"(p.x - {FALSE_EASTING}D) / {unit}D"},
+        {"xi": f"(p.y - {northing}) / {unit}D", "eta": f"(p.x - {easting}D) / {unit}D"},
         {
             "xi": f"p.xi - ({_series(to_sphere, 'sin({k} * p.xi) * cosh({k} * p.eta)')})",
             "eta": f"p.eta - ({_series(to_sphere, 'cos({k} * p.xi) * sinh({k} * p.eta)')})",
         },
         {
-            "lon": f"radians({CENTRAL_MERIDIAN_DEGREES}D) + atan2(sinh(p.eta), cos(p.xi))",
+            "lon": f"radians({meridian}) + atan2(sinh(p.eta), cos(p.xi))",
             "conformal": "asin(sin(p.xi) / cosh(p.eta))",
         },
         {"lon": "p.lon", "lat": f"p.conformal + {_series(to_geodetic, 'sin({k} * p.conformal)')}"},
@@ -111,7 +117,10 @@ def _datum_shift(source: Ellipsoid, target: Ellipsoid) -> list[dict[str, str]]:
 
 
 _STAGES = {
-    MONTE_MARIO: _inverse_transverse_mercator(INTERNATIONAL_1924) + _datum_shift(INTERNATIONAL_1924, WGS84_ELLIPSOID),
+    MONTE_MARIO: [
+        *_inverse_transverse_mercator(INTERNATIONAL_1924, f"{CENTRAL_MERIDIAN_DEGREES}D", FALSE_EASTING, "0"),
+        *_datum_shift(INTERNATIONAL_1924, WGS84_ELLIPSOID),
+    ],
     WEB_MERCATOR: [
         {"x": f"degrees(p.x / {WGS84_ELLIPSOID.radius}D)", "y": f"degrees(atan(sinh(p.y / {WGS84_ELLIPSOID.radius}D)))"}
     ],
@@ -120,22 +129,37 @@ _STAGES = {
 SUPPORTED_EPSG = tuple(_STAGES)
 
 
-def _convert_all(points: str, epsg: int | str) -> str:
+def _is_utm(epsg: int | str) -> str:
+    return " OR ".join(f"{epsg} BETWEEN {base + 1} AND {base + UTM_ZONES}" for base in (UTM_NORTH, UTM_SOUTH))
+
+
+def _utm_stages(epsg: int | str) -> list[dict[str, str]]:
+    northing = f"if({epsg} > {UTM_SOUTH}, {UTM_SOUTHERN_FALSE_NORTHING}, 0)"
+    stages = _inverse_transverse_mercator(WGS84_ELLIPSOID, f"6 * ({epsg} % 100) - 183", UTM_FALSE_EASTING, northing)
+    return [*stages, {"x": "degrees(p.lon)", "y": "degrees(p.lat)"}]
+
+
+def is_supported(epsg: int | str, utm: bool = False) -> str:
+    """SQL for whether a code is one of `SUPPORTED_EPSG` or, if asked for, a UTM zone."""
+    return f"({epsg} IN {SUPPORTED_EPSG} OR {_is_utm(epsg) if utm else False})"
+
+
+def _convert_all(points: str, epsg: int | str, utm: bool = False) -> str:
     def staged(stages: list[dict[str, str]]) -> str:
         structs = (", ".join(f"'{name}', {value}" for name, value in stage.items()) for stage in stages)
         return reduce(lambda inner, fields: f"transform({inner}, p -> named_struct({fields}))", structs, points)
 
     branches = " ".join(f"WHEN {code} THEN {staged(stages)}" for code, stages in _STAGES.items())
-    return f"CASE {epsg} {branches} END"
+    return f"CASE {epsg} {branches} ELSE {staged(_utm_stages(epsg)) if utm else 'NULL'} END"
 
 
-def shape_to_wgs84(shape: str, epsg: int | str = "epsg") -> Column:
-    """The shape with x as longitude and y as latitude; null if its system is not supported.
+def shape_to_wgs84(shape: str, epsg: int | str = "epsg", utm: bool = False) -> Column:
+    """The shape with x as longitude and y as latitude; null unless its system `is_supported`.
 
     `epsg` is a code, or the name of a column that holds each row's code.
     """
-    parts = f"transform({shape}.parts, member -> transform(member, ring -> {_convert_all('ring', epsg)}))"
-    convertible = f"{shape} IS NOT NULL AND {epsg} IN {SUPPORTED_EPSG}"
+    parts = f"transform({shape}.parts, member -> transform(member, ring -> {_convert_all('ring', epsg, utm)}))"
+    convertible = f"{shape} IS NOT NULL AND {is_supported(epsg, utm)}"
     return F.expr(f"if({convertible}, named_struct('type', {shape}.type, 'parts', {parts}), NULL)")
 
 

@@ -1,9 +1,10 @@
 """Reading, writing and bucketing times. The session time zone must be UTC."""
 
 import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.numbers import as_column
@@ -18,6 +19,17 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 # Group 1 is the wall-clock time. A zone may only follow a time of day, not a bare date.
 _TIME = rf"({_DATE}(?:[T ]{_CLOCK}(?::[0-5][0-9](?:\.[0-9]{{1,6}})?)?|(?![Z+-])))(?:Z|[+-]{_CLOCK})?"
+# The fields of a caller's layout and the digits that each admits. A layout has at least the first three.
+_LAYOUT_FIELDS = {
+    "YYYY": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "DD": "[0-9]{2}",
+    "hh": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+# A long interval is cut into stretches of this many periods first, so that no array grows with its length.
+_PERIODS_PER_STRETCH = 4096
 
 
 def parse_time(text: Column | str, padded: bool = True) -> Column:
@@ -34,6 +46,30 @@ def parse_time(text: Column | str, padded: bool = True) -> Column:
     return F.when(text.rlike(rf"\A{_TIME}\z"), F.coalesce(F.try_to_timestamp(text), by_parts)).cast("timestamp_ntz")
 
 
+def parse_layout(text: Column | str, layout: str) -> Column:
+    """Read text that matches a layout such as `DD/MM/YYYY hh:mm` wholly and is a real time; else null.
+
+    Outer spaces are ignored, and the time is UTC. Raises a ValueError if the layout lacks a part of the date.
+    """
+    parts = re.split(f"({'|'.join(_LAYOUT_FIELDS)})", layout)
+    if not {"YYYY", "MM", "DD"} <= set(parts):
+        raise ValueError(f"The time layout {layout!r} needs YYYY, MM and DD")
+    text = F.trim(text)
+    pattern = "".join(_LAYOUT_FIELDS.get(part) or re.escape(part) for part in parts)
+    fields = (
+        F.substring(text, layout.index(name) + 1, len(name)).try_cast("int") if name in parts else F.lit(0)
+        for name in _LAYOUT_FIELDS
+    )
+    return F.when(text.rlike(rf"\A{pattern}\z"), F.try_make_timestamp_ntz(*fields))
+
+
+def read_by_layouts(text: Column, layouts: Sequence[str]) -> Column:
+    """The `time` and `layout` number of the first reading that fits: 0 for ISO text, then the layouts; else null."""
+    times = [parse_time(text), *(parse_layout(text, layout) for layout in layouts)]
+    numbered = (F.struct(time.alias("time"), F.lit(number).alias("layout")) for number, time in enumerate(times))
+    return F.get(F.filter(F.array(*numbered), lambda reading: reading["time"].isNotNull()), 0)
+
+
 def parse_date(text: Column | str) -> Column:
     """Read exactly `YYYY-MM-DD` as the `timestamp_ntz` of its midnight, else null."""
     text = as_column(text)
@@ -93,6 +129,14 @@ def periods_covered(begin: Column | str, end: Column | str, width: int) -> Colum
     return F.sequence(floor_to(begin, width), as_column(end) - 1, F.lit(width))
 
 
+def explode_periods(rows: DataFrame, width: int, name: str) -> DataFrame:
+    """Repeat each row for each of the `periods_covered` from its `begin` to its `end`, however many those are."""
+    stretch = width * _PERIODS_PER_STRETCH
+    stretches = rows.withColumn(name, F.explode(periods_covered("begin", "end", stretch)))
+    within = periods_covered(F.greatest("begin", name), F.least("end", F.col(name) + stretch), width)
+    return stretches.withColumn(name, F.explode(within))
+
+
 def touches(begin: Column, end: Column, start: Column | None, stop: Column | None) -> Column:
     """Whether an interval touches a window. Both ends are closed, and None leaves a side open."""
     after_start = F.lit(True) if start is None else end >= start

@@ -6,7 +6,6 @@ member with one ring of one vertex. Only this byte-level step runs in Python.
 """
 
 import io
-import math
 import struct
 from itertools import accumulate, chain, islice
 
@@ -27,7 +26,7 @@ _HAS_Z, _HAS_M, _HAS_SRID = 0x80000000, 0x40000000, 0x20000000
 
 
 def _read_geometry(data: bytes, at: int, expected: int | None = None) -> tuple[int, list, int]:
-    """Read one geometry as (code, members, next offset); each ring is a pair of x and y tuples."""
+    """Read one geometry as (code, members, next offset); each ring is a view of its vertices' x and y."""
     order = "><"[data[at]]
     (header,) = struct.unpack_from(order + "I", data, at + 1)
     at += 9 if header & _HAS_SRID else 5
@@ -53,20 +52,19 @@ def _read_geometry(data: bytes, at: int, expected: int | None = None) -> tuple[i
         if code != _POINT:
             (size,) = struct.unpack_from(order + "I", data, at)
             at += 4
-        values = struct.unpack_from(f"{order}{size * width}d", data, at)
-        at += 8 * len(values)
-        xs, ys = values[0::width], values[1::width]
-        open_ring = code == _POLYGON and (size < 4 or xs[0] != xs[-1] or ys[0] != ys[-1])
-        if open_ring or (code == _LINE and size == 1) or not all(map(math.isfinite, xs + ys)):
+        ring = np.ndarray((size, 2), order + "f8", data, at, (8 * width, 8))
+        at += 8 * width * size
+        open_ring = code == _POLYGON and (size < 4 or ring[0].tolist() != ring[-1].tolist())
+        if open_ring or (code == _LINE and size == 1):
             raise ValueError("malformed vertices")
-        rings.append((xs, ys))
+        rings.append(ring)
     return code, [rings], at
 
 
 def _read_value(data: bytes | None) -> tuple[str | None, list]:
     try:
         code, members, end = _read_geometry(data or b"", 0)
-    except (ValueError, IndexError, struct.error):
+    except (ValueError, IndexError, TypeError, struct.error):
         return None, []
     return (KINDS[code], members) if end == len(data) else (None, [])
 
@@ -79,11 +77,14 @@ def _decode_batch(batch: pa.Array) -> pa.Array:
     shapes = [_read_value(data) for data in batch.to_pylist()]
     members = [member for _, parts in shapes for member in parts]
     rings = list(chain.from_iterable(members))
-    axes = [pa.array([value for ring in rings for value in ring[axis]], pa.float64()) for axis in (0, 1)]
-    nested = _nest((len(xs) for xs, _ in rings), pa.StructArray.from_arrays(axes, ["x", "y"]))
+    vertices = np.concatenate([np.zeros((0, 2)), *rings])
+    nested = _nest(map(len, rings), pa.StructArray.from_arrays(list(vertices.T.copy()), ["x", "y"]))
     nested = _nest((len(parts) for _, parts in shapes), _nest(map(len, members), nested))
     kinds = pa.array([kind for kind, _ in shapes], pa.string())
-    return pa.StructArray.from_arrays([kinds, nested], ["type", "parts"], mask=kinds.is_null())
+    first_vertices = nested.values.values.offsets.take(nested.values.offsets.take(nested.offsets))
+    n_non_finite = np.diff(np.searchsorted(np.nonzero(~np.isfinite(vertices))[0], first_vertices.to_numpy()))
+    is_unreadable = kinds.is_null().to_numpy(zero_copy_only=False) | (n_non_finite > 0)
+    return pa.StructArray.from_arrays([kinds, nested], ["type", "parts"], mask=pa.array(is_unreadable))
 
 
 def _encode_batch(batch: pa.Array) -> pa.Array:

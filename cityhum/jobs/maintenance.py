@@ -5,7 +5,7 @@ complete version readable, and a batch that is delivered again is recognised and
 """
 
 from collections.abc import Sequence
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,41 +16,56 @@ from cityhum.operators.noise import LEVELS, READING_KEY, with_text_key
 from cityhum.operators.shapes import current, to_wgs84
 from cityhum.operators.traffic import TOTAL_KEY, dated, sum_flows, traffic_totals
 from cityhum.session import checkpoint, in_parallel
+from cityhum.sources.outputs import publish_parquet
 from cityhum.sources.partitioned import Batch, PartitionedTable, by_day, by_hash
-from cityhum.sources.versions import publish_parquet
 
 INITIAL_LOAD = Batch("initial load")
 
 
+def _add_up(parts: DataFrame) -> DataFrame:
+    return sum_flows(parts, TOTAL_KEY, *(F.sum(name).alias(name) for name in ("n_rows", "upload_rows")))
+
+
+def _latest(versions: DataFrame, keys: list[str], revision: str) -> DataFrame:
+    """The row with the highest `revision` per key. Null marks the initial load, which every revision beats."""
+    values = (name for name in versions.columns if name not in (*keys, "was_loaded"))
+    winner = (F.max_by(name, F.struct(revision)).alias(name) for name in values)
+    return versions.groupBy(keys).agg(*winner, F.bool_or("was_loaded").alias("was_loaded"))
+
+
 def daily_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A table of totals or readings with one folder per begin day."""
+    """A table of finished totals with one folder per begin day, for `backfill_days`."""
     return PartitionedTable(spark, path, by_day("begin_at"))
 
 
+def sums_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A table of the sums behind the totals, by begin day, for `merge_traffic`."""
+    return PartitionedTable(spark, path, by_day("begin_at"), _add_up)
+
+
+def reading_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A table of readings by begin day, for `upsert_readings`."""
+    return PartitionedTable(spark, path, by_day("begin_at"), partial(_latest, keys=READING_KEY, revision="file_id"))
+
+
 def building_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A table of buildings with folders by key."""
-    return PartitionedTable(spark, path, by_hash(spark, "pk"))
+    """A table of buildings with folders by key, for `upsert_buildings`."""
+    return PartitionedTable(spark, path, by_hash(spark, "pk"), partial(_latest, keys=["pk"], revision="update_row"))
 
 
 def merge_traffic(table: PartitionedTable, rows: DataFrame, batch: Batch, uploaded: bool = False) -> bool:
-    """Add clean rows to the stored totals, rewriting only their days. Returns False for a replayed batch.
+    """Add clean rows to the stored totals, writing only their own sums. Returns False for a replayed batch.
 
     The table holds sums, not means, so a total stays exact even if it had no positive flow before;
     `finish_totals` turns them into speeds. It counts each total's `n_rows`, and as `upload_rows` those
     that were `uploaded` late.
     """
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return sum_flows(parts, TOTAL_KEY, *(F.sum(name).alias(name) for name in ("n_rows", "upload_rows")))
-
-    counted = dated(rows).withColumns({"n_rows": F.lit(1), "upload_rows": F.lit(int(uploaded))})
-    return table.merge(combine(counted), combine, batch)
+    return table.merge(dated(rows).withColumns({"n_rows": F.lit(1), "upload_rows": F.lit(int(uploaded))}), batch)
 
 
 def rebuild_days(table: PartitionedTable, rows: DataFrame, days: Sequence[str]) -> None:
     """Replace the stored totals of the given days (`YYYY-MM-DD`) and leave all others untouched."""
-    on_days = F.to_date("begin_at").isin(*(F.lit(day).cast("date") for day in days))
-    table.replace(traffic_totals(rows.where(on_days)), days)
+    table.replace(traffic_totals(rows.where(table.partition.isin(list(days)))), days)
 
 
 def unfinished_days(table: PartitionedTable, rows: DataFrame) -> list[str]:
@@ -59,19 +74,13 @@ def unfinished_days(table: PartitionedTable, rows: DataFrame) -> list[str]:
     return sorted({day for (day,) in days.collect()} - set(table.partitions()))
 
 
-def backfill_days(
-    table: PartitionedTable, rows: DataFrame, days: Sequence[str] | None = None, days_per_commit: int = 7
-) -> None:
-    """Store the totals of the given days, by default of all unfinished ones, a few days per commit.
+def backfill_days(table: PartitionedTable, rows: DataFrame) -> None:
+    """Store the totals of all unfinished days, in one pass over the rows however many days there are.
 
     So a second run resumes a stopped one and leaves its finished days untouched. What that run left of
     other days is never read, since no manifest names it.
     """
-    days = unfinished_days(table, rows) if days is None else days
-    if not days and not table.version().manifest:
-        table.replace(traffic_totals(rows).limit(0))
-    for some_days in batched(days, days_per_commit):
-        rebuild_days(table, rows, some_days)
+    table.replace(traffic_totals(rows.where(~table.partition.isin(table.partitions()))))
 
 
 def summarize_days(totals: DataFrame) -> DataFrame:
@@ -85,15 +94,8 @@ def summarize_days(totals: DataFrame) -> DataFrame:
     )
 
 
-def _upsert(table: PartitionedTable, rows: DataFrame, keys: list[str], revision: str, batch: Batch) -> bool:
-    """Keep the row with the highest `revision` per key. Null marks the initial load, which every revision beats."""
-    values = [name for name in rows.columns if name not in keys]
-
-    def combine(versions: DataFrame) -> DataFrame:
-        winner = (F.max_by(name, F.struct(revision)).alias(name) for name in values)
-        return versions.groupBy(keys).agg(*winner, F.bool_or("was_loaded").alias("was_loaded"))
-
-    return table.merge(rows.withColumn("was_loaded", F.col(revision).isNull()), combine, batch)
+def _upsert(table: PartitionedTable, rows: DataFrame, revision: str, batch: Batch) -> bool:
+    return table.merge(rows.withColumn("was_loaded", F.col(revision).isNull()), batch)
 
 
 def upsert_outcome(revision: str) -> Column:
@@ -108,12 +110,12 @@ def load_readings(table: PartitionedTable, readings: DataFrame) -> bool:
 
 def upsert_readings(table: PartitionedTable, delivered: DataFrame, batch: Batch) -> bool:
     """Apply delivered readings. Each replaces a stored one whole, unless that came from a later file."""
-    return _upsert(table, delivered.select(*READING_KEY, *LEVELS, "file_id"), READING_KEY, "file_id", batch)
+    return _upsert(table, delivered.select(*READING_KEY, *LEVELS, "file_id"), "file_id", batch)
 
 
 def _upsert_shapes(table: PartitionedTable, shapes: DataFrame, update_row: Column, batch: Batch) -> bool:
     rows = shapes.select("pk", update_row.alias("update_row"), "height", "pop", "shape")
-    return _upsert(table, rows, ["pk"], "update_row", batch)
+    return _upsert(table, rows, "update_row", batch)
 
 
 def load_buildings(table: PartitionedTable, buildings: DataFrame) -> bool:

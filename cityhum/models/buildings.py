@@ -15,7 +15,7 @@ from cityhum.functions.styling import DEFAULT_HEIGHT
 from cityhum.models.linear import fit_linear
 from cityhum.operators.exposure import hourly_levels
 from cityhum.operators.joins import attach
-from cityhum.operators.passing_traffic import heavy_flow
+from cityhum.operators.passing_traffic import fan_out, heavy_flow
 from cityhum.operators.proximity import CELL
 from cityhum.operators.rows import with_overall
 from cityhum.operators.traffic import regular, sum_flows
@@ -39,7 +39,7 @@ def _traffic_around(rows: DataFrame, near: DataFrame) -> DataFrame:
     rates = rates.agg(*(F.greatest(F.avg(name), F.lit(0.0)).alias(name) for name in terms))
     weakened = (F.expr(f"sum({name} * 10 / greatest(distance_m, 5)) AS near_{name}") for name in terms)
     return (
-        near.join(rates, "road_id")
+        fan_out(rates, near)
         .groupBy("pk", "hour_start")
         .agg(
             *weakened,
@@ -50,19 +50,22 @@ def _traffic_around(rows: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
-def predict_noise(usable: DataFrame, rows: DataFrame, near: DataFrame) -> DataFrame:
+def predict_noise(usable: DataFrame, rows: DataFrame, near: DataFrame, current_buildings: DataFrame) -> DataFrame:
     """`predicted` hourly levels of the held-out buildings, with their true `laeq` and the `baseline` training mean.
 
-    Road noise grows with the logarithm of flow and falls with that of distance, so the model is linear in those.
+    Road noise grows with the logarithm of flow and falls with that of distance, so the model is linear in those,
+    in the time of day, and in the logarithms of the building's height and residents.
     """
     levels = hourly_levels(usable).select("pk", "hour_start", "laeq")
-    cases = checkpoint(_traffic_around(rows, near).join(levels.hint("shuffle_hash"), ["pk", "hour_start"]))
+    cases = _traffic_around(rows, near).join(levels, ["pk", "hour_start"])
+    cases = checkpoint(attach(cases, current_buildings.select("pk", "height", "pop"), "pk"))
     phase = F.hour("hour_start") * (2 * math.pi / 24)
     features = [
         *map(F.log1p, ("near_flow", "mean_flow", "max_flow", "nearest_m")),
         F.least(F.zeroifnull(ratio("near_heavy_flow", "near_flow")), F.lit(1.0)),
         F.log1p(ratio("near_speed_flow", "near_flow")),
         *(wave(cycles * phase) for cycles in (1, 2) for wave in (F.sin, F.cos)),
+        *(term for name in ("height", "pop") for term in (F.log1p(name), F.isnull(F.log1p(name)).cast("double"))),
     ]
     training = cases.where(~_is_held_out())
     predicted = fit_linear(training.where(F.col("laeq").between(*_PLAUSIBLE_DB)), features, F.col("laeq"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cityhum.functions.decibels import energy_mean, to_energy, to_level
 from cityhum.functions.geometry import grid_cell
 from cityhum.functions.numbers import ratio, sum_or_zero
-from cityhum.functions.times import DAY, HOUR, SECOND, from_micros, micros, periods_covered
+from cityhum.functions.times import DAY, HOUR, SECOND, explode_periods, from_micros, micros
 from cityhum.operators.clustering import cluster_points
 from cityhum.operators.intervals import summarize_touching, window_bounds
 from cityhum.operators.joins import attach, balanced_join
@@ -57,7 +57,7 @@ def day_evening_night(usable: DataFrame) -> DataFrame:
     Readings are cut at the periods' borders and at midnight, and each piece counts with its own duration.
     """
     spans = usable.withColumns({"begin": micros("begin_at"), "end": micros("end_at")})
-    days = spans.withColumn("day", F.explode(periods_covered("begin", "end", DAY)))
+    days = explode_periods(spans, DAY, "day")
 
     def seconds_in(hours: list[tuple[int, int]]) -> Column:
         parts = (f"greatest(0, least(end, day + {b * HOUR}) - greatest(begin, day + {a * HOUR}))" for a, b in hours)
@@ -126,10 +126,13 @@ def noise_per_frame(frames: DataFrame, readings: DataFrame, current_buildings: D
     groups = F.explode(F.when(F.col("laeq") >= LOUD_DB, F.lit([False, True])).otherwise(F.lit([False])))
     keyed = readings.where("pk IS NOT NULL").withColumn("loud_only", groups)
     signed = _count_once(keyed.select(F.struct("pk", "loud_only").alias("key"), *INTERVAL), "key").select("*", "key.*")
-    # Decimals cancel exactly, where doubles would leave a residue.
-    residents = current_buildings.select("pk", F.col("pop").try_cast("decimal(34, 15)"))
+    # Decimals cancel exactly, where doubles would leave a residue. What is too large for them stays a double.
+    residents = current_buildings.selectExpr(
+        "pk", "CAST(if(abs(pop) < 1e12, pop, 0) AS decimal(34, 15)) AS pop", "if(abs(pop) < 1e12, 0, pop) AS vast_pop"
+    )
+    signed_pop = (f"if(loud_only, if(sign > 0, {name}, -{name}), NULL) AS {name}" for name in ("pop", "vast_pop"))
     per_building = attach(signed, residents, "pk").selectExpr(
-        *INTERVAL, "if(loud_only, 0, sign) AS n_buildings", "if(loud_only, if(sign > 0, pop, -pop), NULL) AS loud_pop"
+        *INTERVAL, "if(loud_only, 0, sign) AS n_buildings", *signed_pop
     )
     per_reading = readings.selectExpr(*INTERVAL, "1 AS n_readings", "laeq AS min_laeq", "laeq AS max_laeq")
 
@@ -137,7 +140,7 @@ def noise_per_frame(frames: DataFrame, readings: DataFrame, current_buildings: D
     summary = summarize_touching(
         frames.select(series, *INTERVAL, *window_bounds(F.col("begin_at"), F.col("end_at"))),
         per_reading.unionByName(per_building, allowMissingColumns=True).select("*", series),
-        {"n_readings": F.sum, "n_buildings": F.sum, "min_laeq": F.min, "max_laeq": F.max, "loud_pop": F.sum},
+        {"min_laeq": F.min, "max_laeq": F.max} | dict.fromkeys(("n_readings", "n_buildings", "pop", "vast_pop"), F.sum),
     )
     return summary.selectExpr(
         *INTERVAL,
@@ -145,7 +148,7 @@ def noise_per_frame(frames: DataFrame, readings: DataFrame, current_buildings: D
         "coalesce(n_buildings, 0) AS n_buildings",
         "min_laeq",
         "max_laeq",
-        "coalesce(double(loud_pop), 0) AS loud_pop",
+        "coalesce(double(pop), 0) + coalesce(vast_pop, 0) AS loud_pop",
     )
 
 

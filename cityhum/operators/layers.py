@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from cityhum.functions.geojson import feature_json, geometry_json, object_json
 from cityhum.functions.geometry import ring_count, vertex_count
+from cityhum.functions.numbers import finite
 from cityhum.functions.styling import building_elevation
 from cityhum.functions.times import iso_seconds
 from cityhum.functions.wkb import encode_wkb
 from cityhum.operators.joins import attach
-from cityhum.operators.rows import column
+from cityhum.operators.rows import column, scrub_non_finite, with_overall
 from cityhum.operators.shapes import extent, outline
-from cityhum.operators.variables import variable_columns
-from cityhum.operators.vehicle_classes import class_column, layer_classes
+from cityhum.operators.variables import TOTAL_VARIABLES
+from cityhum.operators.vehicle_classes import class_column, class_value, layer_classes
 
 # GeoJSON property names, by the columns that fill them.
 ROAD_PROPERTIES = {"id": "road_id"}
@@ -38,14 +39,14 @@ def render_geometry(shapes: DataFrame, attributes: Sequence[Column | str]) -> Da
     )
 
 
-def _feature(properties: dict[str, str]) -> Column:
-    values = object_json({name: column(source) for name, source in properties.items()})
-    return feature_json(F.col("geojson"), values).alias("feature")
+def _properties_json(properties: dict[str, str]) -> Column:
+    return object_json({name: column(source) for name, source in properties.items()})
 
 
 def as_features(rendered: DataFrame, properties: dict[str, str]) -> DataFrame:
     """The GeoJSON `feature` of each row with `geojson` geometry. `properties` maps their names to columns."""
-    return rendered.select(_feature(properties))
+    feature = feature_json(F.col("geojson"), _properties_json(properties))
+    return scrub_non_finite(rendered).select(feature.alias("feature"))
 
 
 def describe_buildings(shapes: DataFrame) -> DataFrame:
@@ -78,19 +79,43 @@ def class_columns(layer: DataFrame, classes: Sequence[str]) -> list[Column]:
     ]
 
 
-def traffic_features(layer: DataFrame) -> DataFrame:
-    """The traffic layer's GeoJSON `feature`s, with ISO times, every class and explicit nulls, and figures on each."""
-    properties = {"id": "road_id", "begin": "begin_iso", "end": "end_iso"}
-    properties |= {name: source for name, source in variable_columns(layer).items() if name not in properties}
-    flags = ", ".join(f"`{source}` IS NULL" for source in properties.values())
-    return layer.withColumns({"begin_iso": iso_seconds("begin_at"), "end_iso": iso_seconds("end_at")}).select(
+def _class_properties(classes: DataFrame, taken: Sequence[str]) -> DataFrame:
+    """Each class's `c` and `c_s` with its JSON `prefix`, but for names that something earlier has."""
+    meanings = classes.selectExpr("*", "stack(2, false, vclass, true, vclass || '_s') AS (is_speed, name)")
+    quoted = F.btrim(F.to_json(F.array("name")), F.lit("[]"))
+    meaning = F.struct("is_speed", "vclass", "dated", F.concat(F.lit(","), quoted, F.lit(":")).alias("prefix"))
+    return meanings.where(~F.col("name").isin(*taken)).groupBy("name").agg(F.min(meaning).alias("meaning"))
+
+
+def traffic_features(layer: DataFrame, classes: DataFrame) -> DataFrame:
+    """The traffic layer's GeoJSON `feature`s, with ISO times, every class and explicit nulls, and figures on each.
+
+    Every feature names every class, so their list, which each task gets, is smaller than any one feature.
+    """
+    properties = {"id": "road_id", "begin": "begin_iso", "end": "end_iso", **TOTAL_VARIABLES}
+    listed = F.sort_array(F.collect_list("meaning")).alias("meanings")
+    layer = with_overall(layer, listed, source=_class_properties(classes, list(properties)))
+
+    def value(meaning: Column) -> Column:
+        flow, speed = (class_value(measure, meaning.vclass, meaning.dated) for measure in ("flow", "speed"))
+        return F.when(meaning.is_speed, speed).otherwise(flow)
+
+    def member(meaning: Column) -> Column:
+        return F.concat(meaning.prefix, F.coalesce(value(meaning).cast("string"), F.lit("null")))
+
+    members = F.btrim(_properties_json(properties), F.lit("}")), F.array_join(F.transform("meanings", member), "")
+    class_nulls = F.size(F.filter("meanings", lambda meaning: value(meaning).isNull()))
+    shown = {name: finite(name) for name in TOTAL_VARIABLES.values()}
+    return layer.withColumns({"begin_iso": iso_seconds("begin_at"), "end_iso": iso_seconds("end_at"), **shown}).select(
         "road_id",
         "begin_iso",
         "end_iso",
         "vehicles",
         "geom_type",
         F.zeroifnull("n_vertices").alias("n_vertices"),
-        F.lit(len(properties)).alias("n_properties"),
-        F.expr(f"size(array_remove(array({flags}), false)) AS null_properties"),
-        _feature(properties),
+        (len(properties) + F.size("meanings")).alias("n_properties"),
+        sum((F.isnull(source).cast("int") for source in properties.values()), class_nulls).alias("null_properties"),
+        "lon",
+        "lat",
+        feature_json(F.col("geojson"), F.concat(*members, F.lit("}"))).alias("feature"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cityhum.functions.numbers import sum_or_zero
 from cityhum.functions.times import SECOND, micros
 from cityhum.operators.joins import attach
+from cityhum.operators.ordering import cut_into_blocks
 from cityhum.operators.rows import column, compute_once, keep_last, read_number, read_time, require_columns
 from cityhum.operators.traffic import INTERVAL, IS_DATED, dated
 
@@ -24,14 +25,19 @@ _REVISION_STRETCH = 2**18
 
 
 def clean_noise(
-    raw: DataFrame, measures: Sequence[str] = LEVELS, key: str = "pk", begin: str = "begin_text", end: str = "end_text"
+    raw: DataFrame,
+    measures: Sequence[str] = LEVELS,
+    key: str = "pk",
+    begin: str = "begin_text",
+    end: str = "end_text",
+    time_layouts: Sequence[str] = (),
 ) -> DataFrame:
     """`row_no`, `pk`, UTC `begin_at` and `end_at`, and the chosen measures. Bad values become null.
 
-    Raises a ValueError that names any lacking column.
+    `time_layouts` go to `read_time`. Raises a ValueError that names any lacking column.
     """
     require_columns(raw, ["row_no", key, begin, end, *measures], "The noise table")
-    times = {"begin_at": read_time(raw, begin).cast("timestamp"), "end_at": read_time(raw, end).cast("timestamp")}
+    times = {new: read_time(raw, old, time_layouts).cast("timestamp") for new, old in zip(INTERVAL, (begin, end))}
     levels = (read_number(raw, name).alias(name) for name in measures)
     return compute_once(raw, times).select("row_no", column(key).alias("pk"), *INTERVAL, *levels)
 
@@ -57,6 +63,26 @@ def attach_buildings(readings: DataFrame, current_buildings: DataFrame) -> DataF
     return attach(with_text_key(readings), with_text_key(current_buildings.drop("row_no")), "pk")
 
 
+def attach_in_order(readings: DataFrame, current_buildings: DataFrame) -> DataFrame:
+    """Like `attach_buildings`, but sorted by key text, begin and end, without a footprint on any shuffled reading.
+
+    The ranges are cut on the bare readings. A building is then sent once to each range that has readings of it,
+    sorts before them, and is copied onto them there.
+    """
+    blocks = cut_into_blocks(with_text_key(readings), "pk", INTERVAL)
+    attributes = F.struct(*current_buildings.drop("row_no", "pk").columns).alias("building")
+    buildings = with_text_key(current_buildings).select("pk", attributes)
+    needed = attach(blocks.select("block", "pk").distinct(), buildings, "pk", "inner")
+    so_far = Window.partitionBy("block", "pk").orderBy(*INTERVAL).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocks.unionByName(needed, allowMissingColumns=True)
+        .repartitionById(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+        .withColumn("building", F.first("building").over(so_far))
+        .where(IS_DATED)
+        .select(*map(column, readings.columns), "building.*")
+    )
+
+
 def reconcile(rows: DataFrame, buildings: DataFrame) -> DataFrame:
     """One row that accounts for every clean row as invalid, replaced or kept, with the buildings and time covered."""
     per_reading = rows.groupBy(READING_KEY).count().withColumn("valid", F.expr(IS_DATED))

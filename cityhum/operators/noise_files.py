@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cityhum.functions.csv_text import field_value, split_fields, split_records
 from cityhum.functions.numbers import parse_number
 from cityhum.functions.times import parse_time
-from cityhum.operators.documents import split_documents
 from cityhum.operators.noise import READING_KEY, current_readings
 from cityhum.operators.rows import compute_once
 from cityhum.operators.traffic import INTERVAL, IS_DATED
@@ -48,7 +47,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     A file that is refused or has no records gives one row with a null `record_no`; `refusal` and
     `lacking` then say what is wrong with it.
     """
-    records = split_documents(files, _split_file, "record_no").withColumn("fields", split_fields(F.col("record")))
+    records = _split_file(files).withColumn("fields", split_fields(F.col("record")))
     texts = {
         name: field_value(F.try_element_at("fields", F.col("places")[index])) for index, name in enumerate(_HEADERS)
     }

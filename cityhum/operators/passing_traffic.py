@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from cityhum.functions.decibels import to_level
 from cityhum.functions.numbers import FLAT_RANGE, ratio, snap_to_zero, sum_or_zero
-from cityhum.functions.times import HOUR, STEP, floor_to, hour_start, micros, periods_covered
+from cityhum.functions.times import HOUR, STEP, explode_periods, floor_to, hour_start, micros
 from cityhum.operators.exposure import hourly_levels
+from cityhum.operators.joins import balanced_join
 from cityhum.operators.rows import with_overall
 from cityhum.operators.traffic import regular, sum_flows
+from cityhum.session import checkpoint, checkpoint_all
 
 HEAVY_CLASSES = ("truck", "bus")
 _STEP_SUMS = ("n_rows", "vehicles", "heavy_vehicles")
@@ -25,12 +27,17 @@ def heavy_flow() -> Column:
     return F.when(F.col("vclass").isin(*HEAVY_CLASSES), F.col("flow"))
 
 
+def fan_out(per_road: DataFrame, near: DataFrame) -> DataFrame:
+    """Repeat each road's rows for every building that it passes, spread over tasks even if it passes most."""
+    return balanced_join(*checkpoint_all(near, per_road), ["road_id"])
+
+
 def traffic_at_buildings(rows: DataFrame, near: DataFrame) -> DataFrame:
     """Hourly vehicles, heavy share and speed on the roads that pass each building."""
     heavy = sum_or_zero(heavy_flow()).alias("heavy_flow")
     hourly = sum_flows(regular(rows), ["road_id", hour_start("begin_at").alias("hour_start")], heavy)
     around = sum_flows(
-        near.join(hourly, "road_id"),
+        fan_out(hourly, near),
         ["pk", "hour_start"],
         F.count("*").cast("int").alias("n_roads"),
         F.sum("heavy_flow").alias("heavy_flow"),
@@ -58,17 +65,17 @@ def sum_steps(steps: DataFrame, keys: Sequence[str] = ("road_id", "step_at")) ->
 
 def traffic_during(readings: DataFrame, steps: DataFrame, near: DataFrame) -> DataFrame:
     """Add to distinct forward readings the summed steps of the passing roads that overlap them; 0 without any."""
-    steps = steps.withColumn("step", micros("step_at")).withColumn("hour", floor_to("step", HOUR))
+    steps = checkpoint(steps.withColumn("step", micros("step_at")).withColumn("hour", floor_to("step", HOUR)))
     # Clipping to the time with traffic keeps a reading of absurd duration from covering endless hours.
     span = F.zeroifnull(F.min("step")).alias("first"), F.zeroifnull(F.max("step") + STEP).alias("last")
     hours = (
         with_overall(readings, *span, source=steps)
         .withColumns({"begin": F.greatest(micros("begin_at"), "first"), "end": F.least(micros("end_at"), "last")})
         .where("begin < end")
-        .withColumn("hour", F.explode(periods_covered("begin", "end", HOUR)))
+        .transform(explode_periods, HOUR, "hour")
     )
-    road_hours = hours.select("pk", "hour").distinct().join(near, "pk")
-    around = sum_steps(road_hours.join(steps.hint("shuffle_hash"), ["road_id", "hour"]), ["pk", "hour", "step"])
+    road_hours = checkpoint(hours.select("pk", "hour").distinct().join(near, "pk"))
+    around = sum_steps(balanced_join(road_hours, steps, ["road_id", "hour"]), ["pk", "hour", "step"])
     passing = hours.join(around, ["pk", "hour"]).where(f"step < end AND begin < step + {STEP}")
     return sum_steps(passing.unionByName(readings, allowMissingColumns=True), readings.columns)
 
@@ -82,7 +89,7 @@ def correlate_with_traffic(usable: DataFrame, regular_totals: DataFrame, near: D
         F.sum("vehicles").alias("vehicles"), F.count("*").alias("n_totals")
     )
     traffic = (
-        near.join(road_hours, "road_id")
+        fan_out(road_hours, near)
         .groupBy("pk", "hour_start")
         .agg(F.expr("sum(vehicles) / sum(n_totals) AS vehicles"))
         .where("vehicles > 0")
@@ -90,7 +97,7 @@ def correlate_with_traffic(usable: DataFrame, regular_totals: DataFrame, near: D
     )
     spread = F.least(F.max("flow_db") - F.min("flow_db"), F.max("laeq") - F.min("laeq"))
     moments = (
-        traffic.join(hourly_levels(usable).hint("shuffle_hash"), ["pk", "hour_start"])
+        traffic.join(hourly_levels(usable), ["pk", "hour_start"])
         .groupBy("pk")
         .agg(
             F.count("*").alias("n_hours"),

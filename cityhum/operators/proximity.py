@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityhum.functions.geometry import distance_to_segment, grid_cell, segments
-from cityhum.operators.joins import attach, balanced_join
+from cityhum.operators.joins import attach, balanced_join, overlap_join
 from cityhum.session import checkpoint, checkpoint_all, checkpoint_measured
 
 CELL = ["cell_x", "cell_y"]
@@ -18,6 +18,10 @@ TIE_METRES = 1e-6
 
 # Each level of a search tree splits a cell into 2**3 by 2**3 smaller ones.
 _LEVEL_BITS = 3
+# Leaves of that tree farther out than this many cells lie at its rim, which bounds its depth.
+_MAX_LEAF = 2**20
+# A segment is cut into no more pieces than this. Longer pieces meet the buildings on coarser grids.
+_MAX_PIECES = 256
 _BOX = ["min_x", "min_y", "max_x", "max_y"]
 # Bounds on the distance from a site to the nearest road in a box. Some road touches every side of the box.
 _ROAD_AT_LEAST = "hypot(greatest(min_x - x, x - max_x, 0), greatest(min_y - y, y - max_y, 0))"
@@ -36,12 +40,13 @@ def cover_cells(rows: DataFrame, size: float, margin: float, low: str = "{}", hi
 
 
 def _road_pieces(lines: DataFrame, max_length: float) -> DataFrame:
-    """Each segment once per piece of at most `max_length`, with that piece's box.
+    """Each segment once per piece of `max_length`, or of as much more as `_MAX_PIECES` takes, with that piece's box.
 
     A long diagonal thus occupies the cells along it, not all the cells of its bounding box.
     """
     rows = lines.select("road_id", F.explode(segments("shape")).alias("s"))
-    rows = rows.withColumn("n", F.expr(f"greatest(1, ceil(hypot(s.x1 - s.x0, s.y1 - s.y0) / {max_length}))"))
+    n_pieces = F.ceil(F.least(F.expr("hypot(s.x1 - s.x0, s.y1 - s.y0)") / max_length, F.lit(_MAX_PIECES)))
+    rows = rows.withColumn("n", F.greatest(n_pieces, F.lit(1)))
     ends = "s.{0}0 + (s.{0}1 - s.{0}0) * i / n, s.{0}0 + (s.{0}1 - s.{0}0) * (i + 1) / n"
     return rows.withColumn("i", F.expr("explode(sequence(0, n - 1))")).selectExpr(
         "road_id",
@@ -58,8 +63,9 @@ def _road_distances(pairs: DataFrame, point: list[str], radius: float = math.inf
 
 
 def _pieces_around(points: DataFrame, pieces: DataFrame, radius: float) -> DataFrame:
-    reach = cover_cells(pieces, 2 * radius, radius + TIE_METRES, "min_{}", "max_{}").drop(*_BOX)
-    return balanced_join(points.select("*", *grid_cell(2 * radius)), reach, CELL)
+    margin = radius + TIE_METRES
+    reach = [(F.col(f"min_{axis}") - margin, F.col(f"max_{axis}") + margin) for axis in SITE]
+    return overlap_join(points, pieces, [(F.col(axis), F.col(axis)) for axis in SITE], reach, 4 * margin)
 
 
 def roads_near(footprints: DataFrame, lines: DataFrame, radius: float = NEAR_METRES) -> DataFrame:
@@ -79,7 +85,9 @@ def _search_tree(sites: DataFrame, pieces: DataFrame, leaf_size: float) -> DataF
     bounding boxes, keeping at each level only the boxes no farther than some road is sure to be
     (Roussopoulos, Kelley and Vincent, 1995).
     """
-    pieces = pieces.select("*", *grid_cell(leaf_size, "min_x", "min_y"))
+    rim = _MAX_LEAF * leaf_size
+    corner = (f"greatest(least(min_{axis}, {rim}), -{rim})" for axis in SITE)
+    pieces = pieces.select("*", *grid_cell(leaf_size, *corner))
     limits = (F.zeroifnull(bound(cell)) for bound in (F.min, F.max) for cell in CELL)
     west, south, east, north = pieces.agg(*limits).first()
     pieces = pieces.withColumn("leaf", F.array(F.col("cell_x") - west, F.col("cell_y") - south))

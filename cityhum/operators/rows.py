@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityhum.functions.numbers import finite, parse_number
-from cityhum.functions.times import from_micros, parse_time
+from cityhum.functions.times import from_micros, parse_layout, parse_time
 
 
 def column(name: str) -> Column:
@@ -44,12 +44,17 @@ def is_text(rows: DataFrame, name: str) -> bool:
     return isinstance(_type_of(rows, name), T.StringType)
 
 
-def read_time(rows: DataFrame, name: str) -> Column:
-    """A time column as a UTC `timestamp_ntz`. It may be typed, text or epoch nanoseconds; bad text becomes null."""
+def read_time(rows: DataFrame, name: str, layouts: Sequence[str] = ()) -> Column:
+    """A time column as a UTC `timestamp_ntz`. It may be typed, text or epoch nanoseconds.
+
+    Text is read as ISO or else by the first of the `layouts` that fits (see `parse_layout`); other text is null.
+    """
     value = column(name)
     if isinstance(_type_of(rows, name), T.LongType):
         return from_micros(F.call_function("div", value, F.lit(1_000)))
-    return parse_time(value) if is_text(rows, name) else value.cast("timestamp_ntz")
+    if not is_text(rows, name):
+        return value.cast("timestamp_ntz")
+    return F.coalesce(parse_time(value), *(parse_layout(value, layout) for layout in layouts))
 
 
 def read_number(rows: DataFrame, name: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cityhum.functions import geometry
 from cityhum.functions.numbers import ratio
-from cityhum.functions.projection import ASSUMED_EPSG, SUPPORTED_EPSG, shape_to_wgs84
+from cityhum.functions.projection import ASSUMED_EPSG, is_supported, shape_to_wgs84
 from cityhum.functions.simplify import kept_vertices
 from cityhum.functions.wkb import decode_wkb
 from cityhum.operators.rows import compute_once, keep_last, read_number, require_columns
@@ -40,17 +40,17 @@ def decode_geometry(rows: DataFrame) -> DataFrame:
     return compute_once(rows, {"shape": decode_wkb("geom")})
 
 
-def to_wgs84(rows: DataFrame) -> DataFrame:
+def to_wgs84(rows: DataFrame, utm: bool = False) -> DataFrame:
     """Replace `geom` with a WGS84 `shape`. Where that is null, `problem` says why; no row is dropped.
 
-    Rows that record no coordinate system are taken to be in Web Mercator.
+    Rows that record no coordinate system are taken to be in Web Mercator. UTM zones count only with `utm`.
     """
     decoded = decode_geometry(rows.withColumn("epsg", F.coalesce("epsg", F.lit(ASSUMED_EPSG))))
     problem = F.expr(f"""
         CASE WHEN geom IS NULL THEN 'absent_geometry' WHEN shape IS NULL THEN 'unreadable_geometry'
-             WHEN epsg NOT IN {SUPPORTED_EPSG} THEN 'unsupported_system' END
+             WHEN NOT {is_supported("epsg", utm)} THEN 'unsupported_system' END
     """)
-    return compute_once(decoded, {"shape": shape_to_wgs84("shape"), "problem": problem}).drop("geom")
+    return compute_once(decoded, {"shape": shape_to_wgs84("shape", utm=utm), "problem": problem}).drop("geom")
 
 
 def anchor(shape: str) -> list[Column]:

@@ -42,16 +42,16 @@ def standard_names(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed({old: new for old, new in _ALIASES.items() if new not in raw.columns})
 
 
-def clean_traffic(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_traffic(raw: DataFrame, keep: Sequence[str] = (), time_layouts: Sequence[str] = ()) -> DataFrame:
     """Type a raw feed and add the `FLOW_SUMS` terms. Times and measures may be typed or text; bad values become null.
 
-    No row is dropped, and of the other columns only those in `keep` stay.
+    No row is dropped, and of the other columns only those in `keep` stay. `time_layouts` go to `read_time`.
     """
     raw = require_columns(standard_names(raw), [*TOTAL_KEY, "vclass", *MEASURES], "The traffic table")
     typed = {name: F.col(name).cast("string") for name in ("road_id", "vclass")}
     parsed = {}
     for name in INTERVAL + MEASURES:
-        value = read_time(raw, name) if name in INTERVAL else read_number(raw, name)
+        value = read_time(raw, name, time_layouts) if name in INTERVAL else read_number(raw, name)
         (parsed if is_text(raw, name) else typed)[name] = value
     rows = (compute_once(raw, parsed) if parsed else raw).withColumns(typed)
     rows = rows.select(*keep, *TOTAL_KEY, "vclass", *MEASURES, finite(F.expr("(entered + exited) / 2")).alias("flow"))

@@ -18,6 +18,8 @@ from cityhum.operators.traffic import dated
 
 # Cells with less road than this hold only numerical slivers.
 _MIN_CELL_METRES = 0.005
+# A segment is dealt out over tasks in stretches that cross about this many cells.
+_STRETCH_CELLS = 2**16
 
 
 def distance_travelled(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -60,6 +62,18 @@ def tile_pyramid(regular_totals: DataFrame, lines: DataFrame, min_zoom: int = 12
     return pyramid.withColumn("speed", ratio("speed_flow", "timed_flow")).drop("speed_flow", "timed_flow")
 
 
+def _stretches(lines: DataFrame, max_length: float) -> DataFrame:
+    """Each segment as stretches from `t0` to `t1` of its length, so that even an absurdly long one is shared out."""
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        lines.select("road_id", F.inline(segments("shape")))
+        .withColumn("n", F.expr(f"greatest(1, ceil(hypot(x1 - x0, y1 - y0) / {max_length}))"))
+        .withColumn("i", F.expr("explode(sequence(0, n - 1))"))
+        .repartition(partitions, "road_id", "i")
+        .withColumns({"t0": F.expr("i / n"), "t1": F.expr("(i + 1) / n")})
+    )
+
+
 def _cut_at_borders(pieces: DataFrame, axis: str, size: float) -> DataFrame:
     """Split the stretch `t0` to `t1` of each segment at the cell borders of one axis."""
     origin, run, cell = f"{axis}0", f"({axis}1 - {axis}0)", f"cell_{axis}"
@@ -73,7 +87,7 @@ def _cut_at_borders(pieces: DataFrame, axis: str, size: float) -> DataFrame:
 
 def density_grid(rows: DataFrame, lines: DataFrame, cell_metres: float = 250.0) -> DataFrame:
     """Metres of road and vehicle kilometres per square cell, with every segment cut at the cell borders."""
-    pieces = lines.select("road_id", F.inline(segments("shape"))).withColumns({"t0": F.lit(0.0), "t1": F.lit(1.0)})
+    pieces = _stretches(lines, _STRETCH_CELLS * cell_metres)
     pieces = _cut_at_borders(_cut_at_borders(pieces, "x", cell_metres), "y", cell_metres)
     lengths = pieces.groupBy("road_id", *CELL).agg(F.expr("sum((t1 - t0) * hypot(x1 - x0, y1 - y0)) AS road_m"))
     flows = dated(rows).groupBy("road_id").agg(F.sum("flow").alias("flow"))

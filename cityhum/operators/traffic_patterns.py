@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityhum.functions.numbers import FLAT_RANGE, ratio, snap_to_zero, weighted_mean
-from cityhum.functions.times import HOUR, SECOND, day_start, from_micros, micros, periods_covered
+from cityhum.functions.times import HOUR, SECOND, day_start, explode_periods, from_micros, micros
 from cityhum.operators.traffic import forward, regular
 
 # A road is congested below half its speed limit. Rounding keeps the order of summation from deciding.
@@ -16,7 +16,7 @@ _MAD_TO_SIGMA = 1.4826
 def resample_hourly(totals: DataFrame) -> DataFrame:
     """Traffic per road and clock hour. Each total is shared between its hours by the time it spends in them."""
     spans = forward(totals).withColumns({"begin": micros("begin_at"), "end": micros("end_at")})
-    pieces = spans.withColumn("hour", F.explode(periods_covered("begin", "end", HOUR)))
+    pieces = explode_periods(spans, HOUR, "hour")
     pieces = pieces.withColumn("spent", F.expr(f"least(end, hour + {HOUR}) - greatest(begin, hour)"))
     shared = F.expr("spent / (end - begin) * vehicles")
     return pieces.groupBy("road_id", from_micros("hour").alias("hour_start")).agg(

@@ -13,7 +13,7 @@ from cityhum.operators.intervals import summarize_touching, window_bounds
 from cityhum.operators.joins import attach
 from cityhum.operators.ordering import number_rows
 from cityhum.operators.traffic import INTERVAL, TOTAL_KEY, dated, finish_totals, sum_flows
-from cityhum.operators.vehicle_classes import class_column, discover_classes, layer_classes
+from cityhum.operators.vehicle_classes import ClassedTotals, class_column, discover_classes, layer_classes
 from cityhum.session import checkpoint
 
 DEFAULT_VARIABLE = "vehicles"
@@ -34,15 +34,27 @@ def variable_columns(layer: DataFrame) -> dict[str, str]:
     return columns
 
 
-def _variable_catalog(rows: DataFrame) -> DataFrame:
+def _variable_catalog(classes: DataFrame) -> DataFrame:
     """Each `var_name`, its `series`, and whether it is `zero_filled` where a total lacks it."""
     of_totals = ", ".join(f"('{name}', 0, '{name}', false)" for name in TOTAL_VARIABLES)
-    meanings = discover_classes(rows).selectExpr("""
+    meanings = classes.selectExpr("""
         stack(2, vclass, 1, 'flow of ' || vclass, dated, vclass || '_s', 2, 'speed of ' || vclass, false)
         AS (var_name, precedence, series, zero_filled)
     """)
     winners = (F.min_by(name, "precedence").alias(name) for name in ("series", "zero_filled"))
-    return meanings.union(rows.sparkSession.sql(f"VALUES {of_totals}")).groupBy("var_name").agg(*winners)
+    return meanings.union(classes.sparkSession.sql(f"VALUES {of_totals}")).groupBy("var_name").agg(*winners)
+
+
+def variables_with_values(classed: ClassedTotals) -> DataFrame:
+    """The `var_name` of each variable that some total has a value of."""
+    of_totals = ", ".join(f"if({name} IS NULL, NULL, '{variable}')" for variable, name in TOTAL_VARIABLES.items())
+    series = f"""explode(concat(
+        array({of_totals}),
+        transform(map_keys(classes), vclass -> 'flow of ' || vclass),
+        transform(map_entries(classes), entry -> if(entry.value.speed IS NULL, NULL, 'speed of ' || entry.key))
+    )) AS series"""
+    valued = classed.totals.selectExpr(series).distinct()
+    return _variable_catalog(classed.classes).join(valued, "series").select("var_name")
 
 
 def _summarize_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,7 +91,7 @@ def global_ranges(rows: DataFrame) -> DataFrame:
     summaries = checkpoint(_summarize_series(rows, []))
     n_classed = summaries.where(F.col("series") == _CLASSED).select("n_values").scalar()
     ranges = (
-        _variable_catalog(rows)
+        _variable_catalog(discover_classes(rows))
         .join(summaries, "series", "left")
         .select(
             "var_name",
@@ -121,7 +133,7 @@ def answer_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     )
     asked = checkpoint(requests.select("request_id", question.alias("question")))
     questions = asked.select("question").distinct().select("question", "question.*")
-    lookups = _lookups(attach(questions, _variable_catalog(rows), "var_name"))
+    lookups = _lookups(attach(questions, _variable_catalog(discover_classes(rows)), "var_name"))
     found = summarize_touching(lookups, _summarize_series(rows, INTERVAL), _SUMMARY)
 
     def pick(need: str, figure: str) -> Column:

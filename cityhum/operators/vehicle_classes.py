@@ -1,19 +1,29 @@
 """Traffic by vehicle class. Classes are an open set and keep their exact text, so `Bus` is not `bus`."""
 
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityhum.functions.numbers import ratio, sum_or_zero
+from cityhum.functions.numbers import finite, ratio, sum_or_zero
 from cityhum.functions.times import day_start, hour_start
 from cityhum.operators.ordering import number_rows
-from cityhum.operators.traffic import FLOW_SUMS, INTERVAL, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
-from cityhum.session import checkpoint
+from cityhum.operators.traffic import INTERVAL, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
 
-# Beyond this many classes, most class columns of a total are empty, and shuffling them would be wasteful.
-MAX_DENSE_CLASSES = 40
+
+class ClassedTotals(NamedTuple):
+    """Totals that hold their own `classes` as a map, and the list of all classes as `discover_classes` gives it.
+
+    The map has the `flow` and `speed` of the classes that occur in the total, so there may be any number of
+    classes. Any other class has flow 0, unless the total has no class at all or the class never occurs on a
+    dated row: then its flow is null. A class's speed is null where its flow is null or 0.
+    """
+
+    totals: DataFrame
+    classes: DataFrame
 
 
 def class_column(measure: str, vclass: str) -> str:
@@ -31,11 +41,6 @@ def layer_classes(layer: DataFrame) -> list[str]:
     return [unquote(name.removeprefix(prefix)) for name in layer.columns if name.startswith(prefix)]
 
 
-def take_census(rows: DataFrame) -> DataFrame:
-    """The `row_count` of each interval and class, nulls included: all that a job must know before it aggregates."""
-    return checkpoint(rows.groupBy(*INTERVAL, "vclass").agg(F.count("*").alias("row_count")))
-
-
 def discover_classes(rows: DataFrame) -> DataFrame:
     """Each non-null `vclass`, and whether it occurs on any `dated` row."""
     return rows.where("vclass IS NOT NULL").groupBy("vclass").agg(F.expr(f"bool_or({IS_DATED}) AS dated"))
@@ -70,46 +75,40 @@ def class_flows(rows: DataFrame) -> DataFrame:
     ).where("vclass IS NOT NULL")
 
 
-def _sum_densely(rows: DataFrame, n_classes: int) -> DataFrame:
-    """Sum every class within the one aggregation that forms the totals; Spark's `pivot` would take two."""
-    terms = "sum(flow) FILTER (WHERE place = {0}) AS flow, sum(speed_flow) FILTER (WHERE place = {0}) AS speed_flow"
-    sums = ", ".join(f"struct({terms.format(place)})" for place in range(n_classes))
-    return sum_flows(rows, TOTAL_KEY, F.expr("count(place) > 0 AS classed"), F.expr(f"array({sums}) AS sums"))
+def sum_classes(rows: DataFrame) -> DataFrame:
+    """The totals of clean rows with their `classes` and `row_count`, and the same for rows with broken times.
 
+    This is all that a job needs of its raw rows, so it has to read them only once.
+    """
+    per_class = sum_flows(rows, [*TOTAL_KEY, "vclass"], F.count("*").alias("row_count"))
+    own = F.struct(finite("flow").alias("flow"), finite(F.try_divide("speed_flow", "flow")).alias("speed"))
+    classes = F.map_from_entries(F.collect_list(F.when(F.isnotnull("vclass"), F.struct("vclass", own))))
+    gathered = classes.alias("classes"), F.sum("row_count").alias("row_count")
+    return finish_totals(sum_flows(per_class, TOTAL_KEY, *gathered))
 
-def _sum_sparsely(rows: DataFrame) -> DataFrame:
-    """Sum per class first and then gather each total's few classes, so that no shuffle carries absent ones."""
-    entries = "collect_list(struct(place, struct(flow, speed_flow))) FILTER (WHERE place IS NOT NULL)"
-    gathered = F.expr("count(place) > 0 AS classed"), F.expr(f"map_from_entries({entries}) AS sums")
-    return sum_flows(sum_flows(rows, [*TOTAL_KEY, "place"]), TOTAL_KEY, *gathered)
 
+def classed_totals(sums: DataFrame) -> ClassedTotals:
+    """The dated rows of `sum_classes`, and the classes of all of them."""
+    classes = discover_classes(sums.select(*INTERVAL, F.explode(F.map_keys("classes")).alias("vclass")))
+    return ClassedTotals(dated(sums).drop("row_count"), classes)
 
-def totals_with_classes(
-    rows: DataFrame, census: DataFrame | None = None, max_dense: int = MAX_DENSE_CLASSES
-) -> DataFrame:
-    """The totals, with a flow and a speed `class_column` for every class of the table, undated rows included.
 
-    A class's flow is 0 where the total lacks it, but null if the total has no class at all or the class
-    never occurs on a dated row. Its speed is null where that flow is null or 0. As with Spark's `pivot`,
-    more than `spark.sql.pivotMaxValues` classes are an error; `class_flows` takes any number. A caller
-    that has the rows' `take_census` can pass it, to save the scan that finds the classes.
-    """
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    classes = discover_classes(rows if census is None else census).orderBy("vclass").take(limit + 1)
-    if len(classes) > limit:
-        raise ValueError(f"More than {limit} vehicle classes cannot be made into columns")
-
-    names = F.lit([vclass for vclass, _ in classes]).cast("array<string>")
-    placed = dated(rows).withColumn("place", F.array_position(names, F.col("vclass")) - 1)
-    columns = []
-    for place, (vclass, is_dated) in enumerate(classes):
-        own = f"sums[{place}]"
-        columns += [
-            f"if(classed AND {is_dated}, coalesce({own}.flow, 0), NULL) AS `{class_column('flow', vclass)}`",
-            f"try_divide(coalesce({own}.speed_flow, 0), {own}.flow) AS `{class_column('speed', vclass)}`",
-        ]
-    sums = _sum_densely(placed, len(classes)) if len(classes) <= max_dense else _sum_sparsely(placed)
-    return finish_totals(sums.selectExpr(*TOTAL_KEY, *FLOW_SUMS, *columns))
+def class_value(measure: str, vclass: Column, is_dated: Column) -> Column:
+    """A total's `flow` or `speed` of a class, by the rules of `ClassedTotals`."""
+    own = F.col("classes")[vclass]
+    is_zero = own.isNull() & is_dated & (F.size("classes") > 0)
+    return F.when(is_zero, 0.0).otherwise(own[measure]) if measure == "flow" else own[measure]
+
+
+def with_class_columns(classed: ClassedTotals, wanted: Sequence[str]) -> DataFrame:
+    """The totals with a flow and a speed `class_column` for each of the wanted classes that exists."""
+    found = sorted(classed.classes.where(F.col("vclass").isin(*wanted)).collect())
+    columns = (
+        class_value(measure, F.lit(vclass), F.lit(is_dated)).alias(class_column(measure, vclass))
+        for vclass, is_dated in found
+        for measure in ("flow", "speed")
+    )
+    return classed.totals.select("*", *columns).drop("classes")
 
 
 def at_every_grain(hourly: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cityhum.models import buildings, forecasts, road_types
 from cityhum.operators import estimates
 from cityhum.plans.city import City
-from cityhum.sources.versions import publish_parquet
+from cityhum.sources.outputs import publish_parquet
 
 # Forecasts learn from the traffic before this day unless told otherwise.
 DEFAULT_CUTOFF = "2026-05-14"
@@ -47,7 +47,8 @@ def congestion_risk(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
 def noise_from_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn hourly building noise from nearby traffic, and apply it to buildings the model never saw."""
     city = City(spark, data_dir)
-    return buildings.predict_noise(city.usable_readings(), city.traffic(), city.passing_roads())
+    inputs = city.usable_readings(), city.traffic(), city.passing_roads(), city.current_buildings()
+    return buildings.predict_noise(*inputs)
 
 
 def building_height_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

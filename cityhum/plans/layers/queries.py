@@ -1,20 +1,35 @@
 """Queries that prepare, publish and export the map's layers."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cityhum.functions.json_values import number_value
 from cityhum.jobs import base_layers
 from cityhum.jobs.noise import prepare_noise, prepare_noise_deliveries
+from cityhum.jobs.published_map import TrafficLayer
+from cityhum.jobs.recovery import recover_times
 from cityhum.jobs.traffic import export_traffic_geojson, prepare_traffic, store_traffic_layer
 from cityhum.operators.layers import class_columns, describe_buildings
 from cityhum.operators.noise import LEVELS, READING_KEY
+from cityhum.operators.resurvey import compare_with_stored
 from cityhum.operators.shapes import explode_vertices, to_wgs84
 from cityhum.operators.traffic import TOTAL_KEY, clean_traffic, explain_cleaning
+from cityhum.operators.vehicle_classes import ClassedTotals, with_class_columns
 from cityhum.plans.city import City
-from cityhum.session import checkpoint
+from cityhum.session import checkpoint, in_parallel
 from cityhum.sources.csv import read_csv, write_csv
 
 # The classes that `traffic_layer` returns as columns. The stored layer has every class found.
 COMMON_CLASSES = ("bicycle", "bus", "delivery", "motorcycle", "passenger", "tram", "truck")
+# The layouts that `time_layout_recovery` tries after ISO, in this order.
+COMMON_TIME_LAYOUTS = ("MM/DD/YYYY hh:mm", "DD/MM/YYYY hh:mm", "YYYYMMDDThhmmss")
+
+
+def _store_both_feeds(city: City, path: str) -> ClassedTotals:
+    return store_traffic_layer(city.traffic().union(clean_traffic(city.table("traffic_uploads"))), city.roads(), path)
 
 
 def traffic_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,12 +42,47 @@ def traffic_preparation(spark: SparkSession, data_dir: str, output_dir: str | No
 def traffic_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return flow and flow-weighted speeds per road and interval, overall and per class, with geometry."""
     city = City(spark, data_dir)
-    rows = city.traffic().union(clean_traffic(city.table("traffic_uploads")))
-    layer = store_traffic_layer(rows, city.roads(), f"{city.output(output_dir)}/traffic.parquet")
+    layer = with_class_columns(_store_both_feeds(city, f"{city.output(output_dir)}/traffic.parquet"), COMMON_CLASSES)
     measures = "vehicles", "speed", "speed_relative", *class_columns(layer, COMMON_CLASSES)
     return layer.select(*TOTAL_KEY, "road_row", *measures, "geom_type", "lon", "lat")
 
 
+def published_slice_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: str | None = "2026-05-14 00:00:00",
+    end: str | None = "2026-05-14 08:00:00",
+    variable: str = "bus_s",
+    scope: str = "filtered",
+) -> DataFrame:
+    """Publish the traffic layer, answer a map request from it, and save the features with the legend's range."""
+    city = City(spark, data_dir)
+    output_dir = city.output(output_dir)
+    _store_both_feeds(city, f"{output_dir}/traffic.parquet")
+    layer = TrafficLayer(spark, f"{output_dir}/traffic.parquet")
+    saved = layer.slice(start, end, variable, scope, save_as=f"{output_dir}/slice.geojson")
+    value = F.from_json("feature", "properties map<string, variant>")["properties"][variable]
+    described = "geom_type", "n_vertices", "n_properties", "lon", "lat", "min_value", "max_value"
+    return saved.withColumn("value", value).select(
+        "road_id", "begin_iso", "end_iso", "vehicles", number_value(F.col("value")).alias("var_value"), *described
+    )
+
+
+def time_layout_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layouts: Sequence[str] = COMMON_TIME_LAYOUTS
+) -> DataFrame:
+    """Recover the traffic and noise rows whose times are not ISO text by further layouts, and quarantine the rest."""
+    city = City(spark, data_dir)
+    output_dir = city.output(output_dir)
+
+    def recover(name: str) -> DataFrame:
+        report = recover_times(city.unparsed(name), layouts, output_dir, name)
+        return report.select(F.lit(name).alias("table_name"), "*")
+
+    return DataFrame.union(*in_parallel(spark, partial(recover, "traffic_uploads"), partial(recover, "noise_readings")))
+
+
 def traffic_upload_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the traffic that was delivered as text, estimate its flow, and count the values that could not be read."""
     return explain_cleaning(City(spark, data_dir).table("traffic_uploads"), ["row_no"]).drop("relative_flow")
@@ -76,6 +126,13 @@ def building_crs_normalization(spark: SparkSession, data_dir: str, output_dir: s
     return vertices.selectExpr("row_no", "vertex_no", "pk", "epsg AS source_epsg", "geom_type", "lon", "lat")
 
 
+def building_resurvey_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring newly delivered footprints into WGS84, UTM included, and show how each differs from the stored building."""
+    city = City(spark, data_dir)
+    delivered = base_layers.convert_buildings(city.building_updates(), city.output(output_dir))
+    return compare_with_stored(delivered, to_wgs84(city.current_buildings()))
+
+
 def geoparquet_layer_exchange(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write footprints as one GeoParquet layer per coordinate system, and summarise each from its files alone."""
     city = City(spark, data_dir)

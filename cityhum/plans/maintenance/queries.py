@@ -16,7 +16,7 @@ from cityhum.sources.partitioned import Batch
 def traffic_late_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the late uploads into the stored totals in two batches, of which the first is delivered twice."""
     city = City(spark, data_dir)
-    table = maintenance.daily_table(spark, f"{city.output(output_dir)}/totals")
+    table = maintenance.sums_table(spark, f"{city.output(output_dir)}/totals")
     maintenance.merge_traffic(table, city.traffic(), INITIAL_LOAD)
 
     uploads = clean_traffic(city.table("traffic_uploads"), ["row_no"])
@@ -31,7 +31,7 @@ def traffic_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the totals day by day in a run that stops short and one that resumes it, and summarise each stored day."""
     city = City(spark, data_dir)
     table, rows = maintenance.daily_table(spark, f"{city.output(output_dir)}/daily_totals"), city.traffic()
-    maintenance.backfill_days(table, rows, maintenance.unfinished_days(table, rows)[:-1])
+    maintenance.rebuild_days(table, rows, maintenance.unfinished_days(table, rows)[:-1])
     maintenance.backfill_days(table, rows)
     return maintenance.summarize_days(table.read())
 
@@ -39,7 +39,7 @@ def traffic_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str |
 def noise_layer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the delivered noise files to the stored noise layer, replacing revised readings and inserting new ones."""
     city = City(spark, data_dir)
-    table = maintenance.daily_table(spark, f"{city.output(output_dir)}/readings")
+    table = maintenance.reading_table(spark, f"{city.output(output_dir)}/readings")
     maintenance.load_readings(table, city.readings())
     delivered = delivered_readings(parse_records(city.unparsed("noise_files")))
     maintenance.upsert_readings(table, delivered, Batch("noise files"))

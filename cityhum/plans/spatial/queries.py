@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityhum.operators import collisions, passing_traffic, proximity, shapes, tiles, traffic_maps
 from cityhum.plans.city import City
-from cityhum.sources.versions import publish_parquet
+from cityhum.sources.outputs import publish_parquet
 
 
 def footprint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

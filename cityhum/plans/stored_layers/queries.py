@@ -6,7 +6,7 @@ from cityhum.jobs.stored_layers import publish_strict_layers, report_unreadable
 from cityhum.operators import stored_layers
 from cityhum.plans.city import City
 from cityhum.plans.playback.queries import DEFAULT_END, DEFAULT_START
-from cityhum.session import in_parallel
+from cityhum.session import checkpoint, in_parallel, materialize
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_feature_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all layers into one table of features, and report the files that are absent or corrupt."""
     city = City(spark, data_dir)
-    files = city.unparsed("layer_files")
-    report_unreadable(files, f"{city.output(output_dir)}/unreadable_layers")
-    return stored_layers.describe_features(stored_layers.scan_features(files))
+    features = stored_layers.split_layers(stored_layers.parse_layers(city.unparsed("layer_files")))
+    described = materialize(stored_layers.describe_features(features, keep=["file_path", "status"]))
+    report_unreadable(described, f"{city.output(output_dir)}/unreadable_layers")
+    return described.where("feature_no IS NOT NULL").drop("file_path", "status")
 
 
 def feature_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,10 @@ def layer_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_property_scrub(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the layers as strict JSON, with null for NaN and infinities, and return every property value."""
     city = City(spark, data_dir)
-    files, path = city.unparsed("layer_files"), f"{city.output(output_dir)}/strict_layers"
+    parsed = checkpoint(stored_layers.parse_layers(city.unparsed("layer_files")))
     values, _ = in_parallel(
         spark,
-        lambda: stored_layers.flatten_properties(stored_layers.scan_features(files)),
-        lambda: publish_strict_layers(files, path),
+        lambda: stored_layers.flatten_properties(stored_layers.split_layers(parsed)),
+        lambda: publish_strict_layers(parsed, f"{city.output(output_dir)}/strict_layers"),
     )
     return values

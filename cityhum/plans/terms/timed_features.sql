@@ -11,7 +11,7 @@ WITH picked AS (
           FROM features)
 ), texts AS (
     SELECT *, json_text(instant) AS instant_text, json_text(date) AS date_text,
-           coalesce(json_number(hour),
+           coalesce(json_number(hour), if(json_type(hour) = 'BOOLEAN', (hour::VARCHAR = 'true')::DOUBLE, NULL),
                 TRY_CAST(regexp_extract(json_text(hour), '^[+-]?[0-9]+$') AS DOUBLE)) AS hour_number
     FROM picked
 ), parsed AS (

@@ -1,6 +1,6 @@
 """CSV that spreadsheets open correctly and that reads back without loss."""
 
-import logging
+import json
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from cityhum.functions.csv_text import BYTE_ORDER_MARK
 from cityhum.operators.rows import column
-from cityhum.sources.versions import current_folder, publishing
+from cityhum.sources import filesystem
+from cityhum.sources.outputs import publishing
 
 # Well under a worksheet's row limit. It also bounds a reading task, as files with quoted line breaks cannot be split.
 ROWS_PER_FILE = 100_000
@@ -34,7 +35,7 @@ def _blank_if_missing(field: T.StructField) -> Column:
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> dict:
-    """Replace the export at `path`, and return its `folder` and `row_count`.
+    """Replace the export at `path`, and return its `folder` and `row_count`, which `_report.json` there keeps.
 
     Every file starts with a UTF-8 byte order mark and a header. Null, NaN and empty text become empty fields.
     """
@@ -45,11 +46,11 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     writer = cleaned.observe(written, F.count("*").alias("row_count")).write
     with publishing(rows.sparkSession, path) as folder:
         writer.options(maxRecordsPerFile=rows_per_file, **_DIALECT, **_TIME_FORMATS).csv(folder)
-    report = {"folder": folder, **written.get}
-    logging.getLogger(__name__).info("Wrote %(row_count)d rows to %(folder)s", report)
+        report = {"folder": path, **written.get}
+        filesystem.create_text(rows.sparkSession, folder, "_report.json", json.dumps(report))
     return report
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read an export of `write_csv` back with the schema it was written from."""
-    return spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(current_folder(spark, path), schema)
+    return spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(path, schema)

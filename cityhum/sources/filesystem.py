@@ -1,7 +1,6 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +13,13 @@ def _locate(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, or any that matches a glob pattern."""
     system, location = _locate(spark, path)
-    return bool(system.globStatus(location))
+    return system.exists(location) or bool(system.globStatus(location))
+
+
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is there, or only a folder with nothing in it."""
+    system, location = _locate(spark, path)
+    return not system.exists(location) or not system.listStatusIterator(location).hasNext()
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -32,13 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files that match a glob pattern, None without any."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def total_size(spark: SparkSession, pattern: str) -> int:
     """The bytes in all files and folders that match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -60,16 +58,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def change_suffixes(spark: SparkSession, folder: str, suffix: str) -> None:
-    """Give freshly written files another suffix. Like Spark's own commit, this takes one rename per file."""
-
-    def change(name: str) -> None:
-        rename(spark, f"{folder}/{name}", f"{folder}/{name.rpartition('.')[0]}{suffix}")
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(change, list_names(spark, folder)))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

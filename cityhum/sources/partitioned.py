@@ -1,4 +1,4 @@
-"""A Parquet table that is updated a few partitions at a time, each batch exactly once."""
+"""A Parquet table that takes in each batch exactly once, at a cost that follows the batch and not the table."""
 
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cityhum.session import checkpoint_measured
 from cityhum.sources import filesystem
 from cityhum.sources.versions import Version, commit, latest_version
 
 _PART = "part"
-# Up to this many partitions are written without a shuffle, each task adding a file to each.
-_MAX_FILES_PER_TASK = 7
+# A partition with more deltas than this has its newest ones folded into one.
+MAX_DELTAS = 12
 
 
 class Batch(NamedTuple):
-    """Identifies a change. Numbers rise within a source; a one-off delivery is a source of its own."""
+    """Identifies a change. The numbers of a source may come in any order."""
 
     source: str
     number: int = 0
@@ -33,27 +32,37 @@ def by_hash(spark: SparkSession, key: str) -> str:
     return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
 
 
-def avoid_small_files(rows: DataFrame, partition_by: list[str], n_partitions: int | None) -> DataFrame:
-    """Gather rows by partition before a write, unless they are known to fall in only a few.
+def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Add a new number to closed ranges, joining those that it connects. An unbroken stream needs one range."""
+    first = next((low for low, high in ranges if high == number - 1), number)
+    last = next((high for low, high in ranges if low == number + 1), number)
+    return sorted([*(pair for pair in ranges if not first <= pair[0] <= last), [first, last]])
 
-    Rebalancing gives few files per partition, yet splits a partition that is too large for one task.
-    """
-    is_few = n_partitions is not None and n_partitions <= _MAX_FILES_PER_TASK
-    return rows if is_few else rows.hint("rebalance", *partition_by)
+
+def _worth_folding(deltas: list[dict]) -> int:
+    """How many of the newest deltas to fold. An older one joins only if they add up to half of its size."""
+    count = 2
+    while count < len(deltas) and deltas[-count - 1]["bytes"] <= 2 * sum(delta["bytes"] for delta in deltas[-count:]):
+        count += 1
+    return count
 
 
 class PartitionedTable:
-    """A table whose manifest names the current folder of each partition and the batches applied so far.
+    """A table whose manifest names the deltas of each partition and the batches applied so far.
 
-    An update writes only the partitions it changes and then commits one manifest, so the data and the
-    record of the batch change together or not at all. There is one writer at a time. `partitioning` is
-    a SQL expression over the rows; an existing table keeps the one it was created with.
+    A batch is stored as a delta, and readers fold the deltas with `combine`, which must give the same rows
+    however its input was grouped or ordered. Data and the record of the batch change in one commit. There is
+    one writer at a time. `partitioning` is a SQL expression; an existing table keeps the one it began with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self.spark = spark
         self.path = path
-        self._partitioning = self.version().manifest.get("partitioning", partitioning)
+        self._combine = combine or (lambda rows: rows)
+        self._version = latest_version(spark, path)
+        self._partitioning = self._version.manifest.get("partitioning", partitioning)
 
     @property
     def partition(self) -> Column:
@@ -62,62 +71,84 @@ class PartitionedTable:
 
     def version(self) -> Version:
         """The last complete version."""
-        return latest_version(self.spark, self.path)
+        self._version = latest_version(self.spark, self.path, self._version)
+        return self._version
 
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows, sorted."""
         return sorted(self.version().manifest.get("partitions", {}))
 
-    def last_changed(self) -> list[str]:
-        """The names of the partitions that the latest update rewrote, sorted."""
-        return self.version().manifest.get("changed", [])
-
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table already includes this batch."""
-        return batch.number <= self.version().manifest.get("applied", {}).get(batch.source, -1)
+        ranges = self.version().manifest.get("applied", {}).get(batch.source, [])
+        return any(first <= batch.number <= last for first, last in ranges)
+
+    def read(self, partitions: Collection[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of the whole table or of some partitions.
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of some partitions."""
+        With `matching`, a table of key columns, only the rows with one of its keys are folded and returned.
+        """
         manifest = self.version().manifest
         if not manifest:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema, folders = StructType.fromJson(manifest["schema"]), manifest["partitions"]
-        names = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self.path}/{folders[name]}/{_PART}={name}" for name in sorted(names)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        chosen = {name: own for name, own in manifest["partitions"].items() if partitions is None or name in partitions}
+        rows = self._scan(chosen)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
+        return self._combine(rows) if any(len(deltas) > 1 for deltas in chosen.values()) else rows
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] = (), batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of the listed ones."""
-        self._write(self.version(), rows, partitions, batch)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> bool:
-        """Fold `changes` into the partitions they fall in. Returns False, doing nothing, for a replayed batch.
+        base = self.version()
+        kept = {name: own for name, own in base.manifest.get("partitions", {}).items() if name not in partitions}
+        self._commit(base, rows, kept | {name: [delta] for name, delta in self._write(base, rows).items()})
 
-        `combine` reduces stored rows and changes, given as one table, to the new stored rows.
-        """
+    def merge(self, changes: DataFrame, batch: Batch) -> bool:
+        """Add the combined `changes` as a delta. Returns False, doing nothing, for a replayed batch."""
         if self.has_applied(batch):
             return False
-        base, touched = self.version(), []
-        if base.manifest:
-            changes, touched = checkpoint_measured(changes, F.collect_set(self.partition))
-            changes = self.read(touched).unionByName(changes)
-        self._write(base, combine(changes), touched, batch)
+        self._compact()
+        base, changes = self.version(), self._combine(changes)
+        partitions = dict(base.manifest.get("partitions", {}))
+        for name, delta in self._write(base, changes).items():
+            partitions[name] = [*partitions.get(name, []), delta]
+        self._commit(base, changes, partitions, batch)
         return True
 
-    def _write(self, base: Version, rows: DataFrame, emptied: Collection[str], batch: Batch | None) -> None:
+    def _compact(self) -> None:
+        """Keep the deltas few. A row is rewritten only into one that is half as large again, so not often."""
+        base = self.version()
+        partitions = dict(base.manifest.get("partitions", {}))
+        newest = {name: own[-_worth_folding(own) :] for name, own in partitions.items() if len(own) > MAX_DELTAS}
+        if newest:
+            folded = self._combine(self._scan(newest))
+            written = self._write(base, folded)
+            for name, deltas in newest.items():
+                partitions[name] = partitions[name][: -len(deltas)] + ([written[name]] if name in written else [])
+            self._commit(base, folded, partitions)
+
+    def _scan(self, partitions: dict[str, list[dict]]) -> DataFrame:
+        paths = [f"{self.path}/{delta['folder']}/{_PART}={name}" for name, own in partitions.items() for delta in own]
+        return self.spark.read.schema(StructType.fromJson(self._version.manifest["schema"])).parquet(*paths)
+
+    def _write(self, base: Version, rows: DataFrame) -> dict[str, dict]:
+        """Write one delta per partition. Rebalancing gives few files, yet splits a partition too large for a task."""
         folder = base.next_folder()
-        placed = avoid_small_files(rows.withColumn(_PART, self.partition), [_PART], len(emptied) or None)
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        location = f"{self.path}/{folder}"
+        rows.withColumn(_PART, self.partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
+        return {
+            name.partition("=")[2]: {"folder": folder, "bytes": filesystem.total_size(self.spark, f"{location}/{name}")}
+            for name in filesystem.list_names(self.spark, location)
+        }
 
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
-        written = {name.removeprefix(f"{_PART}="): folder for name in names}
-        changed = {*emptied, *written}
-        kept = {name: old for name, old in base.manifest.get("partitions", {}).items() if name not in changed}
+    def _commit(self, base: Version, rows: DataFrame, partitions: dict, batch: Batch | None = None) -> None:
+        applied = dict(base.manifest.get("applied", {}))
+        if batch:
+            applied[batch.source] = _with_number(applied.get(batch.source, []), batch.number)
         manifest = {
             "partitioning": self._partitioning,
             "schema": rows.schema.jsonValue(),
-            "partitions": kept | written,
-            "changed": sorted(changed),
-            "applied": base.manifest.get("applied", {}) | ({batch.source: batch.number} if batch else {}),
+            "partitions": {name: deltas for name, deltas in partitions.items() if deltas},
+            "applied": applied,
         }
         commit(self.spark, self.path, base, manifest)

@@ -1,18 +1,11 @@
-"""Replacing an output without ever exposing a half-written one.
-
-Every write goes to a new folder inside the output path, and takes effect when a small numbered
-manifest that names it appears in `_versions`. Readers follow the highest number. A run that stops
-early leaves a folder that no manifest names, and the previous version stays current. Nothing is
-deleted: running readers are undisturbed, and retention is left to the storage's own policy.
-"""
+"""The numbered manifests of a maintained table. A change takes effect when its manifest appears."""
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cityhum.sources import filesystem
 
@@ -21,7 +14,7 @@ _MANIFESTS = "_versions"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of an output. Number 0, with an empty manifest, is the state before the first write."""
+    """One state of a table. Number 0, with an empty manifest, is the state before the first write."""
 
     number: int
     manifest: dict
@@ -31,50 +24,25 @@ class Version:
         return f"v{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, path: str) -> Version:
-    """The last complete version of an output."""
-    name = filesystem.last_name(spark, f"{path}/{_MANIFESTS}/[0-9]*.json")
-    if name is None:
-        return Version(0, {})
-    manifest = json.loads(filesystem.read_text(spark, f"{path}/{_MANIFESTS}/{name}"))
-    return Version(int(name.removesuffix(".json")), manifest)
-
-
-def commit(spark: SparkSession, path: str, base: Version, manifest: dict) -> None:
-    """Make `manifest` the version after `base`. Raises FileExistsError if another writer got there first."""
-    filesystem.create_text(spark, f"{path}/{_MANIFESTS}", f"{base.number + 1:012d}.json", json.dumps(manifest))
-
-
-@contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a new folder to write to, which replaces the output at `path` if the block succeeds."""
-    base = latest_version(spark, path)
-    folder = base.next_folder()
-    filesystem.make_folder(spark, f"{path}/{_MANIFESTS}")
-    yield f"{path}/{folder}"
-    commit(spark, path, base, {"folder": folder})
-
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """Where the files of a published output are now. A plain file or folder is returned as it is.
 
-    Raises FileNotFoundError if nothing is there, or only the leftovers of a first run that stopped.
-    """
-    folder = latest_version(spark, path).manifest.get("folder")
-    if folder:
-        return f"{path}/{folder}"
-    if not filesystem.exists(spark, path) or filesystem.exists(spark, f"{path}/{_MANIFESTS}"):
-        raise FileNotFoundError(f"Nothing complete is stored at {path}")
-    return path
+def latest_version(spark: SparkSession, path: str, known: Version = Version(0, {})) -> Version:
+    """The last complete version. Numbers have no gaps, so it is found by bisection from a known one, not by listing."""
 
+    def is_absent(number: int) -> bool:
+        return not filesystem.exists(spark, f"{path}/{_MANIFESTS}/{_file_name(number)}")
 
-def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path`, and return a scan of what was written."""
-    with publishing(rows.sparkSession, path) as folder:
-        rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    step = 1
+    while not is_absent(known.number + step):
+        step *= 2
+    if step == 1:
+        return known
+    number = bisect_left(range(known.number + step), True, lo=known.number + step // 2 + 1, key=is_absent) - 1
+    return Version(number, json.loads(filesystem.read_text(spark, f"{path}/{_MANIFESTS}/{_file_name(number)}")))
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a table written by `publish_parquet`."""
-    return spark.read.parquet(current_folder(spark, path))
+def commit(spark: SparkSession, path: str, base: Version, manifest: dict) -> None:
+    """Make `manifest` the version after `base`. Raises FileExistsError if another writer got there first."""
+    filesystem.create_text(spark, f"{path}/{_MANIFESTS}", _file_name(base.number + 1), json.dumps(manifest))

@@ -2,5 +2,5 @@
 
 No measurement may be lost for arriving late, so there is no watermark after which a state store could
 forget a key. Each job therefore keeps its state in a partitioned table: a micro-batch is reduced to
-partial results and merged into the few partitions it touches, while older ones rest on storage.
+partial results, which are stored as a delta and folded into the earlier ones when they are read.
 """

@@ -1,34 +1,45 @@
 """What all live jobs share: their feeds, their checkpoint and their exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityhum.session import configure
-from cityhum.sources import filesystem
 from cityhum.sources.partitioned import Batch, PartitionedTable
 from cityhum.sources.tables import SCHEMAS
+from cityhum.sources.task_files import open_file
+
+
+def _column_names(path: str) -> list[str]:
+    with open_file(path) as file:
+        return [name.lower() for name in pq.read_schema(file).names]
+
+
+def _read_footers(paths: pa.Array) -> pa.Array:
+    return pa.array(map(_column_names, paths.to_pylist()), pa.list_(pa.string()))
 
 
 def read_feed(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table.
 
-    Columns that the files already there lack are left out, not read as null, so that a job can refuse them.
+    A column that any file already there lacks is left out, not read as null, so that a job can refuse the feed.
     """
     feed = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
-    sample = filesystem.last_name(spark, f"{inbox}/[^_.]*")
-    if sample is None:
-        return feed
-    present = {name.lower() for name in spark.read.parquet(f"{inbox}/{sample}").columns}
-    return feed.select([name for name in feed.columns if name in present])
+    lacking = F.array_except(F.lit(feed.columns), F.arrow_udf(_read_footers, "array<string>")("path"))
+    files = spark.read.load(inbox, "binaryFile", recursiveFileLookup=True)
+    return feed.drop(*(name for (name,) in files.select(F.explode(lacking)).distinct().collect()))
 
 
 class LiveJob(ABC):
     """A stream that maintains tables inside one folder, which also holds its checkpoint.
 
     After a stop Spark repeats the unfinished micro-batch under the same number. Each table records the
-    last number it took in, so whichever tables had already been updated skip it.
+    numbers it took in, so whichever tables had already been updated skip it.
     """
 
     # The input tables whose schemas the job's feeds have, in the order that `start` takes them.
@@ -38,9 +49,9 @@ class LiveJob(ABC):
         self.spark = configure(spark)
         self.folder = folder
 
-    def table(self, name: str, partitioning: str) -> PartitionedTable:
+    def table(self, name: str, partitioning: str, combine: Callable[[DataFrame], DataFrame]) -> PartitionedTable:
         """One of the job's tables."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", partitioning)
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", partitioning, combine)
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `1 minute`, or by default until all files now present are processed.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityhum.operators.intervals import merge_intervals
+from cityhum.operators.joins import attach
 from cityhum.operators.noise import (
     LEVELS,
     READING_KEY,
@@ -15,10 +16,11 @@ from cityhum.operators.noise import (
     usable_readings,
 )
 from cityhum.operators.passing_traffic import as_steps, sum_steps, traffic_during
+from cityhum.operators.rows import keep_last
 from cityhum.operators.shapes import current
 from cityhum.operators.traffic import clean_traffic
-from cityhum.session import checkpoint_measured, in_parallel, materialize
-from cityhum.sources.partitioned import Batch, by_day
+from cityhum.session import checkpoint, checkpoint_all, checkpoint_measured, in_parallel, materialize
+from cityhum.sources.partitioned import Batch, PartitionedTable, by_day
 from cityhum.streaming.job import LiveJob
 
 ALERT_DB = 70.0
@@ -32,6 +34,15 @@ def _with_first_day(readings: DataFrame) -> tuple[DataFrame, str | None]:
     return checkpoint_measured(readings, F.expr("string(to_date(min(begin_at)))"))
 
 
+def _within_reach(table: PartitionedTable, changes: DataFrame) -> DataFrame:
+    """Of a table partitioned by end day, the rows that touch the span of their building's `changes`."""
+    spans = changes.groupBy("pk").agg(F.min("begin_at").alias("begin_at"), F.max("end_at").alias("end_at"))
+    spans, first_day = _with_first_day(spans)
+    stored = table.read([day for day in table.partitions() if first_day and day >= first_day], spans.select("pk"))
+    reached = attach(stored, spans.toDF("pk", "since", "until"), "pk", "inner")
+    return reached.where("end_at >= since AND begin_at <= until").select(stored.columns)
+
+
 class LiveNoiseLayer(LiveJob):
     """Keeps the last reading per building and interval. The highest `row_no` wins, whenever it arrives."""
 
@@ -40,13 +51,13 @@ class LiveNoiseLayer(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, buildings: DataFrame):
         super().__init__(spark, folder)
         self.buildings = buildings
-        self.readings = self.table("readings", by_day("begin_at"))
+        self.readings = self.table("readings", by_day("begin_at"), current_readings)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         return clean_noise(*feeds)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.readings.merge(current_readings(rows), current_readings, batch)
+        self.readings.merge(rows, batch)
 
     def result(self) -> DataFrame:
         layer = attach_buildings(self.readings.read(), current(self.buildings, "pk"))
@@ -57,26 +68,32 @@ class LiveNoiseAlerts(LiveJob):
     """Keeps one alert per unbroken period in which a building was reported at `ALERT_DB` or more.
 
     A late row can extend an alert or unite two. Alerts are stored by the day they end, because a new
-    row can only reach those that end after it begins; earlier days are left alone.
+    row can only reach those that end after it begins. A batch stores the alerts that it makes, and
+    withdraws those they replace by repeating them with a negative number of rows.
     """
 
     feeds = ("noise_readings",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = self.table("alerts", by_day("end_at"))
+        self.alerts = self.table("alerts", by_day("end_at"), self._combine)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         loud = _alarming(clean_noise(*feeds, measures=["laeq"]))
         return loud.selectExpr(*READING_KEY, "1L AS n_rows", "laeq AS peak_laeq")
 
+    @staticmethod
+    def _combine(entries: DataFrame) -> DataFrame:
+        figures = F.sum("n_rows").alias("n_rows"), F.max("peak_laeq").alias("peak_laeq")
+        return entries.groupBy(READING_KEY).agg(*figures).where("n_rows != 0")
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.alerts.has_applied(batch):
             return
-        rows, first_day = _with_first_day(rows)
-        days = [day for day in self.alerts.partitions() if first_day and day >= first_day]
-        periods = rows.unionByName(self.alerts.read(days)) if days else rows
-        self.alerts.replace(merge_intervals(periods, "pk", {"n_rows": F.sum, "peak_laeq": F.max}), days, batch)
+        rows = checkpoint(rows)
+        reached = checkpoint(_within_reach(self.alerts, rows)) if self.alerts.partitions() else rows.limit(0)
+        united = merge_intervals(rows.unionByName(reached), "pk", {"n_rows": F.sum, "peak_laeq": F.max})
+        self.alerts.merge(united.unionByName(reached.withColumn("n_rows", -F.col("n_rows"))), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -85,8 +102,8 @@ class LiveNoiseAlerts(LiveJob):
 class LiveNoiseTrafficMatch(LiveJob):
     """Keeps, for every current reading of `ALERT_DB` or more, the traffic that passed its building meanwhile.
 
-    Both feeds are folded into tables of their own. The matches of every day that either change can
-    affect are then rebuilt, which also withdraws those of readings that a quieter revision replaced.
+    Both feeds are folded into tables of their own. Only the readings of the buildings and times that a batch
+    reaches are then matched again. A match whose reading a quieter revision replaced is stored without a level.
     `near` pairs each building's `pk` with the `road_id`s that pass it.
     """
 
@@ -95,32 +112,38 @@ class LiveNoiseTrafficMatch(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, near: DataFrame):
         super().__init__(spark, folder)
         self.near = materialize(near.select("pk", "road_id"))
-        self.readings = self.table("readings", by_day("end_at"))
-        self.traffic = self.table("traffic", by_day("step_at"))
-        self.matches = self.table("matches", by_day("end_at"))
+        self.readings = self.table("readings", by_day("end_at"), current_readings)
+        self.traffic = self.table("traffic", by_day("step_at"), sum_steps)
+        self.matches = self.table("matches", by_day("end_at"), partial(keep_last, keys=READING_KEY, order="batch_no"))
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         noise, traffic = feeds
         return clean_noise(noise, ["laeq"]).unionByName(as_steps(clean_traffic(traffic)), allowMissingColumns=True)
 
-    def _match(self, days: list[str]) -> DataFrame:
-        """The matches of the readings that end on the given days."""
-        loud, first_day = _with_first_day(_alarming(self.readings.read(days)))
-        traffic_days = [day for day in self.traffic.partitions() if first_day and first_day <= day <= days[-1]]
-        return traffic_during(loud, self.traffic.read(traffic_days), self.near)
+    def _match(self, readings: DataFrame) -> DataFrame:
+        """The loud ones of these readings with the stored traffic of their roads and days."""
+        days = F.expr("array(string(to_date(min(begin_at))), string(to_date(max(end_at))))")
+        loud, (first, last) = checkpoint_measured(_alarming(readings), days)
+        roads = self.near.join(loud.select("pk").distinct(), "pk").select("road_id")
+        steps = self.traffic.read([day for day in self.traffic.partitions() if first and first <= day <= last], roads)
+        return traffic_during(loud, steps, self.near)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        readings = current_readings(rows.select("row_no", *READING_KEY, "laeq"))
-        steps = sum_steps(rows.where("step_at IS NOT NULL"))
-        in_parallel(
-            self.spark,
-            partial(self.readings.merge, readings, current_readings, batch),
-            partial(self.traffic.merge, steps, sum_steps, batch),
+        if self.matches.has_applied(batch):
+            return
+        readings, steps = checkpoint_all(
+            current_readings(rows.select("row_no", *READING_KEY, "laeq")), sum_steps(rows.where("step_at IS NOT NULL"))
         )
-        if not self.matches.has_applied(batch):
-            revised, counted = self.readings.last_changed(), self.traffic.last_changed()
-            days = [day for day in self.readings.partitions() if day in revised or (counted and day >= counted[0])]
-            self.matches.replace(self._match(days), days, batch)
+        in_parallel(self.spark, lambda: self.readings.merge(readings, batch), lambda: self.traffic.merge(steps, batch))
+
+        times = (bound("step_at").cast("timestamp") for bound in (F.min, F.max))
+        passed = attach(self.near, steps.groupBy("road_id").agg(*times), "road_id", "inner").drop("road_id")
+        changes = self._match(_within_reach(self.readings, readings.select(READING_KEY).union(passed)))
+        if self.matches.partitions():
+            quiet = readings.where(~F.equal_null(F.col("laeq") >= ALERT_DB, F.lit(True))).select(READING_KEY)
+            (days,) = quiet.agg(F.collect_set(self.matches.partition)).first()
+            changes = changes.unionByName(self.matches.read(days, quiet).select(READING_KEY), allowMissingColumns=True)
+        self.matches.merge(changes.withColumn("batch_no", F.lit(batch.number)), batch)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().where("laeq IS NOT NULL").drop("batch_no")

@@ -1,16 +1,20 @@
 """Live jobs on arriving road measurements."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityhum.jobs.maintenance import merge_traffic
+from cityhum.jobs.maintenance import merge_traffic, sums_table
 from cityhum.operators.layers import attach_roads
+from cityhum.operators.rows import keep_last
 from cityhum.operators.shapes import current, to_wgs84
 from cityhum.operators.timeline import list_frames
-from cityhum.operators.traffic import INTERVAL, TOTAL_KEY, clean_traffic, finish_totals, regular, sum_flows
+from cityhum.operators.traffic import INTERVAL, TOTAL_KEY, clean_traffic, dated, finish_totals, regular, sum_flows
+from cityhum.session import checkpoint_measured
 from cityhum.sources.catalog import write_catalog
+from cityhum.sources.outputs import publish_parquet
 from cityhum.sources.partitioned import Batch, by_day, by_hash
-from cityhum.sources.versions import publish_parquet
 from cityhum.streaming.job import LiveJob
 
 
@@ -32,7 +36,7 @@ class LiveTrafficLayer(TrafficJob):
     def __init__(self, spark: SparkSession, folder: str, roads: DataFrame):
         super().__init__(spark, folder)
         self.roads = roads
-        self.totals = self.table("totals", by_day("begin_at"))
+        self.totals = sums_table(spark, f"{folder}/totals")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         merge_traffic(self.totals, rows, batch)
@@ -45,26 +49,28 @@ class LiveTrafficLayer(TrafficJob):
 class LiveTimeline(TrafficJob):
     """Keeps each interval's size and legend range, and republishes the catalogue `intervals` after every batch.
 
-    A late row can pull an extreme total back, so ranges are recomputed from the totals of the changed days.
+    A late row can pull an extreme total back, so the range of each interval in a batch is worked out again.
+    Of an interval's entries the one with the most rows is the latest.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self.table("totals", by_day("begin_at"))
-        self.timeline = self.table("timeline", by_day("begin_at"))
+        self.totals = sums_table(spark, f"{folder}/totals")
+        self.timeline = self.table("timeline", by_day("begin_at"), partial(keep_last, keys=INTERVAL, order="n_rows"))
         self.catalog_path = f"{folder}/intervals"
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         merge_traffic(self.totals, rows, batch)
         if not self.timeline.has_applied(batch):
-            days = self.totals.last_changed()
+            arrived = dated(rows).select(INTERVAL).distinct()
+            arrived, days = checkpoint_measured(arrived, F.collect_set(self.totals.partition))
             figures = (
                 F.sum("n_rows").alias("n_rows"),
                 F.count("*").alias("n_totals"),
                 F.min("flow").alias("min_vehicles"),
                 F.max("flow").alias("max_vehicles"),
             )
-            self.timeline.replace(self.totals.read(days).groupBy(INTERVAL).agg(*figures), days, batch)
+            self.timeline.merge(self.totals.read(days, arrived).groupBy(INTERVAL).agg(*figures), batch)
         write_catalog(list_frames(self.timeline.read()), self.catalog_path)
 
     def result(self) -> DataFrame:
@@ -76,7 +82,7 @@ class LiveSlidingFlow(TrafficJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.windows = self.table("windows", by_day("window_start"))
+        self.windows = self.table("windows", by_day("window_start"), self._combine)
 
     @staticmethod
     def _combine(parts: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ class LiveSlidingFlow(TrafficJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         window = F.window("begin_at", "15 minutes", "5 minutes")
         windowed = regular(rows).select("*", window.start.alias("window_start"), F.lit(1).alias("n_rows"))
-        self.windows.merge(self._combine(windowed), self._combine, batch)
+        self.windows.merge(windowed, batch)
 
     def result(self) -> DataFrame:
         return finish_totals(self.windows.read()).select("road_id", "window_start", "n_rows", "vehicles", "speed")
@@ -99,7 +105,7 @@ class LiveRoadState(TrafficJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.newest = self.table("newest", by_hash(spark, "road_id"))
+        self.newest = self.table("newest", by_hash(spark, "road_id"), self._combine)
 
     @staticmethod
     def _combine(parts: DataFrame) -> DataFrame:
@@ -107,10 +113,10 @@ class LiveRoadState(TrafficJob):
         newest_first = Window.partitionBy("road_id").orderBy(F.desc("begin_at"))
         return sums.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
 
-    def _states(self) -> DataFrame:
+    def _states(self, roads: DataFrame | None = None) -> DataFrame:
         latest = ("begin_at", "vehicles", "speed", "speed_relative")
         return (
-            finish_totals(self.newest.read())
+            finish_totals(self.newest.read(matching=roads))
             .groupBy("road_id")
             .agg(
                 *(F.expr(f"max({name}) FILTER (WHERE age = 1) AS {name}") for name in latest),
@@ -122,8 +128,8 @@ class LiveRoadState(TrafficJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrived = regular(rows).withColumn("batch_no", F.lit(batch.number))
-        self.newest.merge(self._combine(arrived), self._combine, batch)
-        changed = self._states().where(F.col("batch_no") == batch.number).drop("batch_no")
+        self.newest.merge(arrived, batch)
+        changed = self._states(arrived.select("road_id")).where(F.col("batch_no") == batch.number).drop("batch_no")
         publish_parquet(changed, f"{self.folder}/changes/{batch.number}")
 
     def result(self) -> DataFrame:

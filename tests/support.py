@@ -9,15 +9,17 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from cityhum.operators.shapes import building_footprints, road_lines
 from cityhum.operators.traffic import clean_traffic
 from cityhum.plans.definitions import complete_sql
 from cityhum.sources.tables import SCHEMAS, table_path
-from cityhum.sources.versions import current_folder
 
 TOLERANCE = {"rtol": 1e-10, "atol": 1e-8}
+# A difference of two converted positions is only as exact, in metres, as each of them is in degrees.
+COLUMN_TOLERANCES = {"shift_m": {"rtol": 0, "atol": 1e-3}}
 
 
 def at(clock: str, day: int = 12) -> datetime:
@@ -55,9 +57,21 @@ def footprints_of(spark: SparkSession, geometry: list[bytes]) -> DataFrame:
     return building_footprints(spark.createDataFrame(rows, SCHEMAS["building_updates"]))
 
 
-def published_files(spark: SparkSession, path: Path) -> list[Path]:
-    """The data files of an output's current version."""
-    return sorted(file for file in Path(current_folder(spark, str(path))).iterdir() if file.name[0] not in "_.")
+def published_files(path: Path | str) -> list[Path]:
+    """All data files at any depth of an output, as another tool would find them."""
+    return sorted(file for file in Path(path).rglob("[!_.]*") if file.is_file())
+
+
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been computed."""
+    n_rows = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_rows.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), n_rows
 
 
 def strict_json(text: str):
@@ -69,9 +83,9 @@ def strict_json(text: str):
     return json.loads(text, parse_constant=refuse)
 
 
-def published_features(spark: SparkSession, path: Path) -> list[dict]:
+def published_features(path: Path | str) -> list[dict]:
     """All features of a GeoJSON layer, each of whose files has to be a strict feature collection."""
-    collections = [strict_json(file.read_text(encoding="utf-8")) for file in published_files(spark, path)]
+    collections = [strict_json(file.read_text(encoding="utf-8")) for file in published_files(path)]
     assert {collection["type"] for collection in collections} == {"FeatureCollection"}
     return [feature for collection in collections for feature in collection["features"]]
 
@@ -105,7 +119,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
-            equal = np.isclose(ours.to_numpy(), theirs.to_numpy(), equal_nan=True, **TOLERANCE)
+            tolerance = COLUMN_TOLERANCES.get(name, TOLERANCE)
+            equal = np.isclose(ours.to_numpy(), theirs.to_numpy(), equal_nan=True, **tolerance)
             equal &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
             equal = np.array([True] if ours.equals(theirs) else [a == b for a, b in zip(ours, theirs)])

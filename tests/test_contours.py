@@ -62,7 +62,7 @@ def test_the_surface_passes_through_its_sites_and_ends_at_the_radius(spark):
 
 def test_published_contours_put_measured_buildings_in_their_band(spark, sample_dir, tmp_path):
     rows = noise_contours(spark, sample_dir, str(tmp_path)).collect()
-    features = published_features(spark, tmp_path / "contours.geojson")
+    features = published_features(tmp_path / "contours.geojson")
     assert sorted(json.dumps(feature["geometry"]) for feature in features) == sorted(
         json.dumps(json.loads(row.geojson)) for row in rows
     )

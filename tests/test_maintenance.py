@@ -1,5 +1,7 @@
 """Stored layers survive stops, replays and deliveries out of order."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +12,11 @@ from cityhum.plans.city import City
 from cityhum.plans.maintenance import queries
 from cityhum.sources import partitioned
 from cityhum.sources.partitioned import Batch
-from cityhum.sources.versions import read_published
-from tests.support import assert_same_rows, at, rows_of, traffic_rows
+from tests.support import assert_same_rows, at, counting_reads, rows_of, traffic_rows
 
 
 def test_a_late_batch_corrects_a_total_that_had_no_positive_flow(spark, tmp_path):
-    table = maintenance.daily_table(spark, str(tmp_path))
+    table = maintenance.sums_table(spark, str(tmp_path))
     for name, flow, speed in (("early", -2.0, 10.0), ("late", 6.0, 4.0), ("late", 6.0, 4.0)):
         rows = traffic_rows(spark, [(None, at("08:00"), at("08:05"), "bus", flow, flow, speed, 1.0)])
         maintenance.merge_traffic(table, rows, Batch(name), uploaded=name == "late")
@@ -24,7 +25,7 @@ def test_a_late_batch_corrects_a_total_that_had_no_positive_flow(spark, tmp_path
 
 def test_a_backfill_resumes_after_a_crash_and_rebuilds_single_days(spark, awkward_dir, tmp_path, monkeypatch):
     city, table = City(spark, awkward_dir), maintenance.daily_table(spark, str(tmp_path))
-    commit = partitioned.commit
+    commit, days = partitioned.commit, maintenance.unfinished_days(table, city.traffic())
 
     def crash_before_second_commit(spark, path, base, manifest):
         if base.number == 1:
@@ -33,10 +34,11 @@ def test_a_backfill_resumes_after_a_crash_and_rebuilds_single_days(spark, awkwar
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(partitioned, "commit", crash_before_second_commit)
-        maintenance.backfill_days(table, city.traffic(), days_per_commit=2)
+        maintenance.rebuild_days(table, city.traffic(), days[:2])
+        maintenance.backfill_days(table, city.traffic())
     finished = table.version().manifest["partitions"]
     assert len(finished) == 2
-    assert len(list(tmp_path.glob("v*/part=*"))) == 4
+    assert len(list(tmp_path.glob("v*/part=*"))) == len(days) > 2
 
     maintenance.backfill_days(table, city.traffic())
     complete = table.version().manifest["partitions"]
@@ -44,13 +46,21 @@ def test_a_backfill_resumes_after_a_crash_and_rebuilds_single_days(spark, awkwar
     assert_same_rows(table.read().toArrow(), city.totals().toArrow())
 
     maintenance.rebuild_days(table, city.traffic().withColumn("flow", F.lit(0.0)), ["2026-05-13"])
-    assert {day for day, _ in table.version().manifest["partitions"].items() - complete.items()} == {"2026-05-13"}
+    rebuilt = table.version().manifest["partitions"]
+    assert [day for day in rebuilt if rebuilt[day] != complete[day]] == ["2026-05-13"]
     assert rows_of(table.read(["2026-05-13"]).select("vehicles").distinct()) == [(0,)]
 
 
+def test_a_backfill_of_a_month_reads_its_input_once(spark, tmp_path):
+    month = [("a", at("08:00") + timedelta(day), at("08:05") + timedelta(day), "bus", *[1.0] * 4) for day in range(30)]
+    (rows, n_read), table = counting_reads(traffic_rows(spark, month)), maintenance.daily_table(spark, str(tmp_path))
+    maintenance.backfill_days(table, rows)
+    assert n_read.value == len(table.partitions()) == table.read().count() == 30
+
+
 def test_noise_deliveries_change_nothing_when_older_files_come_again(spark, awkward_dir, tmp_path):
     queries.noise_layer_upsert(spark, awkward_dir, str(tmp_path))
-    table = maintenance.daily_table(spark, str(tmp_path / "readings"))
+    table = maintenance.reading_table(spark, str(tmp_path / "readings"))
     before = table.read().toArrow()
     older = City(spark, awkward_dir).table("noise_files").where("file_id < 750000")
     assert maintenance.upsert_readings(table, delivered_readings(parse_records(older)), Batch("sent again"))
@@ -64,7 +74,7 @@ def test_building_updates_are_quarantined_with_a_reason_and_apply_once(spark, aw
     updates = City(spark, awkward_dir).building_updates()
     maintenance.upsert_buildings(table, updates, Batch("sent again"), quarantine)
     assert rows_of(table.read()) == before
-    refused = read_published(spark, f"{quarantine}/sent again-0")
+    refused = spark.read.parquet(f"{quarantine}/sent again-0")
     assert refused.drop("problem").subtract(updates).isEmpty()
     assert {problem for (problem,) in rows_of(refused, "problem")} >= {
         "empty_geometry",

@@ -101,7 +101,16 @@ def test_noise_model_ignores_the_readings_of_held_out_buildings(spark, awkward_d
     city = City(spark, awkward_dir)
     usable, near = city.usable_readings(), city.passing_roads()
     louder = usable.withColumn("laeq", F.expr("if(pk % 5 = 0, laeq + 20, laeq)"))
-    assert_same_rows(*(predict_noise(rows, city.traffic(), near).drop("laeq").toArrow() for rows in (usable, louder)))
+    others = city.traffic(), near, city.current_buildings()
+    assert_same_rows(*(predict_noise(rows, *others).drop("laeq").toArrow() for rows in (usable, louder)))
+
+
+def test_noise_model_learns_from_the_height_of_buildings(spark, sample_dir):
+    city = City(spark, sample_dir)
+    buildings = city.current_buildings().withColumn("height", F.expr("1D + pmod(hash(pk), 50)"))
+    usable = city.usable_readings().join(buildings.select("pk", "height"), "pk")
+    usable = usable.withColumn("laeq", 80 - 10 * F.log1p("height")).drop("height")
+    assert error_ratio(predict_noise(usable, city.traffic(), city.passing_roads(), buildings), "laeq") <= 0.2
 
 
 def test_imputed_heights_cover_every_footprint_not_trained_on(spark, data_dir):

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from cityhum.jobs.traffic import store_traffic_layer
 from cityhum.operators.joins import attach
 from cityhum.operators.layers import attach_roads, traffic_features
+from cityhum.operators.noise import attach_buildings, attach_in_order
 from cityhum.operators.rows import keep_last
 from cityhum.operators.shapes import to_wgs84
 from cityhum.operators.slices import in_window
-from cityhum.operators.vehicle_classes import totals_with_classes
+from cityhum.operators.stored_layers import audit_coverage
+from cityhum.operators.vehicle_classes import classed_totals, sum_classes
 from cityhum.plans.city import City
 from cityhum.sources import tables
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, counting_reads, physical_plan
 
 
 def final_plan(table: DataFrame) -> str:
@@ -23,15 +25,32 @@ def final_plan(table: DataFrame) -> str:
     return physical_plan(table).split("== Initial Plan ==")[0]
 
 
-def test_totals_with_all_class_columns_take_one_shuffle(spark, sample_dir):
-    plan = physical_plan(totals_with_classes(City(spark, sample_dir).traffic()))
-    assert plan.count("Exchange") == 1
-    assert "partial_sum" in plan and "Python" not in plan
+def test_classes_are_summed_before_any_shuffle(spark, sample_dir):
+    plan = physical_plan(sum_classes(City(spark, sample_dir).traffic()))
+    assert plan.count("FileScan") == 1 and "Python" not in plan
+    assert "partial_sum" in plan.rpartition("Exchange")[2]
+
+
+def test_the_traffic_layer_and_the_layer_audit_read_their_input_once(spark, awkward_dir, tmp_path):
+    city = City(spark, awkward_dir)
+    (rows, n_rows), (files, n_files) = counting_reads(city.traffic()), counting_reads(city.table("layer_files"))
+    store_traffic_layer(rows, city.roads(), str(tmp_path))
+    audit_coverage(files).collect()
+    assert (n_rows.value, n_files.value) == (city.traffic().count(), city.table("layer_files").count())
+
+
+def test_readings_are_sorted_before_they_gain_their_buildings(spark, awkward_dir):
+    city = City(spark, awkward_dir)
+    inputs = city.readings(), city.current_buildings()
+    layer, expected = attach_in_order(*inputs), attach_buildings(*inputs).orderBy("pk", "begin_at", "end_at")
+    assert layer.collect() == expected.select(layer.columns).collect()
+    assert "Join" not in final_plan(layer).partition("Union")[0]
 
 
 def test_geometry_is_decoded_once_per_road_and_not_per_total(spark, sample_dir):
     city = City(spark, sample_dir)
-    plan = physical_plan(traffic_features(attach_roads(totals_with_classes(city.traffic()), to_wgs84(city.roads()))))
+    totals, classes = classed_totals(sum_classes(city.traffic()))
+    plan = physical_plan(traffic_features(attach_roads(totals, to_wgs84(city.roads())), classes))
     _, python_and_below = plan.split("ArrowEvalPython")
     assert "vclass" not in python_and_below
 
@@ -46,7 +65,7 @@ def test_readings_scan_only_their_columns_and_parse_each_time_once(spark, awkwar
 
 def test_a_slice_of_the_stored_layer_opens_only_its_days(spark, awkward_dir, tmp_path):
     city = City(spark, awkward_dir)
-    layer = store_traffic_layer(city.traffic(), city.roads(), str(tmp_path))
+    layer = store_traffic_layer(city.traffic(), city.roads(), str(tmp_path)).totals.drop("classes")
     window = "2026-05-13", "2026-05-13 00:10"
     filters = re.search(r"PartitionFilters: \[(.*?)\]", physical_plan(in_window(layer, *window)))[1]
     assert re.search(r"end_day#\d+ >= 2026-05-13.*begin_day#\d+ <= 2026-05-13", filters)

@@ -8,16 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from cityhum.cli import main
-from cityhum.jobs.base_layers import load_footprints
+from cityhum.jobs.base_layers import convert_buildings, load_footprints
 from cityhum.jobs.noise import prepare_noise, prepare_noise_deliveries
 from cityhum.jobs.profiles import profile_tables
-from cityhum.operators.vehicle_classes import class_column, layer_classes
+from cityhum.jobs.recovery import recover_times
 from cityhum.plans.city import City
 from cityhum.plans.layers import queries
+from cityhum.sources.csv import write_csv
 from cityhum.sources.geoparquet import write_geoparquet
-from cityhum.sources.versions import read_published
+from cityhum.sources.tables import SCHEMAS
+from cityhum.sources.traffic_layer import read_traffic_layer
 from tests import wkb
-from tests.support import ask, published_features, published_files, rows_of, strict_json
+from tests.support import ask, at, published_features, published_files, rows_of, strict_json
 
 NOISE_CSV = """house,from,to,Lden,note
 9,2026-05-12T06:00:00Z,2026-05-12T06:05:00Z,55,"two
@@ -53,7 +55,7 @@ def test_noise_preparation_keeps_the_last_reading_with_its_building(spark, input
     report = run.report.selectExpr("n_buildings", "string(min_begin)", "string(max_end)")
     assert rows_of(report) == [(3, "2026-05-12 06:00:00", "2026-05-12 06:05:00")]
 
-    stored = pa.concat_tables(map(pq.read_table, published_files(spark, output / "noise.parquet")))
+    stored = pa.concat_tables(map(pq.read_table, published_files(output / "noise.parquet")))
     assert stored.column_names == ["house", "from", "to", "Lden", "HEIGHT", "POP", "geometry"]
     assert stored.drop_columns(["from", "to", "geometry"]).to_pydict() == {
         "house": ["10", "77", "9"],
@@ -62,7 +64,7 @@ def test_noise_preparation_keeps_the_last_reading_with_its_building(spark, input
         "POP": [3, None, 2],
     }
     features = {
-        feature["properties"]["house"]: feature for feature in published_features(spark, output / "noise.geojson")
+        feature["properties"]["house"]: feature for feature in published_features(output / "noise.geojson")
     }
     assert features["77"]["geometry"] is None
     assert features["9"]["geometry"]["coordinates"] == pytest.approx([10.2677437, 43.6666527], abs=1e-7)
@@ -85,12 +87,63 @@ def test_noise_preparation_refuses_unusable_input(spark, inputs):
     assert not (inputs / "out").exists()
 
 
+def test_readings_give_the_same_layer_from_csv_as_from_parquet(spark, awkward_dir, tmp_path):
+    city = City(spark, awkward_dir)
+    write_csv(city.table("noise_readings"), str(tmp_path / "readings.csv"))
+    (tmp_path / "unnumbered.csv").write_text("row_no,pk,begin_text,end_text,laeq\nten,1,2026-05-12,2026-05-13,50\n")
+
+    def publish(path: str) -> pa.Table:
+        names = {"key": "pk", "begin": "begin_text", "end": "end_text", "epsg": City.EPSG}
+        prepare_noise(spark, path, city.path("buildings"), str(tmp_path / "out"), ["laeq"], **names)
+        return pq.read_table(tmp_path / "out" / "noise.parquet")
+
+    assert publish(city.path("noise_readings")) == publish(str(tmp_path / "readings.csv"))
+    assert len(published_features(tmp_path / "out" / "noise.geojson")) == city.readings().count()
+    with pytest.raises(Exception, match="not a whole number: ten"):
+        publish(str(tmp_path / "unnumbered.csv"))
+
+
+def test_other_time_layouts_are_recovered_or_read_directly(spark, inputs):
+    texts = [" 05/12/2026 06:00 ", "13/05/2026 06:00", "20260512T060030", "31/02/2026 06:00", "20260512T060060"]
+    texts += ["5/12/2026 06:00", "05/12/2026 24:00", "05/12/0000 06:00", "06:00", None, "2026-05-12"]
+    rows = [(number, str(number), text, "2026-05-14T00:00:00.5+02:00", 50.0) for number, text in enumerate(texts)]
+    raw = spark.createDataFrame(rows, "row_no long, house string, from string, to string, Lden double")
+    report = recover_times(raw, queries.COMMON_TIME_LAYOUTS, str(inputs), "noise", "from", "to")
+    recovered = [(0, at("06:00"), 1, True), (1, at("06:00", 13), 2, True), (2, at("06:00:30"), 3, True)]
+    unread = [(number, None, None, False) for number in range(3, 10)]
+    assert rows_of(report, "row_no", "begin_at", "begin_layout", "recovered") == recovered + unread
+    assert rows_of(spark.read.parquet(f"{inputs}/quarantine/noise.parquet")) == rows[3:10]
+
+    def layer(path: str, **options) -> list[tuple]:
+        run = prepare_noise(spark, path, f"{inputs}/geo.parquet", f"{inputs}/out", ["Lden"], **NAMES, **options)
+        return rows_of(run.layer, "row_no", "begin_at", "end_at")
+
+    raw.write.parquet(f"{inputs}/raw.parquet")
+    directly = layer(f"{inputs}/raw.parquet", time_layouts=queries.COMMON_TIME_LAYOUTS)
+    assert len(directly) == 4 and directly[:3] == layer(f"{inputs}/recovered/noise.parquet")
+
+
+def test_buildings_in_utm_reach_the_noise_layer_directly_or_converted(spark, inputs):
+    # The grid origin of a southern zone, and the published position of 45 degrees north on a central meridian.
+    places = [(9, 10_000_000, 32760), (10, 4_982_950.4, 32601), (77, 0, 32661)]
+    rows = [(pk, pk, 6.0, 2.0, wkb.point(500_000, northing), epsg) for pk, northing, epsg in places]
+    buildings = spark.createDataFrame(rows, SCHEMAS["building_updates"])
+    buildings.write.parquet(f"{inputs}/utm.parquet")
+    convert_buildings(buildings, f"{inputs}/converted")
+    assert rows_of(spark.read.parquet(f"{inputs}/converted/rejected_buildings"), "pk") == [(77,)]
+    (inputs / "keyed.csv").write_text(NOISE_CSV.replace("house,from,to", "PK,begin,end"))
+    for path in ("utm.parquet", "converted/buildings.parquet"):
+        run = prepare_noise(spark, f"{inputs}/keyed.csv", f"{inputs}/{path}", f"{inputs}/out", ["Lden"])
+        positions = rows_of(run.layer.selectExpr("pk", "round(lon, 6)", "round(lat, 6)"))
+        assert positions == [("10", -177, 45), ("77", None, None), ("9", 177, 0)]
+
+
 def test_refused_deliveries_are_listed_even_if_none_is_left(spark, awkward_dir, tmp_path):
     city = City(spark, awkward_dir)
     unusable = city.table("noise_files").where("file_text IS NULL OR file_path LIKE '%.bak'")
     with pytest.raises(ValueError, match="No noise row"):
         prepare_noise_deliveries(unusable, city.buildings(), str(tmp_path))
-    assert rows_of(read_published(spark, str(tmp_path / "rejected_files")), "status") == [
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected_files")), "status") == [
         ("absent",), ("unsupported_format",)
     ]
 
@@ -99,7 +152,7 @@ def test_traffic_preparation_reports_what_its_files_hold_and_can_be_repeated(spa
     first, report = (queries.traffic_preparation(spark, awkward_dir, str(tmp_path)).first() for _ in range(2))
     assert first == report
     roads, buildings, traffic = (
-        published_features(spark, tmp_path / f"{name}.geojson") for name in ("roads", "buildings", "traffic")
+        published_features(tmp_path / f"{name}.geojson") for name in ("roads", "buildings", "traffic")
     )
     assert (len(roads), len(buildings), len(traffic)) == (
         report.road_features, report.building_features, report.traffic_features
@@ -107,15 +160,15 @@ def test_traffic_preparation_reports_what_its_files_hold_and_can_be_repeated(spa
     assert sum(feature["geometry"] is not None for feature in traffic) == report.located_features
     assert {tuple(feature["properties"]) for feature in roads + buildings} == {("id",), ("PK", "HEIGHT", "POP")}
     assert all("coach_s" in feature["properties"] for feature in traffic)
-    (catalog,) = published_files(spark, tmp_path / "intervals")
+    (catalog,) = published_files(tmp_path / "intervals")
     assert len(json.loads(catalog.read_text())["intervals"]) == report.catalog_entries
-    rejected = rows_of(read_published(spark, str(tmp_path / "rejected_roads")), "problem")
+    rejected = rows_of(spark.read.parquet(str(tmp_path / "rejected_roads")), "problem")
     assert Counter(rejected) == {("absent_geometry",): 1, ("unreadable_geometry",): 9}
 
 
 def test_exported_traffic_features_hold_every_variable(spark, awkward_dir, tmp_path):
     rows = queries.traffic_geojson_export(spark, awkward_dir, str(tmp_path)).collect()
-    written = published_features(spark, tmp_path / "traffic.geojson")
+    written = published_features(tmp_path / "traffic.geojson")
     assert sorted(map(json.dumps, written)) == sorted(json.dumps(strict_json(row.feature)) for row in rows)
 
     def brief(road_id, begin, end, kind, n_vertices, numbers):
@@ -143,10 +196,11 @@ def test_exported_traffic_features_hold_every_variable(spark, awkward_dir, tmp_p
 
 def test_the_stored_traffic_layer_has_every_class_and_full_geometry(spark, awkward_dir, tmp_path):
     queries.traffic_layer(spark, awkward_dir, str(tmp_path))
-    layer = read_published(spark, str(tmp_path / "traffic.parquet"))
+    layer, listed = read_traffic_layer(spark, str(tmp_path / "traffic.parquet"))
     classes = {name for (name,) in ask(awkward_dir, "SELECT vclass FROM all_traffic_rows WHERE vclass IS NOT NULL")}
-    assert layer_classes(layer) == sorted(classes)
-    assert {class_column("speed", name) for name in classes} <= set(layer.columns)
+    assert {row.vclass for row in listed.collect()} == classes
+    stored = pq.read_table(tmp_path / "traffic.parquet")["classes"].to_pylist()
+    assert {name for own in stored for name, _ in own} == {row.vclass for row in listed.collect() if row.dated}
     row = layer.where("road_id = 'loop'").first()
     assert row.geom[:25] == wkb.line([(row.lon, row.lat)] * 4)[:25]
 
@@ -189,7 +243,7 @@ def test_the_command_line_runs_jobs_and_queries(spark, inputs, awkward_dir, caps
 
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("n_buildings | 3", "located_features  | 1", "Wrote 2 rows", "id,geometry"))
-    (feature,) = published_features(spark, inputs / "out" / "traffic.geojson")
+    (feature,) = published_features(inputs / "out" / "traffic.geojson")
     assert feature["geometry"]["coordinates"][0] == pytest.approx([8.9996701, 43.3527147], abs=1e-7)
     assert list(feature["properties"].values()) == ["7", "2026-05-12T00:00:00", "2026-05-13T00:00:00", 2, 9, 1, 2, 9]
-    assert read_published(spark, f"{inputs}/slice").isEmpty()
+    assert spark.read.parquet(f"{inputs}/slice").isEmpty()

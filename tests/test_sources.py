@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,14 +12,16 @@ from pyspark import TaskContext
 
 from cityhum.operators.rows import read_time
 from cityhum.session import checkpoint_counted
+from cityhum.sources import partitioned
 from cityhum.sources.catalog import read_catalog, write_catalog
 from cityhum.sources.csv import read_csv, write_csv
 from cityhum.sources.documents import read_documents
 from cityhum.sources.geojson import write_geojson
 from cityhum.sources.geoparquet import read_geoparquet, write_geoparquet
 from cityhum.sources.inputs import read_measurements
+from cityhum.sources.outputs import publish_parquet, publishing
 from cityhum.sources.partitioned import Batch, PartitionedTable
-from cityhum.sources.versions import commit, latest_version, publish_parquet, publishing, read_published
+from cityhum.sources.versions import commit, latest_version
 from tests import wkb
 from tests.support import at, published_features, published_files, rows_of
 
@@ -32,13 +35,30 @@ def test_an_output_is_replaced_only_by_a_complete_run(spark, tmp_path):
             raise InterruptedError
 
     stop_halfway()
-    with pytest.raises(FileNotFoundError):
-        read_published(spark, path)
+    assert not Path(path).exists()
     publish_parquet(spark.range(3), path)
     stop_halfway()
-    assert read_published(spark, path).count() == 3
+    assert len(pq.read_table(path)) == 3
     publish_parquet(spark.range(2), path)
-    assert read_published(spark, path).count() == 2
+    assert spark.read.parquet(path).count() == len(pq.read_table(path)) == 2
+    (earlier,) = tmp_path.glob("new folder/_replaced/*")
+    assert len(pq.read_table(earlier)) == 3
+
+
+def test_a_path_that_holds_something_else_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            publish_parquet(spark.range(3), str(path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
+
+
+def test_the_latest_version_is_found_from_any_earlier_one(spark, tmp_path):
+    versions = [latest_version(spark, str(tmp_path))]
+    for number in range(1, 12):
+        commit(spark, str(tmp_path), versions[-1], {"n": number})
+        versions.append(latest_version(spark, str(tmp_path)))
+        assert {latest_version(spark, str(tmp_path), known).manifest["n"] for known in versions} == {number}
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
@@ -48,40 +68,62 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
         commit(spark, str(tmp_path), base, {"folder": "second"})
 
 
-def test_a_merge_rewrites_only_its_partitions_and_applies_once(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("k").sum("n").toDF("k", "n")
+def add_up(rows):
+    return rows.groupBy("k").sum("n").toDF("k", "n")
+
 
-    table = PartitionedTable(spark, str(tmp_path), "k % 2")
-    assert table.merge(spark.sql("VALUES (1, 1L), (2, 1L) AS t(k, n)"), add_up, Batch("feed", 0))
+def test_each_batch_applies_once_in_any_order_and_only_to_its_partitions(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "k % 2", add_up)
+    assert table.merge(spark.sql("VALUES (1, 1L), (2, 1L) AS t(k, n)"), Batch("feed", 0))
     before = table.version().manifest["partitions"]
 
-    table, change = PartitionedTable(spark, str(tmp_path), "k % 3"), spark.sql("VALUES (1, 5L), (3, 1L) AS t(k, n)")
+    table = PartitionedTable(spark, str(tmp_path), "k % 3", add_up)
+    change = spark.sql("VALUES (1, 5L), (3, 1L) AS t(k, n)")
     with pytest.raises(Exception, match="lost executor"):
-        table.merge(change, lambda rows: rows.where("raise_error('lost executor') IS NULL"), Batch("feed", 1))
+        table.merge(change.where("raise_error('lost executor') IS NULL"), Batch("feed", 1))
     assert rows_of(table.read()) == [(1, 1), (2, 1)]
 
-    assert [table.merge(change, add_up, Batch("feed", number)) for number in (1, 1, 0)] == [True, False, False]
-    assert rows_of(table.read()) == [(1, 6), (2, 1), (3, 1)]
-    assert table.last_changed() == ["1"]
+    applied = [table.merge(change, Batch("feed", number)) for number in (2, 2, 0, 4, 1, 1, 2)]
+    assert applied == [True, False, False, True, True, False, False]
+    assert rows_of(table.read()) == [(1, 16), (2, 1), (3, 3)]
+    assert rows_of(table.read(["1"], spark.sql("VALUES (2), (3), (3) AS t(k)"))) == [(3, 3)]
+    assert table.version().manifest["applied"] == {"feed": [[0, 2], [4, 4]]}
     assert table.version().manifest["partitions"]["0"] == before["0"]
 
 
+def test_small_batches_write_few_rows_and_leave_few_deltas(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_DELTAS", 3)
+    table = PartitionedTable(spark, str(tmp_path), "k * 0", add_up)
+    table.merge(spark.range(50_000).selectExpr("id AS k", "1L AS n"), Batch("load"))
+    for number in range(8):
+        table.merge(spark.sql(f"SELECT {number % 2}L AS k, 10L AS n"), Batch("feed", number))
+        assert len(table.version().manifest["partitions"]["0"]) <= 4
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 50_000 + 16
+    assert rows_of(table.read().where("k < 3")) == [(0, 41), (1, 41), (2, 1)]
+
+
 @pytest.mark.parametrize("n_features", [0, 1, 500])
 def test_geojson_collections_hold_each_feature_once(spark, tmp_path, n_features):
     features = spark.range(n_features).selectExpr("to_json(struct(id, 'allée' AS name)) AS feature")
     assert write_geojson(features, str(tmp_path), max_bytes=1_000) == {"features": n_features}
-    assert sorted(feature["id"] for feature in published_features(spark, tmp_path)) == list(range(n_features))
-    files = published_files(spark, tmp_path)
+    assert sorted(feature["id"] for feature in published_features(tmp_path)) == list(range(n_features))
+    files = published_files(tmp_path)
     assert all(file.suffix == ".geojson" and file.stat().st_size < 1_200 for file in files)
     assert sum(file.read_text(encoding="utf-8").count("allée") for file in files) == n_features
 
 
+def test_every_collection_has_the_given_members_even_around_a_huge_feature(spark, tmp_path):
+    features = spark.range(0, 3, 1, 1).selectExpr("to_json(struct(id, repeat('x', id % 2 * 250) AS pad)) AS feature")
+    write_geojson(features, str(tmp_path), members={"meta": {"min": None}}, max_bytes=100)
+    assert [feature["id"] for feature in published_features(tmp_path)] == [0, 1, 2]
+    assert all(json.loads(file.read_text())["meta"] == {"min": None} for file in published_files(tmp_path))
+
+
 @pytest.mark.parametrize(("epsg", "n_rows"), [(3003, 9), (3857, 1), (4326, 0), (None, 9)])
 def test_geoparquet_records_its_system_in_every_file(spark, tmp_path, epsg, n_rows):
     rows, path = [(pk, wkb.point(pk, 2) if pk else None) for pk in range(n_rows)], tmp_path / "é layer"
     assert write_geoparquet(spark.createDataFrame(rows, "pk long, geom binary"), str(path), epsg) == n_rows
-    for file in published_files(spark, path):
+    for file in published_files(path):
         geo = json.loads(pq.read_metadata(file).metadata[b"geo"])
         system = geo["columns"][geo["primary_column"]]["crs"]
         assert (system and system["id"]["code"]) == epsg
@@ -102,7 +144,7 @@ def test_tasks_that_die_halfway_and_are_repeated_write_each_row_once(spark, tmp_
     assert write_geoparquet(flaky, str(tmp_path / "parquet")) == len(expected)
     assert [row[0] for row in rows_of(read_geoparquet(spark, str(tmp_path / "parquet")), "id")] == expected
     assert write_geojson(flaky, str(tmp_path / "json"), max_bytes=10_000) == {"features": len(expected)}
-    assert sorted(feature["id"] for feature in published_features(spark, tmp_path / "json")) == expected
+    assert sorted(feature["id"] for feature in published_features(tmp_path / "json")) == expected
     assert checkpoint_counted(flaky)[1] == len(expected)
 
 
@@ -125,9 +167,10 @@ def test_csv_keeps_awkward_text_and_exact_numbers(spark, tmp_path):
     rows = [(text, at("08:00:00.000001"), number) for text, number in zip(texts, numbers)]
     table = spark.createDataFrame([*rows, ("", None, math.nan)], "text string, time timestamp_ntz, number double")
     report = write_csv(table.coalesce(1), str(tmp_path), rows_per_file=5)
-    assert report["row_count"] == 13
+    assert write_csv(table.coalesce(1), str(tmp_path), rows_per_file=5) == report
+    assert json.loads((tmp_path / "_report.json").read_text()) == report == {"folder": str(tmp_path), "row_count": 13}
     assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == [(None, None, None), *sorted(rows)]
-    files = published_files(spark, tmp_path)
+    files = published_files(tmp_path)
     assert [str(file.parent) for file in files] == [report["folder"]] * 3
     assert all(file.read_bytes().startswith(b"\xef\xbb\xbftext,time,number\n") for file in files)
     with files[0].open(encoding="utf-8-sig", newline="") as file:
@@ -156,7 +199,7 @@ def test_the_catalogue_is_one_ordered_document(spark, tmp_path):
     frames = spark.createDataFrame(rows, "frame_no long, begin_at timestamp_ntz, end_at timestamp_ntz")
     write_catalog(frames, path)
     early, late = "2026-05-12T06:00:00", "2026-05-12T06:05:00"
-    (file,) = published_files(spark, path)
+    (file,) = published_files(path)
     assert json.loads(file.read_text()) == {"intervals": [{"begin": early, "end": late}, {"begin": late, "end": early}]}
     assert rows_of(read_catalog(spark, path)) == [(0, early, late), (1, late, early)]
     write_catalog(frames.limit(0), path)

@@ -2,14 +2,16 @@
 
 import pytest
 
+from cityhum.jobs.published_map import TrafficLayer
+from cityhum.jobs.traffic import store_traffic_layer
 from cityhum.operators.audits import count_intervals, feed_summary, inspect_feed
 from cityhum.operators.layers import class_columns
 from cityhum.operators.slices import list_measures, slice_layer, value_range
 from cityhum.operators.traffic import clean_traffic
-from cityhum.operators.vehicle_classes import totals_with_classes
+from cityhum.operators.vehicle_classes import classed_totals, sum_classes, with_class_columns
 from cityhum.plans.city import City
 from cityhum.session import checkpoint
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import at, rows_of, strict_json, traffic_rows
 
 # Made-up measurements, all as text and under the column names of traffic simulators.
 RAW_COLUMNS = ["id", "begin", "end", "vclass", "entered", "left", "speed", "speedRelative"]
@@ -39,7 +41,7 @@ def raw(spark):
 
 @pytest.fixture(scope="module")
 def layer(raw):
-    return checkpoint(totals_with_classes(clean_traffic(raw)))
+    return checkpoint(with_class_columns(classed_totals(sum_classes(clean_traffic(raw))), ["bus", "car", "tram"]))
 
 
 def test_totals_and_class_columns(layer):
@@ -56,15 +58,15 @@ def test_totals_and_class_columns(layer):
     ]
 
 
-def test_the_plan_for_many_classes_gives_the_same_layer(spark, awkward_dir):
-    rows = City(spark, awkward_dir).traffic()
-    assert_same_rows(totals_with_classes(rows, max_dense=2).toArrow(), totals_with_classes(rows).toArrow())
-
-
-def test_more_classes_than_spark_would_pivot_are_refused(raw, override):
-    override({"spark.sql.pivotMaxValues": "2"})
-    with pytest.raises(ValueError, match="More than 2 vehicle classes"):
-        totals_with_classes(clean_traffic(raw))
+def test_any_number_of_classes_is_stored_and_shown(spark, awkward_dir, tmp_path):
+    # Made up: a garbled feed in which every row has a class of its own.
+    rows = [(f"r{n % 3}", at("06:00"), at("06:05"), f'"{n}]', 1.0, 1.0, float(n), None) for n in range(10_001)]
+    stored = store_traffic_layer(traffic_rows(spark, rows), City(spark, awkward_dir).roads(), str(tmp_path))
+    assert stored.classes.count() == 10_001
+    shown = TrafficLayer(spark, str(tmp_path)).slice(variable='"10000]_s').where("road_id = 'r1'").first()
+    properties = strict_json(shown.feature)["properties"]
+    assert (len(properties), shown.n_properties, shown.max_value) == (20_008, 20_008, 10_000)
+    assert [properties[name] for name in ('"4]', '"4]_s', '"5]', '"5]_s')] == [1, 4, 0, None]
 
 
 @pytest.mark.parametrize(
