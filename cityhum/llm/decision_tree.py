@@ -32,7 +32,10 @@ def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[fl
 
 
 def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Grow a tree greedily for boolean labels. A leaf says what most of its rows are, and True on a tie."""
+    """Grow a tree greedily for boolean labels, and prune each branch that puts fewer than `min_leaf` rows right.
+
+    A leaf says what most of its rows are, and True on a tie.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or labels.all() or not labels.any():
         return majority
@@ -43,7 +46,9 @@ def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf:
         return majority
     is_low = features[:, feature] <= threshold
     low, high = (fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return low if low == high else Split(feature, float(threshold), low, high)
+    branch = Split(feature, float(threshold), low, high)
+    n_put_right = (predict(branch, features) == labels).sum() - (labels == majority).sum()
+    return branch if n_put_right >= min_leaf else majority
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +40,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Text under the page's headline counts this many times when the main container is chosen.
-_HEADLINE_BONUS = 20
+# When the main container is chosen, each sign of being the article multiplies its words by this.
+_ARTICLE_BONUS = 5
+# The lead is the first block after the headline with at least this many unlinked words.
+_LEAD_WORDS = 10
 
 FEATURES = (
     "words",
@@ -53,6 +56,9 @@ FEATURES = (
     "in_marked_content",
     "page_marks_content",
     "in_main_container",
+    "container_link_density",
+    "is_wrapped_unlike_lead",
+    "precedes_headline",
     "is_headline",
     "is_heading",
     "is_paragraph",
@@ -70,7 +76,9 @@ class _Element:
     is_link: bool = False
     is_hidden: bool = False
     block_depth: int = 0
-    plain_words: int = 0
+    n_blocks: int = 0
+    n_linked_blocks: float = 0
+    plain_words: float = 0
     holds_headline: bool = False
     is_furniture: bool = False
     container: "_Element | None" = field(default=None, repr=False)
@@ -85,6 +93,11 @@ class Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def plain_words(self) -> float:
+        """The words outside links."""
+        return self.words * (1 - self.link_density)
+
 
 class _Page:
     """Reads markup in one pass, as forgivingly as a browser: tags may be left open or closed for no reason."""
@@ -124,7 +137,9 @@ class _Page:
             text, element = " ".join(words), self._open[self._open[-1].block_depth]
             density = sum(map(len, "".join(self._linked).split())) / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, len(words), density, element))
-            element.plain_words += round(len(words) * (1 - density))
+            element.n_blocks += 1
+            element.n_linked_blocks += density
+            element.plain_words += self.blocks[-1].plain_words
         self._parts, self._linked = [], []
 
     def _start(self, tag: str, markup: str) -> None:
@@ -162,12 +177,15 @@ class _Page:
 def _assign_roles(elements: list[_Element]) -> None:
     """Work out which elements lie in furniture, and the container and the marked content around each.
 
-    A name or form marks no furniture on a wrapper that holds the headline and most of the page's words.
+    A name or form marks no furniture on a wrapper that holds the headline and most of the page's words. An
+    element with a single block is no container, but a paragraph of the one around it.
     """
     root, *others = elements
     for element in reversed(others):
         element.holds_headline |= element.tag == "h1"
         element.parent.holds_headline |= element.holds_headline or element.tag == "main"
+        element.parent.n_blocks += element.n_blocks
+        element.parent.n_linked_blocks += element.n_linked_blocks
         element.parent.plain_words += element.plain_words
     root.container = root
     for element in others:
@@ -177,55 +195,77 @@ def _assign_roles(elements: list[_Element]) -> None:
         is_wrapper = element.holds_headline and 2 * element.plain_words > root.plain_words
         is_marked = not is_wrapper and (tag == "form" or bool(names and _FURNITURE_WORDS.search(names)))
         element.is_furniture = parent.is_furniture or tag in _FURNITURE_TAGS or is_marked
-        element.container = element if tag in _CONTAINERS else parent.container
+        element.container = element if tag in _CONTAINERS and element.n_blocks > 1 else parent.container
         is_content = tag == "article" or not parent.content and (tag == "main" or _CONTENT_WORDS.search(names))
         element.content = element if is_content and not element.is_furniture else parent.content
 
 
-def _container(block: Block) -> _Element:
-    """A container that holds nothing but this block acts as a paragraph of the one around it."""
-    element = block.element
-    is_paragraph = element.tag in ("div", "td") and element.plain_words <= block.words
-    return element.parent.container if is_paragraph else element.container
+def _find_headline(blocks: list[Block]) -> int:
+    """The position of the likeliest `h1`, else -1. A site's own name is often linked, in furniture and short."""
+    rated = (
+        (bool(block.element.content), not block.element.is_furniture, block.words, -position)
+        for position, block in enumerate(blocks)
+        if block.element.tag == "h1"
+        and (block.element.content or not block.element.is_furniture and block.link_density < 1)
+    )
+    return -max(rated, default=(1,))[-1]
+
 
+def _find_main(prose: list[Block], lead: Block | None) -> Block | None:
+    """A block of the container with the most unlinked words, preferring those at the lead and in an article."""
+    words, examples = Counter(), {}
+    for block in prose:
+        container, content = place = block.element.container, block.element.content
+        signs = [lead and lead.element.container in (container, container.parent), content and content.holds_headline]
+        signs += [content, content and content.tag == "article"]
+        words[place] += block.plain_words * _ARTICLE_BONUS ** sum(map(bool, signs))
+        examples.setdefault(place, block)
+    return examples.get(max(words, key=words.get, default=None))
 
-def _main_container(blocks: list[Block]) -> _Element | None:
-    """The container with the most unlinked words outside furniture, preferring articles and the headline's."""
-    words = Counter()
-    for block in blocks:
-        if not block.element.is_furniture:
-            words[_container(block)] += block.words * (1 - block.link_density)
-    titled = {_container(block) for block in blocks if block.element.tag == "h1" and block.link_density < 1}
 
-    def weight(container: _Element) -> float:
-        content = container.content
-        is_titled = container in titled and container.tag not in ("html", "body") or content and content.holds_headline
-        return words[container] * _HEADLINE_BONUS ** (bool(is_titled) + bool(content and content.tag == "article") / 2)
+def _share_container(block: Block, other: Block) -> bool:
+    """Whether two blocks lie in one container, or in two of the same name side by side."""
+    own, theirs = block.element.container, other.element.container
+    return own is theirs or own.parent is theirs.parent and own.names == theirs.names != ""
 
-    return max(words, key=weight, default=None)
+
+def _is_wrapped(block: Block) -> bool:
+    """Whether a block has a box of its own, as adverts and notices do."""
+    element = block.element
+    return any(box and box.tag in _CONTAINERS and box.n_blocks == 1 for box in (element, element.parent))
 
 
 def describe_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and a row of `FEATURES` for each."""
     page = _Page(html)
     _assign_roles(page.elements)
-    main = _main_container(page.blocks)
-    content = main and main.content
-    sizes = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
+    blocks, headline = page.blocks, _find_headline(page.blocks)
+    is_prose = [not block.element.is_furniture and block.element.tag not in _HEADINGS for block in blocks]
+    following = compress(blocks[headline:], is_prose[headline:]) if headline >= 0 else ()
+    lead = next((block for block in following if block.plain_words >= _LEAD_WORDS), None)
+    main = _find_main(list(compress(blocks, is_prose)) or blocks[headline:][:1], lead)
+    content, sample = main and main.element.content, lead or main
+    anchors = [block for block in (main, lead) if block]
+    if headline >= 0 and main.element.container.parent is blocks[headline].element.container:
+        anchors.append(blocks[headline])
+    sizes = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     rows = [
         (
-            *own,
-            *before,
-            *after,
+            *sizes[position + 1],
+            *sizes[position],
+            *sizes[position + 2],
             block.element.is_furniture,
             content is not None and block.element.content is content,
             content is not None,
-            _container(block) is main,
-            block.element.tag == "h1",
+            any(_share_container(block, anchor) for anchor in anchors),
+            block.element.container.n_linked_blocks / block.element.container.n_blocks,
+            _is_wrapped(block) and not _is_wrapped(sample or block),
+            position < headline,
+            position == headline,
             block.element.tag in _HEADINGS,
             block.element.tag in _PARAGRAPHS,
             block.text[-1] in ".!?。\"”»)",
         )
-        for block, before, own, after in zip(page.blocks, sizes, sizes[1:], sizes[2:])
+        for position, block in enumerate(blocks)
     ]
-    return [block.text for block in page.blocks], np.array(rows, np.float64).reshape(-1, len(FEATURES))
+    return [block.text for block in blocks], np.array(rows, np.float64).reshape(-1, len(FEATURES))

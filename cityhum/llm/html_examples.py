@@ -14,6 +14,7 @@ class _ExamplePage:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._style = _STYLES[seed % len(_STYLES)]
+        self._clutter = self._random.choice([0.1, 0.7, 0.9])
         self._main_blocks = []
         before = self._some(self._notice, self._masthead, self._menu, self._advert)
         after = self._some(self._related, self._comments, self._form, self._sidebar, self._advert, self._footer)
@@ -21,7 +22,7 @@ class _ExamplePage:
         self.text = "\n\n".join(self._main_blocks)
 
     def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self._random.random() < 0.7)
+        return "".join(part() for part in parts if self._random.random() < self._clutter)
 
     def _several(self, least: int, most: int, part) -> str:
         return "".join(part() for _ in range(self._random.randint(least, most)))
@@ -31,7 +32,10 @@ class _ExamplePage:
         style = self._style if self._random.random() < 0.8 else "none"
         if style == "tags" and tag:
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{"box" if style == "none" else name}">{inner}</div>'
+        return f'<div class="{self._meaningless() if style == "none" else name}">{inner}</div>'
+
+    def _meaningless(self) -> str:
+        return self._random.choice(["", f"x{self._random.randrange(1_000)}"])
 
     def _words(self, word: str, most: int, stop_chance: float) -> list[str]:
         words = [word] * max(1, round(most * self._random.random() ** 2))
@@ -49,38 +53,51 @@ class _ExamplePage:
             return f"<p>{self._several(2, 6, lambda: f'{self._link(most_words)} | ')}</p>"
         return f"<ul>{self._several(2, 6, lambda: f'<li>{self._link(most_words)}</li>')}</ul>"
 
+    def _some_links(self) -> str:
+        return self._several(0, 1, lambda: self._links(3))
+
     def _main(self, tag: str, most: int, stop_chance: float, link_chance: float = 0.0) -> str:
         words = self._words(_MAIN, most, stop_chance)
         self._main_blocks.append(" ".join(words))
         linked = int(len(words) * self._random.uniform(0, 0.7)) if self._random.random() < link_chance else 0
         return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
 
-    def _article(self) -> str:
+    def _body(self) -> str:
         is_marked = self._style != "none"
-        paragraph = "div" if self._random.random() < 0.15 else "p"
+        tag, wrapper = self._random.choice([("p", "{}")] * 8 + [("div", "{}"), ("p", "<div>{}</div>")])
         parts = {
-            lambda: self._main(paragraph, 160, 0.85, 0.3): 20,
-            lambda: self._main("h2", 9, 0.2): 3,
+            lambda: wrapper.format(self._main(tag, 160, 0.85, 0.3)): 20,
+            lambda: self._main("h2", 9, 0.2) + wrapper.format(self._main(tag, 160, 0.85)): 3,
             lambda: self._main("blockquote", 50, 0.8): 1,
             lambda: self._main("pre", 40, 0.1): 1,
             lambda: f"<ul>{self._several(2, 5, lambda: self._main('li', 20, 0.4, 0.2))}</ul>": 2,
             lambda: f"<table><tr>{self._several(2, 4, lambda: self._main('td', 5, 0.1))}</tr></table>": 1,
-            lambda: self._links(8): 1,
+            lambda: self._several(0, 1, lambda: self._other("h3", 3, 0)) + self._links(8): 2,
             lambda: f'<div class="advert">{self._other("p", 40)}</div>': 2 * is_marked,
             lambda: f"<div>{self._several(1, 3, lambda: self._main('p', 80, 0.85, 0.3))}</div>": 2 * is_marked,
         }
+        body = self._several(1, 10, lambda: self._random.choices(list(parts), list(parts.values()))[0]())
+        return body + wrapper.format(self._main(tag, 160, 1))
+
+    def _divided_body(self, has_headline: bool) -> str:
+        introduction = self._several(0, has_headline, lambda: self._main("p", 160, 1))
+        return introduction + self._several(1, 3, lambda: f'<div class="part">{self._body()}</div>')
+
+    def _article(self) -> str:
         headline = self._main("h1", 14, 0.3) if self._random.random() < 0.9 else ""
-        if is_marked and self._random.random() < 0.3:
+        if self._style != "none" and self._random.random() < 0.3:
             headline = f"<header>{headline}{self._other('p', 8, 0.2)}</header>"
-        body = self._several(1, 12, lambda: self._random.choices(list(parts), list(parts.values()))[0]())
-        if not is_marked:
-            return f"<div>{headline}{body}{self._main(paragraph, 160, 1)}</div>"
+        body = self._divided_body(bool(headline)) if self._random.random() < 0.3 else self._body()
+        if self._style == "none":
+            return self._random.choice(["<div>{}</div>", "<div>{}</div>", "{}"]).format(headline + body)
         if self._random.random() < 0.3:
             body += f'<section class="comments">{self._other("h3", 3, 0)}{self._several(1, 3, self._comment)}</section>'
-        return f"<article>{headline}{body}</article>" if self._style == "tags" else f'<div id="post">{headline}{body}</div>'
+        tag, attribute = ("article", "") if self._style == "tags" else ("div", 'id="post"')
+        return f"<{tag} {attribute}>{headline}{body}</{tag}>"
 
     def _notice(self) -> str:
-        return self._mark("dialog", "cookie-notice", self._other(self._random.choice(["p", "span"]), 45) + self._link(2))
+        text = self._other(self._random.choice(["p", "span"]), 45)
+        return self._mark("dialog", "cookie-notice", text + self._link(2))
 
     def _masthead(self) -> str:
         return self._mark("header", "masthead", f"<h1>{self._link(3)}</h1>{self._other('p', 10, 0.4)}")
@@ -95,7 +112,9 @@ class _ExamplePage:
         return self._mark("aside", "related", self._other("h3", 3, 0) + self._links(10))
 
     def _comment(self) -> str:
-        return f"<div><div>{self._link(2)} {self._other('span', 4, 0)}</div>{self._other('p', 70)}</div>"
+        author = self._some(lambda: self._link(2)) + self._other("span", 4, 0)
+        text = self._several(1, 2, lambda: self._other("p", self._random.choice([30, 30, 160])))
+        return f"<div><div>{author}</div>{text}</div>"
 
     def _comments(self) -> str:
         return self._mark("", "comments", self._other("h2", 3, 0) + self._several(1, 4, self._comment))
@@ -104,12 +123,12 @@ class _ExamplePage:
         return f"<form>{self._other('p', 20)}{self._other('label', 3, 0)}<input></form>"
 
     def _sidebar(self) -> str:
-        return self._mark("aside", "sidebar", self._other("h3", 3, 0) + self._other("p", 50) + self._links(4))
+        return self._mark("aside", "sidebar", self._other("h3", 3, 0) + self._other("p", 90) + self._some_links())
 
     def _footer(self) -> str:
-        return self._mark("footer", "footer", self._links(2) + self._other(self._random.choice(["p", "span"]), 35))
+        return self._mark("footer", "footer", self._some_links() + self._other(self._random.choice(["p", "span"]), 35))
 
 
-def example_pages(count: int = 300) -> list[tuple[str, str]]:
+def example_pages(count: int = 600) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, the same at every call."""
     return [(page.html, page.text) for page in map(_ExamplePage, range(count))]

@@ -25,7 +25,7 @@ RUN_BYTES = 6 * 2**20
 # The library needs about a hundred times the memory of the text that it is given at once.
 _CALL_BYTES = 2**16
 # Every kind of ASCII white space, beside every kind of character.
-_PROBE = " The cat's  hat,\tno. 12\n34 \x0b(été)\x0ć 's\r\n\n- - 日本 ! "
+_PROBE = " The cat's  hat,\tno. 12\n34 \x0b(été)\x0c\u0301 's\r\n\n- - 日本 ! "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -76,7 +76,7 @@ def test_known_languages_are_named_and_others_rejected(spark, labelled):
     known += [known[0], ("de", prose(1, 50, "en") + prose(1, 40_000, "de"))]
     # Made-up texts in no language of the training table.
     foreign = ["Съешь же ещё этих мягких булок.", "".join(random.Random(0).choices("abcdefghiklmnopqrstuvw ", k=400))]
-    rows = [*known, *(("other", text) for text in foreign), *(("und", text) for text in (None, "", " 12 !", "́"))]
+    rows = [*known, *(("other", text) for text in foreign), *(("und", text) for text in (None, "", " 12 !", "\u0301"))]
     identifier = train_identifier(labelled)
     assert identifier.languages == ["de", "en", "es"]
     docs = table(spark, rows, row=pa.string(), text=pa.string()).withColumn("Score", F.lit("old"))
@@ -132,7 +132,8 @@ def test_junk_goes_and_prose_stays_despite_odd_labels(spark):
     corruptions = [*JUNK.values(), *[str] * 10]
     texts = [corruptions[seed % 15](prose(seed, 30 + seed % 200)) for seed in range(600)]
     marks = [(seed, int(seed % 15 >= 5)) for seed in range(300)]
-    labels = table(spark, [*marks, *marks[:50], (None, 0), (305, None), (306, 7)], doc_id=pa.int64(), quality=pa.int32())
+    marks += [*marks[:50], (None, 0), (305, None), (306, 7)]
+    labels = table(spark, marks, doc_id=pa.int64(), quality=pa.int32())
     docs = documents(spark, [*texts, texts[5]], [*range(600), None]).selectExpr("*", "'mine' AS statistics")
     model = train_quality_model(docs.select("doc_id", measure_text().alias("statistics")), labels)
     kept = rows_of(keep_good_documents(docs, model), "doc_id", "statistics")

@@ -33,6 +33,12 @@ LAYOUTS = {
     "form": f"<body><form><div>{LINKS}</div><div>{STORY}</div></form>",
     "table": f"<table><tr><td>{LINKS}<p>Our sponsor says hello.</p><td>{STORY}<tr><td>All ours.</table>",
     "plain": STORY,
+    "flat": f"<div>We use cookies.</div>{LINKS}{STORY}<h3>Read on</h3>{LINKS}<div>All ours, since 1990</div>",
+    "divided": f"""<div class="q1">{LINKS}</div><div class="q2"><h1>Bridge closes</h1>
+        <div class="q3"><p>{FIRST}<p>Why?</div><div class="q3"><h2>Reactions</h2><p>{SECOND}</div></div>
+        <div class="q4"><div><b>Ann</b><p>{COMMENT * 2}</div><div><b>Bo</b><p>{COMMENT}</div></div><p>All ours.""",
+    "boxed": f"""<div>{LINKS}</div><div><h1>Bridge closes</h1><div>{FIRST}</div><div>Why?</div><h2>Reactions</h2>
+        <div>{SECOND}</div></div><div><h3>About</h3><div>{COMMENT}</div></div>""",
 }
 
 
@@ -71,6 +77,11 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
     assert describe_blocks(page)[0] == blocks
 
 
+def test_a_headline_alone_is_an_article(tree):
+    page = '<nav><a href="/">Home</a></nav><div class="ad">Buy now.</div><article><h1>Short news</h1></article>'
+    assert extract(tree, page) == ["Short news"]
+
+
 def test_a_block_knows_the_words_and_links_of_its_neighbours():
     _, features = describe_blocks('<p><a href="/">ab</a> cd<p>one two three<p><a href="/">x</a>')
     assert dict(zip(FEATURES[:6], features[1])) == {

@@ -27,11 +27,11 @@ LESSER_HEADER = """/*
  * License as published by the Free Software Foundation; either
  * version 2.1 of the License, or (at your option) any later version.
  */"""
-BSD_TEXTS = {name: max((text for own, text in license_templates() if own == name), key=len) for name in ("BSD-2-Clause", "BSD-3-Clause")}
+BSD_TEXTS = {name: text.replace(". ", ".\n\n") for name, text in license_templates() if text.startswith("Redistr")}
 NOTICES = [
     (APACHE_HEADER, "Apache-2.0"),
     (LESSER_HEADER, "LGPL-2.1"),
-    *((f"Copyright Example. All rights reserved.\n\n{text.replace('. ', '.\n\n')}", name) for name, text in BSD_TEXTS.items()),
+    *((f"Copyright Example. All rights reserved.\n\n{text}", name) for name, text in BSD_TEXTS.items()),
     ("// SPDX-License-Identifier: MPL-2.0\nint x;", "MPL-2.0"),
     (f"{prose(0, 30_000)}\nReleased under the MIT Licence.", "MIT"),
     (f"{prose(1)} Licensed under CC BY-NC 4.0. {prose(2)}", "CC-BY-NC-4.0"),
@@ -100,5 +100,6 @@ def test_cosines_equal_those_of_plain_vectors(spark):
         cosine, name = max((sum(own.get(t, 0) * w for t, w in unit_vector(other).items()), n) for n, other in templates)
         return name, pytest.approx(cosine, abs=1e-6)
 
-    matches = match_passages(table(spark, [*enumerate(passages)], passage=pa.int32(), text=pa.string()), templates, 0.01)
+    numbered = table(spark, [*enumerate(passages)], passage=pa.int32(), text=pa.string())
+    matches = match_passages(numbered, templates, 0.01)
     assert rows_of(matches.drop("evidence")) == [(number, *best(text)) for number, text in enumerate(passages[:3])]

@@ -19,6 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
 EXAMPLES = settings(max_examples=60, deadline=None, database=None)
+CHARACTERS = st.sampled_from(" \t\n\x0b\x0c\r\x1c\x85\xa0\u0301'sΣİ.1") | st.characters(codec="utf-8")
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8)
 
 
@@ -42,7 +43,7 @@ def encoded_lists(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 
 @EXAMPLES
-@given(st.lists(st.text(st.sampled_from(" \t\n\x0b\x0c\r\x1c\x85\xa0'sΣİ́.1") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     assert encoder.drops_white_space
     assert encoded_lists(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
