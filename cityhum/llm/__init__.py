@@ -2,7 +2,9 @@
 
 Nothing else in the library depends on this subpackage. Its operators share these rules:
 
-- A null text is an empty text, and every text is processed whole.
+- A null text is an empty text, and every text is processed whole, however long.
+- An empty table gives an empty result with the usual columns.
 - A repeated row is one more document, unless an operator says otherwise.
 - Other columns pass through where whole rows are returned. One named like a result column is replaced by it.
+  Elsewhere they are ignored, whatever their names.
 """

@@ -96,6 +96,7 @@ def near_duplicate_vectors(
     least id that its links reach) and `kept` (whether that is its own). Rows with a null label, or a vector
     that is null, empty, zero or holds a null or non-finite value, link with nothing; nor do vectors of
     different lengths. Repeated rows link with each other, and a null id never names a component with ids.
+    Other columns are ignored, and an empty table stays empty.
 
     Equal vectors are compared once. The rest of a label is cut into tiles, so the products grow with the square
     of a label's distinct vectors but spread evenly over tasks, and no row is ever made for a pair.

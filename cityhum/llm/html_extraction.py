@@ -53,7 +53,9 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     The text is the content blocks in page order, a blank line between them. Entities are decoded, and white
     space, a line break included, becomes one space. Scripts, styles and hidden elements are never text; menus,
     adverts, comments and the like are left to the tree, by default one fitted on the library's example pages.
-    A null or empty page, or one without content, gives an empty text. Broken markup is read as far as it goes.
+    A null or empty page, or one without content, gives an empty text. Broken markup is read as far as it goes,
+    at any length and depth. Every row stays, repeats too, with its other columns but for an earlier `text` or
+    `n_chars`. Of equally weighty containers the first is the main one. An empty table stays empty.
     """
     tree = fit_block_classifier(example_pages()) if tree is None else tree
     return with_fields(pages, map_texts(partial(main_texts, tree=tree), "text string, n_chars bigint", "html"))

@@ -89,7 +89,8 @@ class JaccardJoin:
 
     Documents with equal sets form a class, which is compared once. A null or empty text, or one without words,
     has an empty set and links with nothing. Every row is a document: repeated rows are copies, and rows with
-    the same or a null id are told apart by their text. An empty table gives empty results.
+    the same or a null id are told apart by their text. Texts of any length count whole, other columns may
+    have any name, and an empty table gives empty results. Shingles are compared by 64-bit hashes.
     """
 
     def __init__(

@@ -160,7 +160,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     A text is rejected if even its best language finds it too surprising; it still names that language. A null
     text or one without a letter is `und`, with score 0, and rejected. Ties go to the language that sorts first.
-    If nothing was learned, every text is `und` and only those without a letter are rejected.
+    If nothing was learned, every text is `und` and only those without a letter are rejected. Every row stays,
+    repeats too, with its other columns but for any of these three names. An empty table stays empty.
     """
     shared = PerWorker(docs.sparkSession, lambda: identifier)
     kind = "lang_pred string, score double, rejected boolean"

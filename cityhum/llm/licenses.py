@@ -119,11 +119,12 @@ def scan_licenses(
 ) -> DataFrame:
     """A row per file (`path`, `text`): its other columns, `license`, `origin`, `license_path` and `similarity`.
 
-    A notice counts wherever it stands in the text. Of several the longest match wins, and any grant beats
+    A notice counts anywhere in a text of any length. Of several the longest match wins, and any grant beats
     "all rights reserved". `origin` is `own`, `inherited` or, with nulls beside it, `none`. A licence file
     (LICENSE, COPYING and the like) that matches nothing is NOASSERTION and still hides those above it. Of
     several in one folder the most similar wins, then the greatest identifier and path. A null text has no
-    notice, a null path has no folder to inherit from, and repeated rows are each reported.
+    notice, a null path has no folder to inherit from, and repeated rows are each reported. Columns named like
+    the results are replaced, and an empty table stays empty.
     """
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     row = F.struct(*(column(name) for name in files.columns if name.lower() != "text"))

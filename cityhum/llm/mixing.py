@@ -125,6 +125,7 @@ def mix_sources(
     `tokens` counts a document's tokens, by default its words; null and negative counts are 0. A null `source`
     is a source of its own, and one without any token is left out. Rows with equal `doc_id` and `text` are
     read or skipped together. The result depends on the rows and the seed, not on their order or partitioning.
+    No document is ever cut, columns named like the two results are replaced, and an empty table stays empty.
     """
     tokens = count_words(F.col("text")) if tokens is None else F.greatest(tokens, F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")

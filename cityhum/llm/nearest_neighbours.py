@@ -68,7 +68,8 @@ def build_index(
 
     It can be written and read back like any other. Rows with a null id, or a vector that is null, empty, zero
     or holds a null or non-finite value, take no part. Of rows with the same id, the greatest vector counts.
-    Shards are drawn by a hash of the id, so they are even however the vectors crowd.
+    Other columns are ignored, and an empty table gives an index that finds nothing. Shards are drawn by a hash
+    of the id, so they are even however the vectors crowd.
     """
     if not 2 <= degree <= breadth:
         raise ValueError(f"The degree must lie between 2 and the breadth, {breadth}")

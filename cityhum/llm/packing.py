@@ -73,8 +73,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece a `sequence_id`, from 0, and its `offset` there; offsets leave no gaps.
 
     Only the number of pieces of each `length` is gathered for the plan. Every piece then takes the slot of
-    its rank, so repeated rows get slots of their own and ties fall by a hash. An empty table stays empty.
-    Raises a ValueError if a length is null, below 1 or above the capacity.
+    its rank, so repeated rows get slots of their own and ties fall by a hash. Other columns pass through,
+    null or not, unless they have the results' names, and an empty table stays empty. Raises a ValueError if a
+    length is null, below 1 or above the capacity.
     """
     stored = materialize(wrap(pieces, length=F.col("length"), draw=F.xxhash64(F.monotonically_increasing_id())))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))

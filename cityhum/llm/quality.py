@@ -50,7 +50,7 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
 
 
 def measure_text(name: str = "text") -> Column:
-    """The statistics of a whole text as an array."""
+    """The statistics of a whole text of any length, as an array. A null or empty one has those of very short prose."""
 
     def measure(texts: pa.Array) -> pa.Array:
         return to_lists(text_statistics(texts).ravel(), np.arange(len(texts) + 1) * N_STATISTICS)
@@ -112,5 +112,9 @@ def quality_score(model: QualityModel, statistics: Column) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The whole rows whose `text` scores `threshold` or more, without a shuffle. Equal texts fare alike."""
+    """The whole rows whose `text` scores `threshold` or more, without a shuffle.
+
+    Equal texts fare alike, so repeated rows stay or go together. No other column is read or changed, whatever its
+    name or value, and an empty table stays empty.
+    """
     return docs.where(quality_score(model, measure_text()) >= threshold)

@@ -71,9 +71,9 @@ def write_token_files(
 ) -> DataFrame:
     """Write the ids of every whole `text`, each followed by `end_id`, in ascending order of `doc_id`.
 
-    Returns the manifest. A null or empty text is just the end id. Null ids come first, and rows with the
-    same id are all written, ordered by a hash of their text. An empty table gives an empty manifest.
-    Raises FileExistsError if `folder` exists.
+    Returns the manifest. A null or empty text is just the end id, and a very long one is never split between
+    files. Null ids come first, and rows with the same id are all written, ordered by a hash of their text. Other
+    columns are ignored, and an empty table gives an empty manifest. Raises FileExistsError if `folder` exists.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, folder):

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from cityhum.llm import queries
+from cityhum.llm import queries, token_files
 from cityhum.llm.simple8b import BITS, BLOCK_VALUES, COUNTS, decode_stream, encode_stream, split_streams
 from cityhum.llm.token_files import SIGNATURE, read_token_files, write_token_files
 from cityhum.llm.tokenization import Encoder, tokenizer_path
@@ -109,6 +110,21 @@ def test_files_hold_all_ids_in_document_order(spark, tokenizer, tmp_path):
         write_token_files(docs, folder, tokenizer_path(queries.TOKENIZER), 2)
 
 
+def test_a_task_that_dies_between_two_files_leaves_each_document_once(spark, tmp_path, monkeypatch):
+    create_file = token_files.create_file
+
+    def die_on_first_attempt(folder, name):
+        if name.endswith("02.s8b") and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("made-up loss of an executor")
+        return create_file(folder, name)
+
+    monkeypatch.setattr(token_files, "create_file", die_on_first_attempt)
+    docs, folder = documents(spark, [prose(seed) for seed in range(60)]), tmp_path / "tokens"
+    manifest = write_token_files(docs, str(folder), tokenizer_path(queries.TOKENIZER), 2, file_tokens=500)
+    assert rows_of(read_token_files(spark, str(folder)), "doc_id") == rows_of(docs, "doc_id")
+    assert len(list(folder.glob("*.s8b"))) == manifest.count() > 12
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     assert write_token_files(documents(spark, []), folder, tokenizer_path(queries.TOKENIZER), 2).count() == 0
