@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter by quality and language, deduplicate, mix and pack.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All of
+them read texts of any length whole, take nulls in any column, and give an empty result for an empty table. All
+but the last return whole rows, with any further columns unchanged whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
