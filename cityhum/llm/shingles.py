@@ -71,10 +71,9 @@ def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), offsets_of([len(own) for own in sets])
 
 
-def _fragment_offsets(shingles: np.ndarray, n_fragments: int) -> np.ndarray:
-    """Where sorted shingles pass from one of so many equal ranges of the global order to the next."""
-    pivots = np.arange(n_fragments, dtype=np.uint64) * np.uint64((2**64 - 1) // n_fragments)
-    return np.append(np.searchsorted(shingles, pivots), len(shingles))
+def _fragments(shingles: np.ndarray, n_fragments: int) -> np.ndarray:
+    """In which of so many equal ranges of the global order each shingle lies."""
+    return ((shingles >> 32) * np.uint64(n_fragments) >> 32).astype(np.int64)
 
 
 def _ask_frequencies(block: pa.Table, width: int, n_fragments: int) -> pa.Table:
@@ -83,14 +82,17 @@ def _ask_frequencies(block: pa.Table, width: int, n_fragments: int) -> pa.Table:
     Within a fragment the low 32 bits stand for a shingle. A clash only makes it seem more frequent.
     """
     shingles, counts = np.unique(hash_shingles(block["text"].combine_chunks(), width)[0], return_counts=True)
-    offsets = _fragment_offsets(shingles, n_fragments)
-    requests = {
-        "block": np.full(n_fragments, block["block"][0].as_py()),
-        "fragment": np.arange(n_fragments),
-        "keys": to_binary(shingles.astype(np.uint32), offsets),
-        "counts": to_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
-    }
-    return pa.table(requests).filter(np.diff(offsets) > 0)
+    fragments = _fragments(shingles, n_fragments)
+    starts = np.flatnonzero(is_first(fragments))
+    offsets = np.append(starts, len(shingles))
+    return pa.table(
+        {
+            "block": np.full(len(starts), block["block"][0].as_py()),
+            "fragment": fragments[starts],
+            "keys": to_binary(shingles.astype(np.uint32), offsets),
+            "counts": to_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
+        }
+    )
 
 
 def _answer_frequencies(requests: pa.Table) -> pa.Table:
@@ -109,12 +111,13 @@ def _describe_set(shingles: np.ndarray, levels: np.ndarray, percent: int, n_segm
     if not len(shared) or n_rarest < 1:
         return {"n_shingles": len(shingles)}
     fingerprint = xxh3_128_digest(shingles)
+    cuts = np.searchsorted(_fragments(shared, n_segments), np.arange(1, n_segments))
     return {
         "n_shingles": len(shingles),
         "fingerprint": fingerprint,
         "centrality": int(levels.mean() * 2**14) << 40 | int.from_bytes(fingerprint[:5]),
         "rarest": shared[np.argsort(levels[is_shared], kind="stable")[:n_rarest]].view(np.int64),
-        "segments": [shared[start:stop].tobytes() for start, stop in pairwise(_fragment_offsets(shared, n_segments))],
+        "segments": [segment.tobytes() for segment in np.split(shared, cuts)],
     }
 
 
