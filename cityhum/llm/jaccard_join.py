@@ -30,6 +30,18 @@ STRIP_SETS = 512
 _USUAL_SHINGLES = 4096
 _MATRIX_CELLS = 2**22
 _TILE = ["hub", "left", "right"]
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Store the rows, and have Spark free their shuffle files at once instead of at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def _count_partial_overlaps(segments: pa.Table) -> pa.Table:
@@ -104,7 +116,7 @@ class JaccardJoin:
         self._docs = docs
         self._percent = similarity.percent
         self._strip_sets = strip_sets
-        self._sets = materialize(shingle_sets(docs, similarity, fragments, block_bytes))
+        self._sets = _materialize_and_release(shingle_sets(docs, similarity, fragments, block_bytes))
         alike = (F.any_value(name).alias(name) for name in ("n_shingles", "centrality", "rarest", "segments"))
         self._classes = materialize(
             self._sets.where("fingerprint IS NOT NULL")
