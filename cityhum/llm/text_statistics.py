@@ -31,7 +31,7 @@ PROSE_SHARES = {
 N_STATISTICS = len(PROSE_SHARES) + 1
 
 # The prose that is mixed into every text, so that the shares of a few words do not look extreme.
-_PRIOR_CHARACTERS, _PRIOR_WORDS, _PRIOR_LINES = 60, 10, 2
+_PRIOR_CHARACTERS, _PRIOR_WORDS, _PRIOR_LINES = 180, 30, 6
 _CAPITAL, _LETTER, _DIGIT, _STOP, _EXCLAMATION, _SYMBOL, _SPACE, _BREAK = _KINDS = range(8)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _KEY_BITS = 40
