@@ -21,10 +21,10 @@ from cityhum.session import configure, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null and empty texts are scored like any other."""
-    labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
-    model = train_quality_model(docs.select("doc_id", measure_text().alias("statistics")), labels)
-    return keep_good_documents(docs, model)
+    """Drop the documents that a model of the folder's labelled ones rejects. Null and empty texts are scored too."""
+    corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    measured = corpus.select("doc_id", measure_text().alias("statistics"))
+    return keep_good_documents(docs, train_quality_model(measured, labels.where(~is_held_out())))
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
