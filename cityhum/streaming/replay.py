@@ -1,14 +1,15 @@
 """Feeding archived tables through a live job, to bring up its state or to check it against the batch result."""
 
-import math
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from cityhum.session import in_parallel, scratch_folder
-from cityhum.sources import filesystem
 from cityhum.sources.tables import table_path
 from cityhum.streaming.job import LiveJob, read_feed
 
-_FILES_PER_DELIVERY = 4
+# Runs of this many stored rows take turns between the instalments, so that most of them arrive late.
+_RUN_ROWS = 128
 
 
 def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> LiveJob:
@@ -18,20 +19,15 @@ def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> LiveJob:
     batch but the first resumes from the checkpoint.
     """
     spark = job.spark
-    folder = scratch_folder(spark, "replay")
+    inbox = scratch_folder(spark, "replay")
 
-    def stage(table: str) -> list[str]:
+    def deliver(table: str, delivery: int) -> DataFrame:
         rows = spark.read.parquet(table_path(data_dir, table))
-        per_file = math.ceil(rows.count() / (deliveries * _FILES_PER_DELIVERY))
-        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{folder}/staged/{table}")
-        filesystem.make_folder(spark, f"{folder}/inbox/{table}")
-        return filesystem.list_names(spark, f"{folder}/staged/{table}")
+        due = rows.where(f"monotonically_increasing_id() DIV {_RUN_ROWS} % {deliveries} = {delivery}")
+        due.write.parquet(f"{inbox}/{table}", mode="append")
+        return read_feed(spark, f"{inbox}/{table}", table)
 
-    staged = in_parallel(spark, *(partial(stage, table) for table in job.feeds))
     for delivery in range(deliveries):
-        for table, names in zip(job.feeds, staged):
-            for name in names[len(names) * delivery // deliveries : len(names) * (delivery + 1) // deliveries]:
-                filesystem.rename(spark, f"{folder}/staged/{table}/{name}", f"{folder}/inbox/{table}/{name}")
-        feeds = [read_feed(spark, f"{folder}/inbox/{table}", table) for table in job.feeds]
+        feeds = in_parallel(spark, *(partial(deliver, table, delivery) for table in job.feeds))
         job.start(*feeds).awaitTermination()
     return job
