@@ -138,9 +138,10 @@ class LiveNoiseTrafficMatch(LiveJob):
 
         times = (bound("step_at").cast("timestamp") for bound in (F.min, F.max))
         passed = attach(self.near, steps.groupBy("road_id").agg(*times), "road_id", "inner").drop("road_id")
-        changes = self._match(_within_reach(self.readings, _alarming(readings).drop("laeq").union(passed)))
+        reached = checkpoint(_within_reach(self.readings, readings.select(READING_KEY).union(passed)))
+        changes = self._match(reached)
         if self.matches.partitions():
-            quiet = readings.where(~F.equal_null(F.col("laeq") >= ALERT_DB, F.lit(True))).select(READING_KEY)
+            quiet = reached.where(~F.equal_null(F.col("laeq") >= ALERT_DB, F.lit(True))).select(READING_KEY)
             (days,) = quiet.agg(F.collect_set(self.matches.partition)).first()
             changes = changes.unionByName(self.matches.read(days, quiet).select(READING_KEY), allowMissingColumns=True)
         self.matches.merge(changes.withColumn("batch_no", F.lit(batch.number)), batch)
