@@ -64,9 +64,14 @@ def describe_buildings(shapes: DataFrame) -> DataFrame:
     )
 
 
+def render_roads(road_shapes: DataFrame) -> DataFrame:
+    """Each road row's `road_id`, its number as `road_row`, and its rendered geometry."""
+    return render_geometry(road_shapes, ["road_id", F.col("row_no").alias("road_row")])
+
+
 def attach_roads(totals: DataFrame, road_shapes: DataFrame) -> DataFrame:
     """Add `road_row` and the rendered geometry of every road row with the total's id. Unmatched totals stay, once."""
-    return attach(totals, render_geometry(road_shapes, ["road_id", F.col("row_no").alias("road_row")]), "road_id")
+    return attach(totals, render_roads(road_shapes), "road_id")
 
 
 def class_columns(layer: DataFrame, classes: Sequence[str]) -> list[Column]:
