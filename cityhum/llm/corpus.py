@@ -7,11 +7,18 @@ from cityhum.session import configure
 from cityhum.sources.tables import table_path
 
 _FOLDS, _HELD_OUT_FOLD = 4, 2
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """`configure`, and unless the session says otherwise, send texts to Python in batches of a few megabytes."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "5m"))
+    return configure(spark)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `documents`, `labels`, `pages` or `embeddings`."""
-    return configure(spark).read.parquet(table_path(data_dir, name))
+    return configure_for_texts(spark).read.parquet(table_path(data_dir, name))
 
 
 def is_held_out() -> Column:

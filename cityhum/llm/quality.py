@@ -12,6 +12,7 @@ from cityhum.llm.arrays import to_lists
 from cityhum.llm.text_statistics import N_STATISTICS, text_statistics
 from cityhum.llm.texts import map_texts
 from cityhum.operators.joins import attach
+from cityhum.session import materialize
 
 # Documents that score this or more are accepted.
 THRESHOLD = 0.7
@@ -95,7 +96,8 @@ def train_quality_model(measured: DataFrame, labels: DataFrame, shrinkage: float
     text gets the prior as its score, which is 0.75 without any label.
     """
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    examples = attach(measured.select("doc_id", "statistics"), marks, "doc_id", "inner").drop("doc_id")
+    # A task that both measured and summed would start two Python workers, and executors would keep them all.
+    examples = materialize(attach(measured.select("doc_id", "statistics"), marks, "doc_id", "inner").drop("doc_id"))
     totals = dict(examples.mapInArrow(_sum_moments, "cell long, total double").groupBy("cell").sum("total").collect())
     moments = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
     moments.flat[list(totals)] = list(totals.values())

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cityhum.llm.arrays import from_binary, is_first, offsets_of, to_binary
-from cityhum.llm.texts import split_words
+from cityhum.llm.texts import release_memory, split_words
 
 # The text in a block of documents. The blocks and the counting fragments grow in number with the corpus.
 BLOCK_BYTES = 4 * 2**20
@@ -54,6 +54,7 @@ def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A to Z are lower-cased, and words end at ASCII white space. Fewer words than `width` are one shingle.
     """
+    release_memory()
     words = split_words(pc.ascii_lower(texts))
     spellings = words.distinct.cast(pa.binary()).to_pylist()
     hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).take(words.indices)

@@ -1,5 +1,7 @@
 """Running vectorised Python over whole texts with bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 
@@ -39,6 +41,13 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Else a reused worker holds the peaks of both of its allocators for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_text(name: str) -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are the replacement character."""
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
@@ -53,7 +62,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], kind: str, name: str, ru
     """Apply a function of an array of texts, without nulls, to the named column."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(run) for run in text_runs(texts, run_bytes)])
+        results = pa.concat_arrays([function(run) for run in text_runs(texts, run_bytes)])
+        release_memory()
+        return results
 
     # The mark stops Catalyst from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(apply, kind).asNondeterministic()(whole_text(name))

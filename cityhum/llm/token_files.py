@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from cityhum.llm.arrays import offsets_of, runs, to_binary
 from cityhum.llm.simple8b import decode_stream, encode_stream, split_streams
-from cityhum.llm.texts import PerWorker, whole_text
+from cityhum.llm.texts import PerWorker, release_memory, whole_text
 from cityhum.llm.tokenization import RUN_BYTES, shared_encoder
 from cityhum.session import materialize
 from cityhum.sources import filesystem
 from cityhum.sources.task_files import create_file, open_file
 
 SIGNATURE = b"S8BTOKS1"
-# A file is closed once it holds this many token ids, which take about 2.2 bytes each.
+# A file is closed once it holds this many token ids, which take about two bytes each.
 FILE_TOKENS = 2**22
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint, start bigint"
@@ -64,6 +64,7 @@ def _write_files(
         entry = {"file": name, "n_documents": len(lengths), "n_tokens": len(ids), "start": start, "task": task}
         yield pa.RecordBatch.from_pylist([entry])
         start += len(ids)
+        release_memory()
 
 
 def write_token_files(

@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cityhum.llm.arrays import offsets_of, spans, to_binary
+from cityhum.llm.arrays import offsets_of, runs, spans, to_binary
 from cityhum.llm.texts import PerWorker, map_texts, split_words, text_runs
 
 # A sequence of ids travels as one binary value of little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 # A worker remembers the ids of distinct words until they take this much memory.
-MEMORY_BYTES = 64 * 2**20
+MEMORY_BYTES = 40 * 2**20
 # The remembered words are gone through once per run of texts, so runs are long.
 RUN_BYTES = 6 * 2**20
 
 # The library needs about a hundred times the memory of the text that it is given at once.
 _CALL_BYTES = 2**16
+_GATHERED_WORDS = 2**15
 # Every kind of ASCII white space, beside every kind of character.
 _PROBE = " The cat's  hat,\tno. 12\n34 \x0b(été)\x0c\u0301 's\r\n\n- - 日本 ! "
 
@@ -48,21 +49,23 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._memory_bytes = memory_bytes
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.uint32), offsets_of([])
+        self._id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        self._words, self._ids = pa.array([], pa.string()), np.zeros(0, self._id_type)
+        self._offsets = np.zeros(1, np.int32)
         whole, by_word = (self._ask(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
         self.drops_white_space = np.array_equal(whole, by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
         ids, offsets = self._encode_by_word(texts) if self.drops_white_space else self._ask(texts)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids, offsets[1:], self._end_id).astype(np.uint32), offsets + np.arange(len(offsets))
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.uint32)], []
+        ids, lengths = [self._ids[:0]], []
         for run in text_runs(texts, _CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
             lengths.extend(map(len, lists))
         return np.concatenate(ids), offsets_of(lengths)
 
@@ -76,13 +79,19 @@ class Encoder:
         entries[entries < 0] = len(self._words) + np.arange(len(unknown))
         new_ids, new_offsets = self._ask(unknown)
         ids = np.concatenate([self._ids, new_ids])
-        offsets = np.concatenate([self._offsets, len(self._ids) + new_offsets[1:]])
+        offsets = np.concatenate([self._offsets, len(self._ids) + new_offsets[1:]], dtype=np.int32)
         if self._words.nbytes + unknown.nbytes + ids.nbytes + offsets.nbytes <= self._memory_bytes:
             self._words, self._ids, self._offsets = pa.concat_arrays([self._words, unknown]), ids, offsets
 
-        starts = offsets[entries]
-        lengths = (offsets[entries + 1] - starts).take(words.indices)
-        return ids.take(spans(starts.take(words.indices), lengths)), offsets_of(lengths)[words.offsets]
+        starts, lengths = offsets[entries], offsets[entries + 1] - offsets[entries]
+        parts, sizes = [], []
+        for first, last in runs(np.diff(words.offsets), _GATHERED_WORDS):
+            borders = words.offsets[first : last + 1]
+            indices = words.indices[borders[0] : borders[-1]]
+            own_lengths = lengths.take(indices)
+            parts.append(ids.take(spans(starts.take(indices), own_lengths)))
+            sizes.append(np.diff(offsets_of(own_lengths)[borders - borders[0]]))
+        return np.concatenate(parts), offsets_of(np.concatenate(sizes))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> PerWorker:
