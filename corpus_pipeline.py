@@ -8,7 +8,7 @@ but the last return whole rows, with any further columns unchanged whatever thei
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityhum.llm.corpus import is_held_out, read_corpus_table
+from cityhum.llm.corpus import configure_for_texts, is_held_out, read_corpus_table
 from cityhum.llm.jaccard_join import JaccardJoin
 from cityhum.llm.language_id import identify_languages, train_identifier
 from cityhum.llm.mixing import mix_sources
@@ -17,7 +17,7 @@ from cityhum.llm.quality import keep_good_documents, measure_text, train_quality
 from cityhum.llm.queries import MIX, SEQUENCE_END_ID, TOKENIZER
 from cityhum.llm.texts import wrap
 from cityhum.llm.tokenization import tokenize, tokenizer_path
-from cityhum.session import configure, materialize
+from cityhum.session import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,27 +29,27 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter and those in none of the corpus's languages. A null `lang` is no reason."""
-    configure(spark)
+    configure_for_texts(spark)
     identified = identify_languages(wrap(docs, text=F.col("text")), train_identifier(docs.where(~is_held_out())))
     return identified.where("NOT rejected").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies, and one of any repeated row."""
-    configure(spark)
+    configure_for_texts(spark)
     return JaccardJoin(docs).deduplicated()
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones. A document appears once for each time that the mix reads it."""
-    configure(spark)
+    configure_for_texts(spark)
     working = {name: F.col(name) for name in ("doc_id", "text", "source")}
     return mix_sources(wrap(docs, **working), MIX).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece, with its token `ids` and its place in a sequence. A repeated document is packed again."""
-    configure(spark)
+    configure_for_texts(spark)
     pieces = cut_pieces(tokenize(docs, tokenizer_path(TOKENIZER), SEQUENCE_END_ID))
     return pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
