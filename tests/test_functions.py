@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -14,7 +15,8 @@ from cityhum.functions.numbers import parse_number
 from cityhum.functions.styling import building_elevation, intensity, ramp_color
 from cityhum.functions.times import iso_seconds, parse_time, time_literal
 from cityhum.operators.rows import scrub_non_finite
-from tests.support import at
+from cityhum.operators.stored_layers import parse_layers
+from tests.support import at, rows_of
 
 TIMES = {
     "2026-05-12": at("00:00"),
@@ -100,13 +102,18 @@ def test_bare_non_finite_words_are_replaced_outside_strings_only(spark):
 
 
 def test_only_one_whole_object_is_valid(spark):
+    def with_features(opening: re.Match) -> str:
+        return '{"features": []' + (opening[0][1:] or ",")
+
     valid = ["{}", ' \n{"a": [1, {"checksum": 2}], "a": 3} ']
     invalid = [
         "", "[]", "{", "{} {}", "{}}", '{},"a":1', "{'a': 1}", '{"a": 01}', '{"a": [1,]}', '{"a": "\n"}', '{"a": "\\x"}'
     ]
-    assert evaluate(
-        spark, json_values.is_one_object(F.col("value")), valid + invalid
-    ) == [True] * 2 + [False] * len(invalid)
+    invalid += ["[{}]", "{},{}", "null"]
+    texts = [variant for text in valid + invalid for variant in (text, re.sub("{}?", with_features, text, count=1))]
+    files = spark.createDataFrame(list(enumerate(texts)), "file_id bigint, file_text string")
+    statuses = [status for _, status in rows_of(parse_layers(files), "file_id", "status")]
+    assert statuses == ["ok"] * 2 * len(valid) + ["corrupt"] * 2 * len(invalid)
 
 
 def test_csv_text_is_split_like_the_standard_library_does(spark):
