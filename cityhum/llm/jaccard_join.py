@@ -44,6 +44,40 @@ def _materialize_and_release(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def _find_neighbours(classes: DataFrame, percent: int) -> DataFrame:
+    """Each `hub` with its size and its neighbours, itself included, and the `largest_partner` that each may have.
+
+    A link is looked for at the hub of the first shingle that its sets have in common, rarest first. Only that
+    shingle and the later ones can be shared, which limits the size of the other set (Xiao et al., 2008).
+    """
+    sized = classes.withColumn("n_rarest", F.size("rarest"))
+    postings = sized.selectExpr("*", "posexplode(rarest) AS (place, shingle)")
+    hubs = postings.groupBy("shingle").agg(
+        F.max_by("node", "centrality").alias("hub"),
+        F.max_by("n_shingles", "centrality").alias("hub_size"),
+        F.count("*").alias("n_sets"),
+    )
+    n_later = f"(n_shingles * {percent} + 99) div 100 + n_rarest - 1 - place"
+    return (
+        attach(postings, hubs.where("n_sets > 1"), "shingle", "inner")
+        .groupBy("hub", "hub_size", "node", "n_shingles")
+        .agg(F.expr(f"max({n_later}) * {100 + percent} div {percent} - n_shingles AS largest_partner"))
+    )
+
+
+def _mark_open(neighbours: DataFrame) -> DataFrame:
+    """Choose few neighbours as open, such that every link has an open end unless both ends are settled.
+
+    The unsettled ones would do. But many of them can only link with a set smaller than the hub, and if such
+    sets are fewer, those stand in for them.
+    """
+    is_unsettled, is_small = F.isnull("is_settled"), F.expr("n_shingles < hub_size")
+    needs_small = is_unsettled & F.expr("largest_partner < hub_size")
+    choices = neighbours.groupBy("hub").agg((F.count_if(is_small) < F.count_if(needs_small)).alias("takes_small"))
+    is_open = F.when(F.col("takes_small"), is_unsettled & ~needs_small | is_small).otherwise(is_unsettled)
+    return attach(neighbours, choices, "hub").select("hub", "node", "n_shingles", is_open.alias("is_open"))
+
+
 def _count_partial_overlaps(segments: pa.Table) -> pa.Table:
     """One row for a tile and fragment: its two sides as (node, set size), and the shingles that each pair shares."""
     segments = segments.sort_by("node")
@@ -124,10 +158,7 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("first_id"), *alike)
             .withColumn("node", F.monotonically_increasing_id())
         )
-        postings = self._classes.select("node", "n_shingles", "centrality", F.explode("rarest").alias("shingle"))
-        hubs = postings.groupBy("shingle").agg(F.max_by("node", "centrality").alias("hub"), F.count("*").alias("n"))
-        neighbours = attach(postings, hubs.where("n > 1"), "shingle", "inner")
-        self._neighbours = materialize(neighbours.select("hub", "node", "n_shingles").distinct())
+        self._neighbours = materialize(_find_neighbours(self._classes, similarity.percent))
 
     def _compare(self, neighbours: DataFrame, is_open: Column | None = None, spanning: bool = False) -> DataFrame:
         """The links within each neighbourhood that have an open end, or only enough pairs to span them."""
@@ -168,14 +199,14 @@ class JaccardJoin:
     def _grouped(self) -> DataFrame:
         """The documents with their components.
 
-        Each hub is compared with its neighbours first. Those that link with it are connected already and are not
-        compared with each other, so a crowd of near copies of one text costs no more than its size.
+        Each hub is compared with its neighbours first. Those that link with it are settled: they are connected
+        already and are not compared with each other, so a crowd of near copies costs little more than its size.
         """
         is_hub = F.col("node") == F.col("hub")
         spokes = materialize(self._compare(self._neighbours, is_hub).select("a", "b"))
         settled = spokes.selectExpr("a AS hub", "b AS node", "true AS is_settled")
         others = self._neighbours.where(~is_hub).join(settled, ["hub", "node"], "left")
-        links = spokes.union(self._compare(materialize(others), F.isnull("is_settled"), spanning=True))
+        links = spokes.union(self._compare(materialize(_mark_open(others)), F.col("is_open"), spanning=True))
         classes = with_component_ids(self._classes.select("node", "fingerprint", "first_id"), links)
         return self._label_documents(classes.select("fingerprint", "component", "component_id"), "component_id")
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cityhum.llm import queries
+from cityhum.llm import jaccard_join, queries
 from cityhum.llm.definitions import DUPLICATE_DOCUMENTS_SQL
 from cityhum.llm.jaccard_join import JaccardJoin
 from cityhum.llm.pairing import deal_into_tiles
@@ -32,6 +32,7 @@ def tricky_texts() -> list[str | None]:
     edits = [
         " ".join(f"edit{chance.randrange(3)}" if chance.random() < 0.015 else word for word in base) for _ in range(70)
     ]
+    edits += [" ".join(edit.split()[: chance.randrange(125, 150)]) for edit in edits[:8]]
     chain = [numbered(1_000 + 8 * step, 1_100 + 8 * step) for step in range(25)]
     at_the_edge = [numbered(0, 104), numbered(0, 84), numbered(200, 304), numbered(200, 283)]
     sharing = [f"{prose(seed, seed % 12)}\n{passage}" for seed in range(2, 50)]
@@ -62,6 +63,25 @@ def test_every_link_between_classes_is_found_once(spark, similarity):
     assert rows_of(join.pairs(), "class_a", "class_b", "n_shared", "n_union") == expected
 
 
+def test_a_crowd_of_edits_is_compared_with_few_of_its_members(spark, monkeypatch):
+    def edited(number: int, n_edits: int) -> str:
+        return " ".join([numbered(0, 150 - n_edits), *(f"edit{number}.{place}" for place in range(n_edits))])
+
+    # Twenty new words are too many for a link with the whole text, but not for one with its shortened version.
+    texts = [numbered(0, 150), numbered(0, 130), *(edited(number, 2 + number % 2 * 18) for number in range(300))]
+    opened, deal = [], jaccard_join.deal_into_tiles
+
+    def deal_and_count(members, *arguments):
+        opened.append(members.where(arguments[-1]).count())
+        return deal(members, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "deal_into_tiles", deal_and_count)
+    for crowd, n_components in ((texts, 1), ([texts[0], *texts[2:]], 151)):
+        components = JaccardJoin(documents(spark, crowd)).components()
+        assert components.select("component_id").distinct().count() == n_components
+    assert max(opened) <= 3
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     first, second, third = prose(1), prose(2), prose(3)
     rows = [(5, first), (3, f"{first} More."), (None, first), (3, second), (7, third), (7, third)]
