@@ -12,7 +12,7 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def configure_for_texts(spark: SparkSession) -> SparkSession:
     """`configure`, and unless the session says otherwise, send texts to Python in batches of a few megabytes."""
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "5m"))
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "9m"))
     return configure(spark)
 
 

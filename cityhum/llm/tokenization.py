@@ -18,9 +18,9 @@ from cityhum.llm.texts import PerWorker, map_texts, split_words, text_runs
 # A sequence of ids travels as one binary value of little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 # A worker remembers the ids of distinct words until they take this much memory.
-MEMORY_BYTES = 40 * 2**20
+MEMORY_BYTES = 56 * 2**20
 # The remembered words are gone through once per run of texts, so runs are long.
-RUN_BYTES = 6 * 2**20
+RUN_BYTES = 10 * 2**20
 
 # The library needs about a hundred times the memory of the text that it is given at once.
 _CALL_BYTES = 2**16
