@@ -1,6 +1,6 @@
 """The operators applied to the whole tables of a corpus folder, with the settings of a production run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityhum.llm import quality
@@ -12,6 +12,8 @@ from cityhum.llm.language_id import identify_languages, train_identifier
 from cityhum.llm.mixing import MixTarget, count_words, mix_sources
 from cityhum.llm.nearest_neighbours import build_index, search_index
 from cityhum.llm.packing import cut_pieces, pack_pieces
+from cityhum.llm.secret_scan import DETECTORS, OWNED, SecretScan
+from cityhum.llm.source_divergence import SourceDivergence
 from cityhum.llm.token_files import read_token_files, write_token_files
 from cityhum.llm.tokenization import tokenize, tokenizer_path
 from cityhum.session import materialize, scratch_folder
@@ -80,3 +82,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality.quality_score(model, F.col("statistics"))
     scored = measured.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, and how many are live or examples. Its source counts as its owner."""
+    scan = SecretScan(read_corpus_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
+
+    def count(field: str, value: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret[field] == value)).cast("bigint").alias(f"n_{value}")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return scan.findings().select(
+        "doc_id",
+        *(count("kind", detector.kind) for detector in DETECTORS),
+        F.sha2(listed(F.filter("secrets", lambda secret: secret.kind != OWNED)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        *(count("verdict", verdict) for verdict in ("live", "shared", "example", "placeholder")),
+    )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from every other's of its language, and the terms that it overuses."""
+    return SourceDivergence(read_corpus_table(spark, data_dir, "documents")).report()
