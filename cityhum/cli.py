@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityhum.functions.geojson import object_json
 from cityhum.functions.projection import MONTE_MARIO
+from cityhum.jobs.map_release import NoiseFeed, publish_map
 from cityhum.jobs.noise import prepare_noise
 from cityhum.jobs.profiles import profile_tables
 from cityhum.jobs.published_map import PublishedMap
-from cityhum.jobs.traffic import prepare_traffic
+from cityhum.jobs.traffic import prepare_traffic, write_traffic_file
 from cityhum.operators.audits import inspect_feed
+from cityhum.operators.stored_layers import audit_coverage
 from cityhum.plans.registry import find_queries
 from cityhum.session import build_session
 from cityhum.sources.csv import write_csv
+from cityhum.sources.geojson_pieces import read_collections
 from cityhum.sources.inputs import read_measurements
-from cityhum.sources.outputs import publish_parquet
+from cityhum.sources.noise_layer import index_noise_layer
+from cityhum.sources.outputs import publish_parquet, require
+from cityhum.sources.traffic_layer import read_traffic_layer
 
 
 def _show(report: DataFrame) -> None:
@@ -28,11 +33,22 @@ def _prepare_traffic(spark: SparkSession, **options) -> None:
 
 
 def _prepare_noise(spark: SparkSession, **options) -> None:
-    _show(prepare_noise(spark, **options).report)
+    run = prepare_noise(spark, **options)
+    index_noise_layer(spark, f"{options['output_dir']}/noise.parquet")
+    _show(run.report)
 
 
-def _ask_map(spark: SparkSession, output_dir: str, question: str, layer: str, save: str | None, **request) -> None:
+def _publish_map(spark: SparkSession, output_dir: str, noise_path: str | None, **options) -> None:
+    noise = NoiseFeed(noise_path, *(options.pop(name) for name in NoiseFeed._fields[1:]))
+    print("Released", publish_map(spark, noise=noise if noise_path else None, map_dir=output_dir, **options))
+
+
+def _ask_map(
+    spark: SparkSession, output_dir: str, question: str, layer: str, frame: int | None, save: str | None, **request
+) -> None:
     published = PublishedMap(spark, output_dir)
+    if frame is not None:
+        request["start"], request["end"] = published.window(frame)
     if question == "slice":
         answer = published.layer(layer).slice(**request, save_as=save).select("feature")
     elif question == "value_range":
@@ -47,6 +63,17 @@ def _ask_map(spark: SparkSession, output_dir: str, question: str, layer: str, sa
         publish_parquet(answer, save)
 
 
+def _audit_geojson(spark: SparkSession, path: str) -> None:
+    audit = audit_coverage(read_collections(spark, require(spark, path))).orderBy("file_id").drop("file_id")
+    for (line,) in audit.select(object_json({name: audit[name] for name in audit.columns})).toLocalIterator():
+        print(line)
+
+
+def _export_geojson(spark: SparkSession, output_dir: str, target: str) -> None:
+    totals, classes = read_traffic_layer(spark, f"{PublishedMap(spark, output_dir).folder}/traffic.parquet").classed
+    write_traffic_file(totals, classes, target)
+
+
 def _inspect_feed(spark: SparkSession, path: str) -> None:
     inspect_feed(read_measurements(spark, path)).show(truncate=False)
 
@@ -70,20 +97,25 @@ def _build_parser() -> argparse.ArgumentParser:
 
     traffic = commands.add_parser("prepare-traffic", help="publish the building, road and traffic layers")
     traffic.set_defaults(run=_prepare_traffic)
-    traffic.add_argument("--traffic", dest="traffic_paths", nargs="+", required=True, help="Parquet or CSV feeds")
-    traffic.add_argument("--roads", dest="roads_path", required=True)
-    traffic.add_argument("--epsg", type=int, default=MONTE_MARIO, help="system of geometry files that record none")
-
     noise = commands.add_parser("prepare-noise", help="publish the noise layer")
     noise.set_defaults(run=_prepare_noise)
-    noise.add_argument("--noise", dest="noise_path", required=True, help="Parquet or CSV readings")
-    noise.add_argument("--measures", nargs="+", required=True, help="level columns to keep, such as Lden LAeq")
-    for column, default in (("key", "PK"), ("begin", "begin"), ("end", "end")):
-        noise.add_argument(f"--{column}", default=default, help=f"name of the {column} column")
     noise.add_argument("--epsg", type=int, help="system of building files that record none; by default 3857")
     noise.add_argument("--single-line", dest="multiline", action="store_false", help="no CSV field spans lines")
+    release = commands.add_parser("publish-map", help="publish all layers and the timeline together, as one release")
+    release.set_defaults(run=_publish_map)
+
+    for job in (traffic, release):
+        job.add_argument("--traffic", dest="traffic_paths", nargs="+", required=True, help="Parquet or CSV feeds")
+        job.add_argument("--roads", dest="roads_path", required=True)
+        job.add_argument("--epsg", type=int, default=MONTE_MARIO, help="system of geometry files that record none")
+
+    for job in (noise, release):
+        job.add_argument("--noise", dest="noise_path", required=job is noise, help="Parquet or CSV readings")
+        job.add_argument("--measures", nargs="+", default=[], required=job is noise, help="levels, such as Lden LAeq")
+        for column, default in NoiseFeed._field_defaults.items():
+            job.add_argument(f"--{column}", default=default, help=f"name of the readings' {column} column")
 
-    for job in (traffic, noise):
+    for job in (traffic, noise, release):
         job.add_argument("--buildings", dest="buildings_path", required=True, help="Parquet, GeoParquet or GeoJSON")
         job.add_argument("--output", dest="output_dir", required=True)
         job.add_argument("--time-layouts", nargs="+", default=[], help="tried after ISO, such as 'DD/MM/YYYY hh:mm'")
@@ -91,14 +123,24 @@ def _build_parser() -> argparse.ArgumentParser:
     ask = commands.add_parser("map", help="answer a map's question from a published output folder")
     ask.set_defaults(run=_ask_map)
     ask.add_argument("output_dir")
-    ask.add_argument("question", choices=["slice", "value_range", "variables", "bounds", "intervals"])
+    ask.add_argument("question", choices=["slice", "value_range", "variables", "ranges", "bounds", "intervals"])
     ask.add_argument("--layer", default="traffic", help="traffic, noise, roads or buildings")
     ask.add_argument("--start")
     ask.add_argument("--end")
+    ask.add_argument("--frame", type=int, help="an entry of the timeline, instead of --start and --end")
     ask.add_argument("--variable", default="vehicles")
     ask.add_argument("--scope", choices=["filtered", "global"], default="filtered")
     ask.add_argument("--save", help="instead of printing JSON lines, publish a slice as GeoJSON or else Parquet here")
 
+    single = commands.add_parser("export-geojson", help="write a published traffic layer as one GeoJSON file")
+    single.set_defaults(run=_export_geojson)
+    single.add_argument("output_dir")
+    single.add_argument("target")
+
+    audit = commands.add_parser("audit-geojson", help="show the status and time span of GeoJSON files of any size")
+    audit.set_defaults(run=_audit_geojson)
+    audit.add_argument("path")
+
     inspect = commands.add_parser("inspect-feed", help="show the time coverage of a Parquet or CSV feed")
     inspect.set_defaults(run=_inspect_feed)
     inspect.add_argument("path")

@@ -14,6 +14,8 @@ SECOND = 1_000_000
 STEP = 300 * SECOND
 HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
+# One end of a time window: time text, a constant time, or None for an open end.
+Bound = str | Column | None
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -76,8 +78,10 @@ def parse_date(text: Column | str) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("timestamp_ntz"))
 
 
-def time_literal(text: str | None) -> Column | None:
+def time_literal(text: Bound) -> Column | None:
     """A caller's time text as a constant that filters can push down; None if absent or invalid."""
+    if isinstance(text, Column):
+        return text
     text = (text or "").strip(" ")
     if not re.fullmatch(_TIME, text):
         return None
@@ -109,6 +113,11 @@ def floor_to(count: Column | str, width: int) -> Column:
     return as_column(count) - F.pmod(count, F.lit(width))
 
 
+def whole_seconds(time: Column | str) -> Column:
+    """The time without fractions of a second, as `timestamp_ntz`."""
+    return F.date_trunc("second", time).cast("timestamp_ntz")
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the clock hour, as `timestamp_ntz`."""
     return F.date_trunc("hour", time).cast("timestamp_ntz")

@@ -1,10 +1,10 @@
 """Keeping stored layers current without rebuilding them.
 
-Every function here changes a `PartitionedTable` in one commit, so a run that stops leaves the last
+Every change to a `PartitionedTable` is one commit, so a run that stops leaves the last
 complete version readable, and a batch that is delivered again is recognised and skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,8 @@ from cityhum.functions.numbers import weighted_mean
 from cityhum.operators.noise import LEVELS, READING_KEY, with_text_key
 from cityhum.operators.shapes import current, to_wgs84
 from cityhum.operators.traffic import TOTAL_KEY, dated, sum_flows, traffic_totals
-from cityhum.session import checkpoint, in_parallel
+from cityhum.session import checkpoint, in_parallel, scratch_folder
+from cityhum.sources import filesystem
 from cityhum.sources.outputs import publish_parquet
 from cityhum.sources.partitioned import Batch, PartitionedTable, by_day, by_hash
 
@@ -74,13 +75,26 @@ def unfinished_days(table: PartitionedTable, rows: DataFrame) -> list[str]:
     return sorted({day for (day,) in days.collect()} - set(table.partitions()))
 
 
-def backfill_days(table: PartitionedTable, rows: DataFrame) -> None:
-    """Store the totals of all unfinished days, in one pass over the rows however many days there are.
+def backfill_days(
+    table: PartitionedTable,
+    rows: DataFrame,
+    days_per_commit: int = 7,
+    should_stop: Callable[[list[str]], bool] = lambda pending: False,
+) -> list[str]:
+    """Store the totals of all unfinished days, oldest first, and return the days that are still pending.
 
-    So a second run resumes a stopped one and leaves its finished days untouched. What that run left of
-    other days is never read, since no manifest names it.
+    The rows are summed in one pass however many days there are, and the days are then committed in groups. So a
+    run that dies keeps its finished groups, and the next leaves them untouched. What it left of other days is never
+    read, since no manifest names it. Before each commit `should_stop` gets the pending days and may end the run.
     """
-    table.replace(traffic_totals(rows.where(~table.partition.isin(table.partitions()))))
+    totals = traffic_totals(rows.where(~table.partition.isin(table.partitions())))
+    staged = scratch_folder(table.spark, "days")
+    totals.withColumn("day", table.partition).hint("rebalance", "day").write.partitionBy("day").parquet(staged)
+    pending = [name.removeprefix("day=") for name in filesystem.list_names(table.spark, staged)]
+    while pending and not should_stop(pending):
+        group, pending = pending[:days_per_commit], pending[days_per_commit:]
+        table.replace(table.spark.read.schema(totals.schema).parquet(*(f"{staged}/day={day}" for day in group)))
+    return pending
 
 
 def summarize_days(totals: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from cityhum.operators.joins import attach
 from cityhum.operators.rows import column, scrub_non_finite, with_overall
 from cityhum.operators.shapes import extent, outline
 from cityhum.operators.variables import TOTAL_VARIABLES
-from cityhum.operators.vehicle_classes import class_column, class_value, layer_classes
+from cityhum.operators.vehicle_classes import class_column, layer_classes
 
 # GeoJSON property names, by the columns that fill them.
 ROAD_PROPERTIES = {"id": "road_id"}
@@ -84,43 +84,62 @@ def class_columns(layer: DataFrame, classes: Sequence[str]) -> list[Column]:
     ]
 
 
-def _class_properties(classes: DataFrame, taken: Sequence[str]) -> DataFrame:
-    """Each class's `c` and `c_s` with its JSON `prefix`, but for names that something earlier has."""
+def _class_members(classes: DataFrame, taken: Sequence[str]) -> DataFrame:
+    """For each class, the JSON text before its `flow` and its `speed`, null where something earlier has the name.
+
+    With them come its finished members for a total from which it is `absent`, and for one that is `unclassed`.
+    """
     meanings = classes.selectExpr("*", "stack(2, false, vclass, true, vclass || '_s') AS (is_speed, name)")
-    quoted = F.btrim(F.to_json(F.array("name")), F.lit("[]"))
-    meaning = F.struct("is_speed", "vclass", "dated", F.concat(F.lit(","), quoted, F.lit(":")).alias("prefix"))
-    return meanings.where(~F.col("name").isin(*taken)).groupBy("name").agg(F.min(meaning).alias("meaning"))
+    prefix = "',' || btrim(to_json(array(name)), '[]') || ':'"
+    return (
+        meanings.where(~F.col("name").isin(*taken))
+        .groupBy("name")
+        .agg(F.expr("min(struct(is_speed, vclass, dated)) AS meaning"))
+        .groupBy("meaning.vclass", "meaning.dated")
+        .agg(
+            F.expr(f"max({prefix}) FILTER (WHERE NOT meaning.is_speed) AS flow"),
+            F.expr(f"max({prefix}) FILTER (WHERE meaning.is_speed) AS speed"),
+        )
+        .withColumn("absent", F.expr("concat_ws('', flow || if(dated, '0.0', 'null'), speed || 'null')"))
+        .withColumn("unclassed", F.expr("concat_ws('', flow || 'null', speed || 'null')"))
+    )
 
 
-def traffic_features(layer: DataFrame, classes: DataFrame) -> DataFrame:
+def traffic_features(layer: DataFrame, classes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The traffic layer's GeoJSON `feature`s, with ISO times, every class and explicit nulls, and figures on each.
 
-    Every feature names every class, so their list, which each task gets, is smaller than any one feature.
+    Every feature names every class, so their list, which each task gets, is about as large as one feature.
     """
     properties = {"id": "road_id", "begin": "begin_iso", "end": "end_iso", **TOTAL_VARIABLES}
-    listed = F.sort_array(F.collect_list("meaning")).alias("meanings")
-    layer = with_overall(layer, listed, source=_class_properties(classes, list(properties)))
-
-    def value(meaning: Column) -> Column:
-        flow, speed = (class_value(measure, meaning.vclass, meaning.dated) for measure in ("flow", "speed"))
-        return F.when(meaning.is_speed, speed).otherwise(flow)
-
-    def member(meaning: Column) -> Column:
-        return F.concat(meaning.prefix, F.coalesce(value(meaning).cast("string"), F.lit("null")))
-
-    members = F.btrim(_properties_json(properties), F.lit("}")), F.array_join(F.transform("meanings", member), "")
-    class_nulls = F.size(F.filter("meanings", lambda meaning: value(meaning).isNull()))
+    layer = with_overall(
+        layer,
+        F.expr("sort_array(collect_list(struct(*))) AS members"),
+        F.expr(f"int({len(properties)} + count(flow) + count(speed)) AS n_properties"),
+        source=_class_members(classes.coalesce(1), list(properties)),
+    )
+    of_classes = F.expr("""array_join(transform(members, member -> CASE
+        WHEN size(classes) = 0 THEN member.unclassed
+        WHEN classes[member.vclass] IS NULL THEN member.absent
+        ELSE concat_ws('',
+            member.flow || nvl(string(classes[member.vclass].flow), 'null'),
+            member.speed || nvl(string(classes[member.vclass].speed), 'null')) END), '')""")
+    class_nulls = F.expr("""aggregate(members, 0, (n, member) -> n
+        + int(member.speed IS NOT NULL AND classes[member.vclass].speed IS NULL)
+        + int(member.flow IS NOT NULL AND classes[member.vclass].flow IS NULL
+              AND NOT (member.dated AND size(classes) > 0 AND classes[member.vclass] IS NULL)))""")
+    members = F.concat(F.btrim(_properties_json(properties), F.lit("}")), of_classes, F.lit("}"))
     shown = {name: finite(name) for name in TOTAL_VARIABLES.values()}
     return layer.withColumns({"begin_iso": iso_seconds("begin_at"), "end_iso": iso_seconds("end_at"), **shown}).select(
+        *keep,
         "road_id",
         "begin_iso",
         "end_iso",
         "vehicles",
         "geom_type",
         F.zeroifnull("n_vertices").alias("n_vertices"),
-        (len(properties) + F.size("meanings")).alias("n_properties"),
+        "n_properties",
         sum((F.isnull(source).cast("int") for source in properties.values()), class_nulls).alias("null_properties"),
         "lon",
         "lat",
-        feature_json(F.col("geojson"), F.concat(*members, F.lit("}"))).alias("feature"),
+        feature_json(F.col("geojson"), members).alias("feature"),
     )

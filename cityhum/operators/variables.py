@@ -8,12 +8,13 @@ per meaning, so the work grows with the rows rather than with rows times classes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityhum.functions.times import parse_time
+from cityhum.functions.numbers import finite
+from cityhum.functions.times import parse_time, time_bounds
 from cityhum.operators.intervals import summarize_touching, window_bounds
 from cityhum.operators.joins import attach
 from cityhum.operators.ordering import number_rows
-from cityhum.operators.traffic import INTERVAL, TOTAL_KEY, dated, finish_totals, sum_flows
-from cityhum.operators.vehicle_classes import ClassedTotals, class_column, discover_classes, layer_classes
+from cityhum.operators.traffic import INTERVAL, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
+from cityhum.operators.vehicle_classes import class_column, discover_classes, layer_classes
 from cityhum.session import checkpoint
 
 DEFAULT_VARIABLE = "vehicles"
@@ -45,16 +46,33 @@ def _variable_catalog(classes: DataFrame) -> DataFrame:
     return meanings.union(classes.sparkSession.sql(f"VALUES {of_totals}")).groupBy("var_name").agg(*winners)
 
 
-def variables_with_values(classed: ClassedTotals) -> DataFrame:
-    """The `var_name` of each variable that some total has a value of."""
-    of_totals = ", ".join(f"if({name} IS NULL, NULL, '{variable}')" for variable, name in TOTAL_VARIABLES.items())
-    series = f"""explode(concat(
-        array({of_totals}),
-        transform(map_keys(classes), vclass -> 'flow of ' || vclass),
-        transform(map_entries(classes), entry -> if(entry.value.speed IS NULL, NULL, 'speed of ' || entry.key))
-    )) AS series"""
-    valued = classed.totals.selectExpr(series).distinct()
-    return _variable_catalog(classed.classes).join(valued, "series").select("var_name")
+def _summary(series: Column, value: Column) -> Column:
+    figures = zip((F.count(value), F.min(value), F.max(value)), _SUMMARY)
+    return F.struct(series.alias("series"), *(figure.alias(name) for figure, name in figures))
+
+
+def _class_summaries(flow: Column, speed: Column) -> Column:
+    series = {"flow of ": flow, "speed of ": speed}
+    return F.array(*(_summary(F.concat(F.lit(name), "vclass"), value) for name, value in series.items()))
+
+
+def summarize_sums(sums: DataFrame) -> DataFrame:
+    """All that is asked of a whole layer, from the rows of `sum_classes`: the count and range of each `series`.
+
+    The series of the totals also have the layer's time span, and those of a class its `vclass` and `dated`.
+    """
+    values = {variable: finite(name) for variable, name in TOTAL_VARIABLES.items()}
+    values[_CLASSED] = F.when(F.size("classes") > 0, 0.0)
+    of_totals = F.array(*(_summary(F.lit(name), value) for name, value in values.items()))
+    is_dated = F.expr(IS_DATED)
+    of_class = _class_summaries(F.when(is_dated, F.col("own.flow")), F.when(is_dated, F.col("own.speed")))
+    per_class = (
+        sums.select(*INTERVAL, F.explode("classes").alias("vclass", "own"))
+        .groupBy("vclass")
+        .agg(of_class.alias("summaries"), F.bool_or(is_dated).alias("dated"))
+    )
+    overall = dated(sums).agg(of_totals.alias("summaries"), *time_bounds())
+    return overall.unionByName(per_class, allowMissingColumns=True).select(F.inline("summaries"), "*").drop("summaries")
 
 
 def _summarize_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,12 +84,8 @@ def _summarize_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _summarize_classes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    def summary(measure: str, value: Column) -> Column:
-        series = F.concat(F.lit(f"{measure} of "), "vclass")
-        return F.struct(series, F.count(value), F.min(value), F.max(value))
-
     per_class = sum_flows(rows.where("vclass IS NOT NULL"), [*TOTAL_KEY, "vclass"])
-    both = F.array(summary("flow", F.col("flow")), summary("speed", F.try_divide("speed_flow", "flow")))
+    both = _class_summaries(F.col("flow"), F.try_divide("speed_flow", "flow"))
     return per_class.groupBy(*keys, "vclass").agg(both.alias("both")).select(*keys, F.inline("both"))
 
 
@@ -86,12 +100,11 @@ def _filled_range(n_classed: Column) -> list[Column]:
     return [F.least("min_value", zero).alias("min_value"), F.greatest("max_value", zero).alias("max_value")]
 
 
-def global_ranges(rows: DataFrame) -> DataFrame:
-    """Every variable in name order, with the number of totals that have a value and their range."""
-    summaries = checkpoint(_summarize_series(rows, []))
+def variable_ranges(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each `var_name` with its `n_values`, `min_value` and `max_value`, from the summaries of all series."""
     n_classed = summaries.where(F.col("series") == _CLASSED).select("n_values").scalar()
-    ranges = (
-        _variable_catalog(discover_classes(rows))
+    return (
+        _variable_catalog(classes)
         .join(summaries, "series", "left")
         .select(
             "var_name",
@@ -99,6 +112,11 @@ def global_ranges(rows: DataFrame) -> DataFrame:
             *_filled_range(n_classed),
         )
     )
+
+
+def global_ranges(rows: DataFrame) -> DataFrame:
+    """Every variable in name order, with the number of totals that have a value and their range."""
+    ranges = variable_ranges(checkpoint(_summarize_series(rows, [])), discover_classes(rows))
     return number_rows(ranges, ["var_name"], "var_no").select("var_name", F.col("var_no").cast("int"), *_SUMMARY)
 
 

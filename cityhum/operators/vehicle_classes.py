@@ -108,7 +108,7 @@ def with_class_columns(classed: ClassedTotals, wanted: Sequence[str]) -> DataFra
         for vclass, is_dated in found
         for measure in ("flow", "speed")
     )
-    return classed.totals.select("*", *columns).drop("classes")
+    return classed.totals.select("*", *columns)
 
 
 def at_every_grain(hourly: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from cityhum.functions.json_values import number_value
 from cityhum.jobs import base_layers
+from cityhum.jobs.map_release import NoiseFeed, publish_map
 from cityhum.jobs.noise import prepare_noise, prepare_noise_deliveries
-from cityhum.jobs.published_map import TrafficLayer
+from cityhum.jobs.published_map import PublishedMap, TrafficLayer
 from cityhum.jobs.recovery import recover_times
-from cityhum.jobs.traffic import export_traffic_geojson, prepare_traffic, store_traffic_layer
+from cityhum.jobs.stored_layers import audit_collection
+from cityhum.jobs.traffic import export_traffic_file, export_traffic_geojson, prepare_traffic, store_traffic_layer
 from cityhum.operators.layers import class_columns, describe_buildings
 from cityhum.operators.noise import LEVELS, READING_KEY
 from cityhum.operators.resurvey import compare_with_stored
@@ -69,6 +71,27 @@ def published_slice_export(
     )
 
 
+def published_map_session(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variable: str = "vehicles"
+) -> DataFrame:
+    """Publish the whole map as one release, and describe every answer of a client that plays it through."""
+    city = City(spark, data_dir)
+    map_dir, feeds = city.output(output_dir), [city.path("traffic_counts"), city.path("traffic_uploads")]
+    noise = NoiseFeed(city.path("noise_readings"), LEVELS, key="pk", begin="begin_text", end="end_text")
+    publish_map(spark, feeds, city.path("roads"), city.path("buildings"), noise, map_dir, City.EPSG)
+    return PublishedMap(spark, map_dir).session(variable)
+
+
+def traffic_single_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver the whole traffic layer as one ordered GeoJSON file, load that file again and audit its time span."""
+    city = City(spark, data_dir)
+    path = f"{city.output(output_dir)}/all_traffic.geojson"
+    export_traffic_file(city.traffic(), city.roads(), path)
+    features = audit_collection(spark, path).withColumnRenamed("feature_id", "road_id")
+    described = "vehicles", "geom_type", "n_vertices", "n_properties", "min_begin", "max_end"
+    return features.select("feature_no", *TOTAL_KEY, *described)
+
+
 def time_layout_recovery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layouts: Sequence[str] = COMMON_TIME_LAYOUTS
 ) -> DataFrame:

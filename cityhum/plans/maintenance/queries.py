@@ -31,7 +31,7 @@ def traffic_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the totals day by day in a run that stops short and one that resumes it, and summarise each stored day."""
     city = City(spark, data_dir)
     table, rows = maintenance.daily_table(spark, f"{city.output(output_dir)}/daily_totals"), city.traffic()
-    maintenance.rebuild_days(table, rows, maintenance.unfinished_days(table, rows)[:-1])
+    maintenance.backfill_days(table, rows, days_per_commit=3, should_stop=lambda pending: len(pending) <= 3)
     maintenance.backfill_days(table, rows)
     return maintenance.summarize_days(table.read())
 

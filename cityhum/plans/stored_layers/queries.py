@@ -29,7 +29,7 @@ def feature_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and time span of every stored layer."""
-    return stored_layers.audit_coverage(City(spark, data_dir).unparsed("layer_files"))
+    return stored_layers.audit_coverage(City(spark, data_dir).unparsed("layer_files")).drop("file_path")
 
 
 def stored_layer_slice(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from cityhum.functions.csv_text import BYTE_ORDER_MARK
 from cityhum.operators.rows import column
 from cityhum.sources import filesystem
-from cityhum.sources.outputs import publishing
+from cityhum.sources.outputs import publishing, require
 
 # Well under a worksheet's row limit. It also bounds a reading task, as files with quoted line breaks cannot be split.
 ROWS_PER_FILE = 100_000
@@ -53,4 +53,4 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read an export of `write_csv` back with the schema it was written from."""
-    return spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(path, schema)
+    return spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(require(spark, path), schema)

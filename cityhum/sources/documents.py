@@ -1,38 +1,14 @@
-"""Folders of text files that have to be read whole, such as GeoJSON layers and CSV deliveries."""
+"""Folders of small text files that are each read whole, such as CSV deliveries."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cityhum.operators.ordering import number_rows
-from cityhum.sources import filesystem
-from cityhum.sources.tables import SCHEMAS
-from cityhum.sources.task_files import open_file
-
-_TASK_BYTES = 128 * 2**20
-
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, path in enumerate(batch["path"].to_pylist()):
-            with open_file(path) as file:
-                yield batch.slice(row, 1).append_column("content", pa.array([file.read()], pa.binary()))
+from cityhum.sources.splits import read_pieces, whole_files
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file at or under `path`: `file_id`, `file_path`, `file_text`. An absent path gives none.
+    """One row per file at or under `path`: `file_id`, `file_path`, `file_text`. A path that was never there gives none.
 
     Files are numbered in path order, so later deliveries are those whose paths sort later. Only the list of
-    files is shuffled; each task then opens its own.
+    files is shuffled; each task then opens its own. Large files are for `read_collections` and `read_csv_table`.
     """
-    if not filesystem.exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS["layer_files"])
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listing = number_rows(files.select("path", "length"), ["path"], "file_id")
-    n_files, n_bytes = listing.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    n_tasks = max(min(n_files, spark.sparkContext.defaultParallelism), n_bytes // _TASK_BYTES + 1)
-    paths = listing.select("file_id", "path").repartition(n_tasks, "file_id")
-    read = paths.mapInArrow(_read_files, "file_id bigint, path string, content binary")
-    return read.selectExpr("file_id", "path AS file_path", "string(content) AS file_text")
+    return read_pieces(whole_files(spark, path)).select("file_id", "file_path", "file_text")

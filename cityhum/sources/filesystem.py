@@ -1,12 +1,19 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import batched
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_PATH = "org.apache.hadoop.fs.Path"
+_PARTS_PER_REQUEST = 1_000
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location) or bool(system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there, and not a folder."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether nothing is there, or only a folder with nothing in it."""
     system, location = _locate(spark, path)
@@ -37,6 +50,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_input_files(scan: DataFrame) -> int:
+    """How many files a scan has found, empty ones included, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The files that a scan has found, spelled as `qualify` does."""
+    return [unquote(address).replace(":///", ":/", 1) for address in scan.inputFiles()]
+
+
 def total_size(spark: SparkSession, pattern: str) -> int:
     """The bytes in all files and folders that match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -58,6 +81,39 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system can join files by itself."""
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Have the file system turn the files of one folder into the single file `target`."""
+    joined = ()
+    for group in batched(parts, _PARTS_PER_REQUEST):
+        sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(joined + group))
+        for index, part in enumerate(joined + group):
+            sources[index] = _locate(spark, part)[1]
+        # Some file systems append to the file that they are given and others replace it, so it has to be empty.
+        joined = (f"{group[0]}.joined",)
+        system, location = _locate(spark, *joined)
+        system.create(location, False).close()
+        system.concat(location, sources)
+    rename(spark, *joined, target)
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder for intermediate files, and remove it again after the block."""
+    folder = f"{parent}/work-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

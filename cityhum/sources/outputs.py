@@ -1,38 +1,110 @@
-"""Outputs at fixed paths that any tool can open, replaced without ever exposing a half-written one.
+"""Outputs at fixed paths that any tool can open, replaced so that a stop at any step leaves the old or the new one.
 
-A run writes to a folder in `_drafts`, beside the output, and renames it into place when it is complete. The
-earlier output is kept in `_replaced`, from where it can be restored. Nothing is deleted, and a path that holds
-anything but an output of this library is refused.
+1. The run writes a draft in `_drafts`, beside the output.
+2. It records in the output's `_journal` that this draft is complete.
+3. It moves the earlier output to `_replaced`, from where that can be restored.
+4. It renames the draft into place.
+
+Only between the last two steps is nothing at the path. Whoever finds it so, a reader or the next run, takes the
+fourth step from the journal. The journal also tells an output that was never published from one that has been
+lost. No output is ever deleted, and a folder that holds anything but an output of this library is refused.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from cityhum.sources import filesystem
+from cityhum.sources.versions import Version, commit, latest_version
 
 _MARKER = "_PUBLISHED"
 
 
+def _beside(path: str, folder: str, suffix: str = "") -> str:
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{folder}/{name}{suffix}"
+
+
+def _complete(spark: SparkSession, path: str, intent: Version) -> str | None:
+    """Take the last step of a recorded run, and say where its output then is: still the draft, if that cannot move."""
+    draft = _beside(path, "_drafts", intent.manifest["suffix"])
+    # The run itself or another reader may be quicker, and a reader need not be allowed to write.
+    with suppress(OSError, Py4JJavaError):
+        filesystem.rename(spark, draft, path)
+    return next((place for place in (draft, path) if filesystem.exists(spark, place)), None)
+
+
+def locate(spark: SparkSession, path: str) -> str | None:
+    """Where to read what is at `path`, after completing a replacement that was stopped halfway.
+
+    None if nothing is there and nothing was ever published there. Raises FileNotFoundError for a lost output.
+    """
+    known = Version(0, {})
+    while not filesystem.exists(spark, path):
+        path = filesystem.qualify(spark, path)
+        intent = latest_version(spark, _beside(path, "_journal"), known)
+        if not intent.number:
+            return None
+        if intent == known:
+            raise FileNotFoundError(f"{path} was published, but is no longer there")
+        if place := _complete(spark, path, known := intent):
+            return place
+    return path
+
+
+def require(spark: SparkSession, path: str) -> str:
+    """Like `locate`, but raises FileNotFoundError also if nothing was ever there."""
+    if place := locate(spark, path):
+        return place
+    raise FileNotFoundError(path)
+
+
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    journal, suffix = _beside(path, "_journal"), f"-{uuid.uuid4().hex}"
+    draft, last = _beside(path, "_drafts", suffix), latest_version(spark, journal)
+    if last.number and not filesystem.exists(spark, path):
+        _complete(spark, path, last)
+    yield draft
+    commit(spark, journal, last, {"suffix": suffix})
+    # The draft is looked for last: if a reader has put it in place by then, it is what was found at the path.
+    if filesystem.exists(spark, path) and filesystem.exists(spark, draft):
+        replaced = _beside(path, "_replaced", suffix)
+        filesystem.make_folder(spark, replaced.rpartition("/")[0])
+        filesystem.rename(spark, path, replaced)
+    try:
+        filesystem.rename(spark, draft, path)
+    except (OSError, Py4JJavaError):
+        if filesystem.exists(spark, draft) or not filesystem.exists(spark, path):
+            raise
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new, fully qualified folder to write to, which becomes `path` if the block succeeds.
 
-    Raises FileExistsError if `path` is neither absent, an empty folder nor an earlier output.
+    Raises FileExistsError if `path` is neither absent, an empty folder nor an earlier output, or if another run
+    has published there in the meantime.
     """
     path = filesystem.qualify(spark, path)
     if not (filesystem.is_vacant(spark, path) or filesystem.exists(spark, f"{path}/{_MARKER}")):
         raise FileExistsError(f"{path} holds something other than an earlier output")
-    parent, _, name = path.rpartition("/")
-    draft, replaced = (f"{parent}/{kind}/{name}-{uuid.uuid4().hex}" for kind in ("_drafts", "_replaced"))
-    yield draft
-    filesystem.create_text(spark, draft, _MARKER, "")
-    if filesystem.exists(spark, path):
-        filesystem.make_folder(spark, f"{parent}/_replaced")
-        filesystem.rename(spark, path, replaced)
-    filesystem.rename(spark, draft, path)
+    with _replacing(spark, path) as draft:
+        yield draft
+        filesystem.create_text(spark, draft, _MARKER, "")
+
+
+@contextmanager
+def publishing_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like `publishing`, for an output that is one file. Any file at `path` is set aside, and a folder is refused."""
+    path = filesystem.qualify(spark, path)
+    if filesystem.exists(spark, path) and not filesystem.is_file(spark, path):
+        raise FileExistsError(f"{path} is a folder")
+    with _replacing(spark, path) as draft:
+        yield draft
 
 
 def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

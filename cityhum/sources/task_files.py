@@ -2,12 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 
 
 def _locate(qualified_path: str) -> tuple[FileSystem, str]:
@@ -29,3 +30,13 @@ def open_file(qualified_path: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     system, path = _locate(qualified_path)
     return system.open_input_file(path)
+
+
+def run_in_tasks(rows: DataFrame, write: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Call `write` on the batches of each partition. It has to leave the same files if its task is repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()

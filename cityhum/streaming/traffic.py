@@ -47,7 +47,7 @@ class LiveTrafficLayer(TrafficJob):
 
 
 class LiveTimeline(TrafficJob):
-    """Keeps each interval's size and legend range, and republishes the catalogue `intervals` after every batch.
+    """Keeps each interval's size and legend range, and the catalogue `intervals`, which only a new interval changes.
 
     A late row can pull an extreme total back, so the range of each interval in a batch is worked out again.
     Of an interval's entries the one with the most rows is the latest.

@@ -59,7 +59,25 @@ def footprints_of(spark: SparkSession, geometry: list[bytes]) -> DataFrame:
 
 def published_files(path: Path | str) -> list[Path]:
     """All data files at any depth of an output, as another tool would find them."""
-    return sorted(file for file in Path(path).rglob("[!_.]*") if file.is_file())
+    files = (file for file in Path(path).rglob("*") if file.is_file())
+    return sorted(file for file in files if not any(name[0] in "_." for name in file.relative_to(path).parts))
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """Compute a table whose plan has no shuffle, and count the rows that its file scans decoded."""
+    table.collect()
+    plan = table._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan().plan()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
+def spoil(files: list[Path]) -> None:
+    """Make files unreadable on purpose, to prove that they are not opened."""
+    assert files
+    for file in files:
+        file.write_text("deliberately spoiled")
 
 
 def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:

@@ -34,13 +34,13 @@ def test_a_backfill_resumes_after_a_crash_and_rebuilds_single_days(spark, awkwar
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(partitioned, "commit", crash_before_second_commit)
-        maintenance.rebuild_days(table, city.traffic(), days[:2])
-        maintenance.backfill_days(table, city.traffic())
+        maintenance.backfill_days(table, city.traffic(), days_per_commit=2)
     finished = table.version().manifest["partitions"]
-    assert len(finished) == 2
-    assert len(list(tmp_path.glob("v*/part=*"))) == len(days) > 2
+    assert sorted(finished) == days[:2]
+    assert len(list(tmp_path.glob("v*/part=*"))) == len(days[:4]) > 2
 
-    maintenance.backfill_days(table, city.traffic())
+    assert maintenance.backfill_days(table, city.traffic(), should_stop=lambda pending: True) == days[2:]
+    assert maintenance.backfill_days(table, city.traffic()) == []
     complete = table.version().manifest["partitions"]
     assert finished.items() <= complete.items()
     assert_same_rows(table.read().toArrow(), city.totals().toArrow())

@@ -69,8 +69,8 @@ def test_a_slice_of_the_stored_layer_opens_only_its_days(spark, awkward_dir, tmp
     window = "2026-05-13", "2026-05-13 00:10"
     filters = re.search(r"PartitionFilters: \[(.*?)\]", physical_plan(in_window(layer, *window)))[1]
     assert re.search(r"end_day#\d+ >= 2026-05-13.*begin_day#\d+ <= 2026-05-13", filters)
-    unpruned = in_window(layer.drop("begin_day", "end_day"), *window)
-    assert_same_rows(in_window(layer, *window).drop("begin_day", "end_day").toArrow(), unpruned.toArrow())
+    index = "begin_day", "end_day", "begin_micros", "end_micros"
+    assert_same_rows(in_window(layer, *window).drop(*index).toArrow(), in_window(layer.drop(*index), *window).toArrow())
 
 
 def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, override):

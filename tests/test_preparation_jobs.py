@@ -196,7 +196,7 @@ def test_exported_traffic_features_hold_every_variable(spark, awkward_dir, tmp_p
 
 def test_the_stored_traffic_layer_has_every_class_and_full_geometry(spark, awkward_dir, tmp_path):
     queries.traffic_layer(spark, awkward_dir, str(tmp_path))
-    layer, listed = read_traffic_layer(spark, str(tmp_path / "traffic.parquet"))
+    layer, listed = read_traffic_layer(spark, str(tmp_path / "traffic.parquet")).classed
     classes = {name for (name,) in ask(awkward_dir, "SELECT vclass FROM all_traffic_rows WHERE vclass IS NOT NULL")}
     assert {row.vclass for row in listed.collect()} == classes
     stored = pq.read_table(tmp_path / "traffic.parquet")["classes"].to_pylist()

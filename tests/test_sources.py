@@ -206,6 +206,17 @@ def test_the_catalogue_is_one_ordered_document(spark, tmp_path):
     assert read_catalog(spark, path).isEmpty()
 
 
+def test_an_unchanged_catalogue_is_not_written_again(spark, tmp_path):
+    def write(*clocks: str) -> bool:
+        rows = [(number, at(clock), at("07:00")) for number, clock in enumerate(clocks)]
+        frames = spark.createDataFrame(rows, "frame_no long, begin_at timestamp_ntz, end_at timestamp_ntz")
+        return write_catalog(frames, str(tmp_path / "intervals"))
+
+    versions = [(), (), ("06:00",), ("06:00",), ("06:00", "06:00:00.5"), ("06:00",), ("06:05",), ()]
+    assert [write(*clocks) for clocks in versions] == [True, False, True, False, True, True, True, True]
+    assert len(list(tmp_path.glob("_replaced/*"))) == 5
+
+
 def test_a_corrupt_catalogue_fails(spark, tmp_path):
     # Made up: a catalogue that was cut off.
     (tmp_path / "intervals.json").write_text('{"intervals": [')
