@@ -1,14 +1,35 @@
-"""Interpolated Kneser-Ney models of characters (Chen and Goodman, 1998), stored as sorted arrays of hashes."""
+"""Interpolated Kneser-Ney models of characters (Chen and Goodman, 1998), stored as sorted arrays of hashes.
+
+Spark smooths the counts of all n-grams, however many there are, and nothing is pruned. The arrays are files in the
+shared folder, cut into shards by hash. Workers keep as many shards as fit and read the others when they need them.
+"""
 
 import unicodedata
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-
-from cityhum.llm.arrays import spans
-from cityhum.llm.texts import map_characters
-
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cityhum.llm.arrays import from_binary, is_first, spans
+from cityhum.llm.pairing import map_groups
+from cityhum.llm.texts import PIECE_CHARACTERS, map_characters
+from cityhum.operators.joins import attach
+from cityhum.session import materialize
+from cityhum.sources import filesystem
+from cityhum.sources.task_files import create_file, open_file
+
+SHARD_ENTRIES = 2**20
+# A worker keeps shards up to this size in all.
+MEMORY_BYTES = 128 * 2**20
+
+# An n-gram travels as binary, with this many bytes for each character.
+_SYMBOL_BYTES = 4
+# A shard holds its sorted keys, then each entry's value, then the number of its model.
+_SHARD_ARRAYS = {"key": np.int64, "value": np.float32, "model": np.int32}
 _BOUNDARY = ord(" ")
 # Below the shortest n-grams lies an even spread over this many characters, the same for every language.
 _ALPHABET = 2**16
@@ -23,23 +44,12 @@ class Grams(NamedTuple):
     distinct: np.ndarray
 
 
-class SortedTable(NamedTuple):
-    """Values by 64-bit hash."""
-
-    keys: np.ndarray
-    values: np.ndarray
+class StoredModels(NamedTuple):
+    """Where some numbered models lie: every n-gram's discounted probability, and what each context leaves to others."""
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        """Look the keys up by binary search, which is fastest if they are sorted too."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], default)
-
-
-class CharacterModel(NamedTuple):
-    """For each order from 1: the discounted probability of every n-gram, and what its context leaves to lower ones."""
-
-    probabilities: list[SortedTable]
-    backoffs: list[SortedTable]
+    folder: str
+    n_models: int
+    shard_sizes: list[int]
 
 
 def _symbol(character: str) -> int:
@@ -50,14 +60,20 @@ def _factors(order: int) -> np.ndarray:
     return np.array([pow(_MULTIPLIER, place + 1, 2**64) for place in range(order)], np.uint64)
 
 
-def _hash_rows(grams: np.ndarray) -> np.ndarray:
-    return (grams * _factors(grams.shape[1])).sum(axis=1, dtype=np.uint64)
+def _keys(symbols: np.ndarray, is_context: bool) -> np.ndarray:
+    """A hash of each row that also tells its length, and a context from an n-gram."""
+    sums = (symbols * _factors(symbols.shape[1])).sum(axis=1, dtype=np.uint64)
+    return (sums + np.uint64(2 * symbols.shape[1] + is_context)).view(np.int64)
+
 
+def extract_grams(texts: list[str], order: int, leads: list[str] | None = None) -> Grams:
+    """An n-gram for each letter, in lower case, and for the end of each run of letters. Marks count as letters.
 
-def extract_grams(texts: pa.Array, order: int) -> Grams:
-    """An n-gram for each letter, in lower case, and for the end of each run of letters. Marks count as letters."""
+    With `leads` the texts are pieces, each of which follows these last `order` - 1 symbols of the piece before it.
+    """
     padding = order - 1
-    symbols, offsets = map_characters([f"{' ' * padding}{text} " for text in texts.to_pylist()], _symbol, np.uint32)
+    padded = [f"{' ' * padding}{text} " for text in texts] if leads is None else list(map(str.__add__, leads, texts))
+    symbols, offsets = map_characters(padded, _symbol, np.uint32)
     is_letter = symbols != _BOUNDARY
     is_kept = is_letter | np.roll(is_letter, 1)
     is_kept[spans(offsets[:-1], np.full(len(texts), padding))] = True
@@ -75,40 +91,122 @@ def extract_grams(texts: pa.Array, order: int) -> Grams:
     return Grams(indices, offsets - padding * np.arange(len(offsets)), symbols[examples[:, None] + np.arange(order)])
 
 
-def estimate_model(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """Smooth the counts of the longest n-grams. A shorter n-gram counts the different characters seen before it."""
-    probabilities, backoffs = [], []
-    while grams.shape[1]:
-        keys, examples, slots = np.unique(_hash_rows(grams), return_index=True, return_inverse=True)
-        grams, counts = grams[examples], np.bincount(slots, counts)
-        once, twice = (np.count_nonzero(counts == times) + 1 for times in (1, 2))
-        discount = once / (once + 2 * twice)
-        contexts, slots = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
-        totals = np.bincount(slots, counts)
-        probabilities.insert(0, SortedTable(keys, ((counts - discount) / totals[slots]).astype(np.float32)))
-        backoffs.insert(0, SortedTable(contexts, (discount * np.bincount(slots) / totals).astype(np.float32)))
-        grams, counts = grams[:, 1:], np.ones(len(grams))
-    return CharacterModel(probabilities, backoffs)
-
-
-def gram_probabilities(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
-    """By model and n-gram, the probability of its last character after the others."""
-    results = np.full((len(models), len(grams)), 1 / _ALPHABET)
-    for level in range(grams.shape[1]):
-        suffixes = grams[:, -level - 1 :]
-        keys, key_slots = np.unique(_hash_rows(suffixes), return_inverse=True)
-        contexts, context_slots = np.unique(_hash_rows(suffixes[:, :-1]), return_inverse=True)
-        for result, model in zip(results, models):
-            result *= model.backoffs[level].get(contexts, 1)[context_slots]
-            result += model.probabilities[level].get(keys, 0)[key_slots]
-    return results
-
-
-def cross_entropies(models: list[CharacterModel], grams: Grams) -> np.ndarray:
-    """By text and model, the mean surprise per n-gram in nats; 0 for a text without any."""
-    lengths = np.diff(grams.offsets)
-    filled = np.flatnonzero(lengths)
-    entropies = np.zeros((len(lengths), len(models)))
-    for number, surprises in enumerate(-np.log(gram_probabilities(models, grams.distinct))):
-        entropies[filled, number] = np.add.reduceat(surprises.take(grams.indices), grams.offsets[filled])
-    return entropies / np.maximum(lengths, 1)[:, None]
+def gram_pieces(texts: list[str], order: int, size: int = PIECE_CHARACTERS) -> Iterator[Grams]:
+    """The n-grams of the texts' first `size` characters, then of their next ones, and so on."""
+    texts, leads = [f"{text} " for text in texts], [" " * (order - 1)] * len(texts)
+    for start in range(0, max(map(len, texts)), size):
+        grams = extract_grams([text[start : start + size] for text in texts], order, leads)
+        yield grams
+        for row, text in enumerate(texts):
+            if len(text) > start + size and grams.offsets[row] < grams.offsets[row + 1]:
+                leads[row] = "".join(map(chr, grams.distinct[grams.indices[grams.offsets[row + 1] - 1], 1:]))
+
+
+def smooth_counts(counts: DataFrame) -> DataFrame:
+    """From each `model`'s `count` of its longest n-grams, the `value` of every `gram`, or context if `is_context`.
+
+    A shorter n-gram counts the different characters seen before it. No group exceeds the alphabet.
+    """
+    starts = f"sequence(1, length(gram) - {_SYMBOL_BYTES}, {_SYMBOL_BYTES})"
+    suffixes = counts.selectExpr("model", f"explode(transform({starts}, at -> substring(gram, at))) AS gram").distinct()
+    shorter = suffixes.groupBy("model", F.expr(f"substring(gram, {_SYMBOL_BYTES + 1})")).count()
+    grams = materialize(counts.select("model", "gram", "count").union(shorter).withColumn("size", F.length("gram")))
+
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    discounts = grams.groupBy("model", "size").agg((once / (once + 2 * twice)).alias("discount"))
+    context = Window.partitionBy("model", "context")
+    total = F.sum("count").over(context)
+    return (
+        attach(grams, discounts, ["model", "size"])
+        .withColumn("context", F.expr(f"substring(gram, 1, size - {_SYMBOL_BYTES})"))
+        .select(
+            "*",
+            ((F.col("count") - F.col("discount")) / total).alias("probability"),
+            (F.sum("discount").over(context) / total).alias("backoff"),
+            (F.col("gram") == F.first("gram").over(context)).alias("leads"),
+        )
+        .selectExpr("model", "leads", "stack(2, gram, false, probability, context, true, backoff)")
+        .toDF("model", "leads", "gram", "is_context", "value")
+        .where("leads OR NOT is_context")
+        .drop("leads")
+    )
+
+
+def _hash_grams(grams: pa.Array, is_context: pa.Array) -> pa.Array:
+    symbols, offsets = from_binary(grams, np.uint32)
+    kinds, keys = 2 * np.diff(offsets) + is_context.to_numpy(zero_copy_only=False), np.empty(len(grams), np.int64)
+    for kind in np.unique(kinds).tolist():
+        rows = np.flatnonzero(kinds == kind)
+        keys[rows] = _keys(symbols[offsets[rows, None] + np.arange(kind // 2)], kind % 2)
+    return pa.array(keys)
+
+
+def _write_shard(entries: pa.Table, folder: str) -> pa.Table:
+    entries = entries.sort_by("key")
+    with create_file(folder, str(entries["shard"][0])) as file:
+        for name, kind in _SHARD_ARRAYS.items():
+            file.write(entries[name].to_numpy().astype(kind))
+    return pa.table({"shard": entries["shard"][:1], "size": [len(entries)]})
+
+
+def estimate_models(counts: DataFrame, n_models: int, folder: str, shard_entries: int = SHARD_ENTRIES) -> StoredModels:
+    """Store the `smooth_counts` of n-grams of two or more characters in a new folder that all executors can reach."""
+    folder, n_shards = filesystem.qualify(counts.sparkSession, folder), 2 * counts.count() // shard_entries + 1
+    keyed = smooth_counts(counts).withColumn("key", F.arrow_udf(_hash_grams, "bigint")("gram", "is_context"))
+    entries = keyed.select(*_SHARD_ARRAYS, F.expr(f"pmod(shiftright(key, 32), {n_shards}) AS shard"))
+    written = map_groups(entries, ["shard"], partial(_write_shard, folder=folder), "shard long, size long")
+    sizes = dict(written.collect())
+    return StoredModels(folder, n_models, [sizes.get(shard, 0) for shard in range(n_shards)])
+
+
+class CharacterModels:
+    """Stored models as a worker uses them."""
+
+    def __init__(self, stored: StoredModels, memory_bytes: int = MEMORY_BYTES):
+        self._stored, self._kept, self._room = stored, {}, memory_bytes
+
+    def _shard(self, number: int) -> list[np.ndarray]:
+        if number in self._kept:
+            return self._kept[number]
+        size = self._stored.shard_sizes[number]
+        with open_file(f"{self._stored.folder}/{number}") as file:
+            arrays = [np.frombuffer(file.read(size * kind().itemsize), kind) for kind in _SHARD_ARRAYS.values()]
+        if (n_bytes := sum(array.nbytes for array in arrays)) <= self._room:
+            self._kept[number], self._room = arrays, self._room - n_bytes
+        return arrays
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """By model, the values of sorted keys, and 0 where it has none."""
+        found = np.zeros((self._stored.n_models, len(keys)), np.float32)
+        shards = (keys >> 32) % len(self._stored.shard_sizes)
+        order = np.argsort(shards, kind="stable")
+        for asked in np.split(order, np.flatnonzero(is_first(shards[order])))[1:]:
+            if self._stored.shard_sizes[shards[asked[0]]]:
+                known, values, models = self._shard(shards[asked[0]])
+                first, stop = (np.searchsorted(known, keys[asked], side) for side in ("left", "right"))
+                entries = spans(first, stop - first)
+                found[models[entries], np.repeat(asked, stop - first)] = values[entries]
+        return found
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """By model and n-gram, the probability of its last character after the others."""
+        suffixes = [grams[:, -length:] for length in range(1, grams.shape[1] + 1)]
+        wanted = np.array([(_keys(suffix[:, :-1], True), _keys(suffix, False)) for suffix in suffixes])
+        keys, slots = np.unique(wanted, return_inverse=True)
+        results = np.full((self._stored.n_models, len(grams)), 1 / _ALPHABET)
+        for result, values in zip(results, self._look_up(keys)):
+            backoffs = np.where(values > 0, values, 1)
+            for context, gram in slots.reshape(wanted.shape):
+                result *= backoffs.take(context)
+                result += values.take(gram)
+        return results
+
+    def cross_entropies(self, texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+        """By text and model, the mean surprise per n-gram in nats, 0 without any; and each text's number of n-grams."""
+        totals, n_grams = np.zeros((len(texts), self._stored.n_models)), np.zeros(len(texts), np.int64)
+        for grams in gram_pieces(texts, order):
+            n_grams += np.diff(grams.offsets)
+            filled = np.flatnonzero(np.diff(grams.offsets))
+            for model, surprises in enumerate(-np.log(self.probabilities(grams.distinct))):
+                totals[filled, model] += np.add.reduceat(surprises.take(grams.indices), grams.offsets[filled])
+        return totals / np.maximum(n_grams, 1)[:, None], n_grams

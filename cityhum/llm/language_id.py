@@ -7,19 +7,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityhum.llm.arrays import from_binary, to_binary, to_lists
-from cityhum.llm.kneser_ney import CharacterModel, cross_entropies, estimate_model, extract_grams
+from cityhum.llm.arrays import to_binary, to_lists
+from cityhum.llm.kneser_ney import SHARD_ENTRIES, CharacterModels, StoredModels, estimate_models, gram_pieces
 from cityhum.llm.texts import PerWorker, map_texts, text_runs, whole_text, with_fields
-from cityhum.operators.joins import attach
-from cityhum.session import materialize
+from cityhum.session import in_parallel, materialize, scratch_folder
 
 UNDETERMINED = "und"
 ORDER = 4
-# The models of all languages together keep the most frequent n-grams up to this number; others back off.
-MAX_GRAMS = 1_000_000
 # At most this share of a language's own texts is meant to be rejected.
 REJECTION_RATE = 0.001
 
@@ -36,25 +33,24 @@ class LanguageIdentifier:
 
     order: int
     languages: list[str]
-    models: list[CharacterModel]
+    stored: StoredModels
     limits: np.ndarray
     sharpness: float = 1.0
 
-    def measure(self, texts: pa.Array) -> pa.Array:
+    def measure(self, models: CharacterModels, texts: pa.Array) -> pa.Array:
         """For each text its `n_grams` and its `entropies` in the order of the languages."""
-        grams = extract_grams(texts, self.order)
-        entropies = to_lists(cross_entropies(self.models, grams).ravel(), np.arange(len(texts) + 1) * len(self.models))
-        return pa.record_batch({"n_grams": np.diff(grams.offsets), "entropies": entropies}).to_struct_array()
+        entropies, n_grams = models.cross_entropies(texts.to_pylist(), self.order)
+        listed = to_lists(entropies.ravel(), np.arange(len(texts) + 1) * len(self.languages))
+        return pa.record_batch({"n_grams": n_grams, "entropies": listed}).to_struct_array()
 
-    def identify(self, texts: pa.Array) -> pa.Array:
+    def identify(self, models: CharacterModels, texts: pa.Array) -> pa.Array:
         """For each text its `lang_pred`, `score` and `rejected`."""
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
         names = np.full(len(texts), UNDETERMINED, object)
         scores, is_foreign = np.zeros(len(texts)), np.zeros(len(texts), bool)
         if self.languages:
-            grams = extract_grams(texts, self.order)
-            entropies, evidence = cross_entropies(self.models, grams), np.sqrt(np.maximum(np.diff(grams.offsets), 1))
-            best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+            entropies, n_grams = models.cross_entropies(texts.to_pylist(), self.order)
+            best, lowest, evidence = entropies.argmin(axis=1), entropies.min(axis=1), np.sqrt(np.maximum(n_grams, 1))
             # "Some other language" competes with the learned ones, as if its entropy were the limit.
             limits = self.limits[best] + _CHANCE_NATS / evidence
             leads = (lowest[:, None] - np.column_stack([entropies, limits])) * (self.sharpness * evidence[:, None])
@@ -70,34 +66,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             is_member = pc.and_(*(pc.equal(batch[name], value) for name, value in key.items()))
             parts = []
             for run in text_runs(batch["text"].filter(is_member)):
-                grams = extract_grams(run, order)
-                spellings = to_binary(grams.distinct.ravel(), np.arange(len(grams.distinct) + 1) * order)
-                parts.append(pa.table({"gram": spellings, "count": np.bincount(grams.indices)}))
+                for grams in gram_pieces(run.to_pylist(), order):
+                    spellings = to_binary(grams.distinct.ravel(), np.arange(len(grams.distinct) + 1) * order)
+                    parts.append(pa.table({"gram": spellings, "count": np.bincount(grams.indices)}))
             totals = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
             keys = {name: pa.repeat(value, len(totals)) for name, value in key.items()}
             yield from pa.table(keys | {"gram": totals["gram"], "count": totals["count_sum"]}).to_batches()
 
 
-def _frequent_grams(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's even share of `max_grams`. The cut is found on a histogram, in which a hash breaks ties."""
-    ranked = counts.withColumn("level", F.floor(8 * F.log2("count")) * 64 + F.pmod(F.xxhash64("gram"), F.lit(64)))
-    histogram = materialize(ranked.groupBy("lang", "level").count())
-    share = max_grams // max(1, histogram.select("lang").distinct().count())
-    n_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    kept = histogram.withColumn("n_above", n_above).where(F.col("n_above") <= share)
-    cuts = kept.groupBy("lang").agg(F.min("level").alias("cut"))
-    return attach(ranked, cuts, "lang", "inner").where("level >= cut").select(*counts.columns)
-
-
-def _estimate(counts: pa.Table, count_name: str, order: int) -> LanguageIdentifier:
+def _estimate(counts: DataFrame, count_name: str, order: int, folder: str, shard_entries: int) -> LanguageIdentifier:
     """An identifier that rejects nothing yet."""
-    counts = counts.filter(pc.greater(counts[count_name], 0))
-    languages, models = sorted(counts["lang"].unique().to_pylist()), []
-    for language in languages:
-        own = counts.filter(pc.equal(counts["lang"], language))
-        grams = from_binary(own["gram"], np.uint32)[0].reshape(-1, order)
-        models.append(estimate_model(grams, own[count_name].to_numpy()))
-    return LanguageIdentifier(order, languages, models, np.full(len(languages), np.inf))
+    counts = counts.where(F.col(count_name) > 0)
+    languages = sorted(language for (language,) in counts.select("lang").distinct().collect())
+    model = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    numbered = counts.select(model.alias("model"), "gram", F.col(count_name).alias("count"))
+    stored = estimate_models(numbered, len(languages), folder, shard_entries)
+    return LanguageIdentifier(order, languages, stored, np.full(len(languages), np.inf))
 
 
 def _log_loss(sharpness: float) -> Column:
@@ -115,8 +99,8 @@ def _calibrate(
     A language's limit lies halfway between the usual entropies of its own texts and of those of the other
     languages, or as much higher as it takes to keep all but the rejection rate of its own.
     """
-    shared = PerWorker(unseen.sparkSession, lambda: trial)
-    measure = map_texts(lambda texts: shared.get().measure(texts), "n_grams bigint, entropies array<double>", "text")
+    shared = PerWorker(unseen.sparkSession, partial(CharacterModels, trial.stored))
+    measure = map_texts(lambda run: trial.measure(shared.get(), run), "n_grams long, entropies array<double>", "text")
     label = F.array_position(F.lit(trial.languages), F.col("lang")).cast("int") - 1
     measured = unseen.select(label.alias("label"), measure.alias("measure")).select("label", "measure.*")
     measured = materialize(measured.where("label >= 0 AND n_grams > 0"))
@@ -137,10 +121,15 @@ def _calibrate(
 
 
 def train_identifier(
-    labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, rejection_rate: float = REJECTION_RATE
+    labelled: DataFrame,
+    order: int = ORDER,
+    rejection_rate: float = REJECTION_RATE,
+    folder: str | None = None,
+    shard_entries: int = SHARD_ENTRIES,
 ) -> LanguageIdentifier:
-    """Learn from every whole `text` with a non-null `lang`. Spark counts the n-grams of all of them.
+    """Learn from every whole `text` with a non-null `lang`. Spark counts and smooths the n-grams of all of them.
 
+    The models are stored in the new `folder`, by default a scratch one. Only the list of languages is collected.
     A language whose texts have no letter is not learned. One with too few texts to calibrate on rejects nothing.
     """
     texts = labelled.where("lang IS NOT NULL").select(F.expr("string(lang) AS lang"), whole_text("text").alias("text"))
@@ -150,8 +139,11 @@ def train_identifier(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"), F.expr("sum(if(calibrates, 0, count)) AS trial_count"))
     )
-    counts = _frequent_grams(materialize(counts), max_grams).toArrow()
-    identifier, trial = _estimate(counts, "count", order), _estimate(counts, "trial_count", order)
+    spark, counts = labelled.sparkSession, materialize(counts)
+    folders = {"count": folder or scratch_folder(spark, "models"), "trial_count": scratch_folder(spark, "models")}
+    identifier, trial = in_parallel(
+        spark, *(partial(_estimate, counts, name, order, place, shard_entries) for name, place in folders.items())
+    )
     return _calibrate(identifier, trial, texts.where("calibrates"), rejection_rate) if trial.languages else identifier
 
 
@@ -163,6 +155,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     If nothing was learned, every text is `und` and only those without a letter are rejected. Every row stays,
     repeats too, with its other columns but for any of these three names. An empty table stays empty.
     """
-    shared = PerWorker(docs.sparkSession, lambda: identifier)
+    shared = PerWorker(docs.sparkSession, partial(CharacterModels, identifier.stored))
     kind = "lang_pred string, score double, rejected boolean"
-    return with_fields(docs, map_texts(lambda texts: shared.get().identify(texts), kind, "text"))
+    return with_fields(docs, map_texts(lambda texts: identifier.identify(shared.get(), texts), kind, "text"))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from cityhum.session import materialize
 THRESHOLD = 0.7
 # How far each class's covariance is drawn towards the variances of all labelled texts.
 SHRINKAGE = 0.1
+# How many labelled documents are measured only to learn from.
+MAX_EXAMPLES = 30_000
 
 # Keeps a statistic that never varied in training from deciding by itself.
 _LEAST_VARIANCE = 1e-4
@@ -51,10 +54,11 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
 
 
 def measure_text(name: str = "text") -> Column:
-    """The statistics of a whole text of any length, as an array. A null or empty one has those of very short prose."""
+    """The statistics of a whole text of any length, as an array. A text without a letter has none, and gives null."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        return to_lists(text_statistics(texts).ravel(), np.arange(len(texts) + 1) * N_STATISTICS)
+        statistics = to_lists(text_statistics(texts).ravel(), np.arange(len(texts) + 1) * N_STATISTICS)
+        return pc.if_else(pc.match_substring_regex(texts, r"\pL"), statistics, pa.scalar(None, statistics.type))
 
     return map_texts(measure, "array<double>", name)
 
@@ -91,24 +95,35 @@ def fit_moments(moments: np.ndarray, shrinkage: float) -> QualityModel:
 def train_quality_model(measured: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     """Learn from all rows of `measured` (`doc_id`, `statistics`) that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
-    Spark sums the classes' moments, so there is no limit on the rows. Other labels and null ids are ignored,
-    and a document with several labels counts for each class by their share. If a class has no example, every
-    text gets the prior as its score, which is 0.75 without any label.
+    Spark sums the classes' moments, so there is no limit on the rows. Other labels, null ids and null statistics
+    are ignored, and a document with several labels counts for each class by their share. If a class has no example,
+    every text with a letter gets the prior as its score, which is 0.75 without any label.
     """
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     # A task that both measured and summed would start two Python workers, and executors would keep them all.
     examples = materialize(attach(measured.select("doc_id", "statistics"), marks, "doc_id", "inner").drop("doc_id"))
-    totals = dict(examples.mapInArrow(_sum_moments, "cell long, total double").groupBy("cell").sum("total").collect())
+    sums = examples.where("statistics IS NOT NULL").mapInArrow(_sum_moments, "cell long, total double")
+    totals = dict(sums.groupBy("cell").sum("total").collect())
     moments = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
     moments.flat[list(totals)] = list(totals.values())
     return fit_moments(moments, shrinkage)
 
 
+def train_on_texts(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+    """Like `train_quality_model`, but measuring the texts itself: those of `max_examples` ids, drawn by a hash."""
+    ids = labels.where("quality IN (0, 1)").select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = F.broadcast(ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    examples = docs.select("doc_id", "text").join(drawn, "doc_id", "left_semi")
+    return train_quality_model(examples.select("doc_id", measure_text().alias("statistics")), labels)
+
+
 def quality_score(model: QualityModel, statistics: Column) -> Column:
-    """The probability, from 0 to 1, that a text with these statistics is good."""
+    """The probability, from 0 to 1, that a text with these statistics is good; 0 for one that has no letter."""
 
     def score(values: pa.Array) -> pa.Array:
-        return pa.array(model.score(_matrix(values)))
+        scores = np.zeros(len(values))
+        scores[values.is_valid().to_numpy(zero_copy_only=False)] = model.score(_matrix(values))
+        return pa.array(scores)
 
     return F.arrow_udf(score, "double")(statistics)
 
@@ -116,7 +131,7 @@ def quality_score(model: QualityModel, statistics: Column) -> Column:
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The whole rows whose `text` scores `threshold` or more, without a shuffle.
 
-    Equal texts fare alike, so repeated rows stay or go together. No other column is read or changed, whatever its
-    name or value, and an empty table stays empty.
+    Null and blank texts and others without a letter score 0. Equal texts fare alike, so repeated rows stay or go
+    together. No other column is read or changed, whatever its name or value, and an empty table stays empty.
     """
     return docs.where(quality_score(model, measure_text()) >= threshold)

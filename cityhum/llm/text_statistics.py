@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cityhum.llm.arrays import is_first, owners
-from cityhum.llm.texts import map_characters, split_words
+from cityhum.llm.texts import PIECE_CHARACTERS, map_characters, split_words
 
 # Each statistic is a share. These are rough values for ordinary prose, towards which short texts are drawn.
 PROSE_SHARES = {
@@ -50,11 +50,17 @@ def _kind(character: str) -> int:
     return _STOP if character in ".,;:" else _EXCLAMATION if character in "!?" else _SYMBOL
 
 
-def _character_shares(texts: pa.Array) -> Shares:
-    kinds, offsets = map_characters(texts.to_pylist(), _kind, np.uint8)
+def _count_kinds(texts: list[str]) -> np.ndarray:
+    kinds, offsets = map_characters(texts, _kind, np.uint8)
     cells = owners(offsets) * len(_KINDS) + kinds
-    counts = np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(len(texts), -1).T
-    total = np.diff(offsets)
+    return np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(len(texts), -1).T
+
+
+def _character_shares(texts: pa.Array) -> Shares:
+    strings = texts.to_pylist()
+    starts = range(0, max(1, *map(len, strings)), PIECE_CHARACTERS)
+    counts = sum(_count_kinds([text[start : start + PIECE_CHARACTERS] for text in strings]) for start in starts)
+    total = counts.sum(axis=0)
     return {
         "capital_letters": (counts[_CAPITAL], counts[_CAPITAL] + counts[_LETTER]),
         "digits": (counts[_DIGIT], total),

@@ -17,6 +17,8 @@ from cityhum.operators.rows import column
 
 # Texts are handled in runs of about this size; a longer text is a run of its own.
 RUN_BYTES = 2**20
+# Where several numbers are held for each character, a text is gone through in pieces of this length.
+PIECE_CHARACTERS = 2**20
 
 
 class PerWorker:

@@ -1,8 +1,11 @@
 """Language identification and the quality classifier, by their formulas and on held-out texts."""
 
+import math
 import random
+import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityhum.llm import queries
-from cityhum.llm.kneser_ney import cross_entropies, estimate_model, extract_grams, gram_probabilities
+from cityhum.llm.kneser_ney import CharacterModels, estimate_models, extract_grams, gram_pieces
 from cityhum.llm.language_id import identify_languages, train_identifier
 from cityhum.llm.quality import fit_moments, keep_good_documents, measure_text, quality_score, train_quality_model
 from cityhum.llm.text_statistics import PROSE_SHARES, text_statistics
@@ -38,46 +41,80 @@ def labelled(spark):
     return table(spark, rows + odd, lang=pa.string(), text=pa.string())
 
 
+@pytest.fixture(scope="module")
+def identifier(labelled):
+    return train_identifier(labelled)
+
+
+def plain_grams(text: str) -> list[str]:
+    padded = "   " + "".join(f"{run} " for run in re.findall(r"[^\W\d_]+", text.lower()))
+    return [padded[start : start + 4] for start in range(len(padded) - 3)]
+
+
+def plain_probabilities(counts: Counter, grams: list[str]) -> list[float]:
+    """Interpolated Kneser-Ney, as the textbook has it."""
+    if not grams[0]:
+        return [2**-16] * len(grams)
+    lower = plain_probabilities(Counter(gram[1:] for gram in counts), [gram[1:] for gram in grams])
+    times, totals, followers = Counter(counts.values()), Counter(), Counter(gram[:-1] for gram in counts)
+    discount = (times[1] + 1) / (times[1] + 1 + 2 * (times[2] + 1))
+    for gram, count in counts.items():
+        totals[gram[:-1]] += count
+    return [
+        (max(counts[gram] - discount, 0) + discount * followers[gram[:-1]] * p) / totals[gram[:-1]]
+        if totals[gram[:-1]]
+        else p
+        for gram, p in zip(grams, lower)
+    ]
+
+
 def test_grams_are_lower_case_letters_with_one_boundary_between_runs():
-    grams = extract_grams(pa.array(["Ab,  É1", "", "7", "b"]), 3)
+    grams = extract_grams(["Ab,  É1", "", "7", "b"], 3)
     spelled = ["".join(map(chr, grams.distinct[index])) for index in grams.indices]
     assert spelled == ["  a", " ab", "ab ", "b é", " é ", "  b", " b "]
     assert grams.offsets.tolist() == [0, 5, 5, 5, 7]
 
 
-def test_smoothing_gives_the_hand_worked_probabilities():
-    model = estimate_model(as_grams("ab", "cb", "ac"), np.array([3, 1, 1]))
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_a_text_has_the_same_grams_in_pieces(size):
+    texts, spelled = [prose(0, 30), "", "Ab,   12 É"], [[], [], []]
+    for grams in gram_pieces(texts, 4, size):
+        for own, indices in zip(spelled, np.split(grams.indices, grams.offsets[1:-1])):
+            own += ["".join(map(chr, grams.distinct[index])) for index in indices]
+    assert spelled == list(map(plain_grams, texts))
+
+
+def test_smoothing_gives_the_hand_worked_probabilities(spark, tmp_path):
+    rows = [(0, gram.encode("utf-32-le"), count) for gram, count in {"ab": 3, "cb": 1, "ac": 1}.items()]
+    counts = table(spark, rows, model=pa.int32(), gram=pa.binary(), count=pa.int64())
+    models = CharacterModels(estimate_models(counts, 1, str(tmp_path), shard_entries=1))
     # The discounts are 3/5 for pairs and 1/3 for single characters, of which b follows two others and c one.
     lower = (2 - 1 / 3) / 3 + (2 / 9) / 2**16
     expected = [(3 - 0.6) / 4 + 0.3 * lower, lower, 0.3 * (2 / 9) / 2**16]
-    assert gram_probabilities([model], as_grams("ab", "zb", "az"))[0] == pytest.approx(expected)
+    assert models.probabilities(as_grams("ab", "zb", "az"))[0] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("context", [" th", "ing", "qqq"])
-def test_the_probabilities_after_a_context_add_up_to_one(context):
-    grams = extract_grams(pa.array([prose(0, 500)]), 4)
-    model = estimate_model(grams.distinct, np.bincount(grams.indices))
+def test_the_probabilities_after_a_context_add_up_to_one(identifier, context):
     continuations = as_grams(*(context + chr(point) for point in range(1, 2**16 + 1)))
-    assert gram_probabilities([model], continuations).sum() == pytest.approx(1)
+    assert CharacterModels(identifier.stored).probabilities(continuations).sum(axis=1) == pytest.approx([1, 1, 1])
 
 
-def test_a_text_is_measured_alike_whatever_shares_its_batch():
+def test_a_text_is_measured_alike_whatever_shares_its_batch(identifier):
     texts = [prose(1), *(text or "" for text in ODD_TEXTS), "b b", "b b", prose(2)]
-    grams = extract_grams(pa.array(texts), 4)
-    models = [estimate_model(grams.distinct, np.bincount(grams.indices))]
-    alone = [pa.array([text]) for text in texts]
-    entropies = np.vstack([cross_entropies(models, extract_grams(one, 4)) for one in alone])
-    assert np.allclose(entropies, cross_entropies(models, grams))
-    assert np.allclose(np.vstack([text_statistics(one) for one in alone]), text_statistics(pa.array(texts)))
+    models = CharacterModels(identifier.stored)
+    entropies = np.vstack([models.cross_entropies([text], 4)[0] for text in texts])
+    assert np.allclose(entropies, models.cross_entropies(texts, 4)[0])
+    alone = [text_statistics(pa.array([text])) for text in texts]
+    assert np.allclose(np.vstack(alone), text_statistics(pa.array(texts)))
 
 
-def test_known_languages_are_named_and_others_rejected(spark, labelled):
+def test_known_languages_are_named_and_others_rejected(spark, identifier):
     known = [(lang, prose(seed, seed % 40 + 3, lang)) for lang in SYLLABLES for seed in range(500, 560)]
     known += [known[0], ("de", prose(1, 50, "en") + prose(1, 40_000, "de"))]
     # Made-up texts in no language of the training table.
     foreign = ["Съешь же ещё этих мягких булок.", "".join(random.Random(0).choices("abcdefghiklmnopqrstuvw ", k=400))]
     rows = [*known, *(("other", text) for text in foreign), *(("und", text) for text in (None, "", " 12 !", "\u0301"))]
-    identifier = train_identifier(labelled)
     assert identifier.languages == ["de", "en", "es"]
     docs = table(spark, rows, row=pa.string(), text=pa.string()).withColumn("Score", F.lit("old"))
     identified = identify_languages(docs, identifier)
@@ -90,10 +127,22 @@ def test_known_languages_are_named_and_others_rejected(spark, labelled):
             assert score == 0 if truth == "und" else 0.5 < score <= 1
 
 
-def test_the_models_keep_within_their_bound(labelled):
-    identifier = train_identifier(labelled, max_grams=900)
-    assert all(200 < len(model.probabilities[-1].keys) <= 300 for model in identifier.models)
-    assert identifier.identify(pa.array([prose(999, 50, "es")]))[0]["lang_pred"].as_py() == "es"
+def test_predictions_equal_plain_smoothing_of_every_gram_in_shards_that_do_not_fit(spark):
+    # A made-up script of 3,000 characters, most of them rare, and two languages that are one and the same.
+    script = [chr(0x4E00 + number) for number in range(3_000)]
+    wide = "".join(script + random.Random(0).choices(script, [1 / rank for rank in range(1, 3_001)], k=9_000))
+    training = {"de": prose(0, 900, "de"), "en": prose(0, 900), "twin": prose(0, 900), "wide": wide}
+    labelled = table(spark, list(training.items()), lang=pa.string(), text=pa.string())
+    identifier = train_identifier(labelled, shard_entries=5_000)
+    assert len(identifier.stored.shard_sizes) > 3
+
+    texts = [prose(5, 40, "de"), prose(5, 40), "".join(reversed(script))]
+    counts = [Counter(plain_grams(text)) for text in training.values()]
+    expected = [[-np.log(plain_probabilities(own, plain_grams(text))).mean() for own in counts] for text in texts]
+    entropies, _ = CharacterModels(identifier.stored, memory_bytes=200_000).cross_entropies(texts, 4)
+    assert entropies == pytest.approx(np.array(expected), rel=1e-6)
+    predicted = rows_of(identify_languages(documents(spark, texts), identifier), "doc_id", "lang_pred")
+    assert predicted == [(0, "de"), (1, "en"), (2, "wide")]
 
 
 def test_without_training_texts_nothing_is_named(spark, labelled):
@@ -115,6 +164,40 @@ def test_each_kind_of_junk_raises_its_statistic(name):
     assert junk > clean + 0.4
 
 
+def plain_statistics(text: str) -> list[float]:
+    words, lines = text.split(), [line.strip() for line in text.split("\n") if line.strip()]
+    triples, characters = list(zip(words, words[1:], words[2:])), Counter(text)
+
+    def count(test) -> int:
+        return sum(times for character, times in characters.items() if test(character))
+
+    stops, exclamations, breaks = (count(marks.__contains__) for marks in (".,;:", "!?", "\n"))
+    symbols = len(text) - count(str.isalnum) - count(str.isspace) - stops - exclamations
+    of_characters = count(str.isdigit), stops, exclamations, symbols, count(str.isspace) - breaks, breaks
+    of_words = [sum(len(word) in sizes for word in words) for sizes in (range(4), range(9, 10**9), range(31, 10**9))]
+    of_words += [max(Counter(words).values()) - 1, sum(a == b for a, b in pairwise(words))]
+    of_words += [len(items) - len(set(items)) for items in (words, triples)]
+    of_lines = len(lines) - len(set(lines)), sum(line[-1] not in ".!?\"')”»。" for line in lines)
+    shares = [(count(str.isupper), count(str.isalpha), 180), *((n, len(text), 180) for n in of_characters)]
+    shares += [*((n, len(words), 30) for n in of_words), *((n, len(lines), 6) for n in of_lines)]
+    drawn = ((n + prior * usual) / (total + prior) for (n, total, prior), usual in zip(shares, PROSE_SHARES.values()))
+    return [*(math.asin(share**0.5) for share in drawn), math.log(len(text) + 180)]
+
+
+def test_statistics_and_their_sums_equal_plain_python(spark):
+    corruptions = [*JUNK.values(), *[str] * 5]
+    texts = [*(corruptions[seed % 10](prose(seed, 3 + seed)) + " É" for seed in range(79)), prose(0, 200_000)]
+    marks = [(number, int(number % 7 > 2)) for number in range(80)]
+    plain = np.array(list(map(plain_statistics, texts)))
+    classes = [np.insert(plain[[number for number, mark in marks if mark == label]], 0, 1, axis=1) for label in (0, 1)]
+    expected = fit_moments(np.array([rows.T @ rows for rows in classes]), shrinkage=0.1).score(plain)
+
+    measured = documents(spark, texts).select("doc_id", measure_text().alias("statistics"))
+    model = train_quality_model(measured, table(spark, marks, doc_id=pa.int64(), quality=pa.int32()))
+    _, statistics, scores = zip(*rows_of(measured.withColumn("score", quality_score(model, F.col("statistics")))))
+    assert np.array(statistics) == pytest.approx(plain) and scores == pytest.approx(expected, abs=1e-8)
+
+
 def test_scores_equal_the_ratio_of_plain_gaussian_densities():
     chance = np.random.default_rng(0)
     classes = [chance.normal(1, 2, (40, 3)), chance.normal(0, 1, (159, 3)) @ chance.normal(size=(3, 3))]
@@ -139,12 +222,13 @@ def test_junk_goes_and_prose_stays_despite_odd_labels(spark):
     kept = rows_of(keep_good_documents(docs, model), "doc_id", "statistics")
     assert kept == [(None, "mine"), *((seed, "mine") for seed in range(600) if seed % 15 >= 5)]
     scores = [score for (score,) in documents(spark, ODD_TEXTS).select(quality_score(model, measure_text())).collect()]
-    assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
+    assert all(0 <= score <= 1 for score in scores) and scores[:3] == [0, 0, 0]
+    assert keep_good_documents(documents(spark, [None, "", " \n", "!!!", "404"]), model, threshold=1e-9).isEmpty()
 
 
 @pytest.mark.parametrize(("marks", "prior"), [([], 0.75), ([(0, 0), (1, 0)], 0.25), ([(0, 1)], 0.875)])
 def test_without_both_classes_every_text_gets_the_prior(spark, marks, prior):
-    measured = documents(spark, [prose(0), prose(1), "$$$"]).select("doc_id", measure_text().alias("statistics"))
+    measured = documents(spark, [prose(0), prose(1), "$x$"]).select("doc_id", measure_text().alias("statistics"))
     model = train_quality_model(measured, table(spark, marks, doc_id=pa.int64(), quality=pa.int32()))
     assert rows_of(measured.select(quality_score(model, F.col("statistics")))) == [(pytest.approx(prior),)] * 3
     assert keep_good_documents(documents(spark, []), model).count() == 0
