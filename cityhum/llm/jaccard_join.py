@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cityhum.llm.arrays import from_binary, is_first, owners
 from cityhum.llm.pairing import deal_into_tiles, map_groups, with_component_ids
-from cityhum.llm.shingles import BLOCK_BYTES, Similarity, shingle_sets
+from cityhum.llm.shingles import BLOCK_BYTES, FAN_OUT, Similarity, shingle_sets
 from cityhum.llm.texts import wrap
 from cityhum.operators.components import merge_roots
 from cityhum.operators.joins import attach
@@ -146,11 +146,12 @@ class JaccardJoin:
         fragments: int = FRAGMENTS,
         strip_sets: int = STRIP_SETS,
         block_bytes: int = BLOCK_BYTES,
+        fan_out: int = FAN_OUT,
     ):
         self._docs = docs
         self._percent = similarity.percent
         self._strip_sets = strip_sets
-        self._sets = _materialize_and_release(shingle_sets(docs, similarity, fragments, block_bytes))
+        self._sets = _materialize_and_release(shingle_sets(docs, similarity, fragments, block_bytes, fan_out))
         alike = (F.any_value(name).alias(name) for name in ("n_shingles", "centrality", "rarest", "segments"))
         self._classes = materialize(
             self._sets.where("fingerprint IS NOT NULL")

@@ -1,17 +1,20 @@
 """Documents as sets of hashed word shingles, each with its frequency in the whole corpus.
 
 The hashes give the global order of the shingles, and a fragment is a range of that order. Shingles never
-travel as rows: a block of documents sends one packed request to each fragment and gets one packed answer.
+travel as rows: a block of documents sends one packed request to each fragment and gets one packed answer. In a
+large corpus it asks only a few coarse fragments, where relays merge the requests of as many blocks and pass them on
+to finer ones. So every step has a bounded fan-out, and its rows grow only in proportion to the corpus.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -21,9 +24,13 @@ from cityhum.llm.texts import release_memory, split_words
 
 # The text in a block of documents. The blocks and the counting fragments grow in number with the corpus.
 BLOCK_BYTES = 4 * 2**20
+# The most requests that a block or a relay sends.
+FAN_OUT = 1_024
 
 # Frequencies are told as levels: 0 for a single document, and this many more for each doubling.
 _LEVELS_PER_DOUBLING = 4
+_REQUESTS = "block bigint, fragment bigint, keys binary, counts binary"
+_ANSWERS = "block bigint, fragment bigint, levels binary"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -77,25 +84,47 @@ def _fragments(shingles: np.ndarray, n_fragments: int) -> np.ndarray:
     return ((shingles >> 32) * np.uint64(n_fragments) >> 32).astype(np.int64)
 
 
-def _ask_frequencies(block: pa.Table, width: int, n_fragments: int) -> pa.Table:
-    """For each fragment, the block's distinct shingles there and the number of its documents with each.
+def _requests(sender: int, shingles: np.ndarray, counts: np.ndarray, n_fragments: int, is_last: bool) -> pa.Table:
+    """For each fragment, the sorted distinct shingles there and the number of documents with each.
 
-    Within a fragment the low 32 bits stand for a shingle. A clash only makes it seem more frequent.
+    Within a last fragment the low 32 bits stand for a shingle. A clash only makes it seem more frequent.
     """
-    shingles, counts = np.unique(hash_shingles(block["text"].combine_chunks(), width)[0], return_counts=True)
     fragments = _fragments(shingles, n_fragments)
     starts = np.flatnonzero(is_first(fragments))
     offsets = np.append(starts, len(shingles))
     return pa.table(
         {
-            "block": np.full(len(starts), block["block"][0].as_py()),
+            "block": np.full(len(starts), sender),
             "fragment": fragments[starts],
-            "keys": to_binary(shingles.astype(np.uint32), offsets),
+            "keys": to_binary(shingles.astype(np.uint32 if is_last else np.uint64), offsets),
             "counts": to_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
         }
     )
 
 
+def _ask_frequencies(block: pa.Table, width: int, **target) -> pa.Table:
+    shingles, counts = np.unique(hash_shingles(block["text"].combine_chunks(), width)[0], return_counts=True)
+    return _requests(block["block"][0].as_py(), shingles, counts, **target)
+
+
+def _pass_on(requests: pa.Table, **target) -> pa.Table:
+    shingles, slots = np.unique(from_binary(requests["keys"], np.uint64)[0], return_inverse=True)
+    counts = np.bincount(slots, from_binary(requests["counts"], np.uint8)[0])
+    return _requests(requests["relay"][0].as_py(), shingles, counts, **target)
+
+
+def _levels_of(shingles: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Each shingle's level, from the answers for the distinct ones."""
+    levels = from_binary(answers.sort_by("fragment")["levels"], np.uint8)[0]
+    return levels[np.unique(shingles, return_inverse=True)[1]]
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    shingles, offsets = from_binary(requests["keys"], np.uint64)
+    levels = to_binary(_levels_of(shingles, answers), offsets)
+    return requests.select(["block", "fragment"]).append_column("levels", levels)
+
+
 def _answer_frequencies(requests: pa.Table) -> pa.Table:
     keys, offsets = from_binary(requests["keys"], np.uint32)
     slots = np.unique(keys, return_inverse=True)[1]
@@ -104,6 +133,18 @@ def _answer_frequencies(requests: pa.Table) -> pa.Table:
     return requests.select(["block", "fragment"]).append_column("levels", to_binary(levels[slots], offsets))
 
 
+def _exchange(senders: GroupedData, ask: Callable, fan_out: int, n_fragments: int, n_blocks: int) -> DataFrame:
+    """The answers to what each group asks of `n_fragments` fragments, through relays until there is one per block."""
+    is_last = n_fragments >= n_blocks
+    requests = senders.applyInArrow(lambda rows: ask(rows, n_fragments=n_fragments, is_last=is_last), _REQUESTS)
+    if is_last:
+        return requests.groupBy("fragment").applyInArrow(_answer_frequencies, _ANSWERS)
+    relays = requests.withColumn("relay", F.expr(f"block div {fan_out}")).groupBy("relay", "fragment")
+    answers = _exchange(relays, _pass_on, fan_out, n_fragments * fan_out, n_blocks)
+    returned = answers.withColumn("coarse", F.expr(f"fragment div {fan_out}")).groupBy("block", "coarse")
+    return relays.cogroup(returned).applyInArrow(_pass_back, _ANSWERS)
+
+
 def _describe_set(shingles: np.ndarray, levels: np.ndarray, percent: int, n_segments: int) -> dict:
     """What the join needs of a set. Only its size if too many of its shingles occur nowhere else for it to link."""
     is_shared = levels > 0
@@ -124,8 +165,7 @@ def _describe_set(shingles: np.ndarray, levels: np.ndarray, percent: int, n_segm
 
 def _describe_block(block: pa.Table, answers: pa.Table, similarity: Similarity, n_segments: int) -> pa.Table:
     shingles, offsets = hash_shingles(block["text"].combine_chunks(), similarity.words)
-    levels = from_binary(answers.sort_by("fragment")["levels"], np.uint8)[0]
-    levels = levels[np.unique(shingles, return_inverse=True)[1]]
+    levels = _levels_of(shingles, answers)
     rows = [
         key | _describe_set(shingles[start:stop], levels[start:stop], similarity.percent, n_segments)
         for key, (start, stop) in zip(block.select(["doc_id", "text_hash"]).to_pylist(), pairwise(offsets.tolist()))
@@ -133,7 +173,9 @@ def _describe_block(block: pa.Table, answers: pa.Table, similarity: Similarity,
     return pa.Table.from_pylist(rows, _SETS)
 
 
-def shingle_sets(docs: DataFrame, similarity: Similarity, n_segments: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, similarity: Similarity, n_segments: int, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """A row per document with its `doc_id`, `text_hash` and `n_shingles`. If it may have a link, it also has:
 
     - `fingerprint`, 128 bits that are equal for equal sets;
@@ -146,14 +188,11 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, n_segments: int, block
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "coalesce(text, '') AS text")
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // block_bytes))
-    ask = partial(_ask_frequencies, width=similarity.words, n_fragments=n_blocks)
+    n_steps = next(steps for steps in count(1) if max(2, fan_out) ** steps >= n_blocks)
+    fan_out = next(width for width in count(1) if width**n_steps >= n_blocks)
+    ask = partial(_ask_frequencies, width=similarity.words)
     describe = partial(_describe_block, similarity=similarity, n_segments=n_segments)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks))).groupBy("block")
-    answers = (
-        blocks.applyInArrow(lambda block: ask(block), "block bigint, fragment bigint, keys binary, counts binary")
-        .groupBy("fragment")
-        .applyInArrow(_answer_frequencies, "block bigint, fragment bigint, levels binary")
-        .groupBy("block")
-    )
+    answers = _exchange(blocks, ask, fan_out, fan_out, n_blocks).groupBy("block")
     return blocks.cogroup(answers).applyInArrow(lambda block, told: describe(block, told), from_arrow_schema(_SETS))

@@ -1,8 +1,11 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import uuid
+from collections.abc import Callable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +53,16 @@ def run_sql(sql: str, **tables: DataFrame | str) -> pa.Table:
         else:
             connection.register(name, rows.toArrow())
     return connection.sql(sql).to_arrow_table()
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> np.ndarray:
+    """The rows and the bytes that all jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    action()
+    context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    stages = map(context.statusStore().lastStageAttempt, numbers)
+    return np.sum([(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages], axis=0)

@@ -12,8 +12,8 @@ from cityhum.llm import jaccard_join, queries
 from cityhum.llm.definitions import DUPLICATE_DOCUMENTS_SQL
 from cityhum.llm.jaccard_join import JaccardJoin
 from cityhum.llm.pairing import deal_into_tiles
-from cityhum.llm.shingles import Similarity
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, table
+from cityhum.llm.shingles import Similarity, shingle_sets
+from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, shuffled, table
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,13 +41,22 @@ def tricky_texts() -> list[str | None]:
     return [*ODD_TEXTS, *ODD_TEXTS, *edits, *chain, *at_the_edge, *sharing, *spellings, *long]
 
 
-def test_components_equal_brute_force_in_small_tiles_and_blocks(spark):
+@pytest.mark.parametrize("fan_out", [4, 1_024])
+def test_components_equal_brute_force_in_small_tiles_and_blocks(spark, fan_out):
     texts = tricky_texts()
     docs = documents(spark, texts, random.Random(1).sample(range(-50, 1_000), len(texts)))
-    join = JaccardJoin(docs, fragments=3, strip_sets=8, block_bytes=20_000)
+    join = JaccardJoin(docs, fragments=3, strip_sets=8, block_bytes=20_000, fan_out=fan_out)
     assert_same_rows(join.components().toArrow(), run_sql(DUPLICATE_DOCUMENTS_SQL, documents=docs))
 
 
+def test_counting_frequencies_shuffles_in_proportion_to_the_corpus(spark):
+    def load(n_blocks: int):
+        docs = documents(spark, [prose(seed, 400)[:1_992] for seed in range(5 * n_blocks)])
+        return shuffled(spark, shingle_sets(docs, Similarity(), 2, block_bytes=10_000, fan_out=4).collect)
+
+    assert (load(64) < 6.5 * load(16)).all()
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=2, percent=55)])
 def test_every_link_between_classes_is_found_once(spark, similarity):
     texts = tricky_texts()
