@@ -1,5 +1,6 @@
 """Packing tokenised documents into as few fixed-length training sequences as possible, without needless cuts."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -18,30 +19,29 @@ CAPACITY = 2048
 _BUCKETS_PER_PARTITION = 4
 
 
-def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY, keep: Sequence[str] = ()) -> DataFrame:
     """Cut the binary `ids` of each document into pieces of `capacity` tokens; only the last may be shorter.
 
-    Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length` and `ids`.
+    Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, `ids` and those to `keep`.
     """
     size = capacity * ID_BYTES
-    parts = F.expr(f"transform(sequence(1, length(ids), {size}), at -> substring(ids, at, {size}))")
-    pieces = tokenized.where("length(ids) > 0").select("doc_id", F.posexplode_outer(parts).alias("piece", "ids"))
-    return pieces.selectExpr(
-        "doc_id", "piece", f"bigint(piece) * {capacity} AS start", f"length(ids) div {ID_BYTES} AS length", "ids"
-    )
+    parts = F.posexplode_outer(F.expr(f"transform(sequence(1, length(ids), {size}), at -> substring(ids, at, {size}))"))
+    pieces = tokenized.where("length(ids) > 0").select("doc_id", *keep, parts.alias("piece", "ids"))
+    place = f"bigint(piece) * {capacity} AS start", f"length(ids) div {ID_BYTES} AS length"
+    return pieces.selectExpr("doc_id", "piece", *place, "ids", *keep)
 
 
 def _lookup(values: list[int], index: Column) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")[index.cast("int")]
 
 
-def _with_ranks(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
-    """Number the pieces from 0 by rising length. A length gets buckets in proportion to its pieces."""
+def _with_ranks(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Number the pieces from 0 by rising `kind`. A kind gets buckets in proportion to its pieces."""
     n_buckets = _BUCKETS_PER_PARTITION * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = max(1, sum(counts.values()))
-    shares = [1 + counts.get(length, 0) * n_buckets // total for length in range(capacity + 1)]
-    length = F.col("length")
-    bucket = _lookup([*accumulate(shares, initial=0)], length) + F.pmod("draw", _lookup(shares, length))
+    shares = [1 + counts.get(kind, 0) * n_buckets // total for kind in range(max(counts, default=0) + 1)]
+    kind = F.col("kind")
+    bucket = _lookup([*accumulate(shares, initial=0)], kind) + F.pmod("draw", _lookup(shares, kind))
     bucketed = pieces.withColumn("bucket", bucket)
     sizes = dict(bucketed.groupBy("bucket").count().collect())
     earlier = [*accumulate((sizes.get(number, 0) for number in range(sum(shares))), initial=0)]
@@ -49,15 +49,16 @@ def _with_ranks(pieces: DataFrame, counts: dict[int, int], capacity: int) -> Dat
     return bucketed.withColumn("rank", _lookup(earlier, F.col("bucket")) + place)
 
 
-def _slot(patterns: list[Pattern], rank: Column) -> Column:
-    """The `sequence_id` and `offset` that the plan has for the piece of each rank."""
-    first_sequences = accumulate((pattern.repeats for pattern in patterns), initial=0)
+def _slot(plans: list[list[Pattern]], rank: Column) -> Column:
+    """The `sequence_id` and `offset` that the plans of all pools have for the piece of each rank."""
+    patterns = [(pool, pattern) for pool, plan in enumerate(plans) for pattern in plan]
+    first_sequences = accumulate((pattern.repeats for _, pattern in patterns), initial=0)
     slots = sorted(
-        (length, first_sequence, offset, pattern.repeats)
-        for pattern, first_sequence in zip(patterns, first_sequences)
+        (pool, length, first_sequence, offset, pattern.repeats)
+        for (pool, pattern), first_sequence in zip(patterns, first_sequences)
         for length, offset in zip(pattern.lengths, accumulate(pattern.lengths, initial=0))
     )
-    _, sequences, offsets, repeats = np.array(slots, np.int64).reshape(-1, 4).T
+    *_, sequences, offsets, repeats = np.array(slots, np.int64).reshape(-1, 5).T
     first_ranks = offsets_of(repeats)
 
     def find(ranks: pa.Array) -> pa.Array:
@@ -69,21 +70,31 @@ def _slot(patterns: list[Pattern], rank: Column) -> Column:
     return F.arrow_udf(find, "sequence_id bigint, offset bigint")(rank)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, epochs: int = 1) -> DataFrame:
     """Add to each piece a `sequence_id`, from 0, and its `offset` there; offsets leave no gaps.
 
     Only the number of pieces of each `length` is gathered for the plan. Every piece then takes the slot of
     its rank, so repeated rows get slots of their own and ties fall by a hash. Other columns pass through,
     null or not, unless they have the results' names, and an empty table stays empty. Raises a ValueError if a
-    length is null, below 1 or above the capacity.
+    length is null, below 1 or above the capacity. With several `epochs`, pieces share a sequence only if their
+    `epoch`, null being 0, is the same modulo that number. So a document does not meet its own repeat.
     """
-    stored = materialize(wrap(pieces, length=F.col("length"), draw=F.xxhash64(F.monotonically_increasing_id())))
-    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(stored.groupBy(fitting_length).count().collect())
+    pool = F.pmod(F.zeroifnull("epoch"), F.lit(epochs)) if epochs > 1 else F.lit(0)
+    kind = F.when(F.col("length").between(1, capacity), pool * capacity + F.col("length") - 1)
+    stored = materialize(wrap(pieces, kind=kind, draw=F.xxhash64(F.monotonically_increasing_id())))
+    counts = dict(stored.groupBy("kind").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
-    slot = _slot(plan_sequences(counts, capacity), F.col("rank"))
-    return unwrap(_with_ranks(stored, counts, capacity), slot)
+    pools = [{} for _ in range(epochs)]
+    for number, count in counts.items():
+        pools[number // capacity][number % capacity + 1] = count
+    slot = _slot([plan_sequences(lengths, capacity) for lengths in pools], F.col("rank"))
+    return unwrap(_with_ranks(stored, counts), slot)
+
+
+def reading_order() -> Column:
+    """A key to sort sequences by for training. Their ids will not do, as those follow the lengths of their pieces."""
+    return F.xxhash64("sequence_id").alias("reading_order")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

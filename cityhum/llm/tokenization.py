@@ -1,6 +1,10 @@
 """Turning whole texts into token ids with a ready-made tokenizer of the `tokenizers` library."""
 
+import json
 import os
+import re
+import unicodedata
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -25,8 +29,13 @@ RUN_BYTES = 10 * 2**20
 # The library needs about a hundred times the memory of the text that it is given at once.
 _CALL_BYTES = 2**16
 _GATHERED_WORDS = 2**15
-# Every kind of ASCII white space, beside every kind of character.
-_PROBE = " The cat's  hat,\tno. 12\n34 \x0b(été)\x0c\u0301 's\r\n\n- - 日本 ! "
+# Steps of a tokenizer that treat each word alone, and steps that cut at white space and drop it.
+_WORDWISE_NORMALIZERS = {"Lowercase", "NFC", "NFD", "NFKC", "NFKD", "StripAccents"}
+_COLLAPSING_NORMALIZER = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDWISE_SPLITTERS = {"ByteLevel", "Digits", "Punctuation", "Split"}
+_WHITE_SPACE_SPLITTERS = {"BertPreTokenizer", "Whitespace", "WhitespaceSplit"}
+# A pattern made only of letters and of classes without white space, which does not look beyond its match.
+_PATTERN_WITHIN_WORDS = re.compile(r"(?:[\w'|]|\\p\{[LMN]\}|\[(?:\^\\s)?(?:\\p\{[LMN]\})+\]|\+|\{1,\d+\})+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,6 +43,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _steps(component: dict | None, listed: str) -> list[dict]:
+    return component.get(listed, [component]) if component else []
+
+
+def drops_white_space(definition: dict) -> bool:
+    """Whether a tokenizer's definition proves that no token, added ones included, spans or depends on white space."""
+    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    keeps_matches = first["type"] == "Split" and first["invert"] and first["behavior"] == "Removed"
+    keeps_words = keeps_matches and _PATTERN_WITHIN_WORDS.fullmatch(first["pattern"].get("Regex", "")) is not None
+    normalizers = _steps(definition["normalizer"], "normalizers")
+    added = unicodedata.normalize("NFKD", "".join(token["content"] for token in definition["added_tokens"]))
+    return (
+        (first["type"] in _WHITE_SPACE_SPLITTERS or keeps_words)
+        and all(step["type"] in _WORDWISE_SPLITTERS for step in later)
+        and all(step["type"] in _WORDWISE_NORMALIZERS or step == _COLLAPSING_NORMALIZER for step in normalizers)
+        and not re.search(r"\s", added)
+        and not definition["model"].get("dropout")
+    )
+
+
 class Encoder:
     """Encodes runs of texts, adding no special tokens but `end_id` after each text.
 
@@ -52,8 +81,7 @@ class Encoder:
         self._id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
         self._words, self._ids = pa.array([], pa.string()), np.zeros(0, self._id_type)
         self._offsets = np.zeros(1, np.int32)
-        whole, by_word = (self._ask(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-        self.drops_white_space = np.array_equal(whole, by_word)
+        self.drops_white_space = drops_white_space(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
@@ -99,8 +127,8 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Per
     return PerWorker(spark, partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, keep: Sequence[str] = ()) -> DataFrame:
     """A row per document: `doc_id`, `ids` and `n_tokens`, both with the end id, which is all that an empty text has."""
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
     ids = map_texts(lambda texts: to_binary(*encoder.get().encode(texts)), "binary", "text", RUN_BYTES)
-    return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.expr(f"length(ids) div {ID_BYTES}"))
+    return docs.select("doc_id", *keep, ids.alias("ids")).withColumn("n_tokens", F.expr(f"length(ids) div {ID_BYTES}"))

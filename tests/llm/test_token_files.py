@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from cityhum.llm import queries, token_files
 from cityhum.llm.simple8b import BITS, BLOCK_VALUES, COUNTS, decode_stream, encode_stream, split_streams
@@ -57,6 +57,19 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     assert encoded_lists(encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("change", ["added token", "normalizer", "pattern"])
+def test_a_tokenizer_that_joins_two_words_gets_whole_texts(tokenizer, change):
+    changed, texts = Tokenizer.from_str(tokenizer.to_str()), ["From New York to new  york"]
+    if change == "added token":
+        changed.add_tokens(["New York"])
+    elif change == "normalizer":
+        changed.normalizer = normalizers.Replace("New York", "nyc")
+    else:
+        changed.pre_tokenizer = pre_tokenizers.Split(Regex(r"new york|\p{L}+"), "removed", invert=True)
+    expected = [plain_ids(changed, text) for text in texts]
+    assert encoded_lists(Encoder(changed.to_str(), end_id=2), texts) == expected != [plain_ids(tokenizer, *texts)]
+
+
 @pytest.mark.parametrize("selector", range(16))
 def test_each_selector_packs_its_count_into_one_word(selector):
     values = np.full(COUNTS[selector], 2 ** BITS[selector] - 1, np.uint64)
