@@ -5,6 +5,8 @@ them read texts of any length whole, take nulls in any column, and give an empty
 but the last return whole rows, with any further columns unchanged whatever their names.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from cityhum.llm.corpus import configure_for_texts, is_held_out, read_corpus_tab
 from cityhum.llm.jaccard_join import JaccardJoin
 from cityhum.llm.language_id import identify_languages, train_identifier
 from cityhum.llm.mixing import mix_sources
-from cityhum.llm.packing import cut_pieces, pack_pieces
-from cityhum.llm.quality import keep_good_documents, measure_text, train_quality_model
+from cityhum.llm.packing import cut_pieces, pack_pieces, reading_order
+from cityhum.llm.quality import keep_good_documents, train_on_texts
 from cityhum.llm.queries import MIX, SEQUENCE_END_ID, TOKENIZER
 from cityhum.llm.texts import wrap
 from cityhum.llm.tokenization import tokenize, tokenizer_path
@@ -21,10 +23,9 @@ from cityhum.session import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled ones rejects. Null and empty texts are scored too."""
+    """Drop the documents that a model of the folder's labelled ones rejects, and so those without a letter."""
     corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    measured = corpus.select("doc_id", measure_text().alias("statistics"))
-    return keep_good_documents(docs, train_quality_model(measured, labels.where(~is_held_out())))
+    return keep_good_documents(docs, train_on_texts(corpus, labels.where(~is_held_out())))
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,18 +42,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A document appears once for each time that the mix reads it."""
+    """Thin out large sources and repeat small ones. A document appears once for each time that the mix reads it.
+
+    Among documents that are otherwise alike, a hash of id and text decides. Repeated rows stay or go together.
+    """
     configure_for_texts(spark)
     working = {name: F.col(name) for name in ("doc_id", "text", "source")}
     return mix_sources(wrap(docs, **working), MIX).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its token `ids` and its place in a sequence. A repeated document is packed again."""
+    """A row per piece, with its token `ids`, its place in a sequence, and that sequence's `reading_order`.
+
+    A document that comes several times is tokenised once and packed once per `epoch`, apart from its repeats.
+    Pieces of equal length take their places by a hash.
+    """
     configure_for_texts(spark)
-    pieces = cut_pieces(tokenize(docs, tokenizer_path(TOKENIZER), SEQUENCE_END_ID))
-    return pack_pieces(pieces).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+    distinct = docs.groupBy("doc_id", "text").agg(F.count("*").alias("n_reads"))
+    pieces = cut_pieces(tokenize(distinct, tokenizer_path(TOKENIZER), SEQUENCE_END_ID, ["n_reads"]), keep=["n_reads"])
+    reads = pieces.withColumn("epoch", F.expr("explode(sequence(0, int(n_reads) - 1))")).drop("n_reads")
+    place = "sequence_id", "offset", "epoch", reading_order()
+    return pack_pieces(reads, epochs=math.ceil(MIX.max_epochs)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids"
     )
 
 
