@@ -39,6 +39,33 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
     assert kept["packing"] == kept["mixing"]
 
 
+def test_every_stage_takes_very_long_texts_and_ties(spark, sample_dir):
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    good = sample.join(spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
+    long = "\n".join(text for (text,) in rows_of(good.where("lang = 'en'").select("text").distinct())[::2])
+    assert len(long) > 300_000
+    # Two equal texts, which tie in every stage, in a source that is small enough to be read whole.
+    rows = [(doc_id, long, "en", "rare", len(long)) for doc_id in (10_002, 10_001)]
+    docs = sample.withColumn("source", F.lit("common")).union(spark.createDataFrame(rows, sample.schema))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sample_dir))
+        kept[name] = sorted(row.doc_id for row in docs.where("doc_id > 10000").collect() if row.text == long)
+    both = [10_001, 10_002]
+    assert kept == {"quality": both, "language": both, "near_duplicates": [10_001], "mixing": [10_001] * 2}
+
+    pieces = corpus_pipeline.pack_sequences(spark, docs.union(docs.where("doc_id < 300")), sample_dir).collect()
+    assert len({(row.doc_id, row.epoch, row.piece) for row in pieces}) == len(pieces)
+    assert len({(row.doc_id, row.sequence_id) for row in pieces}) == len(pieces)
+    assert {row.epoch for row in pieces if row.doc_id == 10_001} == {0, 1}
+    sequences = dict.fromkeys(row.sequence_id for row in sorted(pieces, key=lambda row: row.reading_order))
+    assert list(sequences) != sorted(sequences) == list(range(len(sequences)))
+    filled = dict.fromkeys(sequences, 0)
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 2048 - row.length
+        filled[row.sequence_id] += row.length
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pa.schema(pq.read_schema(f"{sample_dir}/{name}")).empty_table(), tmp_path / name)
