@@ -25,11 +25,24 @@ _SIBLINGS = {"a", "dd", "dt", "li", "td", "th", "tr"}
 # Tags, and words in class, id and role attributes, by which pages mark their furniture and their content.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 _FURNITURE_WORDS = re.compile(
-    r"\b(?:ads?|advert\w*|alert\w*|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo|cookies?"
-    r"|copyright|discussion|disqus|foot|footer|gdpr|header|login|masthead|menu\w*|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pager|pagination|paywall|popup|promo\w*|recommend\w*|related|replies|reply|responses"
-    r"|search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscri\w*|toolbar|topbar|widgets?)\b"
+    r"\b(?:ads?|advert|advertisement|banner|breadcrumbs?|byline|comments?|complementary|contentinfo|disqus|footer"
+    r"|masthead|modal|nav|navbar|pager|pagination|paywall|popup|sidebar|signup|toolbar|topbar)\b"
 )
+# Words that name furniture as often as the subject of a section, and beginnings of names that only describe a state.
+_DOUBTFUL_WORDS = re.compile(
+    r"\b(?:advertising|alert\w*|consent|cookies?|copyright|discussion|foot|gdpr|header|login|menu\w*|navigation"
+    r"|newsletter|notice|promo\w*|recommend\w*|related|replies|reply|responses|search|share|sharing|side|social"
+    r"|sponsor\w*|subscri\w*|widgets?)\b"
+)
+_STATE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_A-Z]\S*")
+# How a page announces its readers' comments, and how it signs off.
+_COMMENTS = r"(?:comments?|commentaires?|commenti|comentarios?|kommentare?|repl(?:y|ies))"
+_COMMENTS_TITLE = re.compile(
+    rf"(?:(?:\d+|add a|leave a|no|one|readers?'?) )?{_COMMENTS}(?: ?\(\d+\))?:?|\d+ (?:responses?|thoughts? on .*)",
+    re.IGNORECASE,
+)
+_IMPRINT = re.compile(r"©|\A(?:copyright |\(c\) )+\d{4}|all rights reserved", re.IGNORECASE)
+_IMPRINT_WORDS = 30
 _CONTENT_WORDS = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
 
 _MARKUP = re.compile(
@@ -39,6 +52,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A decimal reference of more than seven digits names no character, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # When the main container is chosen, each sign of being the article multiplies its words by this.
 _ARTICLE_BONUS = 5
@@ -52,11 +67,18 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "least_neighbour_link_density",
+    "most_neighbour_link_density",
     "in_furniture",
+    "has_doubtful_name",
+    "doubtful_link_density",
+    "doubtful_words",
+    "follows_comments_title",
+    "is_imprint",
     "in_marked_content",
     "page_marks_content",
     "in_main_container",
-    "container_link_density",
+    "page_is_flat",
     "is_wrapped_unlike_lead",
     "precedes_headline",
     "is_headline",
@@ -76,11 +98,13 @@ class _Element:
     is_link: bool = False
     is_hidden: bool = False
     block_depth: int = 0
+    first_block: int = 0
     n_blocks: int = 0
     n_linked_blocks: float = 0
     plain_words: float = 0
     holds_headline: bool = False
     is_furniture: bool = False
+    doubtful: "_Element | None" = field(default=None, repr=False)
     container: "_Element | None" = field(default=None, repr=False)
     content: "_Element | None" = field(default=None, repr=False)
 
@@ -128,7 +152,7 @@ class _Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_hidden:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._open[-1].is_link:
                 self._linked.append(self._parts[-1])
 
@@ -153,7 +177,7 @@ class _Page:
             return
         parent = self._open[-1]
         depth = len(self._open) if tag in _BLOCKS else parent.block_depth
-        element = _Element(tag, parent, "", parent.is_link, parent.is_hidden, depth)
+        element = _Element(tag, parent, "", parent.is_link, parent.is_hidden, depth, len(self.blocks))
         if markup:
             attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
             element.names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).strip()
@@ -191,15 +215,30 @@ def _assign_roles(elements: list[_Element]) -> None:
     for element in others:
         parent, tag = element.parent, element.tag
         is_named = element.names and tag not in ("html", "body")
-        names = " ".join(_NAME_PART.findall(element.names)).lower() if is_named else ""
+        names = " ".join(_NAME_PART.findall(_STATE_NAME.sub("", element.names))).lower() if is_named else ""
         is_wrapper = element.holds_headline and 2 * element.plain_words > root.plain_words
         is_marked = not is_wrapper and (tag == "form" or bool(names and _FURNITURE_WORDS.search(names)))
         element.is_furniture = parent.is_furniture or tag in _FURNITURE_TAGS or is_marked
+        element.doubtful = element if names and not is_wrapper and _DOUBTFUL_WORDS.search(names) else parent.doubtful
         element.container = element if tag in _CONTAINERS and element.n_blocks > 1 else parent.container
         is_content = tag == "article" or not parent.content and (tag == "main" or _CONTENT_WORDS.search(names))
         element.content = element if is_content and not element.is_furniture else parent.content
 
 
+def _find_comments(blocks: list[Block]) -> list[bool]:
+    """Whether each block is under a title of comments. That follows some prose, and ends with its box or section."""
+    end, title, has_prose, found = 0, None, False, []
+    for position, block in enumerate(blocks):
+        tag, box = block.element.tag, block.element.container
+        if has_prose and not block.link_density and _COMMENTS_TITLE.fullmatch(block.text):
+            end, title = box.first_block + box.n_blocks, block.element
+        elif end and block.element.parent is title.parent and {tag, title.tag} <= _HEADINGS and tag <= title.tag:
+            end = 0
+        has_prose |= block.plain_words >= _LEAD_WORDS and tag not in _HEADINGS
+        found.append(position < end)
+    return found
+
+
 def _find_headline(blocks: list[Block]) -> int:
     """The position of the likeliest `h1`, else -1. A site's own name is often linked, in furniture and short."""
     rated = (
@@ -229,18 +268,33 @@ def _share_container(block: Block, other: Block) -> bool:
     return own is theirs or own.parent is theirs.parent and own.names == theirs.names != ""
 
 
+def _is_main(block: Block, anchors: list[Block]) -> bool:
+    """Whether a block shares an anchor's container. Furniture outside the content is a container of its own."""
+    is_apart = block.element.is_furniture and block.element.content is None
+    return not is_apart and any(_share_container(block, anchor) for anchor in anchors)
+
+
 def _is_wrapped(block: Block) -> bool:
     """Whether a block has a box of its own, as adverts and notices do."""
     element = block.element
     return any(box and box.tag in _CONTAINERS and box.n_blocks == 1 for box in (element, element.parent))
 
 
+def _describe_doubt(box: _Element | None) -> tuple[bool, float, float]:
+    """Whether a block lies in an element with a doubtful name, and that element's link density and unlinked words."""
+    return (True, box.n_linked_blocks / box.n_blocks, box.plain_words) if box else (False, 0, 0)
+
+
 def describe_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and a row of `FEATURES` for each."""
     page = _Page(html)
     _assign_roles(page.elements)
     blocks, headline = page.blocks, _find_headline(page.blocks)
-    is_prose = [not block.element.is_furniture and block.element.tag not in _HEADINGS for block in blocks]
+    is_comment = _find_comments(blocks)
+    is_prose = [
+        not (comment or block.element.is_furniture or block.element.tag in _HEADINGS)
+        for block, comment in zip(blocks, is_comment)
+    ]
     following = compress(blocks[headline:], is_prose[headline:]) if headline >= 0 else ()
     lead = next((block for block in following if block.plain_words >= _LEAD_WORDS), None)
     main = _find_main(list(compress(blocks, is_prose)) or blocks[headline:][:1], lead)
@@ -248,17 +302,22 @@ def describe_blocks(html: str) -> tuple[list[str], np.ndarray]:
     anchors = [block for block in (main, lead) if block]
     if headline >= 0 and main.element.container.parent is blocks[headline].element.container:
         anchors.append(blocks[headline])
+    is_flat = content is None and len({block.element.parent for block in blocks}) == 1
     sizes = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     rows = [
         (
             *sizes[position + 1],
             *sizes[position],
             *sizes[position + 2],
+            *sorted((sizes[position][1], sizes[position + 2][1])),
             block.element.is_furniture,
+            *_describe_doubt(block.element.doubtful),
+            is_comment[position],
+            block.words <= _IMPRINT_WORDS and bool(_IMPRINT.search(block.text)),
             content is not None and block.element.content is content,
             content is not None,
-            any(_share_container(block, anchor) for anchor in anchors),
-            block.element.container.n_linked_blocks / block.element.container.n_blocks,
+            _is_main(block, anchors),
+            is_flat,
             _is_wrapped(block) and not _is_wrapped(sample or block),
             position < headline,
             position == headline,

@@ -1,13 +1,15 @@
 """The small labelled table for the default extractor: made-up pages in common layouts, each with its main text.
 
-The classifier never reads words, so one word stands for all main text and another for everything else.
+But for a title of comments and an imprint the classifier reads no words, so one word stands for all main text and
+another for everything else. A quarter of the pages have no structure at all, and others have misleading names, so
+that only the words and links of a block and its neighbours tell them apart.
 """
 
 import random
 
 _MAIN, _OTHER = "story", "other"
-# The ways in which a page can mark its parts: by tags made for them, by telling class names, or not at all.
-_STYLES = ("tags", "names", "none")
+# The ways in which a page can mark its parts: by tags made for them, by telling names, by plain boxes, or not at all.
+_STYLES = ("tags", "names", "none", "flat")
 
 
 class _ExamplePage:
@@ -16,10 +18,40 @@ class _ExamplePage:
         self._style = _STYLES[seed % len(_STYLES)]
         self._clutter = self._random.choice([0.1, 0.7, 0.9])
         self._main_blocks = []
+        self.html = f"<html><body>{self._flat_page() if self._style == 'flat' else self._boxed_page()}</body></html>"
+        self.text = "\n\n".join(self._main_blocks)
+
+    def _boxed_page(self) -> str:
         before = self._some(self._notice, self._masthead, self._menu, self._advert)
         after = self._some(self._related, self._comments, self._form, self._sidebar, self._advert, self._footer)
-        self.html = f"<html><body>{before}{self._article()}{after}</body></html>"
-        self.text = "\n\n".join(self._main_blocks)
+        return before + self._article() + after
+
+    def _flat_page(self) -> str:
+        """All blocks side by side, and all but the headings with the same tag."""
+        tag = self._random.choice(["p", "div"])
+
+        def link(most_words: int = 4) -> str:
+            return f"<{tag}>{self._link(most_words)}</{tag}>"
+
+        def menu() -> str:
+            return self._several(0, 1, lambda: self._other(tag, 4, 0)) + self._several(2, 6, link)
+
+        def teasers() -> str:
+            return link() + link(20) + self._several(1, 3, lambda: self._other(tag, 14) + link(20)) + link()
+
+        def comments() -> str:
+            title = self._random.choice(["h2", "h3", tag])
+            texts = self._several(1, 3, lambda: self._some(link) + self._other(tag, self._random.choice([30, 160])))
+            return f"<{title}>2 comments</{title}>{texts}"
+
+        def passage() -> str:
+            middle = self._random.choice([str, str, lambda: self._main("h2", 9, 0.2), lambda: self._cited(tag)])
+            return self._main(tag, 160, 0.9, 0.2) + self._prose(tag) + middle() + self._prose(tag)
+
+        headline = self._main("h1", 14, 0.3) if self._random.random() < 0.6 else ""
+        story = headline + self._prose(tag) + self._several(0, 3, passage)
+        ending = self._some(menu, teasers, comments, lambda: self._other(tag, 25).replace(">", ">© ", 1), menu)
+        return self._some(menu, teasers) + story + ending
 
     def _some(self, *parts) -> str:
         return "".join(part() for part in parts if self._random.random() < self._clutter)
@@ -62,6 +94,25 @@ class _ExamplePage:
         linked = int(len(words) * self._random.uniform(0, 0.7)) if self._random.random() < link_chance else 0
         return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
 
+    def _prose(self, tag: str, opening: str = "", wrapper: str = "{}") -> str:
+        self._main_blocks.append(opening + " ".join([_MAIN] * 14 + self._words(_MAIN, 120, 0.9)))
+        return f"<{tag}>{wrapper.format(self._main_blocks[-1])}</{tag}>"
+
+    def _cited(self, tag: str) -> str:
+        """A paragraph of the article that is one link, but perhaps for its full stop."""
+        linked, stop = " ".join(self._words(_MAIN, 20, 0.3)), self._random.choice(["", "."])
+        self._main_blocks.append(linked + stop)
+        return f'<{tag}><a href="/">{linked}</a>{stop}</{tag}>'
+
+    def _misnamed_section(self) -> str:
+        tag, heading = self._random.choice(["section", "div"]), self._several(0, 1, lambda: self._main("h2", 5, 0))
+        more = self._prose("p") + self._several(0, 2, lambda: self._main("p", 160, 0.85, 0.2))
+        return f'<{tag} id="discussion">{heading}{more}</{tag}>'
+
+    def _share_box(self) -> str:
+        inner = self._random.choice([lambda: self._other("p", 4, 0.2) + self._links(2), lambda: self._other("p", 9)])
+        return f'<div class="share">{inner()}</div>'
+
     def _body(self) -> str:
         is_marked = self._style != "none"
         tag, wrapper = self._random.choice([("p", "{}")] * 8 + [("div", "{}"), ("p", "<div>{}</div>")])
@@ -72,9 +123,13 @@ class _ExamplePage:
             lambda: self._main("pre", 40, 0.1): 1,
             lambda: f"<ul>{self._several(2, 5, lambda: self._main('li', 20, 0.4, 0.2))}</ul>": 2,
             lambda: f"<table><tr>{self._several(2, 4, lambda: self._main('td', 5, 0.1))}</tr></table>": 1,
-            lambda: self._several(0, 1, lambda: self._other("h3", 3, 0)) + self._links(8): 2,
+            lambda: self._several(0, 1, lambda: self._other("h3", 3, 0)) + self._links(20): 2,
             lambda: f'<div class="advert">{self._other("p", 40)}</div>': 2 * is_marked,
             lambda: f"<div>{self._several(1, 3, lambda: self._main('p', 80, 0.85, 0.3))}</div>": 2 * is_marked,
+            lambda: self._main("p", 160, 1) + self._cited("p") + self._main("p", 160, 0.85): 2,
+            lambda: self._prose("p", "© "): is_marked,
+            self._misnamed_section: 2 * is_marked,
+            self._share_box: 2 * is_marked,
         }
         body = self._several(1, 10, lambda: self._random.choices(list(parts), list(parts.values()))[0]())
         return body + wrapper.format(self._main(tag, 160, 1))
@@ -109,7 +164,7 @@ class _ExamplePage:
         return self._mark("", "advert", self._other("span", 25))
 
     def _related(self) -> str:
-        return self._mark("aside", "related", self._other("h3", 3, 0) + self._links(10))
+        return self._mark("aside", "related", self._other("h3", 3, 0) + self._links(20))
 
     def _comment(self) -> str:
         author = self._some(lambda: self._link(2)) + self._other("span", 4, 0)
@@ -117,18 +172,21 @@ class _ExamplePage:
         return f"<div><div>{author}</div>{text}</div>"
 
     def _comments(self) -> str:
-        return self._mark("", "comments", self._other("h2", 3, 0) + self._several(1, 4, self._comment))
+        title = self._random.choice([self._other("h2", 3, 0), "<h2>Comments</h2>"])
+        name = self._random.choice(["comments", "discussion"])
+        return self._mark("", name, title + self._several(1, 4, self._comment))
 
     def _form(self) -> str:
         return f"<form>{self._other('p', 20)}{self._other('label', 3, 0)}<input></form>"
 
     def _sidebar(self) -> str:
-        return self._mark("aside", "sidebar", self._other("h3", 3, 0) + self._other("p", 90) + self._some_links())
+        name = self._random.choice(["sidebar", "widget"])
+        return self._mark("aside", name, self._other("h3", 3, 0) + self._other("p", 90) + self._some_links())
 
     def _footer(self) -> str:
         return self._mark("footer", "footer", self._some_links() + self._other(self._random.choice(["p", "span"]), 35))
 
 
-def example_pages(count: int = 600) -> list[tuple[str, str]]:
+def example_pages(count: int = 1_200) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, the same at every call."""
     return [(page.html, page.text) for page in map(_ExamplePage, range(count))]

@@ -18,8 +18,8 @@ from cityhum.llm.texts import map_texts, whole_text, with_fields
 MAX_TRAINING_PAGES = 2_000
 SEPARATOR = "\n\n"
 
-_MAX_DEPTH = 8
-_MIN_LEAF = 12
+_MAX_DEPTH = 16
+_MIN_LEAF = 8
 
 
 def fit_block_classifier(examples: Iterable[tuple[str, str]]) -> Tree:

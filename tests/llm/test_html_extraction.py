@@ -37,6 +37,14 @@ LAYOUTS = {
     "divided": f"""<div class="q1">{LINKS}</div><div class="q2"><h1>Bridge closes</h1>
         <div class="q3"><p>{FIRST}<p>Why?</div><div class="q3"><h2>Reactions</h2><p>{SECOND}</div></div>
         <div class="q4"><div><b>Ann</b><p>{COMMENT * 2}</div><div><b>Bo</b><p>{COMMENT}</div></div><p>All ours.""",
+    "misnamed sections": f"""<nav>{LINKS}</nav><article><h1>Bridge closes</h1>
+        <div id="side-effects"><p>{FIRST}<p>Why?</div><section id="discussion"><h2>Reactions</h2><p>{SECOND}</section>
+        <div class="share">Tell a friend{LINKS}</div>""",
+    "state names": f"""<article class="post category-search tag-comments">
+        {STORY.replace("h1>", "h2>")}</article>{LINKS}""",
+    "misnamed body": STORY.replace("</h1>", '</h1><div class="entry-content has-share-buttons">') + f"</div>{LINKS}",
+    "flat comments": f"{LINKS}{STORY}<h3>3 Comments</h3><p>{COMMENT}</p><p>Copyright 2026 The Gazette.</p>",
+    "flat imprint": f"{STORY}<p>© 2026 The Gazette. All rights reserved.</p>",
     "boxed": f"""<div>{LINKS}</div><div><h1>Bridge closes</h1><div>{FIRST}</div><div>Why?</div><h2>Reactions</h2>
         <div>{SECOND}</div></div><div><h3>About</h3><div>{COMMENT}</div></div>""",
 }
@@ -56,6 +64,23 @@ def test_only_the_article_is_left_in_any_layout(tree, layout):
     assert extract(tree, LAYOUTS[layout]) == [EXPECTED]
 
 
+def test_without_any_markup_words_and_the_links_of_neighbours_decide(tree):
+    def linked(text: str) -> str:
+        return f'<a href="/">{text}</a>'
+
+    teaser, source = "It was about time.", "Read the minutes of the meeting."
+    menu = [linked("Home"), linked("News"), teaser, linked(source), linked("Sport")]
+    page = "<p>".join(["", *menu, FIRST, teaser, SECOND, linked(source), COMMENT, "More", *menu])
+    assert extract(tree, page) == ["\n\n".join([FIRST, teaser, SECOND, source, COMMENT])]
+    for cited in (linked(source), f"{linked(source[:-1])}.", source.replace("the", linked("the"))):
+        assert extract(tree, f"<article><p>{FIRST}<p>{cited}<p>{SECOND}") == [f"{FIRST}\n\n{source}\n\n{SECOND}"]
+
+    features = np.vstack([describe_blocks(html)[1] for html, _ in example_pages(200)])
+    for names in (["words"], [name for name in FEATURES if re.match("(previous|next|.*neighbour)_link", name)]):
+        blinded = features * [name not in names for name in FEATURES]
+        assert (predict(tree, blinded) != predict(tree, features)).sum() >= 30
+
+
 def test_unseen_example_pages_come_out_exactly(tree):
     pages, texts = zip(*example_pages(900)[600:])
     assert np.mean([found == text for found, text in zip(extract(tree, *pages), texts)]) >= 0.9
@@ -65,6 +90,7 @@ def test_unseen_example_pages_come_out_exactly(tree):
     ("page", "blocks"),
     [
         ("<p>a &amp; b&nbsp;&#233;&#x1F600; &lt;p&gt; &amp;amp;", ["a & b é😀 <p> &amp;"]),
+        pytest.param(f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#x{'f' * 5_000};", ["\ufffd A \ufffd"], id="huge"),
         ("<p> one\n\ttwo<br>three <b>fo</b>ur </p>", ["one two three four"]),
         ('<script>var t="</p><p>no";</script><STYLE>p{}</STYLE><!-- <p>no</p> -->yes', ["yes"]),
         ('<p title="a > b">1 < 2</p>', ["1 < 2"]),
@@ -82,6 +108,11 @@ def test_a_headline_alone_is_an_article(tree):
     assert extract(tree, page) == ["Short news"]
 
 
+def test_of_equal_containers_the_first_is_the_article(tree):
+    boxes = (f"<div><p>{FIRST} {word}<p>{SECOND}</div>" for word in ("One.", "Two."))
+    assert extract(tree, "".join(boxes)) == [f"{FIRST} One.\n\n{SECOND}"]
+
+
 def test_a_block_knows_the_words_and_links_of_its_neighbours():
     _, features = describe_blocks('<p><a href="/">ab</a> cd<p>one two three<p><a href="/">x</a>')
     assert dict(zip(FEATURES[:6], features[1])) == {
