@@ -1,6 +1,6 @@
 """The wordings by which common licences are recognised: their titles, standard notices and operative clauses."""
 
-# For a notice that grants nothing, and for a licence file that matches no template.
+# For a notice that grants nothing, and for a grant or licence file that matches no template.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNISED = "NOASSERTION"
 
@@ -46,14 +46,17 @@ version."""
 
 # The GNU licences: identifier, name, version and date.
 _GNU_LICENSES = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
-# The Creative Commons 4.0 licences: code and name.
+# The Creative Commons licences: their versions with the scope of each, and their codes and names.
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"),
     ("BY-SA", "Attribution-ShareAlike"),
@@ -75,6 +78,11 @@ def license_templates() -> list[tuple[str, str]]:
         "BSD-2-Clause": ["the BSD 2-Clause License"],
         "BSD-3-Clause": ["the BSD 3-Clause License"],
         "ISC": ["the ISC License"],
+        "EPL-1.0": ["the Eclipse Public License v1.0"],
+        "EPL-2.0": ["the Eclipse Public License v2.0"],
+        "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
+        "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
+        "MPL-1.1": ["the Mozilla Public License Version 1.1"],
         "MPL-2.0": ["the Mozilla Public License Version 2.0"],
         "CC0-1.0": ["CC0 1.0 Universal"],
     }
@@ -95,8 +103,9 @@ def license_templates() -> list[tuple[str, str]]:
         wordings.append((identifier, f"{name} Version {version}, {date}"))
         wordings.append((identifier, _GNU.format(name=name, version=version)))
     for code, name in _CREATIVE_COMMONS:
-        names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License"]
+        for version, scope in _CREATIVE_COMMONS_VERSIONS.items():
+            in_full = f"a Creative Commons {name} {version} {scope} License"
+            names[f"CC-{code}-{version}"] = [f"CC {code} {version}", in_full]
     for identifier, spellings in names.items():
-        wordings.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         wordings.extend((identifier, statement.format(name)) for name in spellings for statement in _STATEMENTS)
     return wordings

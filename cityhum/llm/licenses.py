@@ -4,9 +4,9 @@ Passages are matched to templates by the cosine of sparse TF-IDF vectors of word
 here is DataFrame code.
 """
 
+import math
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,73 +21,92 @@ from cityhum.session import materialize
 THRESHOLD = 0.7
 # The templates are broadcast, and may have this many characters together.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
-# A passage is compared with the templates if it has one of these, in any letter case.
-LEGAL_WORDS = ("licen", "copyright", "rights reserved", "permission", "warrant", "redistribut", "public domain")
-LEGAL_WORDS += ("cc by", "cc-by", "cc0")
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?]\s"
+# Years and a holder's name, which belong to no licence.
+_HOLDER = r"(?:copyright|©|\(c\))[ (c)©]*+[0-9]{4}[-0-9, ]*+[^,.;\n]*?(?=[,.;\n]|\z| (?:all rights|\w+ed under)\b)"
+_IDENTIFIER = r"\(*+\w++(?:[.-]\w++)*+\+?\)*+"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*+({_IDENTIFIER}(?: ++(?:AND|OR|WITH) ++{_IDENTIFIER})*+)"
+_GRANT = r" under (?:(?<=licensed under )|(?<=(?:ed|available) under )[^\n]{0,80}?license)"
+# SQL for the words of a text, in which version 2.1 is one word and 2.0 is 2, and for the terms of its `words`.
+_WORDS = r"regexp_extract_all(text, r'(\p{L}++|\p{N}++(?:\.[1-9]\p{N}*+)*+)(?:\.0++)*+', 1)"
+_TERMS = "concat(words, array_compact(zip_with(words, slice(words, 2, size(words)), (a, b) -> a || ' ' || b)))"
+# A wording up to this length is a notice, in which the version number alone may tell two licences apart.
+_NOTICE_CHARACTERS = 500
 
 
-def _has_legal_word(text: Column) -> Column:
-    return reduce(or_, (text.contains(word) for word in LEGAL_WORDS))
+def _normalized(text: str) -> Column:
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _HOLDER, "")
 
 
-def _passages(text: Column) -> Column:
-    """The legal sentences and paragraphs of a lower-case text, and those paragraphs together. Null without any."""
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), _has_legal_word)
-    sentences = F.filter(F.split(text, _SENTENCE_BREAK), _has_legal_word)
-    together = F.array(F.array_join(paragraphs, "\n"))
-    return F.when(_has_legal_word(text), F.array_distinct(F.concat(sentences, paragraphs, together)))
+def _may_match(texts: str, vocabulary: list[str], threshold: float) -> Column:
+    """Those of an array of texts whose cosine with some template could reach the threshold. None that can is lost.
+
+    The cosine is at most the share of a text's length that lies in the templates' terms. Each other term weighs
+    at least as much as one of those, and one that occurs n times adds at most 4n / e times that to the squared length.
+    """
+    known = ", ".join(f"'{term}'" for term in ["", *vocabulary])
+    return F.expr(f"""filter({texts}, text -> exists(array({_WORDS}), words ->
+        exists(array(filter({_TERMS}, term -> term NOT IN ({known}))), others ->
+            {4 / math.e * (1 - threshold**2)}D * (2 * size(words) - 1 - size(others))
+                >= {threshold**2}D * size(array_distinct(others)))))""")
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
     """A row for each word and pair of adjacent words of a `text`, with its dampened frequency `tf`."""
-    words = F.regexp_extract_all(F.replace("text", F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = compute_once(texts, {"words": words}).select(key, F.explode(F.concat("words", pairs)).alias("term"))
-    return terms.where("term IS NOT NULL").groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = compute_once(texts, {"words": F.expr(_WORDS)}).selectExpr(key, f"explode({_TERMS}) AS term")
+    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+
 
+def _version(identifier: str, wording: str) -> str:
+    found = re.search(r"-([0-9]+(?:\.[1-9][0-9]*)*)", identifier)
+    return found[1] if found and len(wording) <= _NOTICE_CHARACTERS else ""
 
-def _index_templates(spark: SparkSession, wordings: Sequence[str]) -> DataFrame:
+
+def _index_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """For each `term` of the templates, its `idf` and its `postings`: its weight in each template's unit vector."""
-    texts = spark.range(0, 1, 1, 1).select(F.posexplode(F.lit(list(wordings))).alias("template", "text"))
-    n_templates_with_term = F.count("*").over(Window.partitionBy("term"))
-    weight = F.col("tf") * F.col("idf")
+    wordings = [wording for _, wording in templates]
+    if sum(map(len, wordings)) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
+    texts = spark.range(0, 1, 1, 1).select(F.posexplode(F.lit(wordings)).alias("template", "text"))
+    n_templates_with_term, template = F.count("*").over(Window.partitionBy("term")), Window.partitionBy("template")
+    weight, version = F.col("tf") * F.col("idf"), F.lit([_version(*pair) for pair in templates])[F.col("template")]
     return (
-        _term_frequencies(texts.withColumn("text", F.lower("text")), "template")
+        _term_frequencies(texts.withColumn("text", _normalized("text")), "template")
         .withColumn("idf", 1 + F.log((1 + len(wordings)) / (1 + n_templates_with_term)))
-        .withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
+        .withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(template)))
+        .withColumn("is_version", F.col("term") == version)
+        .withColumn("settles_version", F.col("is_version") | ~F.bool_or("is_version").over(template))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("template", "weight", "settles_version")).alias("postings"))
     )
 
 
 def match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """For each `passage` id whose lower-case `text` matches: the best `license`, its `cosine` and its `evidence`.
 
-    Terms that no template has get the highest weight, so unrelated text lowers the cosine. The evidence is the
-    length of the passage's vector along the template's: a long match has more than a short one.
+    Terms that no template has get the highest weight, so unrelated text lowers the cosine. A notice that names its
+    licence's version matches only passages that have that number. The evidence is the length of the passage's vector
+    along the template's: a long match has more than a short one. Of equal ones the greatest identifier wins.
     """
-    licenses, wordings = zip(*templates)
-    if sum(map(len, wordings)) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
-    index = F.broadcast(_index_templates(passages.sparkSession, wordings))
+    index = F.broadcast(_index_templates(passages.sparkSession, templates))
     weight = F.col("tf") * F.coalesce("idf", 1 + F.log(F.lit(1 + len(templates))))
     # Its product with itself, listed as template -1, gives the passage's squared length in the same sum.
-    itself = F.array(F.struct(F.lit(-1).alias("template"), weight.alias("weight")))
-    postings = F.coalesce(F.concat("postings", itself), itself)
-    nearest = F.struct(F.round("product", 9).alias("evidence"), F.lit(list(licenses))[F.col("template")].alias("name"))
+    itself = F.struct(F.lit(-1).alias("template"), weight.alias("weight"), F.lit(False).alias("settles_version"))
+    postings = F.coalesce(F.concat("postings", F.array(itself)), F.array(itself))
+    name = F.get(F.lit([identifier for identifier, _ in templates]), "template")
+    nearest = F.struct(F.round("product", 9).alias("evidence"), name.alias("name"))
     return (
         _term_frequencies(passages, "passage")
         .join(index, "term", "left")
         .select("passage", weight.alias("own_weight"), F.inline(postings))
         .groupBy("passage", "template")
-        .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product"))
+        .agg(F.expr("sum(own_weight * weight) AS product"), F.bool_or("settles_version").alias("fits"))
         .groupBy("passage")
         .agg(
-            F.max(F.when(F.col("template") >= 0, nearest)).alias("best"),
+            F.max(F.when(F.col("fits"), nearest)).alias("best"),
             F.sqrt(F.max(F.when(F.col("template") < 0, F.col("product")))).alias("norm"),
         )
         .selectExpr("passage", "best.name AS license", "round(best.evidence / norm, 6) AS cosine", "best.evidence")
@@ -95,6 +114,37 @@ def match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], th
     )
 
 
+def _read_files(files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+    """The one pass over the texts: each file's place, its SPDX `tag`, whether it `grants` anything, and its `passages`.
+
+    Those are the sentences and paragraphs that may match, these paragraphs together, and all of a licence file.
+    """
+    vocabulary = [term for (term,) in _index_templates(files.sparkSession, templates).select("term").collect()]
+    parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
+    row = F.struct(*(column(name) for name in files.columns if name.lower() != "text"))
+    texts = files.select(row.alias("row"), parts.alias("parts"), F.col("text").alias("whole"))
+    for step in (
+        {
+            "tag": F.nullif(F.regexp_extract("whole", _SPDX_TAG, 1), F.lit("")),
+            "whole": _normalized("whole"),
+            "is_license_file": F.try_element_at("parts", F.lit(-1)).rlike(_LICENSE_FILE),
+        },
+        {"sentences": F.split("whole", _SENTENCE_BREAK), "paragraphs": F.split("whole", _PARAGRAPH_BREAK)},
+        {name: _may_match(name, vocabulary, threshold) for name in ("sentences", "paragraphs")},
+    ):
+        texts = compute_once(texts, step)
+    longer = F.array(F.array_join("paragraphs", "\n"), F.expr("if(is_license_file, whole, '')"))
+    return texts.select(
+        "row",
+        F.monotonically_increasing_id().alias("file"),
+        F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0))).alias("folder"),
+        "is_license_file",
+        "tag",
+        (F.col("whole").rlike(_GRANT) | F.col("is_license_file") & F.col("whole").contains("license")).alias("grants"),
+        F.array_remove(F.array_distinct(F.concat("sentences", "paragraphs", longer)), "").alias("passages"),
+    )
+
+
 def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """The best match of each `file` as `own`. A passage is scored once, however many files have it."""
     mentions = files.select("file", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
@@ -119,28 +169,21 @@ def scan_licenses(
 ) -> DataFrame:
     """A row per file (`path`, `text`): its other columns, `license`, `origin`, `license_path` and `similarity`.
 
-    A notice counts anywhere in a text of any length. Of several the longest match wins, and any grant beats
-    "all rights reserved". `origin` is `own`, `inherited` or, with nulls beside it, `none`. A licence file
-    (LICENSE, COPYING and the like) that matches nothing is NOASSERTION and still hides those above it. Of
-    several in one folder the most similar wins, then the greatest identifier and path. A null text has no
-    notice, a null path has no folder to inherit from, and repeated rows are each reported. Columns named like
+    A notice counts anywhere in a text of any length. An SPDX tag is taken as it stands; else the longest match wins,
+    and any grant beats "all rights reserved". `origin` is `own`, `inherited` or, with nulls beside it, `none`. A grant
+    or a licence file (LICENSE, COPYING and the like) that matches nothing is NOASSERTION and still hides the files
+    above it. Of several in one folder the most similar wins, then the greatest identifier and path. A null text has
+    no notice, a null path has no folder to inherit from, and repeated rows are each reported. Columns named like
     the results are replaced, and an empty table stays empty.
     """
-    parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
-    row = F.struct(*(column(name) for name in files.columns if name.lower() != "text"))
-    lowered = compute_once(files.select(row.alias("row"), parts.alias("parts"), "text"), {"text": F.lower("text")})
-    scanned = materialize(
-        lowered.select(
-            "row",
-            F.monotonically_increasing_id().alias("file"),
-            F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0))).alias("folder"),
-            F.try_element_at("parts", F.lit(-1)).rlike(_LICENSE_FILE).alias("is_license_file"),
-            _passages(F.col("text")).alias("passages"),
-        )
-    )
-    unrecognised = F.struct(F.lit(0.0).alias("cosine"), F.lit(UNRECOGNISED).alias("license"))
-    own = F.coalesce("own", F.when(F.col("is_license_file"), unrecognised)).withField("path", F.col("row.path"))
-    matched = scanned.join(_own_licenses(scanned, templates or license_templates(), threshold), "file", "left")
+    templates = templates or license_templates()
+    scanned = materialize(_read_files(files, templates, threshold))
+    own = F.expr(f"""CASE
+        WHEN tag IS NOT NULL THEN struct(1D AS cosine, tag AS license)
+        WHEN own.license != '{ALL_RIGHTS_RESERVED}' THEN own
+        WHEN grants OR is_license_file AND own IS NULL THEN struct(0D AS cosine, '{UNRECOGNISED}' AS license)
+        ELSE own END""").withField("path", F.col("row.path"))
+    matched = scanned.join(_own_licenses(scanned, templates, threshold), "file", "left")
     matched = materialize(matched.select("row", "folder", "is_license_file", own.alias("own")))
 
     found = F.coalesce("own", "inherited")

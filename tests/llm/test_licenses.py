@@ -1,6 +1,7 @@
 """Licence scans on made-up file trees, and their cosines against a plain computation."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -36,6 +37,13 @@ NOTICES = [
     (f"{prose(0, 30_000)}\nReleased under the MIT Licence.", "MIT"),
     (f"{prose(1)} Licensed under CC BY-NC 4.0. {prose(2)}", "CC-BY-NC-4.0"),
     ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("Copyright (c) 2020 Jane Doe, licensed under the MIT License.", "MIT"),
+    ("© 2019-2021 Example Holdings released under the ISC License", "ISC"),
+    ("<!-- SPDX-License-Identifier: MIT OR Apache-2.0-->", "MIT OR Apache-2.0"),
+    ("# SPDX-License-Identifier: EPL-2.0", "EPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.", "CC-BY-NC-3.0"),
+    ("Licensed under the Apache License, Version 1.1.", UNRECOGNISED),
+    ("All rights reserved.\nDistributed under the terms of the Made-Up Community Licence.", UNRECOGNISED),
     ("ALL RIGHTS RESERVED", ALL_RIGHTS_RESERVED),
     ("She lost her driving licence and asked for permission to take the bus.", None),
     ("", None),
@@ -78,6 +86,30 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     assert Counter(rows_of(scanned.drop("similarity"))) == Counter((path, "mine", *found) for path, _, *found in tree)
 
 
+def test_any_template_matches_a_file_that_equals_it_and_ties_go_to_the_greatest(spark):
+    wording = "Do what you want with it.\n\nJust buy me a beer if we meet."
+    templates = [("Beer", wording), ("Twin-A", "Share alike."), ("Twin-B", "Share alike."), ("Zero", "No strings.")]
+    tree = [
+        ("a/LICENSE", wording, "Beer", "a/LICENSE"),
+        ("b/notes.txt", f"{prose(0)}\n\n{wording}\n\n{prose(1)}", "Beer", "b/notes.txt"),
+        ("c/COPYING", "No strings.", "Zero", "c/COPYING"),
+        ("c/LICENSE", "No strings.", "Zero", "c/LICENSE"),
+        ("c/LICENSE.md", "Share alike.", "Twin-B", "c/LICENSE.md"),
+        ("c/x.py", "", "Zero", "c/LICENSE"),
+    ]
+    scanned = scan_licenses(files_of(spark, [row[:2] for row in tree]), templates, threshold=1.0)
+    assert rows_of(scanned, "path", "license", "license_path") == [(path, *found) for path, _, *found in tree]
+
+
+def test_skipping_hopeless_passages_loses_no_match(spark):
+    templates, chance = [("A", "use it use it freely"), ("B", "do not use it"), ("C", "use use use")], random.Random(0)
+    texts = [" ".join(chance.choices("use it freely do not u v w x y z".split(), k=n % 9 + 1)) for n in range(900)]
+    numbered = table(spark, [(str(n), text) for n, text in enumerate(texts)], passage=pa.string(), text=pa.string())
+    scanned = scan_licenses(numbered.withColumnRenamed("passage", "path"), templates, 0.5).where("origin = 'own'")
+    expected = rows_of(match_passages(numbered, templates, 0.5).drop("evidence"))
+    assert rows_of(scanned, "path", "license", "similarity") == expected and len(expected) > 30
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(files_of(spark, [])).count() == 0
 

@@ -1,5 +1,6 @@
 """Temperature mixing: the exponent against its definition, and the mix against its quotas."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -63,6 +64,21 @@ def test_every_source_meets_its_quota_whatever_the_partitioning(spark):
     assert rows_of(mix_sources(docs.repartition(7), target)) == reads
 
 
+def test_the_mix_equals_reading_the_permuted_blocks_one_by_one(spark):
+    rows = [(number, "ab"[number % 5 == 0], "word " * (number % 7 + 1)) for number in range(180)]
+    docs, expected = table(spark, rows, **COLUMNS), []
+    quota = math.floor(sum(len(text.split()) for *_, text in rows) / 2 + 0.5)
+    # Spark only supplies the hashes. The sources have 12 and 6 blocks, the square roots of their sizes.
+    drawn = docs.selectExpr("*", "xxhash64(0, doc_id, text) AS draw", "explode(sequence(0L, 3L)) AS epoch")
+    turn = "xxhash64(struct(source), epoch, pmod(draw, if(source = 'a', 12, 6))) AS turn"
+    reads, n_read = rows_of(drawn.selectExpr("source", "epoch", turn, "draw", "doc_id", "text")), Counter()
+    for source, epoch, block_order, _, doc_id, text in reads:
+        if n_read[source] + len(text.split()) / 2 <= quota:
+            expected.append((doc_id, epoch, block_order))
+        n_read[source] += len(text.split())
+    assert rows_of(mix_sources(docs, MixTarget(entropy=1)), "doc_id", "epoch", "block_order") == sorted(expected)
+
+
 def test_given_token_counts_odd_rows_and_an_empty_table(spark):
     docs = table(spark, [(1, "a", "x"), (1, "a", "x"), (None, "a", None), (2, "a", "y " * 500_000)], **COLUMNS)
     assert rows_of(mix_sources(docs, tokens=F.lit(3)), "doc_id", "epoch") == [(None, 0), (1, 0), (1, 0), (2, 0)]
