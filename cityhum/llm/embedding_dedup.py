@@ -3,9 +3,13 @@
 A unit vector u is rounded to u' = scale * (8-bit integers), with the error e = |u - u'|. By Cauchy-Schwarz,
 the cosine of u and v is at most u'.v' + e_u + e_v + e_u * e_v. Only pairs for which this bound reaches the
 threshold are computed in double precision, so screening loses no link.
+
+Each vector is shuffled into one strip, quantised there once, and stored in the shared folder. A tile is a pair of
+strips. Its task reads their 8-bit codes in place, and their full vectors only if some pair survives the screen.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,17 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.llm.arrays import paired_products, to_matrix
-from cityhum.llm.pairing import deal_into_tiles, map_groups, with_component_ids
+from cityhum.llm.pairing import map_groups, with_component_ids
 from cityhum.llm.vectors import is_usable
 from cityhum.operators.components import merge_roots
 from cityhum.operators.joins import attach
-from cityhum.session import materialize
+from cityhum.session import materialize, scratch_folder
+from cityhum.sources import filesystem
+from cityhum.sources.task_files import create_file, open_file
 
 THRESHOLD = 0.98
 # One side of a tile has about this many vectors, or fewer if they are longer than `_USUAL_DIMENSION`.
 STRIP_VECTORS = 4096
 
 _USUAL_DIMENSION = 512
+# One row of work compares a strip with so many others.
+_TILES_PER_ROW = 64
 _SCREENED_PAIRS = 2**19
 # Covers the rounding of the bound itself, which is computed in single precision.
 _SLACK = 1e-5
@@ -37,7 +45,7 @@ class Quantized(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Quantized":
+    def take(self, rows: np.ndarray | slice) -> "Quantized":
         """Some of the vectors, with codes in a float type that multiplies them fast and still exactly."""
         is_short = self.codes.shape[1] * 127**2 < 2**24
         codes = self.codes[rows].astype(np.float32 if is_short else np.float64)
@@ -61,30 +69,97 @@ def cosine_bounds(left: Quantized, right: Quantized) -> np.ndarray:
     return bounds - (1 - _SLACK)
 
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked vector of a tile: the rows that it links with there, and the `root` that they connect it to."""
-    vectors = to_matrix(tile["vector"]).astype(np.float64)
-    # Scaling by a power of two changes no cosine and keeps the squares from overflowing.
+def _in_double_precision(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their lengths. Scaling by a power of two changes no cosine and keeps the squares from overflowing."""
+    vectors = to_matrix(column).astype(np.float64)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    norms = np.linalg.norm(vectors, axis=1)
-    quantized = quantize(vectors / norms[:, None])
-    nodes, copies, strips = (tile[name].to_numpy() for name in ("node", "copies", "strip"))
-    left, right = (np.flatnonzero(strips == tile[side][0].as_py()) for side in ("left", "right"))
-
-    n_links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    columns, step = quantized.take(right), max(1, _SCREENED_PAIRS // len(tile))
-    for start in range(0, len(left), step):
-        rows = left[start : start + step]
-        i, j = np.nonzero(cosine_bounds(quantized.take(rows), columns) >= threshold)
-        a, b = rows[i], right[j]
-        is_pair = (a < b) | (strips[a] != strips[b])
-        a, b = a[is_pair], b[is_pair]
-        is_link = paired_products(vectors, a, vectors, b) / (norms[a] * norms[b]) >= threshold
-        a, b = a[is_link], b[is_link]
-        np.add.at(n_links, a, copies[b])
-        np.add.at(n_links, b, copies[a])
-        root = merge_roots(root, a, b)
-    return pa.table({"node": nodes, "n_links": n_links, "root": nodes[root]}).filter(n_links > 0)
+    return vectors, np.linalg.norm(vectors, axis=1)
+
+
+def _store_strip(members: pa.Table, folder: str) -> pa.Table:
+    members = members.sort_by("node")
+    vectors, norms = _in_double_precision(members["vector"])
+    codes, scales, errors = quantize(vectors / norms[:, None])
+    packed = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
+    screen = {"node": members["node"], "copies": members["copies"], "codes": packed, "scale": scales, "error": errors}
+    name = f"{members['family'][0]}-{members['strip'][0]}"
+    for part, table in (("codes", pa.table(screen)), ("vectors", members.select(["vector"]))):
+        with create_file(folder, f"{name}.{part}") as file, pa.ipc.new_stream(file, table.schema) as writer:
+            writer.write_table(table)
+    return members.select(["family", "strip"]).slice(0, 1)
+
+
+class _Strip:
+    """A stored strip."""
+
+    def __init__(self, folder: str, family: int, number: int):
+        self._path = f"{folder}/{family}-{number}"
+        table = self._read("codes")
+        self.nodes, self.copies = table["node"].to_numpy(), table["copies"].to_numpy()
+        self.quantized = Quantized(to_matrix(table["codes"]), table["scale"].to_numpy(), table["error"].to_numpy())
+
+    def _read(self, part: str) -> pa.Table:
+        with open_file(f"{self._path}.{part}") as file:
+            return pa.ipc.open_stream(file).read_all()
+
+    @cached_property
+    def exact(self) -> tuple[np.ndarray, np.ndarray]:
+        """The full vectors and their lengths."""
+        return _in_double_precision(self._read("vectors")["vector"])
+
+
+def _link_tile(left: _Strip, right: _Strip, threshold: float) -> pa.RecordBatch:
+    """For each linked vector of a tile: the rows that it links with there, and the `root` that they connect it to."""
+    shift = 0 if left is right else len(left.nodes)
+    nodes = np.concatenate([left.nodes[:shift], right.nodes])
+    n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    columns, step = right.quantized.take(slice(None)), max(1, _SCREENED_PAIRS // len(nodes))
+    for start in range(0, len(left.nodes), step):
+        a, b = np.nonzero(cosine_bounds(left.quantized.take(slice(start, start + step)), columns) >= threshold)
+        is_pair = a + start < b + shift
+        if is_pair.any():
+            (own, own_norms), (other, other_norms), a, b = left.exact, right.exact, a[is_pair] + start, b[is_pair]
+            is_link = paired_products(own, a, other, b) / (own_norms[a] * other_norms[b]) >= threshold
+            a, b = a[is_link], b[is_link]
+            np.add.at(n_links, a, right.copies[b])
+            np.add.at(n_links, b + shift, left.copies[a])
+            root = merge_roots(root, a, b + shift)
+    return pa.record_batch({"node": nodes, "n_links": n_links, "root": nodes[root]}).filter(pa.array(n_links > 0))
+
+
+def _link_strips(batches: Iterator[pa.RecordBatch], folder: str, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for family, number, partners in zip(*batch.to_pydict().values()):
+            left = _Strip(folder, family, number)
+            for partner in partners:
+                yield _link_tile(left, left if partner == number else _Strip(folder, family, partner), threshold)
+
+
+def _find_links(distinct: DataFrame, threshold: float, strip_vectors: int) -> DataFrame:
+    """The results of all tiles. A `family` is the vectors of one label and length, named by its least node."""
+    spark = distinct.sparkSession
+    folder = filesystem.qualify(spark, scratch_folder(spark, "strips"))
+    weight = F.count("*") * F.greatest("dimension", F.lit(_USUAL_DIMENSION))
+    families = distinct.groupBy("label", "dimension").agg(
+        F.min("node").alias("family"),
+        F.count("*").alias("n_members"),
+        F.ceil(weight / (strip_vectors * _USUAL_DIMENSION)).alias("n_strips"),
+    )
+    members = attach(distinct, families.where("n_members > 1"), ["label", "dimension"], "inner").selectExpr(
+        "family", "pmod(xxhash64(node), n_strips) AS strip", "node", "copies", "vector"
+    )
+    store = partial(_store_strip, folder=folder)
+    strips = materialize(map_groups(members, ["family", "strip"], store, "family bigint, strip bigint"))
+    bands = strips.groupBy("family", F.expr(f"strip div {_TILES_PER_ROW}")).agg(F.collect_list("strip").alias("band"))
+    work = (
+        strips.join(bands, "family")
+        .selectExpr("family", "strip", "filter(sort_array(band), partner -> partner >= strip) AS partners")
+        .where("size(partners) > 0")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "family", "strip", "partners")
+    )
+    link = partial(_link_strips, folder=folder, threshold=threshold)
+    found = work.mapInArrow(link, "node bigint, n_links bigint, root bigint")
+    return found.groupBy("node", "root").agg(F.sum("n_links").alias("n_links"))
 
 
 def near_duplicate_vectors(
@@ -113,12 +188,7 @@ def near_duplicate_vectors(
         .withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("vector")})
     )
 
-    weight = F.greatest("dimension", F.lit(_USUAL_DIMENSION))
-    members, group = distinct.drop("key", "first_id"), ["label", "dimension"]
-    tiles = deal_into_tiles(members, group, weight, strip_vectors * _USUAL_DIMENSION)
-    link = partial(_link_tile, threshold=threshold)
-    found = materialize(map_groups(tiles, [*group, "left", "right"], link, "node bigint, n_links bigint, root bigint"))
-
+    found = materialize(_find_links(distinct, threshold, strip_vectors))
     links = found.where("node != root").selectExpr("root AS a", "node AS b")
     results = (
         with_component_ids(distinct.select("node", "key", "copies", "first_id"), links)

@@ -1,18 +1,28 @@
-"""Approximate nearest neighbours by inner product: a small-world graph per shard, and a merge of their answers."""
+"""Approximate nearest neighbours by inner product: a small-world graph per shard, and a merge of their answers.
 
+Vectors are grouped into cells by direction, and a crowded cell is cut into several shards. How many cells a query
+visits, and how widely it searches their graphs, is measured on a sample of the queries. Clustered vectors then take
+few visits, while those without any structure take as many as the wanted recall needs.
+"""
+
+from collections import Counter
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cityhum.llm.arrays import offsets_of, paired_products, places, spans, to_matrix
+from cityhum.llm.arrays import offsets_of, paired_products, places, spans, to_lists, to_matrix
+from cityhum.llm.cells import directions, fit_centroids, nearest_cells
 from cityhum.llm.hnsw import build_graph, search_graph
 from cityhum.llm.pairing import map_groups
 from cityhum.llm.vectors import is_usable
-from cityhum.session import materialize
+from cityhum.operators.joins import attach
+from cityhum.session import in_parallel, materialize
 
 # The links that a new node makes in each layer. A node keeps twice as many in the bottom layer.
 DEGREE = 16
@@ -22,12 +32,35 @@ SEARCH_BREADTH = 128
 # A shard has about this many vectors at most, or fewer if they are longer than `_USUAL_DIMENSION`.
 SHARD_VECTORS = 12_288
 LEAST_SHARDS = 8
+# The centroids are fitted on a sample with at most this many values, and have at most a sixteenth of them.
+SAMPLE_VALUES = 2**23
+MAX_CELLS = 4_096
+# A search is widened until it finds this share of the true neighbours of so many sampled queries.
+RECALL = 0.95
+TUNING_QUERIES = 256
 
 _USUAL_DIMENSION = 256
-_BLOCK_QUERIES = 8192
+_SAMPLE_PER_CELL = 64
+_LEAST_PROBES = 8
+# A shard is sent out once for so many visits, or fewer of long vectors, which outweigh it.
+_BLOCK_QUERIES = 2**15
 _BATCH_QUERIES = 256
-_SHARD = "dimension int, shard bigint, degree int, ids binary, copies binary, vectors binary, graph binary"
-_ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_KEYS = ["dimension", "cell", "shard"]
+_SHARD = """
+    dimension int, cell int, shard bigint, degree int, n_ids bigint,
+    centroid binary, ids binary, copies binary, vectors binary, graph binary
+"""
+_ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()})
+
+
+class Effort(NamedTuple):
+    """How many cells a query visits, and how many candidates it holds on to in a graph; None scans the shards."""
+
+    probes: int
+    breadth: int | None
+
+
+EXHAUSTIVE = Effort(MAX_CELLS, None)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -42,18 +75,47 @@ def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarra
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _index_shard(rows: pa.Table, degree: int, breadth: int) -> pa.Table:
+def _cells_of(spark: SparkSession, centroids: np.ndarray, numbers: np.ndarray, count: int) -> Column:
+    """The numbers of the `count` cells nearest to each `vector`. One of another length than theirs has the cell 0."""
+    shared = spark.sparkContext.broadcast(centroids)
+
+    def find(vectors: pa.Array) -> pa.Array:
+        fits = pc.list_value_length(vectors).to_numpy() == shared.value.shape[1]
+        offsets = offsets_of(np.where(fits, min(count, len(numbers)), 1))
+        cells = np.zeros(offsets[-1], np.int32)
+        if fits.any():
+            units = directions(to_matrix(pa.chunked_array([vectors.filter(fits)])))
+            cells[np.repeat(fits, np.diff(offsets))] = numbers[nearest_cells(units, shared.value, count)].ravel()
+        return to_lists(cells, offsets)
+
+    return F.arrow_udf(find, "array<int>").asNondeterministic()("vector")
+
+
+def _fit_cells(rows: DataFrame, n_cells: int, longest: int) -> np.ndarray:
+    """Centroids for the commonest length of vector."""
+    n_sampled = max(1, min(n_cells * _SAMPLE_PER_CELL, SAMPLE_VALUES // longest))
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(n_sampled).toArrow()
+    if not len(sample):
+        return np.zeros((0, 0), np.float32)
+    ((dimension, _),) = Counter(sample["dimension"].to_pylist()).most_common(1)
+    units = directions(to_matrix(sample["vector"].filter(pc.equal(sample["dimension"], dimension))))
+    return fit_centroids(units, min(n_cells, n_sampled // 16 + 1))
+
+
+def _index_shard(rows: pa.Table, centroids: np.ndarray, degree: int, breadth: int) -> pa.Table:
     """Equal vectors become one node, whose `copies` ids lie in a row in ascending order."""
     distinct, nodes = np.unique(to_matrix(rows["vector"]).astype(np.float64), axis=0, return_inverse=True)
     order = np.random.default_rng(0).permutation(len(distinct))
     vectors, nodes, ids = distinct[order], np.argsort(order)[nodes.ravel()], rows["vec_id"].to_numpy()
+    dimension, cell = rows["dimension"][0].as_py(), rows["cell"][0].as_py()
     arrays = {
+        "centroid": centroids[cell] if centroids.shape[1] == dimension else np.zeros(0),
         "ids": ids[np.lexsort([ids, nodes])],
         "copies": np.bincount(nodes),
         "vectors": vectors,
         "graph": build_graph(_single_precision(vectors), degree, breadth),
     }
-    shard = {"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], "degree": pa.array([degree], pa.int32())}
+    shard = {name: rows[name][:1] for name in _KEYS} | {"degree": pa.array([degree], pa.int32()), "n_ids": [len(ids)]}
     return pa.table(shard | {name: [values.tobytes()] for name, values in arrays.items()})
 
 
@@ -68,16 +130,21 @@ def build_index(
 
     It can be written and read back like any other. Rows with a null id, or a vector that is null, empty, zero
     or holds a null or non-finite value, take no part. Of rows with the same id, the greatest vector counts.
-    Other columns are ignored, and an empty table gives an index that finds nothing. Shards are drawn by a hash
-    of the id, so they are even however the vectors crowd.
+    Other columns are ignored, and an empty table gives an index that finds nothing. The shards of a cell are
+    drawn by a hash of the id, so they stay small however the vectors crowd.
     """
     if not 2 <= degree <= breadth:
         raise ValueError(f"The degree must lie between 2 and the breadth, {breadth}")
-    weight = embeddings.agg(F.sum(F.greatest(F.size("embedding"), F.lit(_USUAL_DIMENSION)))).first()[0] or 0
-    n_shards = max(least_shards, -(-weight // (shard_vectors * _USUAL_DIMENSION)))
-    rows = _usable(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    index_shard = partial(_index_shard, degree=degree, breadth=breadth)
-    return materialize(map_groups(rows, ["dimension", "shard"], index_shard, _SHARD))
+    rows = materialize(_usable(embeddings))
+    n_shards = F.ceil(F.sum(F.greatest("dimension", F.lit(_USUAL_DIMENSION))) / (shard_vectors * _USUAL_DIMENSION))
+    needed, longest = rows.agg(F.zeroifnull(n_shards), F.max("dimension")).first()
+    centroids = _fit_cells(rows, min(max(least_shards, needed), MAX_CELLS), longest or 1)
+    cells = _cells_of(rows.sparkSession, centroids, np.arange(len(centroids)), 1)
+    rows = materialize(rows.withColumn("cell", cells[0]))
+    sizes = rows.groupBy("dimension", "cell").agg(n_shards.alias("n_shards"))
+    rows = attach(rows, sizes, ["dimension", "cell"]).withColumn("shard", F.expr("pmod(xxhash64(vec_id), n_shards)"))
+    index_shard = partial(_index_shard, centroids=centroids, degree=degree, breadth=breadth)
+    return materialize(map_groups(rows, _KEYS, index_shard, _SHARD))
 
 
 def _search_shard(block: pa.Table, shards: pa.Table, k: int, breadth: int | None) -> pa.Table:
@@ -104,38 +171,85 @@ def _search_shard(block: pa.Table, shards: pa.Table, k: int, breadth: int | None
         order = np.lexsort([found_ids, -scores, rows])
         order = order[found_ids[order] != query_ids[rows[order]]]
         best = order[places(rows[order]) < k]
-        answers.append(pa.table([query_ids[rows[best]], found_ids[best], scores[best]], schema=_ANSWERS))
+        columns = [query_ids[rows[best]], found_ids[best], scores[best], batch["probe"].take(rows[best])]
+        answers.append(pa.table(columns, schema=_ANSWERS))
     return pa.concat_tables(answers)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, breadth: int | None = SEARCH_BREADTH) -> DataFrame:
+class _Search:
+    """Searches of one index for the `k` nearest. Only the centroid and size of each cell are collected."""
+
+    def __init__(self, index: DataFrame, k: int):
+        self._index, self._k = index, k
+        cells = sorted(index.where("length(centroid) > 0").groupBy("cell", "centroid").sum("n_ids").collect())
+        self._numbers = np.array([number for number, _, _ in cells], np.int32)
+        self._centroids = np.array([np.frombuffer(centroid, np.float32) for _, centroid, _ in cells], ndmin=2)
+        # Even the smallest cells have to hold enough candidates between them.
+        n_too_few = np.searchsorted(np.cumsum(sorted(size for *_, size in cells)), k, "right")
+        self._least_probes = max(_LEAST_PROBES, int(n_too_few) + 1)
+
+    def run(self, queries: DataFrame, effort: Effort) -> DataFrame:
+        """The ranked answers, each with the place of its cell among those of its query as `probe`."""
+        spark, k, cell = queries.sparkSession, self._k, ["dimension", "cell"]
+        cells = _cells_of(spark, self._centroids, self._numbers, effort.probes)
+        visits = materialize(queries.withColumn("cells", cells))
+        visits = visits.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (probe, cell)")
+        n_blocks = F.ceil(F.sum(F.greatest("dimension", F.lit(_USUAL_DIMENSION))) / (_BLOCK_QUERIES * _USUAL_DIMENSION))
+        loads = visits.groupBy(cell).agg(n_blocks.alias("n_blocks"))
+        loads = materialize(loads.join(self._index.groupBy(cell).agg(F.max("shard").alias("last_shard")), cell))
+        visits = attach(visits, loads, cell, "inner").selectExpr(
+            "*", "pmod(xxhash64(vec_id), n_blocks) AS block", "explode(sequence(0L, last_shard)) AS shard"
+        )
+        shards = attach(self._index, loads, cell, "inner")
+        shards = shards.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        keys, partitions = [*_KEYS, "block"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sides = (side.drop("n_blocks", "last_shard").repartition(partitions, *keys) for side in (visits, shards))
+        visits, shards = (side.groupBy(*keys) for side in sides)
+        answers = visits.cogroup(shards).applyInArrow(
+            lambda block, shard: _search_shard(block, shard, k, effort.breadth), from_arrow_schema(_ANSWERS)
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return answers.select("query_id", rank.alias("rank"), "vec_id", "score", "probe").where(F.col("rank") <= k)
+
+    def tune(self, queries: DataFrame, recall: float) -> Effort:
+        """The least effort that reaches `recall` on a sample. Unvisited cells may cause a third of the misses."""
+        sample = materialize(queries.orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(TUNING_QUERIES))
+        breadth = SEARCH_BREADTH
+        truth, found = in_parallel(
+            sample.sparkSession,
+            lambda: self.run(sample, EXHAUSTIVE).collect(),
+            lambda: self.run(sample, Effort(MAX_CELLS, breadth)).collect(),
+        )
+        needed = np.quantile([0, *(row.probe for row in truth)], 1 - (1 - recall) / 3, method="higher")
+        probes, wanted = max(self._least_probes, int(needed) + 1), {(row.query_id, row.vec_id) for row in truth}
+        while sum((row.query_id, row.vec_id) in wanted for row in found if row.probe < probes) < recall * len(wanted):
+            if self._index.where(F.col("n_ids") > breadth).isEmpty():
+                break
+            breadth *= 2
+            found = self.run(sample, Effort(probes, breadth)).collect()
+        return Effort(probes, breadth)
+
+
+def tune_search(index: DataFrame, queries: DataFrame, k: int, recall: float = RECALL) -> Effort:
+    """The effort at which `TUNING_QUERIES` of the queries, drawn by a hash, find that share of their true nearest."""
+    return _Search(index, k).tune(_usable(queries), recall)
+
+
+def search_index(index: DataFrame, queries: DataFrame, k: int, effort: Effort | float | None = RECALL) -> DataFrame:
     """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the inner product as `score`.
 
     Queries have the columns of the indexed table and follow its rules. A query never finds its own id or a
-    vector of another length; if fewer than `k` remain it gets them all. Ties go to the smaller id. Blocks of
-    queries visit every shard. With `breadth` None the graphs are ignored and the shards are scanned.
+    vector of another length; if fewer than `k` remain it gets them all. Ties go to the smaller id. `effort` is
+    that of `tune_search`, or the recall to tune for. With None the graphs are ignored and all shards are scanned.
     """
-    spark = index.sparkSession
-    queries = materialize(_usable(queries))
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    last_block = queries.count() // _BLOCK_QUERIES
-    visits = queries.select(
-        "*",
-        F.pmod(F.xxhash64("vec_id"), F.lit(last_block + 1)).alias("block"),
-        F.expr(f"explode(sequence(0L, {last_shard}L))").alias("shard"),
-    )
-    shards = index.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}L))"))
-    keys, partitions = ["dimension", "shard", "block"], int(spark.conf.get("spark.sql.shuffle.partitions"))
-    visits, shards = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visits, shards))
-    answers = visits.cogroup(shards).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, breadth), from_arrow_schema(_ANSWERS)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def measure_recall(index: DataFrame, queries: DataFrame, k: int, breadth: int = SEARCH_BREADTH) -> float:
-    """The share of the true `k` nearest, found by scanning every shard, that the graphs find too; 1 without any."""
-    found = search_index(index, queries, k, breadth).selectExpr("query_id", "vec_id", "1 AS hit")
+    search, queries = _Search(index, k), materialize(_usable(queries))
+    if not isinstance(effort, Effort):
+        effort = EXHAUSTIVE if effort is None else search.tune(queries, effort)
+    return search.run(queries, effort).drop("probe")
+
+
+def measure_recall(index: DataFrame, queries: DataFrame, k: int, effort: Effort | float = RECALL) -> float:
+    """The share of the true `k` nearest, found by scanning every shard, that a search finds too; 1 without any."""
+    found = search_index(index, queries, k, effort).selectExpr("query_id", "vec_id", "1 AS hit")
     truth = search_index(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
     return truth.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cityhum.llm import queries
+from cityhum.llm import nearest_neighbours, queries
 from cityhum.llm.definitions import DUPLICATE_VECTORS_SQL
 from cityhum.llm.embedding_dedup import cosine_bounds, near_duplicate_vectors, quantize
 from cityhum.llm.hnsw import build_graph, layer_shapes, search_graph
@@ -15,8 +15,9 @@ from cityhum.llm.nearest_neighbours import (
     build_index,
     measure_recall,
     search_index,
+    tune_search,
 )
-from tests.llm.support import embeddings, run_sql
+from tests.llm.support import embeddings, run_sql, shuffled
 from tests.support import assert_same_rows, rows_of
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
@@ -52,6 +53,15 @@ def test_links_and_components_equal_brute_force_in_small_tiles(spark):
     assert len(set(expected["n_links"].to_pylist())) > 10
 
 
+def test_four_times_the_vectors_of_one_label_take_no_more_than_five_times_the_shuffle(spark):
+    def load(count: int):
+        vectors = np.random.default_rng(0).normal(size=(count, 32)).tolist()
+        table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors)])
+        return shuffled(spark, lambda: near_duplicate_vectors(table, strip_vectors=64).collect())
+
+    assert (load(2_000) < 5 * load(500)).all()
+
+
 def test_huge_and_tiny_vectors_keep_their_direction(spark):
     table = embeddings(spark, [(1, [1e300, 1e300], 0), (2, [1e-300, 1e-300], 0), (3, [1e300, -1e300], 0)])
     assert rows_of(near_duplicate_vectors(table)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
@@ -89,6 +99,25 @@ def test_recall_holds_with_a_crowd_of_near_copies_and_unequal_lengths(spark):
     assert measure_recall(index, probes, 20) >= 0.95
 
 
+def test_clustered_vectors_are_found_in_few_cells(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(60, 32))[np.arange(3_000) % 60] + 0.3 * chance.normal(size=(3_000, 32))
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    index, probes = build_index(table, shard_vectors=60), table.where("vec_id % 7 = 0")
+    effort = tune_search(index, probes, 20)
+    assert effort.probes <= index.select("cell").distinct().count() / 5
+    assert measure_recall(index, probes, 20, effort) >= 0.95
+
+
+def test_a_search_is_widened_until_long_vectors_without_structure_are_found(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "SEARCH_BREADTH", 48)
+    vectors = np.random.default_rng(0).normal(size=(2_000, 768))
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors)])
+    index, probes = build_index(table, degree=6, breadth=16, least_shards=1), table.where("vec_id % 4 = 0")
+    effort = tune_search(index, probes, 20)
+    assert effort.breadth > 48 and measure_recall(index, probes, 20, effort) >= 0.9
+
+
 def test_ties_repeats_unusable_vectors_and_too_few_candidates(spark):
     rows = [(number, [1.0, 0.0], 0) for number in range(40)] + [(3, [1.0, 0.0], 1), (None, [9.0, 0.0], 0)]
     rows += [(50, [1.0, 2.0, 3.0], 0), (51, [-1.0, 0.0, 0.0], 0), *((60 + n, v, 0) for n, v in enumerate(UNUSABLE))]
