@@ -7,7 +7,7 @@ costs no more than its lines. Loops checkpoint every pass, and so survive the lo
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.functions.numbers import weighted_mean
@@ -17,6 +17,7 @@ from cityhum.operators.traffic_patterns import IS_CONGESTED
 from cityhum.session import checkpoint, checkpoint_counted, checkpoint_measured, in_parallel, materialize
 
 _HOPS_PER_PASS = 4
+_EXITS_PER_SHARE = 64
 # A frontier counted at no more rows than this is broadcast, and so are its offers, which are at most three per row.
 _BROADCAST_FRONTIER = 50_000
 # Finished levels of a search are gathered into one checkpoint this often, to keep the plan short.
@@ -79,13 +80,23 @@ def reachable_roads(
     """The least `travel_seconds` from each busy line to every line within the limit, both lines included.
 
     This is Bellman-Ford from all origins at once. The state is the earliest arrival per origin and
-    junction, and only arrivals that improved in the last pass travel on.
+    junction, and only arrivals that improved in the last pass travel on. The lines that leave a hub are dealt into
+    shares, each of which meets its arrivals in another task.
     """
     timed = materialize(_timed_lines(regular_totals, lines, default_pace).where(F.col("cost") <= max_seconds))
     origins = timed.where(F.col("mean_vehicles") >= busy_vehicles).selectExpr("road_id AS origin_id", "*")
 
+    exits = timed.withColumnRenamed("tail", "junction")
+    hubs = exits.groupBy("junction").agg(F.ceil(F.count("*") / _EXITS_PER_SHARE).alias("n_shares"))
+    hubs, n_shares = materialize(hubs.where("n_shares > 1")), F.coalesce("n_shares", F.lit(1))
+
+    def in_shares(rows: DataFrame, share: Column) -> DataFrame:
+        return rows.join(hubs, "junction", "left").withColumn("share", share).drop("n_shares")
+
+    exits = materialize(in_shares(exits, F.pmod(F.xxhash64("road_id"), n_shares)))
+
     def drive_on(arrivals: DataFrame) -> DataFrame:
-        onward = arrivals.join(timed.withColumnRenamed("tail", "junction"), "junction")
+        onward = in_shares(arrivals, F.explode(F.sequence(F.lit(0), n_shares - 1))).join(exits, ["junction", "share"])
         return onward.withColumn("seconds", F.expr("seconds + cost")).where(F.col("seconds") <= max_seconds)
 
     arrivals = origins.selectExpr("origin_id", "head AS junction", "cost AS seconds", "true AS pending")

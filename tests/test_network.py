@@ -55,3 +55,11 @@ def test_speeds_spread_until_they_meet(spark, monkeypatch, broadcast_frontier):
         ("6", 0.75, 0),
         ("off", None, None),
     ]
+
+
+def test_every_line_that_leaves_a_hub_is_reached_once(spark):
+    roads = {"east": (-80, 0), "west": (-160, 0), **{f"exit {number}": (0, 8 * number) for number in range(1, 301)}}
+    busy = totals_of(spark, {"east": (40.0, 8.0, 1.0), "west": (40.0, 8.0, 1.0)})
+    reached = network.reachable_roads(busy, along_x(spark, roads), max_seconds=400).where("origin_id != road_id")
+    starts = {"east": 10, "west": 20}.items()
+    assert rows_of(reached) == sorted((road, f"exit {n}", start + n) for road, start in starts for n in range(1, 301))
