@@ -16,11 +16,12 @@ from cityhum.operators.audits import inspect_feed
 from cityhum.operators.stored_layers import audit_coverage
 from cityhum.plans.registry import find_queries
 from cityhum.session import build_session
-from cityhum.sources.csv import write_csv
+from cityhum.sources.csv import write_csv, write_csv_file
 from cityhum.sources.geojson_pieces import read_collections
 from cityhum.sources.inputs import read_measurements
 from cityhum.sources.noise_layer import index_noise_layer
 from cityhum.sources.outputs import publish_parquet, require
+from cityhum.sources.releases import restore_release
 from cityhum.sources.traffic_layer import read_traffic_layer
 
 
@@ -82,8 +83,11 @@ def _profile(spark: SparkSession, paths: list[str]) -> None:
     _show(profile_tables(spark, {path: path for path in paths}))
 
 
-def _export_csv(spark: SparkSession, source: str, target: str) -> None:
-    print("Wrote {row_count} rows to {folder}".format(**write_csv(spark.read.parquet(source), target)))
+def _export_csv(spark: SparkSession, source: str, target: str, one_file: bool) -> None:
+    if one_file:
+        write_csv_file(spark.read.parquet(source), target)
+    else:
+        print("Wrote {row_count} rows to {folder}".format(**write_csv(spark.read.parquet(source), target)))
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, save: str | None, option: list[str]) -> None:
@@ -120,6 +124,11 @@ def _build_parser() -> argparse.ArgumentParser:
         job.add_argument("--output", dest="output_dir", required=True)
         job.add_argument("--time-layouts", nargs="+", default=[], help="tried after ISO, such as 'DD/MM/YYYY hh:mm'")
 
+    restore = commands.add_parser("restore-map", help="make an earlier release of a map the current one again")
+    restore.set_defaults(run=restore_release)
+    restore.add_argument("path")
+    restore.add_argument("number", type=int)
+
     ask = commands.add_parser("map", help="answer a map's question from a published output folder")
     ask.set_defaults(run=_ask_map)
     ask.add_argument("output_dir")
@@ -153,6 +162,7 @@ def _build_parser() -> argparse.ArgumentParser:
     export.set_defaults(run=_export_csv)
     export.add_argument("source")
     export.add_argument("target")
+    export.add_argument("--one-file", action="store_true", help="write a single file instead of a folder")
 
     queries = find_queries()
     query = commands.add_parser(

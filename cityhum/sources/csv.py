@@ -1,6 +1,7 @@
 """CSV that spreadsheets open correctly and that reads back without loss."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 from cityhum.functions.csv_text import BYTE_ORDER_MARK
 from cityhum.operators.rows import column
 from cityhum.sources import filesystem
+from cityhum.sources.joined_files import Envelope, publish_joined
 from cityhum.sources.outputs import publishing, require
 
 # Well under a worksheet's row limit. It also bounds a reading task, as files with quoted line breaks cannot be split.
@@ -51,6 +53,14 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     return report
 
 
+def write_csv_file(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Like `write_csv`, but as one file of any size. It is sorted by the columns in `order`, which it leaves out."""
+    rows = rows.orderBy(*order).drop(*order) if order else rows
+    record = F.to_csv(F.struct(*map(_blank_if_missing, rows.schema)), _DIALECT | _TIME_FORMATS)
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in rows.columns)
+    publish_joined(rows.select(record), path, Envelope(f"{BYTE_ORDER_MARK}{header}\n".encode(), b"\n", b"\n"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read an export of `write_csv` back with the schema it was written from."""
     return spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(require(spark, path), schema)

@@ -28,6 +28,11 @@ def _file_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def read_version(spark: SparkSession, path: str, number: int) -> Version:
+    """The version with this number."""
+    return Version(number, json.loads(filesystem.read_text(spark, f"{path}/{_MANIFESTS}/{_file_name(number)}")))
+
+
 def latest_version(spark: SparkSession, path: str, known: Version = Version(0, {})) -> Version:
     """The last complete version. Numbers have no gaps, so it is found by bisection from a known one, not by listing."""
 
@@ -40,7 +45,7 @@ def latest_version(spark: SparkSession, path: str, known: Version = Version(0, {
     if step == 1:
         return known
     number = bisect_left(range(known.number + step), True, lo=known.number + step // 2 + 1, key=is_absent) - 1
-    return Version(number, json.loads(filesystem.read_text(spark, f"{path}/{_MANIFESTS}/{_file_name(number)}")))
+    return read_version(spark, path, number)
 
 
 def commit(spark: SparkSession, path: str, base: Version, manifest: dict) -> None:
