@@ -60,6 +60,12 @@ def input_files(scan: DataFrame) -> list[str]:
     return [unquote(address).replace(":///", ":/", 1) for address in scan.inputFiles()]
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in one file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def total_size(spark: SparkSession, pattern: str) -> int:
     """The bytes in all files and folders that match a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -57,6 +57,12 @@ def footprints_of(spark: SparkSession, geometry: list[bytes]) -> DataFrame:
     return building_footprints(spark.createDataFrame(rows, SCHEMAS["building_updates"]))
 
 
+def some_rows(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Rows that can be published as a table, as features or as a catalogue."""
+    times = (f"timestamp_ntz'2026-05-12' AS {name}" for name in ("begin_at", "end_at"))
+    return spark.range(0, n_rows, 1, 1).selectExpr("id AS frame_no", *times, "'{}' AS feature")
+
+
 def published_files(path: Path | str) -> list[Path]:
     """All data files at any depth of an output, as another tool would find them."""
     files = (file for file in Path(path).rglob("*") if file.is_file())

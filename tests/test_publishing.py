@@ -14,6 +14,7 @@ from cityhum.sources.geojson import write_geojson, write_geojson_file
 from cityhum.sources.geoparquet import read_geoparquet, write_geoparquet
 from cityhum.sources.inputs import read_measurements
 from cityhum.sources.outputs import locate, publish_parquet, publishing, publishing_file
+from tests.support import some_rows
 
 FORMATS = {
     "catalogue": (write_catalog, read_catalog),
@@ -28,11 +29,6 @@ FORMATS = {
 }
 
 
-def some_rows(spark, n_rows: int):
-    times = (f"timestamp_ntz'2026-05-12' AS {name}" for name in ("begin_at", "end_at"))
-    return spark.range(0, n_rows, 1, 1).selectExpr("id AS frame_no", *times, "'{}' AS feature")
-
-
 def publish_text(spark, path: Path, text: str) -> None:
     with publishing(spark, str(path)) as folder:
         filesystem.create_text(spark, folder, "note.txt", text)
