@@ -6,7 +6,8 @@ here is DataFrame code.
 
 import math
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,17 +42,42 @@ def _normalized(text: str) -> Column:
     return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _HOLDER, "")
 
 
-def _may_match(texts: str, vocabulary: list[str], threshold: float) -> Column:
-    """Those of an array of texts whose cosine with some template could reach the threshold. None that can is lost.
+def _listed(terms: Iterable[str]) -> str:
+    return ", ".join(f"'{term}'" for term in ["", *sorted(terms)])
 
-    The cosine is at most the share of a text's length that lies in the templates' terms. Each other term weighs
-    at least as much as one of those, and one that occurs n times adds at most 4n / e times that to the squared length.
+
+class _Screen:
+    """Two bounds on a text's cosine with any template, which spare nearly all text the scoring and lose no match.
+
+    The cosine is at most the share of either vector's length that lies in the terms of the other. So a text needs
+    one of a few key words of the template, and it must not have too many terms that no template has.
     """
-    known = ", ".join(f"'{term}'" for term in ["", *vocabulary])
-    return F.expr(f"""filter({texts}, text -> exists(array({_WORDS}), words ->
-        exists(array(filter({_TERMS}, term -> term NOT IN ({known}))), others ->
-            {4 / math.e * (1 - threshold**2)}D * (2 * size(words) - 1 - size(others))
-                >= {threshold**2}D * size(array_distinct(others)))))""")
+
+    def __init__(self, index: DataFrame, threshold: float):
+        self._least_share, vectors, keys = max(threshold - 1e-6, 0) ** 2, defaultdict(dict), set()
+        for term, postings in index.select("term", "postings").collect():
+            for posting in postings:
+                vectors[posting.template][term] = posting.weight
+        for _, vector in sorted(vectors.items()):
+            # Long words and numbers are the rarest in ordinary text.
+            words = sorted((max(len(t), 3 * t[0].isdigit()), w, t) for t, w in vector.items() if " " not in t)
+            while words and sum(w**2 for t, w in vector.items() if keys.isdisjoint(t.split())) >= self._least_share:
+                keys.update(words.pop()[-1] for _ in range(len(words) // 20 + 1))
+        self._keys, self._terms = _listed(keys), _listed(set().union(*vectors.values()))
+
+    def with_key_word(self, texts: str) -> str:
+        """SQL for those of an array of texts that have a key word."""
+        return f"filter({texts}, text -> exists({_WORDS}, word -> word IN ({self._keys})))"
+
+    def with_known_terms(self, texts: str) -> Column:
+        """Those of an array of texts that have enough terms of the templates.
+
+        An unknown term weighs at least as much as a known one, and n repeats add at most 4n / e times that weight.
+        """
+        return F.expr(f"""filter({texts}, text -> exists(array({_WORDS}), words ->
+            exists(array(filter({_TERMS}, term -> term NOT IN ({self._terms}))), unknown ->
+                {4 / math.e * (1 - self._least_share)}D * (2 * size(words) - 1 - size(unknown))
+                    >= {self._least_share}D * size(array_distinct(unknown)))))""")
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
@@ -119,7 +145,7 @@ def _read_files(files: DataFrame, templates: Sequence[tuple[str, str]], threshol
 
     Those are the sentences and paragraphs that may match, these paragraphs together, and all of a licence file.
     """
-    vocabulary = [term for (term,) in _index_templates(files.sparkSession, templates).select("term").collect()]
+    screen = _Screen(_index_templates(files.sparkSession, templates), threshold)
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     row = F.struct(*(column(name) for name in files.columns if name.lower() != "text"))
     texts = files.select(row.alias("row"), parts.alias("parts"), F.col("text").alias("whole"))
@@ -129,8 +155,13 @@ def _read_files(files: DataFrame, templates: Sequence[tuple[str, str]], threshol
             "whole": _normalized("whole"),
             "is_license_file": F.try_element_at("parts", F.lit(-1)).rlike(_LICENSE_FILE),
         },
-        {"sentences": F.split("whole", _SENTENCE_BREAK), "paragraphs": F.split("whole", _PARAGRAPH_BREAK)},
-        {name: _may_match(name, vocabulary, threshold) for name in ("sentences", "paragraphs")},
+        {"legal": F.array_join(F.expr(screen.with_key_word("array(whole)")), "")},
+        {"sentences": F.split("legal", _SENTENCE_BREAK), "paragraphs": F.split("legal", _PARAGRAPH_BREAK)},
+        # A paragraph needs no key word of its own, since it may match together with others.
+        {
+            "sentences": screen.with_known_terms(screen.with_key_word("sentences")),
+            "paragraphs": screen.with_known_terms("paragraphs"),
+        },
     ):
         texts = compute_once(texts, step)
     longer = F.array(F.array_join("paragraphs", "\n"), F.expr("if(is_license_file, whole, '')"))
