@@ -4,8 +4,9 @@ A unit vector u is rounded to u' = scale * (8-bit integers), with the error e =
 the cosine of u and v is at most u'.v' + e_u + e_v + e_u * e_v. Only pairs for which this bound reaches the
 threshold are computed in double precision, so screening loses no link.
 
-Each vector is shuffled into one strip, quantised there once, and stored in the shared folder. A tile is a pair of
-strips. Its task reads their 8-bit codes in place, and their full vectors only if some pair survives the screen.
+Vectors of a like direction go into one strip, are quantised there once, and are stored in the shared folder. A tile
+is a pair of strips. Its task first reads the few balls that cover them. It reads their 8-bit codes only if some balls
+are near each other, multiplies only the members of those, and reads full vectors only if a pair survives the screen.
 """
 
 from collections.abc import Iterator
@@ -14,20 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.llm.arrays import paired_products, to_matrix
+from cityhum.llm.balls import Balls, cover, direction_keys, may_link, near_members
 from cityhum.llm.pairing import map_groups, with_component_ids
 from cityhum.llm.vectors import is_usable
 from cityhum.operators.components import merge_roots
 from cityhum.operators.joins import attach
+from cityhum.operators.ordering import number_rows
 from cityhum.session import materialize, scratch_folder
 from cityhum.sources import filesystem
 from cityhum.sources.task_files import create_file, open_file
 
 THRESHOLD = 0.98
-# One side of a tile has about this many vectors, or fewer if they are longer than `_USUAL_DIMENSION`.
+# One side of a tile has at most this many vectors, or fewer if they are longer than `_USUAL_DIMENSION`.
 STRIP_VECTORS = 4096
 
 _USUAL_DIMENSION = 512
@@ -45,7 +49,7 @@ class Quantized(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
-    def take(self, rows: np.ndarray | slice) -> "Quantized":
+    def take(self, rows: np.ndarray) -> "Quantized":
         """Some of the vectors, with codes in a float type that multiplies them fast and still exactly."""
         is_short = self.codes.shape[1] * 127**2 < 2**24
         codes = self.codes[rows].astype(np.float32 if is_short else np.float64)
@@ -76,53 +80,90 @@ def _in_double_precision(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
+def _direction_keys(vectors: pa.Array) -> pa.Array:
+    dimensions, keys = pc.list_value_length(vectors).to_numpy(), np.zeros(len(vectors), np.int64)
+    for dimension in np.unique(dimensions):
+        fits = dimensions == dimension
+        keys[fits] = direction_keys(to_matrix(pa.chunked_array([vectors.filter(fits)])))
+    return pa.array(keys)
+
+
 def _store_strip(members: pa.Table, folder: str) -> pa.Table:
     members = members.sort_by("node")
     vectors, norms = _in_double_precision(members["vector"])
-    codes, scales, errors = quantize(vectors / norms[:, None])
-    packed = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
-    screen = {"node": members["node"], "copies": members["copies"], "codes": packed, "scale": scales, "error": errors}
+    units = vectors / norms[:, None]
+    (codes, scales, errors), (balls, ball) = quantize(units), cover(units)
+    packed = partial(pa.FixedSizeListArray.from_arrays, list_size=units.shape[1])
+    screen = {"ball": ball, "codes": packed(codes.ravel()), "scale": scales, "error": errors}
+    parts = {
+        "balls": pa.table({"centre": packed(balls.centres.ravel()), "radius": balls.radii}),
+        "codes": pa.table({"node": members["node"], "copies": members["copies"], **screen}),
+        "vectors": members.select(["vector"]),
+    }
     name = f"{members['family'][0]}-{members['strip'][0]}"
-    for part, table in (("codes", pa.table(screen)), ("vectors", members.select(["vector"]))):
+    for part, table in parts.items():
         with create_file(folder, f"{name}.{part}") as file, pa.ipc.new_stream(file, table.schema) as writer:
             writer.write_table(table)
     return members.select(["family", "strip"]).slice(0, 1)
 
 
+class _Members(NamedTuple):
+    """Each vector of a strip: its node, the number of rows that have it, its ball and its codes."""
+
+    nodes: np.ndarray
+    copies: np.ndarray
+    ball: np.ndarray
+    quantized: Quantized
+
+
 class _Strip:
-    """A stored strip."""
+    """A stored strip, whose parts are read when they are first needed."""
 
     def __init__(self, folder: str, family: int, number: int):
         self._path = f"{folder}/{family}-{number}"
-        table = self._read("codes")
-        self.nodes, self.copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        self.quantized = Quantized(to_matrix(table["codes"]), table["scale"].to_numpy(), table["error"].to_numpy())
+        table = self._read("balls")
+        self.balls = Balls(to_matrix(table["centre"]), table["radius"].to_numpy())
 
     def _read(self, part: str) -> pa.Table:
         with open_file(f"{self._path}.{part}") as file:
             return pa.ipc.open_stream(file).read_all()
 
+    @cached_property
+    def members(self) -> _Members:
+        """All that the 8-bit screen needs."""
+        table = self._read("codes")
+        quantized = Quantized(to_matrix(table["codes"]), table["scale"].to_numpy(), table["error"].to_numpy())
+        return _Members(*(table[name].to_numpy() for name in ("node", "copies", "ball")), quantized)
+
     @cached_property
     def exact(self) -> tuple[np.ndarray, np.ndarray]:
         """The full vectors and their lengths."""
         return _in_double_precision(self._read("vectors")["vector"])
 
 
-def _link_tile(left: _Strip, right: _Strip, threshold: float) -> pa.RecordBatch:
+def _screen(ours: _Members, theirs: _Members, near: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bounded batches of the pairs whose balls are near and whose 8-bit bound reaches the threshold."""
+    for rows, columns in near_members(near, ours.ball, theirs.ball):
+        screened, step = theirs.quantized.take(columns), max(1, _SCREENED_PAIRS // (len(rows) + len(columns)))
+        for start in range(0, len(rows), step):
+            a, b = np.nonzero(cosine_bounds(ours.quantized.take(rows[start : start + step]), screened) >= threshold)
+            yield rows[a + start], columns[b]
+
+
+def _link_tile(left: _Strip, right: _Strip, near: np.ndarray, threshold: float) -> pa.RecordBatch:
     """For each linked vector of a tile: the rows that it links with there, and the `root` that they connect it to."""
-    shift = 0 if left is right else len(left.nodes)
-    nodes = np.concatenate([left.nodes[:shift], right.nodes])
+    ours, theirs = left.members, right.members
+    shift = 0 if left is right else len(ours.nodes)
+    nodes = np.concatenate([ours.nodes[:shift], theirs.nodes])
     n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    columns, step = right.quantized.take(slice(None)), max(1, _SCREENED_PAIRS // len(nodes))
-    for start in range(0, len(left.nodes), step):
-        a, b = np.nonzero(cosine_bounds(left.quantized.take(slice(start, start + step)), columns) >= threshold)
-        is_pair = a + start < b + shift
+    for a, b in _screen(ours, theirs, near, threshold):
+        is_pair = a < b + shift
         if is_pair.any():
-            (own, own_norms), (other, other_norms), a, b = left.exact, right.exact, a[is_pair] + start, b[is_pair]
+            (own, own_norms), (other, other_norms), a, b = left.exact, right.exact, a[is_pair], b[is_pair]
             is_link = paired_products(own, a, other, b) / (own_norms[a] * other_norms[b]) >= threshold
             a, b = a[is_link], b[is_link]
-            np.add.at(n_links, a, right.copies[b])
-            np.add.at(n_links, b + shift, left.copies[a])
+            np.add.at(n_links, a, theirs.copies[b])
+            np.add.at(n_links, b + shift, ours.copies[a])
             root = merge_roots(root, a, b + shift)
     return pa.record_batch({"node": nodes, "n_links": n_links, "root": nodes[root]}).filter(pa.array(n_links > 0))
 
@@ -132,22 +173,28 @@ def _link_strips(batches: Iterator[pa.RecordBatch], folder: str, threshold: floa
         for family, number, partners in zip(*batch.to_pydict().values()):
             left = _Strip(folder, family, number)
             for partner in partners:
-                yield _link_tile(left, left if partner == number else _Strip(folder, family, partner), threshold)
+                right = left if partner == number else _Strip(folder, family, partner)
+                near = may_link(left.balls, right.balls, threshold)
+                if near.any():
+                    yield _link_tile(left, right, near, threshold)
+
+
+def _place_in_strips(distinct: DataFrame, strip_vectors: int) -> DataFrame:
+    """Each `node` with its `strip` and its `family`: the vectors of one label and length, named by the least node."""
+    direction = F.arrow_udf(_direction_keys, "bigint")("vector").alias("direction")
+    keyed = materialize(distinct.select("label", "dimension", "node", direction))
+    families = keyed.groupBy("label", "dimension").agg(F.min("node").alias("family"), F.count("*").alias("size"))
+    members = attach(keyed, families.where("size > 1"), ["label", "dimension"], "inner")
+    length = f"greatest(1, {strip_vectors * _USUAL_DIMENSION} div greatest(dimension, {_USUAL_DIMENSION}))"
+    placed = number_rows(members, ["family", "direction", "node"], "position")
+    return placed.selectExpr("node", "family", f"position div {length} AS strip")
 
 
 def _find_links(distinct: DataFrame, threshold: float, strip_vectors: int) -> DataFrame:
-    """The results of all tiles. A `family` is the vectors of one label and length, named by its least node."""
+    """The results of all tiles."""
     spark = distinct.sparkSession
     folder = filesystem.qualify(spark, scratch_folder(spark, "strips"))
-    weight = F.count("*") * F.greatest("dimension", F.lit(_USUAL_DIMENSION))
-    families = distinct.groupBy("label", "dimension").agg(
-        F.min("node").alias("family"),
-        F.count("*").alias("n_members"),
-        F.ceil(weight / (strip_vectors * _USUAL_DIMENSION)).alias("n_strips"),
-    )
-    members = attach(distinct, families.where("n_members > 1"), ["label", "dimension"], "inner").selectExpr(
-        "family", "pmod(xxhash64(node), n_strips) AS strip", "node", "copies", "vector"
-    )
+    members = distinct.select("node", "copies", "vector").join(_place_in_strips(distinct, strip_vectors), "node")
     store = partial(_store_strip, folder=folder)
     strips = materialize(map_groups(members, ["family", "strip"], store, "family bigint, strip bigint"))
     bands = strips.groupBy("family", F.expr(f"strip div {_TILES_PER_ROW}")).agg(F.collect_list("strip").alias("band"))
@@ -173,8 +220,9 @@ def near_duplicate_vectors(
     different lengths. Repeated rows link with each other, and a null id never names a component with ids.
     Other columns are ignored, and an empty table stays empty.
 
-    Equal vectors are compared once. The rest of a label is cut into tiles, so the products grow with the square
-    of a label's distinct vectors but spread evenly over tasks, and no row is ever made for a pair.
+    Equal vectors are compared once. The rest of a label is cut into bounded tiles, and no row is ever made for a pair.
+    Clusters that are provably too far apart are not multiplied. Vectors without such structure all are, so their
+    products grow with the square of a label's distinct vectors.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"A cosine of {threshold} cannot be a threshold")

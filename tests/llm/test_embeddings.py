@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from cityhum.llm import nearest_neighbours, queries
+from cityhum.llm.balls import cover, direction_keys, may_link, near_members
 from cityhum.llm.definitions import DUPLICATE_VECTORS_SQL
 from cityhum.llm.embedding_dedup import cosine_bounds, near_duplicate_vectors, quantize
 from cityhum.llm.hnsw import build_graph, layer_shapes, search_graph
@@ -31,6 +32,40 @@ def crowded_vectors(count: int, dimension: int) -> np.ndarray:
     return vectors * chance.lognormal(0, 0.5, (count, 1))
 
 
+def clustered_units(count: int, dimension: int, n_clusters: int) -> np.ndarray:
+    """Unit vectors whose clusters are about as wide as the threshold's distance."""
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(n_clusters, dimension))[np.arange(count) % n_clusters]
+    vectors += 0.15 * chance.normal(size=vectors.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("threshold", [-1, 0, 0.98, 1])
+@pytest.mark.parametrize("dimension", [1, 2, 3, 64])
+def test_balls_never_rule_out_a_link(dimension, threshold):
+    units = clustered_units(600, dimension, 7)
+    for left, right in ((units[:400], units[300:]), (units[:1], units[:2]), (units[:2], -units[:2])):
+        (left_balls, left_ball), (right_balls, right_ball) = cover(left), cover(right)
+        n_compared = np.zeros((len(left), len(right)))
+        for block in near_members(may_link(left_balls, right_balls, threshold), left_ball, right_ball):
+            n_compared[np.ix_(*block)] += 1
+        assert (n_compared[left @ right.T >= threshold - 1e-15] == 1).all()
+
+
+def test_few_pairs_of_clustered_vectors_are_left_to_multiply():
+    units = clustered_units(16_384, 64, 100)
+    strips = [cover(strip) for strip in np.split(units[np.argsort(direction_keys(units))], 32)]
+    tiles = [near_members(may_link(ours, theirs, 0.98), a, b) for ours, a in strips for theirs, b in strips]
+    assert sum(len(rows) * len(columns) for tile in tiles for rows, columns in tile) < 0.05 * len(units) ** 2
+
+
+def test_clustered_vectors_equal_brute_force_although_tiles_are_skipped(spark):
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(clustered_units(900, 16, 30).tolist())])
+    expected = run_sql(DUPLICATE_VECTORS_SQL, embeddings=table)
+    assert_same_rows(near_duplicate_vectors(table, strip_vectors=40).toArrow(), expected)
+    assert len(set(expected["n_links"].to_pylist())) > 10
+
+
 @pytest.mark.parametrize("dimension", [2, 64, 1_500])
 def test_the_bound_is_never_below_the_cosine_and_never_far_above(dimension):
     vectors = np.random.default_rng(0).standard_t(3, (300, dimension))
