@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityhum.llm.arrays import from_binary, is_first, owners
@@ -130,6 +130,17 @@ def _spanning_links(partials: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)
 
 
+def _document_key() -> Column:
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def _once_each(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """One whole `row` per `key`. Only rows with a key in `repeats` are grouped, and each task first reduces its own."""
+    rows, tie = wrap(docs, key=_document_key()), F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    repeated = attach(rows, repeats, "key", "left_semi").groupBy("key").agg(F.min_by("row", tie).alias("row"))
+    return attach(rows, repeats, "key", "left_anti").unionByName(repeated)
+
+
 class JaccardJoin:
     """The similar documents of a table with `doc_id` and `text`. No link is lost, however common a passage is.
 
@@ -151,7 +162,10 @@ class JaccardJoin:
         self._docs = docs
         self._percent = similarity.percent
         self._strip_sets = strip_sets
-        self._sets = _materialize_and_release(shingle_sets(docs, similarity, fragments, block_bytes, fan_out))
+        self._keys = materialize(docs.select(_document_key().alias("key")))
+        self._repeats = materialize(self._keys.groupBy("key").count().where("count > 1").select("key"))
+        texts = _once_each(docs.select("doc_id", "text"), self._repeats).select("row.*")
+        self._sets = _materialize_and_release(shingle_sets(texts, similarity, fragments, block_bytes, fan_out))
         alike = (F.any_value(name).alias(name) for name in ("n_shingles", "centrality", "rarest", "segments"))
         self._classes = materialize(
             self._sets.where("fingerprint IS NOT NULL")
@@ -177,15 +191,18 @@ class JaccardJoin:
         return map_groups(partials, _TILE, find_links, kind)
 
     def _label_documents(self, classes: DataFrame, label: str) -> DataFrame:
-        """Give each document its class's `label`. One that can have no link is labelled with its own id."""
-        sets = self._sets.select("doc_id", "text_hash", "n_shingles", "fingerprint")
+        """Give each distinct `key` its class's `label`. One that can have no link is labelled with its own id."""
+        sets = self._sets.select(F.struct("doc_id", "text_hash").alias("key"), "doc_id", "n_shingles", "fingerprint")
         alone = sets.where("fingerprint IS NULL").withColumn(label, F.col("doc_id"))
         return attach(sets, classes, "fingerprint", "inner").unionByName(alone, allowMissingColumns=True)
 
+    def _per_row(self, labelled: DataFrame, label: str) -> DataFrame:
+        return attach(self._keys, labelled, "key", "inner").select("doc_id", "n_shingles", label)
+
     def classes(self) -> DataFrame:
         """A row per document: `doc_id`, `n_shingles` and `class_id`, the least id among those with the same set."""
         classes = self._classes.selectExpr("fingerprint", "first_id AS class_id")
-        return self._label_documents(classes, "class_id").select("doc_id", "n_shingles", "class_id")
+        return self._per_row(self._label_documents(classes, "class_id"), "class_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two classes, once: `class_a` <= `class_b`, `n_shared`, `n_union` and `similarity`."""
@@ -198,7 +215,7 @@ class JaccardJoin:
         )
 
     def _grouped(self) -> DataFrame:
-        """The documents with their components.
+        """The distinct documents with their components.
 
         Each hub is compared with its neighbours first. Those that link with it are settled: they are connected
         already and are not compared with each other, so a crowd of near copies costs little more than its size.
@@ -213,18 +230,15 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """A row per document: `doc_id`, `n_shingles` and `component_id`, the least id that its links reach."""
-        return self._grouped().select("doc_id", "n_shingles", "component_id")
+        return self._per_row(self._grouped(), "component_id")
 
     def deduplicated(self) -> DataFrame:
         """One whole row of each component: that with the least `doc_id`, null last, and then the least text hash.
 
-        Documents without words all stay, but of rows that repeat both id and text only one does.
+        Documents without words all stay, but of rows that repeat both id and text only one does. The rows are not
+        shuffled while the keys of those that go are under Spark's size limit for a broadcast.
         """
-        grouped = self._grouped().withColumn("key", F.struct("doc_id", "text_hash"))
-        first = F.min_by("key", F.struct(F.isnull("doc_id"), "key")).alias("key")
-        linked = grouped.where("component IS NOT NULL").groupBy("component").agg(first).select("key")
-        chosen = linked.union(grouped.where("component IS NULL").select("key"))
-        key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-        rows = wrap(self._docs, key=key, tie=F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
-        copy = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-        return rows.withColumn("copy", copy).where("copy = 1").join(chosen, "key", "left_semi").select("row.*")
+        linked = self._grouped().where("component IS NOT NULL").select("component", "key")
+        firsts = linked.groupBy("component").agg(F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key"))
+        dropped = materialize(linked.select("key").join(firsts, "key", "left_anti"))
+        return _once_each(self._docs, self._repeats).join(dropped, "key", "left_anti").select("row.*")
