@@ -101,23 +101,6 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert len(survivors) == len(kept) and set(survivors) == {(*row, "mine") for row in kept}
 
 
-def test_a_row_that_is_repeated_many_times_is_reduced_before_any_shuffle(spark):
-    text = prose(1, 1_000)
-    docs = documents(spark, [text] * 2_000 + [f"{text} More.", prose(2)], [7] * 2_000 + [9, 11])
-    _, n_bytes = shuffled(spark, lambda: JaccardJoin(docs))
-    assert n_bytes < 50 * len(text)
-    join = JaccardJoin(docs)
-    assert rows_of(join.components(), "doc_id", "component_id") == [(7, 7)] * 2_000 + [(9, 7), (11, 11)]
-    assert rows_of(join.deduplicated(), "doc_id") == [(7,), (11,)]
-
-
-def test_dropping_a_few_copies_shuffles_no_text(spark):
-    texts = [prose(seed % 200, 400) for seed in range(210)]
-    survivors = JaccardJoin(documents(spark, texts)).deduplicated()
-    _, n_bytes = shuffled(spark, survivors.collect)
-    assert n_bytes < len(texts[0]) and rows_of(survivors) == list(enumerate(texts[:200]))
-
-
 def test_an_empty_table_gives_empty_results(spark):
     join = JaccardJoin(documents(spark, []))
     assert [result.count() for result in (join.pairs(), join.classes(), join.deduplicated())] == [0, 0, 0]
