@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cityhum.plans.estimates.queries import noise_from_traffic
 from cityhum.plans.spatial import queries as spatial
 from tests.support import physical_plan
 
@@ -32,3 +33,7 @@ def broadcast_keys(spark, awkward_dir, monkeypatch):
 
 def test_traffic_reaches_buildings_without_a_broadcast(broadcast_keys):
     assert not broadcast_keys(spatial.building_traffic_load) & {"grid", "road_id"}
+
+
+def test_the_noise_model_gets_its_traffic_without_a_broadcast(broadcast_keys):
+    assert not broadcast_keys(noise_from_traffic) & {"grid", "road_id"}
