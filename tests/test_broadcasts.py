@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from cityhum.plans.city import City
 from cityhum.plans.estimates.queries import noise_from_traffic
 from cityhum.plans.spatial import queries as spatial
+from cityhum.streaming.noise import LiveNoiseTrafficMatch
 from tests.support import physical_plan
 
 
@@ -37,3 +39,10 @@ def test_traffic_reaches_buildings_without_a_broadcast(broadcast_keys):
 
 def test_the_noise_model_gets_its_traffic_without_a_broadcast(broadcast_keys):
     assert not broadcast_keys(noise_from_traffic) & {"grid", "road_id"}
+
+
+def test_the_live_match_finds_passing_roads_without_a_broadcast(broadcast_keys, tmp_path):
+    def passing_roads(spark, data_dir):
+        return LiveNoiseTrafficMatch(spark, str(tmp_path), City(spark, data_dir).passing_roads()).near
+
+    assert "grid" not in broadcast_keys(passing_roads)
