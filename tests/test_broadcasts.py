@@ -6,6 +6,7 @@ import pytest
 
 from cityhum.plans.city import City
 from cityhum.plans.estimates.queries import noise_from_traffic
+from cityhum.plans.noise.queries import traffic_noise_correlation
 from cityhum.plans.spatial import queries as spatial
 from cityhum.streaming.noise import LiveNoiseTrafficMatch
 from tests.support import physical_plan
@@ -46,3 +47,7 @@ def test_the_live_match_finds_passing_roads_without_a_broadcast(broadcast_keys,
         return LiveNoiseTrafficMatch(spark, str(tmp_path), City(spark, data_dir).passing_roads()).near
 
     assert "grid" not in broadcast_keys(passing_roads)
+
+
+def test_noise_is_correlated_with_traffic_without_a_broadcast(broadcast_keys):
+    assert not broadcast_keys(traffic_noise_correlation) & {"grid", "road_id"}
