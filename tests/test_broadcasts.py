@@ -51,3 +51,7 @@ def test_the_live_match_finds_passing_roads_without_a_broadcast(broadcast_keys,
 
 def test_noise_is_correlated_with_traffic_without_a_broadcast(broadcast_keys):
     assert not broadcast_keys(traffic_noise_correlation) & {"grid", "road_id"}
+
+
+def test_the_nearest_road_is_found_without_broadcasting_the_grid(broadcast_keys):
+    assert "grid" not in broadcast_keys(spatial.nearest_road)
