@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cityhum.session import in_parallel, scratch_folder
-from cityhum.sources.tables import table_path
+from cityhum.sources.tables import in_bounded_tasks, table_path
 from cityhum.streaming.job import LiveJob, read_feed
 
 # Runs of this many stored rows take turns between the instalments, so that most of them arrive late.
@@ -20,10 +20,11 @@ def replay(job: LiveJob, data_dir: str, deliveries: int = 3) -> LiveJob:
     """
     spark = job.spark
     inbox = scratch_folder(spark, "replay")
+    paths = {table: table_path(data_dir, table) for table in job.feeds}
+    archive = {table: in_bounded_tasks(spark.read.parquet(path), path) for table, path in paths.items()}
 
     def deliver(table: str, delivery: int) -> DataFrame:
-        rows = spark.read.parquet(table_path(data_dir, table))
-        due = rows.where(f"monotonically_increasing_id() DIV {_RUN_ROWS} % {deliveries} = {delivery}")
+        due = archive[table].where(f"monotonically_increasing_id() DIV {_RUN_ROWS} % {deliveries} = {delivery}")
         due.write.parquet(f"{inbox}/{table}", mode="append")
         return read_feed(spark, f"{inbox}/{table}", table)
 

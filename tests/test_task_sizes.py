@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cityhum import session
 from cityhum.plans.city import City
+from cityhum.plans.live.queries import stream_timeline
 from cityhum.plans.playback import queries as playback
 from cityhum.sources import tables
 
@@ -60,3 +61,8 @@ def test_settings_that_give_smaller_tasks_are_kept(city):
 def test_frames_are_compared_in_small_tasks(city):
     assert playback.frame_deltas(city.spark, city.data_dir).count() == N_ROADS
     assert_small_tasks(city)
+
+
+def test_an_archive_is_replayed_in_small_tasks(city):
+    assert [row.n_totals for row in stream_timeline(city.spark, city.data_dir).collect()] == [N_ROADS] * N_STEPS
+    assert_small_tasks(city)
