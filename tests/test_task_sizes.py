@@ -7,6 +7,7 @@ from cityhum import session
 from cityhum.plans.city import City
 from cityhum.plans.live.queries import stream_timeline
 from cityhum.plans.playback import queries as playback
+from cityhum.plans.traffic.queries import class_flow_speed
 from cityhum.sources import tables
 
 N_ROADS, N_STEPS, TASK_ROWS = 2_000, 100, 10_000
@@ -66,3 +67,8 @@ def test_frames_are_compared_in_small_tasks(city):
 def test_an_archive_is_replayed_in_small_tasks(city):
     assert [row.n_totals for row in stream_timeline(city.spark, city.data_dir).collect()] == [N_ROADS] * N_STEPS
     assert_small_tasks(city)
+
+
+def test_class_flows_are_summed_in_small_tasks(city):
+    assert class_flow_speed(city.spark, city.data_dir).where("flow_share = 1").count() == N_ROADS * N_STEPS
+    assert_small_tasks(city)
