@@ -72,3 +72,8 @@ def test_an_archive_is_replayed_in_small_tasks(city):
 def test_class_flows_are_summed_in_small_tasks(city):
     assert class_flow_speed(city.spark, city.data_dir).where("flow_share = 1").count() == N_ROADS * N_STEPS
     assert_small_tasks(city)
+
+
+def test_all_time_ranges_are_found_in_small_tasks(city):
+    assert {row.n_values for row in playback.global_value_ranges(city.spark, city.data_dir).collect()} == {200_000}
+    assert_small_tasks(city)
