@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cityhum import session
 from cityhum.plans.city import City
+from cityhum.plans.estimates.queries import approx_speed_percentiles
 from cityhum.plans.live.queries import stream_timeline
 from cityhum.plans.playback import queries as playback
 from cityhum.plans.traffic.queries import class_flow_speed
@@ -77,3 +78,8 @@ def test_class_flows_are_summed_in_small_tasks(city):
 def test_all_time_ranges_are_found_in_small_tasks(city):
     assert {row.n_values for row in playback.global_value_ranges(city.spark, city.data_dir).collect()} == {200_000}
     assert_small_tasks(city)
+
+
+def test_speeds_are_weighed_in_small_tasks(city):
+    assert [row.flow for row in approx_speed_percentiles(city.spark, city.data_dir).collect()] == [N_STEPS] * N_ROADS
+    assert_small_tasks(city)
