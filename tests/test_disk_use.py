@@ -42,3 +42,7 @@ def test_a_crowded_total_is_summed_before_it_is_gathered(spark):
     assert gathered.count() == 2
     totals = rows_of(sum_classes(gathered), "road_id", "vehicles", "speed", "classes.bus.flow", "row_count")
     assert totals == [(None, 0.0, None, None, 500), ("a", 1000.0, 10.0, 1000.0, 500)]
+
+
+def test_a_saved_slice_comes_from_totals_of_one_shuffle(summing_shuffles):
+    assert summing_shuffles(layers.published_slice_export) == 1
