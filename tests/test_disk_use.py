@@ -6,6 +6,7 @@ import pytest
 from cityhum.jobs import traffic
 from cityhum.operators.vehicle_classes import gather_totals, sum_classes
 from cityhum.plans.layers import queries as layers
+from cityhum.plans.published import queries as published
 from tests.support import at, physical_plan, published_files, rows_of, traffic_rows
 
 
@@ -46,3 +47,7 @@ def test_a_crowded_total_is_summed_before_it_is_gathered(spark):
 
 def test_a_saved_slice_comes_from_totals_of_one_shuffle(summing_shuffles):
     assert summing_shuffles(layers.published_slice_export) == 1
+
+
+def test_a_frame_comes_from_totals_of_one_shuffle(summing_shuffles):
+    assert summing_shuffles(published.published_frame) == 1
