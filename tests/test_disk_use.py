@@ -51,3 +51,7 @@ def test_a_saved_slice_comes_from_totals_of_one_shuffle(summing_shuffles):
 
 def test_a_frame_comes_from_totals_of_one_shuffle(summing_shuffles):
     assert summing_shuffles(published.published_frame) == 1
+
+
+def test_stored_ranges_come_from_totals_of_one_shuffle(summing_shuffles):
+    assert summing_shuffles(published.published_value_ranges) == 1
