@@ -1,5 +1,7 @@
 """Publishing traffic moves and stores little besides its outputs."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,3 +57,9 @@ def test_a_frame_comes_from_totals_of_one_shuffle(summing_shuffles):
 
 def test_stored_ranges_come_from_totals_of_one_shuffle(summing_shuffles):
     assert summing_shuffles(published.published_value_ranges) == 1
+
+
+def test_the_export_sums_in_one_shuffle_and_keeps_its_table_tightly(summing_shuffles):
+    returned = []
+    assert summing_shuffles(lambda *arguments: returned.append(layers.traffic_geojson_export(*arguments))) == 1
+    assert codecs(Path(returned[0].inputFiles()[0].removeprefix("file://")).parent) == {"ZSTD"}
