@@ -10,6 +10,7 @@ from cityhum.plans.live.queries import stream_timeline
 from cityhum.plans.playback import queries as playback
 from cityhum.plans.traffic.queries import class_flow_speed
 from cityhum.sources import tables
+from cityhum.sources.inputs import read_measurements
 
 N_ROADS, N_STEPS, TASK_ROWS = 2_000, 100, 10_000
 SPLIT, MERGED, PARTITIONS = SETTINGS = (
@@ -83,3 +84,8 @@ def test_all_time_ranges_are_found_in_small_tasks(city):
 def test_speeds_are_weighed_in_small_tasks(city):
     assert [row.flow for row in approx_speed_percentiles(city.spark, city.data_dir).collect()] == [N_STEPS] * N_ROADS
     assert_small_tasks(city)
+
+
+def test_the_feeds_of_a_job_are_read_in_small_tasks(city):
+    assert read_measurements(city.spark, city.path("traffic_counts")).count() == N_ROADS * N_STEPS
+    assert_small_tasks(city)
