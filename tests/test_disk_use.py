@@ -63,3 +63,7 @@ def test_the_export_sums_in_one_shuffle_and_keeps_its_table_tightly(summing_shuf
     returned = []
     assert summing_shuffles(lambda *arguments: returned.append(layers.traffic_geojson_export(*arguments))) == 1
     assert codecs(Path(returned[0].inputFiles()[0].removeprefix("file://")).parent) == {"ZSTD"}
+
+
+def test_a_release_comes_from_totals_of_one_shuffle(summing_shuffles):
+    assert summing_shuffles(published.published_map_session) == 1
