@@ -9,6 +9,7 @@ from cityhum.jobs import traffic
 from cityhum.operators.vehicle_classes import gather_totals, sum_classes
 from cityhum.plans.layers import queries as layers
 from cityhum.plans.published import queries as published
+from cityhum.sources import joined_files
 from tests.support import at, physical_plan, published_files, rows_of, traffic_rows
 
 
@@ -67,3 +68,17 @@ def test_the_export_sums_in_one_shuffle_and_keeps_its_table_tightly(summing_shuf
 
 def test_a_release_comes_from_totals_of_one_shuffle(summing_shuffles):
     assert summing_shuffles(published.published_map_session) == 1
+
+
+def test_a_single_file_is_never_on_disk_twice(spark, tmp_path, monkeypatch):
+    used, run = [], joined_files.run_in_tasks
+
+    def measuring(*arguments):
+        run(*arguments)
+        used.append(sum(file.stat().st_blocks * 512 for file in tmp_path.rglob("*") if file.is_file()))
+
+    monkeypatch.setattr(joined_files, "run_in_tasks", measuring)
+    records, path = spark.range(0, 4_000, 1, 32).selectExpr("lpad(id, 1000, '0')"), tmp_path / "all.txt"
+    joined_files.publish_joined(records, str(path), joined_files.Envelope(b"[", b",", b"]"))
+    assert path.read_text() == f"[{','.join(f'{number:01000}' for number in range(4_000))}]"
+    assert max(used) < 1.3 * path.stat().st_size and not list(tmp_path.glob("_drafts/*"))
