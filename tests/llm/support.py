@@ -64,5 +64,7 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> np.ndarray:
     context.listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     numbers = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    # A long session forgets its skipped stages first. They ran no task, and so wrote nothing.
+    numbers = [number for number in numbers if tracker.getStageInfo(number).isDefined()]
     stages = map(context.statusStore().lastStageAttempt, numbers)
     return np.sum([(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages], axis=0)
