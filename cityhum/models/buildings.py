@@ -14,7 +14,7 @@ from cityhum.functions.numbers import ratio, sum_or_zero
 from cityhum.functions.styling import DEFAULT_HEIGHT
 from cityhum.models.linear import fit_linear
 from cityhum.operators.exposure import hourly_levels
-from cityhum.operators.joins import attach
+from cityhum.operators.joins import attach, never_broadcast
 from cityhum.operators.passing_traffic import fan_out, heavy_flow
 from cityhum.operators.proximity import CELL
 from cityhum.operators.rows import with_overall
@@ -57,8 +57,8 @@ def predict_noise(usable: DataFrame, rows: DataFrame, near: DataFrame, current_b
     in the time of day, and in the logarithms of the building's height and residents.
     """
     levels = hourly_levels(usable).select("pk", "hour_start", "laeq")
-    cases = _traffic_around(rows, near).join(levels, ["pk", "hour_start"])
-    cases = checkpoint(attach(cases, current_buildings.select("pk", "height", "pop"), "pk"))
+    cases = _traffic_around(rows, near).join(never_broadcast(levels), ["pk", "hour_start"])
+    cases = checkpoint(attach(cases, never_broadcast(current_buildings.select("pk", "height", "pop")), "pk"))
     phase = F.hour("hour_start") * (2 * math.pi / 24)
     features = [
         *map(F.log1p, ("near_flow", "mean_flow", "max_flow", "nearest_m")),

@@ -55,3 +55,7 @@ def test_noise_is_correlated_with_traffic_without_a_broadcast(broadcast_keys):
 
 def test_the_nearest_road_is_found_without_broadcasting_the_grid(broadcast_keys):
     assert "grid" not in broadcast_keys(spatial.nearest_road)
+
+
+def test_the_noise_model_broadcasts_neither_levels_nor_buildings(broadcast_keys):
+    assert not broadcast_keys(noise_from_traffic)
