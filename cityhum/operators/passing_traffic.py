@@ -13,7 +13,7 @@ from cityhum.functions.decibels import to_level
 from cityhum.functions.numbers import FLAT_RANGE, ratio, snap_to_zero, sum_or_zero
 from cityhum.functions.times import HOUR, STEP, explode_periods, floor_to, hour_start, micros
 from cityhum.operators.exposure import hourly_levels
-from cityhum.operators.joins import balanced_join
+from cityhum.operators.joins import balanced_join, never_broadcast
 from cityhum.operators.rows import with_overall
 from cityhum.operators.traffic import regular, sum_flows
 from cityhum.session import checkpoint, checkpoint_all
@@ -97,7 +97,7 @@ def correlate_with_traffic(usable: DataFrame, regular_totals: DataFrame, near: D
     )
     spread = F.least(F.max("flow_db") - F.min("flow_db"), F.max("laeq") - F.min("laeq"))
     moments = (
-        traffic.join(hourly_levels(usable), ["pk", "hour_start"])
+        traffic.join(never_broadcast(hourly_levels(usable)), ["pk", "hour_start"])
         .groupBy("pk")
         .agg(
             F.count("*").alias("n_hours"),

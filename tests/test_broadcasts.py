@@ -59,3 +59,7 @@ def test_the_nearest_road_is_found_without_broadcasting_the_grid(broadcast_keys)
 
 def test_the_noise_model_broadcasts_neither_levels_nor_buildings(broadcast_keys):
     assert not broadcast_keys(noise_from_traffic)
+
+
+def test_hourly_levels_are_correlated_without_a_broadcast(broadcast_keys):
+    assert not broadcast_keys(traffic_noise_correlation)
