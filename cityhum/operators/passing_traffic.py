@@ -74,9 +74,9 @@ def traffic_during(readings: DataFrame, steps: DataFrame, near: DataFrame) -> Da
         .where("begin < end")
         .transform(explode_periods, HOUR, "hour")
     )
-    road_hours = checkpoint(hours.select("pk", "hour").distinct().join(near, "pk"))
+    road_hours = checkpoint(hours.select("pk", "hour").distinct().join(never_broadcast(near), "pk"))
     around = sum_steps(balanced_join(road_hours, steps, ["road_id", "hour"]), ["pk", "hour", "step"])
-    passing = hours.join(around, ["pk", "hour"]).where(f"step < end AND begin < step + {STEP}")
+    passing = hours.join(never_broadcast(around), ["pk", "hour"]).where(f"step < end AND begin < step + {STEP}")
     return sum_steps(passing.unionByName(readings, allowMissingColumns=True), readings.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityhum.operators.intervals import merge_intervals
-from cityhum.operators.joins import attach
+from cityhum.operators.joins import attach, never_broadcast
 from cityhum.operators.noise import (
     LEVELS,
     READING_KEY,
@@ -38,6 +38,7 @@ def _within_reach(table: PartitionedTable, changes: DataFrame) -> DataFrame:
     """Of a table partitioned by end day, the rows that touch the span of their building's `changes`."""
     spans = changes.groupBy("pk").agg(F.min("begin_at").alias("begin_at"), F.max("end_at").alias("end_at"))
     spans, first_day = _with_first_day(spans)
+    spans = never_broadcast(spans)
     stored = table.read([day for day in table.partitions() if first_day and day >= first_day], spans.select("pk"))
     reached = attach(stored, spans.toDF("pk", "since", "until"), "pk", "inner")
     return reached.where("end_at >= since AND begin_at <= until").select(stored.columns)
@@ -124,9 +125,9 @@ class LiveNoiseTrafficMatch(LiveJob):
         """The loud ones of these readings with the stored traffic of their roads and days."""
         days = F.expr("array(string(to_date(min(begin_at))), string(to_date(max(end_at))))")
         loud, (first, last) = checkpoint_measured(_alarming(readings), days)
-        roads = self.near.join(loud.select("pk").distinct(), "pk").select("road_id")
-        steps = self.traffic.read([day for day in self.traffic.partitions() if first and first <= day <= last], roads)
-        return traffic_during(loud, steps, self.near)
+        roads = never_broadcast(self.near).join(loud.select("pk").distinct(), "pk").select("road_id")
+        spanned = [day for day in self.traffic.partitions() if first and first <= day <= last]
+        return traffic_during(loud, self.traffic.read(spanned, never_broadcast(roads)), self.near)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.matches.has_applied(batch):
@@ -137,13 +138,15 @@ class LiveNoiseTrafficMatch(LiveJob):
         in_parallel(self.spark, lambda: self.readings.merge(readings, batch), lambda: self.traffic.merge(steps, batch))
 
         times = (bound("step_at").cast("timestamp") for bound in (F.min, F.max))
-        passed = attach(self.near, steps.groupBy("road_id").agg(*times), "road_id", "inner").drop("road_id")
+        road_spans = steps.groupBy("road_id").agg(*times)
+        passed = attach(never_broadcast(self.near), road_spans, "road_id", "inner").drop("road_id")
         reached = checkpoint(_within_reach(self.readings, readings.select(READING_KEY).union(passed)))
         changes = self._match(reached)
         if self.matches.partitions():
             quiet = reached.where(~F.equal_null(F.col("laeq") >= ALERT_DB, F.lit(True))).select(READING_KEY)
             (days,) = quiet.agg(F.collect_set(self.matches.partition)).first()
-            changes = changes.unionByName(self.matches.read(days, quiet).select(READING_KEY), allowMissingColumns=True)
+            replaced = self.matches.read(days, never_broadcast(quiet)).select(READING_KEY)
+            changes = changes.unionByName(replaced, allowMissingColumns=True)
         self.matches.merge(changes.withColumn("batch_no", F.lit(batch.number)), batch)
 
     def result(self) -> DataFrame:

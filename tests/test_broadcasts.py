@@ -6,6 +6,7 @@ import pytest
 
 from cityhum.plans.city import City
 from cityhum.plans.estimates.queries import noise_from_traffic
+from cityhum.plans.live.queries import stream_noise_traffic_match
 from cityhum.plans.noise.queries import traffic_noise_correlation
 from cityhum.plans.spatial import queries as spatial
 from cityhum.streaming.noise import LiveNoiseTrafficMatch
@@ -63,3 +64,7 @@ def test_the_noise_model_broadcasts_neither_levels_nor_buildings(broadcast_keys)
 
 def test_hourly_levels_are_correlated_without_a_broadcast(broadcast_keys):
     assert not broadcast_keys(traffic_noise_correlation)
+
+
+def test_no_batch_of_the_live_match_broadcasts_a_table(broadcast_keys):
+    assert not broadcast_keys(stream_noise_traffic_match)
