@@ -11,6 +11,7 @@ from cityhum.plans.playback import queries as playback
 from cityhum.plans.traffic.queries import class_flow_speed
 from cityhum.sources import tables
 from cityhum.sources.inputs import read_measurements
+from tests.support import physical_plan
 
 N_ROADS, N_STEPS, TASK_ROWS = 2_000, 100, 10_000
 SPLIT, MERGED, PARTITIONS = SETTINGS = (
@@ -89,3 +90,14 @@ def test_speeds_are_weighed_in_small_tasks(city):
 def test_the_feeds_of_a_job_are_read_in_small_tasks(city):
     assert read_measurements(city.spark, city.path("traffic_counts")).count() == N_ROADS * N_STEPS
     assert_small_tasks(city)
+
+
+def scanning_stages(rows) -> list[str]:
+    """The plan of each stage that reads files, from its shuffle down to its scan."""
+    return [above.rpartition("Exchange")[2] for above in physical_plan(rows).split("FileScan")[:-1]]
+
+
+def test_class_flows_never_hold_a_whole_row_group(city):
+    flows = class_flow_speed(city.spark, city.data_dir)
+    (stage,) = scanning_stages(flows)
+    assert "Aggregate" not in stage and physical_plan(flows).count("Exchange") == 1
