@@ -14,7 +14,7 @@ from cityhum.operators.intervals import summarize_touching, window_bounds
 from cityhum.operators.joins import attach
 from cityhum.operators.ordering import number_rows
 from cityhum.operators.traffic import INTERVAL, IS_DATED, TOTAL_KEY, dated, finish_totals, sum_flows
-from cityhum.operators.vehicle_classes import class_column, discover_classes, layer_classes
+from cityhum.operators.vehicle_classes import class_column, discover_classes, gather_totals, layer_classes
 from cityhum.session import checkpoint
 
 DEFAULT_VARIABLE = "vehicles"
@@ -75,24 +75,20 @@ def summarize_sums(sums: DataFrame) -> DataFrame:
     return overall.unionByName(per_class, allowMissingColumns=True).select(F.inline("summaries"), "*").drop("summaries")
 
 
-def _summarize_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    classed = F.expr(f"if(count(vclass) > 0, 0D, NULL) AS {_CLASSED}")
-    totals = finish_totals(sum_flows(rows, TOTAL_KEY, classed))
-    variables = (F.col(name).alias(variable) for variable, name in TOTAL_VARIABLES.items())
-    values = totals.select(*keys, _CLASSED, *variables).unpivot(keys, None, "series", "value")
-    return values.groupBy(*keys, "series").agg(F.count("value"), F.min("value"), F.max("value"))
-
-
-def _summarize_classes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    per_class = sum_flows(rows.where("vclass IS NOT NULL"), [*TOTAL_KEY, "vclass"])
-    both = _class_summaries(F.col("flow"), F.try_divide("speed_flow", "flow"))
-    return per_class.groupBy(*keys, "vclass").agg(both.alias("both")).select(*keys, F.inline("both"))
-
-
 def _summarize_series(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The count and range of each series' values, before zero filling."""
-    summaries = _summarize_totals(dated(rows), keys).union(_summarize_classes(dated(rows), keys))
-    return summaries.toDF(*keys, "series", *_SUMMARY)
+    """The count and range of each series' values, before zero filling.
+
+    After their one shuffle the rows count twice: for their class, and with a null `vclass` for their total.
+    """
+    gathered = gather_totals(dated(rows)).withColumnRenamed("vclass", "own_class")
+    roles = gathered.withColumn("vclass", F.expr("explode(if(own_class IS NULL, array(NULL), array(NULL, own_class)))"))
+    sums = sum_flows(roles, [*TOTAL_KEY, "vclass"], F.expr(f"if(count(own_class) > 0, 0D, NULL) AS {_CLASSED}"))
+    values = finish_totals(sums.withColumn("class_speed", F.try_divide("speed_flow", "flow")))
+    columns = {**TOTAL_VARIABLES, _CLASSED: _CLASSED}
+    of_totals = F.array(*(_summary(F.lit(series), F.col(name)) for series, name in columns.items()))
+    of_class = _class_summaries(F.col("vehicles"), F.col("class_speed"))
+    summaries = F.when(F.isnull("vclass"), of_totals).otherwise(of_class).alias("summaries")
+    return values.groupBy(*keys, "vclass").agg(summaries).select(*keys, F.inline("summaries"))
 
 
 def _filled_range(n_classed: Column) -> list[Column]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityhum import session
+from cityhum.operators import variables
 from cityhum.plans.city import City
 from cityhum.plans.estimates.queries import approx_speed_percentiles
 from cityhum.plans.live.queries import stream_timeline
@@ -101,3 +102,15 @@ def test_class_flows_never_hold_a_whole_row_group(city):
     flows = class_flow_speed(city.spark, city.data_dir)
     (stage,) = scanning_stages(flows)
     assert "Aggregate" not in stage and physical_plan(flows).count("Exchange") == 1
+
+
+def test_all_time_ranges_never_hold_a_whole_row_group(city, monkeypatch):
+    stages = []
+
+    def noting_stages(rows):
+        stages.extend(scanning_stages(rows))
+        return session.checkpoint(rows)
+
+    monkeypatch.setattr(variables, "checkpoint", noting_stages)
+    playback.global_value_ranges(city.spark, city.data_dir)
+    assert len(stages) == 1 and "Aggregate" not in stages[0]
