@@ -114,3 +114,9 @@ def test_all_time_ranges_never_hold_a_whole_row_group(city, monkeypatch):
     monkeypatch.setattr(variables, "checkpoint", noting_stages)
     playback.global_value_ranges(city.spark, city.data_dir)
     assert len(stages) == 1 and "Aggregate" not in stages[0]
+
+
+def test_weighed_speeds_never_hold_a_whole_row_group(city):
+    percentiles = approx_speed_percentiles(city.spark, city.data_dir)
+    (stage,) = scanning_stages(percentiles)
+    assert "Aggregate" not in stage and physical_plan(percentiles).count("Exchange") == 2
