@@ -107,6 +107,7 @@ def _build_parser() -> argparse.ArgumentParser:
     noise.add_argument("--single-line", dest="multiline", action="store_false", help="no CSV field spans lines")
     release = commands.add_parser("publish-map", help="publish all layers and the timeline together, as one release")
     release.set_defaults(run=_publish_map)
+    release.add_argument("--gzip", dest="gzipped", action="store_true", help="compress the traffic and noise GeoJSON")
 
     for job in (traffic, release):
         job.add_argument("--traffic", dest="traffic_paths", nargs="+", required=True, help="Parquet or CSV feeds")

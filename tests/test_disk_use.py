@@ -1,16 +1,20 @@
 """Publishing traffic moves and stores little besides its outputs."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from cityhum.jobs import traffic
+from cityhum.jobs.published_map import GeoJsonLayer, PublishedMap
 from cityhum.operators.vehicle_classes import gather_totals, sum_classes
 from cityhum.plans.layers import queries as layers
 from cityhum.plans.published import queries as published
 from cityhum.sources import joined_files
-from tests.support import at, physical_plan, published_files, rows_of, traffic_rows
+from cityhum.sources.geojson import write_geojson
+from cityhum.sources.geojson_pieces import read_collections
+from tests.support import at, physical_plan, published_files, rows_of, strict_json, traffic_rows
 
 
 @pytest.fixture
@@ -82,3 +86,31 @@ def test_a_single_file_is_never_on_disk_twice(spark, tmp_path, monkeypatch):
     joined_files.publish_joined(records, str(path), joined_files.Envelope(b"[", b",", b"]"))
     assert path.read_text() == f"[{','.join(f'{number:01000}' for number in range(4_000))}]"
     assert max(used) < 1.3 * path.stat().st_size and not list(tmp_path.glob("_drafts/*"))
+
+
+def test_a_session_keeps_every_traffic_and_noise_feature_gzipped(spark, awkward_dir, tmp_path):
+    published.published_map_session(spark, awkward_dir, str(tmp_path))
+    release = PublishedMap(spark, str(tmp_path))
+    for name in ("traffic", "noise"):
+        path = f"{release.folder}/{name}.geojson"
+        texts = [gzip.decompress(file.read_bytes()).decode() for file in published_files(path)]
+        stored = sorted(repr(feature) for text in texts for feature in strict_json(text)["features"])
+        assert stored == sorted(repr(strict_json(row.feature)) for row in release.layer(name).features().collect())
+        assert GeoJsonLayer(spark, path).features().count() == len(stored) > 0
+
+
+@pytest.mark.parametrize("n_features", [0, 500])
+def test_gzipped_collections_load_as_the_plain_ones(spark, tmp_path, n_features):
+    features = spark.range(0, n_features, 1, 2).selectExpr("to_json(named_struct('id', 'é' || id)) AS feature")
+    write_geojson(features, str(tmp_path / "plain"), max_bytes=2_000)
+    write_geojson(features, str(tmp_path / "packed"), max_bytes=2_000, gzipped=True)
+    loaded = read_collections(spark, str(tmp_path / "packed"), block_bytes=64).orderBy("file_id").collect()
+    plain = [file.read_text("utf-8") for file in published_files(tmp_path / "plain")]
+    assert [row.file_text for row in loaded] == plain
+
+
+def test_a_cut_off_gzipped_collection_is_refused(spark, tmp_path):
+    # A made-up collection, cut off on purpose.
+    (tmp_path / "part.geojson.gz").write_bytes(gzip.compress(b'{"features":[{},{}]}')[:-12])
+    with pytest.raises(ValueError, match="part.geojson.gz is cut off"):
+        GeoJsonLayer(spark, str(tmp_path)).features()
